@@ -60,4 +60,5 @@ def write_worklists(lists: DataFrame, path: str) -> DataFrame:
     """Write worklists in rank order, one folder per team (and per month, if they have months)."""
     folders = [column for column in ("as_of", "team") if column in lists.columns]
     ordered = lists.hint("rebalance", *folders).sortWithinPartitions(*folders, "list_rank")
-    return files.write_table(ordered, path, partition_by=folders)
+    # A folder name can't tell an empty team name from a null one, and no team is null.
+    return files.write_table(ordered, path, partition_by=folders).fillna({"team": ""})
