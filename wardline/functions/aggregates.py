@@ -17,6 +17,16 @@ def distinct_sketch(values: Column) -> Column:
     return F.hll_sketch_agg(F.when(values.isNotNull(), F.xxhash64(values)), _SKETCH_BITS)
 
 
+def whole_division(count: Column, divisor: Column | int) -> Column:
+    """How often the divisor fits into a count, exactly, however large the count is."""
+    return F.call_function("div", count, F.lit(divisor))
+
+
 def percent_of(count: Column, percent: int) -> Column:
-    """That percentage of a count, rounded up, in exact integer arithmetic."""
-    return F.call_function("div", count * percent + 99, F.lit(100))
+    """That percentage of a count, rounded up."""
+    return whole_division(count * percent + 99, 100)
+
+
+def pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
+    """The correlation; null where a variance is 0, at which Spark's ``corr`` fails in ANSI mode."""
+    return F.try_divide(covariance.cast("double"), F.sqrt(variance_a) * F.sqrt(variance_b))

@@ -1,16 +1,24 @@
 """Calendar arithmetic that never consults the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardline.functions.constants import constant
+
 
 def moment(value: date | datetime) -> Column:
     """A zoneless timestamp literal; a date stands for its midnight."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def date_array(dates: Iterable[date]) -> Column:
+    """The distinct dates as a sorted array literal."""
+    return constant(sorted(set(dates)), "array<date>")
+
+
 def day_month_year(when: Column) -> Column:
     """The calendar day as dd/MM/yyyy, whatever the time of day."""
     iso = when.cast("date").cast("string")

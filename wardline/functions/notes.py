@@ -1,14 +1,17 @@
 """Pattern searches over whole case notes."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One character before the @ is enough to count addresses, and keeps the search linear.
 _EMAIL = r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-_PHONE = r"(?<![0-9])(?:0|\+44)(?: ?[0-9]){10}(?![0-9])"
+# Looking ahead for the first character spares nearly every position the rest of the pattern.
+_PHONE = r"(?=[0+])(?<![0-9])(?:0|\+44)(?: ?[0-9]){10}(?![0-9])"
 _WORD_CHARACTER = r"\p{L}\p{Nd}_"
 
 
@@ -22,7 +25,13 @@ def count_phones(note: Column) -> Column:
     return F.regexp_count(note, F.lit(_PHONE))
 
 
-def mentions(note: Column, terms: Iterable[str]) -> Column:
-    """Whether the note holds a term as whole words, in any case and across line breaks."""
-    phrases = "|".join(r"[ \t\r\n]++".join(map(re.escape, term.split())) for term in terms)
-    return note.rlike(rf"(?:\A|[^{_WORD_CHARACTER}])(?i:{phrases})(?![{_WORD_CHARACTER}])")
+def mentions(lower_case_note: Column, terms: Collection[str]) -> Column:
+    """Whether the note holds one of the terms as whole words, even across line breaks.
+
+    A plain search for each term's longest word rules out most notes before the slower pattern.
+    """
+    phrases = [term.lower().split() for term in terms]
+    clues = sorted({max(words, key=len) for words in phrases})
+    pattern = "|".join(r"[ \t\r\n]++".join(map(re.escape, words)) for words in phrases)
+    whole_words = rf"(?:\A|[^{_WORD_CHARACTER}])(?:{pattern})(?![{_WORD_CHARACTER}])"
+    return reduce(or_, map(lower_case_note.contains, clues)) & lower_case_note.rlike(whole_words)

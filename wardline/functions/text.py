@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LIST_SEPARATOR = "; "
+
 
 def empty_to_null(text: Column | str) -> Column:
     """Null in place of the empty string."""
@@ -45,4 +47,4 @@ def first_that_applies(rules: Mapping[str, Column]) -> Column:
 
 def all_that_apply(rules: Mapping[str, Column]) -> Column:
     """The names of the rules whose conditions hold, joined by '; '; empty if none does."""
-    return F.concat_ws("; ", *[F.when(holds, name) for name, holds in rules.items()])
+    return F.concat_ws(LIST_SEPARATOR, *[F.when(holds, name) for name, holds in rules.items()])

@@ -1,6 +1,8 @@
 """The twelve-field person extract and the report of who is left out of it."""
 
 from enum import StrEnum
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,9 +43,6 @@ FIELDS = (
 FIELD_NAMES = tuple(field.name for field in FIELDS)
 HEADER = DELIMITER.join(field.label for field in FIELDS)
 
-# The values that nobody is extracted without, and what the reject report says about each.
-MANDATORY = {"dob": "DOB missing (mandatory)", "extract_key": "UPN missing (mandatory)"}
-
 
 class KeySource(StrEnum):
     """The source column that supplies the UPN field. It is chosen per run, never per row."""
@@ -65,15 +64,13 @@ def build_extract(sources: SourceTables, key: KeySource = KeySource.UPN) -> Data
         .join(dependents, "person_id", "left")
         .join(sources.casenotes, "person_id", "left")
     )
-    values = _field_values()
+    values = _field_values(key)
     return joined.select("person_id", *[values[name].alias(name) for name in FIELD_NAMES])
 
 
-def extract_keys(
-    person: DataFrame, address: DataFrame, key: KeySource = KeySource.UPN
-) -> DataFrame:
-    """``person_id`` and ``UPN`` of everyone in the extract, from the two tables that decide it."""
-    return _accepted(person, address, key).select("person_id", F.col("extract_key").alias("UPN"))
+def extracted_upn(key: KeySource = KeySource.UPN) -> Column:
+    """The UPN that a row of person and address columns is extracted under; null for a reject."""
+    return F.when(_is_accepted(key), _upn(key))
 
 
 def numbered_extract(sources: SourceTables, key: KeySource = KeySource.UPN) -> DataFrame:
@@ -81,18 +78,18 @@ def numbered_extract(sources: SourceTables, key: KeySource = KeySource.UPN) -> D
 
     Only the keys are sorted; the wide rows pick up their number in one more join on person_id.
     """
-    keys = extract_keys(sources.person, sources.address, key)
+    keys = _accepted(sources.person, sources.address, key).select("person_id", _upn(key).alias("UPN"))
     numbers = with_position(keys, ["UPN", "person_id"], "row_no").drop("UPN")
     return build_extract(sources, key).join(numbers, "person_id").select("row_no", *FIELD_NAMES)
 
 
 def rejects(person: DataFrame, address: DataFrame, key: KeySource = KeySource.UPN) -> DataFrame:
     """Everyone left out of the extract, with their raw names and every reason that applies."""
-    reason = all_that_apply({text: F.isnull(column) for column, text in MANDATORY.items()})
+    reasons = {f"{name} missing (mandatory)": F.isnull(source) for name, source in _mandatory(key)}
     return (
-        _keyed(person, address, key)
-        .select("person_id", "first_name", "surname", reason.alias("reject_reason"))
-        .where(F.col("reject_reason") != "")
+        person.join(address, "person_id", "left")
+        .where(~_is_accepted(key))
+        .select("person_id", "first_name", "surname", all_that_apply(reasons).alias("reject_reason"))
     )
 
 
@@ -108,22 +105,27 @@ def shared_upns(person: DataFrame, address: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(person: DataFrame, address: DataFrame, key: KeySource) -> DataFrame:
-    people = person.join(address, "person_id", "left")
-    return people.withColumn("extract_key", F.col(KeySource(key).value).cast("string"))
+def _mandatory(key: KeySource) -> list[tuple[str, str]]:
+    """The fields that nobody is extracted without, each with its source column."""
+    return [("DOB", "dob"), ("UPN", KeySource(key).value)]
+
+
+def _is_accepted(key: KeySource) -> Column:
+    return reduce(and_, [F.isnotnull(source) for _, source in _mandatory(key)])
 
 
 def _accepted(person: DataFrame, address: DataFrame, key: KeySource) -> DataFrame:
-    people = _keyed(person, address, key)
-    for column in MANDATORY:
-        people = people.where(F.isnotnull(column))
-    return people
+    return person.join(address, "person_id", "left").where(_is_accepted(key))
+
+
+def _upn(key: KeySource) -> Column:
+    return F.col(KeySource(key).value).cast("string")
 
 
-def _field_values() -> dict[str, Column]:
+def _field_values(key: KeySource) -> dict[str, Column]:
     rest_of_address = ["address_line_2", "address_line_3", "address_line_4", "postcode"]
     return {
-        "UPN": F.col("extract_key"),
+        "UPN": _upn(key),
         "FirstName": trimmed("first_name"),
         "MiddleNames": personal.middle_names(F.col("second_name"), F.col("third_name")),
         "Surname": trimmed("surname"),

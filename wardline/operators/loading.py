@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import parsing
+from wardline.functions.constants import constant
 from wardline.functions.text import first_that_applies
 from wardline.operators.ordering import with_position
 from wardline.operators.shaping import named, one_row_each, stack, with_costly_columns
 from wardline.operators.skew import look_up
-from wardline.sources.schemas import VALUE_COLUMNS, WHOLE_POUNDS, ValueColumn, primary_key
+from wardline.sources.schemas import VALUE_COLUMNS, WHOLE_POUNDS, primary_key
 from wardline.sources.tables import SourceTables
 
 LOADED = "loaded"
@@ -20,6 +21,7 @@ REFUSALS = ("bad_column", "duplicate_key", "no_person")
 
 _ONE_PER_PERSON = tuple(table for table in VALUE_COLUMNS if primary_key(table) == "person_id")
 _CHILDREN = tuple(table for table in VALUE_COLUMNS if table != "person")
+_PARSED_TYPES = sorted({c.type for columns in VALUE_COLUMNS.values() for c in columns} - {"string"})
 _EXACT_MONEY = "decimal(24,4)"
 
 
@@ -28,9 +30,8 @@ def column_findings(staged: DataFrame) -> DataFrame:
 
     A row for an unknown table or with the wrong number of values breaks 'shape' and nothing else.
     """
-    rules = {column: {"rule": rule} for column, rule in _broken_rules().items()}
-    found = staged.select("load_seq", "table_name", one_row_each("column_name", rules))
-    return found.where(F.isnotnull("rule")).select("load_seq", "column_name", "table_name", "rule")
+    found = staged.select("load_seq", "table_name", F.inline(_violations()))
+    return found.select("load_seq", "column_name", "table_name", "rule")
 
 
 def primary_key_findings(staged: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def with_new_ids(judged: DataFrame, highest_id: int = 0) -> DataFrame:
 def typed_rows(numbered: DataFrame, table: str) -> DataFrame:
     """The rows of ``with_new_ids`` that load into a table, with ``id`` and its typed values."""
     values = {
-        column.name: _typed(F.get("vals", index), column)
+        column.name: _typed(F.get("vals", index), column.type)
         for index, column in enumerate(VALUE_COLUMNS[table])
     }
     loaded = numbered.where((F.col("table_name") == table) & (F.col("outcome") == LOADED))
@@ -173,38 +174,39 @@ def _key_holders(sound: DataFrame, existing: SourceTables | None) -> DataFrame:
 
 
 def _with_soundness(staged: DataFrame) -> DataFrame:
-    is_sound = F.coalesce(*_broken_rules().values()).isNull()
-    return with_costly_columns(staged, {"is_sound": is_sound})
+    return with_costly_columns(staged, {"is_sound": F.array_size(_violations()) == 0})
 
 
-def _broken_rules() -> dict[str, Column]:
-    """Per column of any table, the rule that a staged row breaks in it, or null."""
-    n_values = F.array_size("vals")
-    is_row_of = {
-        table: (F.col("table_name") == table) & n_values.eqNullSafe(len(columns))
-        for table, columns in VALUE_COLUMNS.items()
-    }
-    has_shape = first_that_applies(is_row_of).isNotNull()
-    rules = {
-        "vals": F.when(~has_shape, "shape"),
-        "person_id": F.when(has_shape & F.isnull("person_id"), "not_null"),
-    }
-    for table, columns in VALUE_COLUMNS.items():
-        for index, column in enumerate(columns):
-            rules[column.name] = F.when(is_row_of[table], _value_rule(F.get("vals", index), column))
-    return rules
+def _violations() -> Column:
+    """An array with the ``column_name`` and ``rule`` of everything that a staged row breaks."""
+    layouts = {table: [c._asdict() for c in columns] for table, columns in VALUE_COLUMNS.items()}
+    declared = constant(layouts, "map<string, array<struct<name string, type string, limit int>>>")
+    columns = F.try_element_at(declared, "table_name")
+    of_key = _violation(F.lit("person_id"), F.when(F.isnull("person_id"), "not_null"))
+    of_values = F.zip_with(
+        "vals", columns, lambda text, column: _violation(column["name"], _value_rule(text, column))
+    )
+    broken = F.filter(F.concat(F.array(of_key), of_values), lambda v: v["rule"].isNotNull())
+    wrong_shape = F.array(_violation(F.lit("vals"), F.lit("shape")))
+    return F.when(F.array_size("vals") == F.array_size(columns), broken).otherwise(wrong_shape)
+
+
+def _violation(column_name: Column, rule: Column) -> Column:
+    return F.struct(column_name.alias("column_name"), rule.alias("rule"))
 
 
-def _value_rule(text: Column, column: ValueColumn) -> Column:
-    if column.type == "string":
-        return F.when(F.length(text) > column.limit, "too_long")
-    return F.when(text.isNotNull() & _typed(text, column).isNull(), "bad_type")
+def _value_rule(text: Column, column: Column) -> Column:
+    rule = F.when(text.isNull(), None).when(F.length(text) > column["limit"], "too_long")
+    for data_type in _PARSED_TYPES:
+        is_unreadable = (column["type"] == data_type) & _typed(text, data_type).isNull()
+        rule = rule.when(is_unreadable, "bad_type")
+    return rule
 
 
-def _typed(text: Column, column: ValueColumn) -> Column:
-    if column.type == "string":
+def _typed(text: Column, data_type: str) -> Column:
+    if data_type == "string":
         return text
-    if column.type == "timestamp_ntz":
+    if data_type == "timestamp_ntz":
         return parsing.parse_moment(F.trim(text))
-    pattern = parsing.DECIMAL if column.type == WHOLE_POUNDS else parsing.INTEGER
-    return parsing.parse(F.trim(text), pattern, column.type)
+    pattern = parsing.DECIMAL if data_type == WHOLE_POUNDS else parsing.INTEGER
+    return parsing.parse(F.trim(text), pattern, data_type)

@@ -57,10 +57,26 @@ def with_rank(
         (rows_before + 1 - F.col("first_slot")).alias(_SHIFT),
         F.sum("n_rows").over(group).alias("group_size"),
     )
-    ranked = slotted.join(broadcast_if_small(shifts), [*by, _RANGE])
+    ranked = slotted.join(broadcast_if_small(materialize(shifts)), [*by, _RANGE])
     return ranked.select(*rows.columns, (F.col(_SLOT) + F.col(_SHIFT)).alias(name), "group_size")
 
 
+def top_of_each(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1.
+
+    Up to a threshold, Spark keeps only that many rows per group and task before a window's
+    shuffle. Beyond it, a window would gather whole groups, so they are ranked by range instead.
+    """
+    threshold = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    if count <= int(threshold):
+        ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    else:
+        ranked = with_rank(rows, by, order, name).drop("group_size")
+    return ranked.where(F.col(name) <= count).withColumn(name, F.col(name).cast("bigint"))
+
+
 def with_running_sums(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
 ) -> DataFrame:

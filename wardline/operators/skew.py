@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.sources.scratch import materialize
+from wardline.session import shuffle_tasks
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -48,15 +48,14 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a table of short rows, and mark it for broadcast only within the bound.
+    """Count a stored or checkpointed table of short rows, and broadcast it only within the bound.
 
     Knowing this before the join spares the other side its shuffle. Above the bound the table is
     joined like any other.
     """
-    counted = materialize(rows)
-    return F.broadcast(counted) if counted.count() <= max_rows else counted
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
 def _salted(rows: DataFrame, row_id: str) -> DataFrame:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(row_id), F.lit(tasks * _SALTS_PER_TASK)))
+    n_salts = shuffle_tasks(rows.sparkSession) * _SALTS_PER_TASK
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(row_id), n_salts))

@@ -37,12 +37,15 @@ class Receiver:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.received = UpsertTable(spark, f"{folder}/received", "period_date", _latest_sent)
-        self.quarantine = UpsertTable(spark, f"{folder}/quarantine", "period_date", _once)
+        self.received = UpsertTable(spark, f"{folder}/received", _latest_sent, "period_date")
+        self.quarantine = UpsertTable(spark, f"{folder}/quarantine", _once, "period_date")
 
     def load(self, judged: DataFrame) -> None:
-        """Take in lines from ``file_checks.judge_lines``, rewriting only the periods they touch."""
-        rows = _latest_sent(file_checks.good_rows(judged))
+        """Take in lines from ``file_checks.judge_lines``, rewriting only the periods they touch.
+
+        The lines are read more than once, so they are best checkpointed.
+        """
+        rows = judged.where("is_good").select(*_KEY, *_VALUES)
         faults = file_checks.findings(judged).select(*SCHEMAS["file_lines"], "rule")
         run_together(
             judged.sparkSession,

@@ -15,11 +15,13 @@ from wardline.risk import banding
 from wardline.risk.cohort import ROW_KEY
 from wardline.risk.models import RiskModel
 from wardline.risk.reasons import top_reasons
-from wardline.session import run_together
+from wardline.session import run_together, shuffle_tasks
 from wardline.sources import files
 from wardline.sources.scratch import materialize
 from wardline.sources.stored import StoredTable
 
+_RANKS_PER_TASK = 1_000_000
+
 
 def score_table(spark: SparkSession, output: str) -> StoredTable:
     """The scores of every month that was scored into an output folder."""
@@ -59,6 +61,9 @@ def run_monthly_scoring(
 def write_worklists(lists: DataFrame, path: str) -> DataFrame:
     """Write worklists in rank order, one folder per team (and per month, if they have months)."""
     folders = [column for column in ("as_of", "team") if column in lists.columns]
-    ordered = lists.hint("rebalance", *folders).sortWithinPartitions(*folders, "list_rank")
+    # Many short files take long to create, so they are spread over all tasks however few the rows.
+    page = F.floor(F.col("list_rank") / _RANKS_PER_TASK)
+    spread = lists.repartition(shuffle_tasks(lists.sparkSession), *folders, page)
+    ordered = spread.sortWithinPartitions(*folders, "list_rank")
     # A folder name can't tell an empty team name from a null one, and no team is null.
     return files.write_table(ordered, path, partition_by=folders).fillna({"team": ""})

@@ -12,7 +12,6 @@ from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardline.operators import matching
 from wardline.plans import linking, scoring, training

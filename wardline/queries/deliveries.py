@@ -21,23 +21,19 @@ def file_structure_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_field_check(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with a missing mandatory value, a bad code or number, or a repeated UPN."""
-    return file_checks.field_findings(_judged(spark, folder))
+    return file_checks.field_findings(read_table(spark, folder, "file_lines"))
 
 
 def file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's control totals, and whether it passed."""
-    return file_checks.verdicts(_judged(spark, folder))
+    return file_checks.verdicts(read_table(spark, folder, "file_lines"))
 
 
 def delivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Load the earlier files, the later ones and the later ones again; return the stored table."""
-    judged = materialize(_judged(spark, folder))
+    judged = materialize(file_checks.judge_lines(read_table(spark, folder, "file_lines")))
     is_early = F.col("sent_at") < moment(FIRST_LOAD_ON)
     receiver = Receiver(spark, new_folder(spark, "deliveries"))
     for is_in_load in (is_early, ~is_early, ~is_early):
         receiver.load(judged.where(is_in_load))
     return receiver.received.read()
-
-
-def _judged(spark: SparkSession, folder: str) -> DataFrame:
-    return file_checks.judge_lines(read_table(spark, folder, "file_lines"))

@@ -8,6 +8,7 @@ from wardline.queries.settings import TODAY
 from wardline.risk import exploration
 from wardline.risk.circumstances import neighbourhoods
 from wardline.risk.cohort import TRAIN
+from wardline.risk.correlation import correlations
 from wardline.risk.features import FEATURES
 from wardline.sources.tables import read_table, read_tables
 
@@ -25,7 +26,7 @@ def eda_missingness(spark: SparkSession, folder: str) -> DataFrame:
 
 def eda_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of each pair of features, to find redundant ones."""
-    return exploration.correlations(feature_rows(spark, folder), FEATURES)
+    return correlations(feature_rows(spark, folder), FEATURES)
 
 
 def eda_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The cohort, its labels and its point-in-time features, per resident and scoring date."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -123,9 +124,12 @@ def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     return feature_table(RiskTables.read(spark, folder), SCORING_DATES, OUTCOME)
 
 
-def model_data(spark: SparkSession, folder: str) -> ModelData:
-    """The feature table, checkpointed and split into periods."""
-    return ModelData.of(materialize(feature_rows(spark, folder)), PERIODS)
+def model_data(
+    spark: SparkSession, folder: str, scoring_dates: Sequence[date] = SCORING_DATES
+) -> ModelData:
+    """The feature table at the scoring dates, checkpointed and split into periods."""
+    features = feature_table(RiskTables.read(spark, folder), scoring_dates, OUTCOME)
+    return ModelData.of(materialize(features), PERIODS)
 
 
 def _cohort_and_events(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

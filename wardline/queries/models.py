@@ -24,13 +24,16 @@ CHAMPION_TRAINED_TO = date(2022, 7, 1)
 CHALLENGER_TRAINED_TO = date(2023, 7, 1)
 LAST_MONTH = date(2025, 12, 1)
 
+_TRAINING_DATES = PERIODS.dates_in(SCORING_DATES, TRAIN)
+_DEVELOPMENT_DATES = PERIODS.dates_in(SCORING_DATES, TRAIN, VALIDATION, TEST)
+
 
 def logistic_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the logistic baseline, and publish its odds ratios per standard deviation.
 
     There are none unless both labels occur in training.
     """
-    rows = model_data(spark, folder).training()
+    rows = model_data(spark, folder, _TRAINING_DATES).training()
     ratios = {}
     if rows.has_both_labels:
         model = LogisticModel.fit(rows)
@@ -41,14 +44,14 @@ def logistic_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The logistic baseline's uncalibrated probability for each validation and test row."""
-    data = model_data(spark, folder)
+    data = model_data(spark, folder, _DEVELOPMENT_DATES)
     rows = data.training()
     return _held_out_scores(LogisticModel.fit(rows), data).where(F.lit(rows.has_both_labels))
 
 
 def logistic_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """The three inputs that push each resident's risk up most under the logistic baseline."""
-    data = model_data(spark, folder)
+    data = model_data(spark, folder, [*_TRAINING_DATES, TODAY])
     rows = data.training()
     explained = LogisticModel.fit(rows).with_contributions(_current_inputs(data))
     ranked = reasons.ranked_contributions(explained.where(F.lit(rows.has_both_labels)))
@@ -58,7 +61,7 @@ def logistic_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosted_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the class-weighted boosted trees, and score each validation and test row."""
-    data = model_data(spark, folder)
+    data = model_data(spark, folder, _DEVELOPMENT_DATES)
     model = BoostedTrees.fit(data.training())
     model.save(spark, new_folder(spark, "model"))
     return _held_out_scores(model, data)
@@ -66,7 +69,7 @@ def boosted_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the boosted trees, and give every input's Shapley value for every resident."""
-    data, path = model_data(spark, folder), new_folder(spark, "model")
+    data, path = model_data(spark, folder, [*_TRAINING_DATES, TODAY]), new_folder(spark, "model")
     BoostedTrees.fit(data.training()).save(spark, path)
     model = load_learner(spark, path)
     explained = model.with_contributions(model.with_margin(_current_inputs(data)))
@@ -83,7 +86,7 @@ def tree_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def global_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The inputs ranked by mean absolute Shapley value over all residents, for both models."""
-    data = model_data(spark, folder)
+    data = model_data(spark, folder, [*_TRAINING_DATES, TODAY])
     rows = data.training()
     fitted = run_together(spark, lambda: LogisticModel.fit(rows), lambda: BoostedTrees.fit(rows))
     return stack(
@@ -96,14 +99,14 @@ def global_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
     """Compare two logistic and two boosted candidates, preferring a simple one that is close."""
-    return cross_validate(model_data(spark, folder).inputs(TRAIN))
+    return cross_validate(model_data(spark, folder, _TRAINING_DATES).inputs(TRAIN))
 
 
 def model_training_run(spark: SparkSession, folder: str) -> DataFrame:
     """Train, calibrate and evaluate both models, and recommend one."""
     attributes = protected_attributes(*read_tables(spark, folder, "person", "address", "areas"))
     output = new_folder(spark, "training")
-    return training.run_training(model_data(spark, folder), attributes, output)
+    return training.run_training(model_data(spark, folder, _DEVELOPMENT_DATES), attributes, output)
 
 
 def challenger_review(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +123,7 @@ def challenger_review(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score last month, this month and this month again with the recommended saved model."""
     tables, output = RiskTables.read(spark, folder), new_folder(spark, "scoring")
-    features = materialize(feature_table(tables, [*SCORING_DATES, LAST_MONTH], OUTCOME))
+    features = materialize(feature_table(tables, [*_DEVELOPMENT_DATES, LAST_MONTH, TODAY], OUTCOME))
     attributes = protected_attributes(tables.person, tables.address, tables.areas)
     training.run_training(ModelData.of(features, PERIODS), attributes, f"{output}/training")
     model = training.recommended_model(spark, f"{output}/training")

@@ -43,7 +43,7 @@ def commissioner_summary(spark: SparkSession, folder: str) -> DataFrame:
 def frailty_anchor_check(spark: SparkSession, folder: str) -> DataFrame:
     """The bands against the frailty index and the clinical frailty scale."""
     person, events = read_tables(spark, folder, "person", "care_events")
-    return banding.anchor_check(band_by_capacity(spark, folder), person, events, SCORING_DATES)
+    return banding.anchor_check(_scores(spark, folder), person, events, SCORING_DATES)
 
 
 def calibrate_platt(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """The streaming jobs, back-filled from the stored tables.
 
-Every row is landed unchanged in one of a few batches, in no particular order, and each batch is
-processed by a new query that resumes from the checkpoint. The results are the final tables.
+Every row is landed unchanged in one of a few batches, and each batch is processed by a new query
+that resumes from the checkpoint. The results are the final tables.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.dates import moment
 from wardline.queries.settings import OUTCOME
 from wardline.sources.scratch import new_folder
 from wardline.sources.tables import read_table
@@ -14,27 +18,30 @@ from wardline.streaming.deliveries import DeliveryStream
 from wardline.streaming.events import EventCountStream, OutcomeStream
 from wardline.streaming.extract import ExtractStream
 
-N_BATCHES = 3
+# The days on which the back-fill of a feed starts a new batch.
+CHANGE_BATCH_STARTS = (date(2025, 12, 11), date(2025, 12, 21))
+EVENT_BATCH_STARTS = (date(2022, 1, 1), date(2024, 1, 1))
+N_FILE_BATCHES = 3
 
 
 def stream_extract(spark: SparkSession, folder: str) -> DataFrame:
     """An upsert or delete for everyone in the change feed, with their number of changes."""
     job = ExtractStream(spark, *_landing_and_output(spark), source_folder=folder)
-    job.replay(read_table(spark, folder, job.table), _batch_of(F.monotonically_increasing_id()))
+    job.back_fill(read_table(spark, folder, job.table), _period("committed_at", CHANGE_BATCH_STARTS))
     return job.target.read().drop("batch_id")
 
 
 def stream_delivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The latest good line per UPN and period, from files that arrive whole but in any order."""
     job = DeliveryStream(spark, *_landing_and_output(spark))
-    job.replay(read_table(spark, folder, job.table), _batch_of(F.col("file_id")))
+    job.back_fill(read_table(spark, folder, job.table), F.pmod(F.hash("file_id"), N_FILE_BATCHES))
     return job.receiver.received.read()
 
 
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events and late events per resident, month and kind."""
     job = EventCountStream(spark, *_landing_and_output(spark))
-    job.replay(read_table(spark, folder, job.table), _batch_of(F.monotonically_increasing_id()))
+    job.back_fill(read_table(spark, folder, job.table), _period("recorded_at", EVENT_BATCH_STARTS))
     return job.counts.read()
 
 
@@ -42,7 +49,7 @@ def stream_outcome_tracking(spark: SparkSession, folder: str) -> DataFrame:
     """The scores that adverse events followed, ready for back-testing."""
     scores = read_table(spark, folder, "risk_scores")
     job = OutcomeStream(spark, *_landing_and_output(spark), scores, OUTCOME)
-    job.replay(read_table(spark, folder, job.table), _batch_of(F.monotonically_increasing_id()))
+    job.back_fill(read_table(spark, folder, job.table), _period("recorded_at", EVENT_BATCH_STARTS))
     return job.outcomes.read()
 
 
@@ -51,5 +58,5 @@ def _landing_and_output(spark: SparkSession) -> tuple[str, str]:
     return f"{root}/landing", f"{root}/output"
 
 
-def _batch_of(unit: Column) -> Column:
-    return F.pmod(F.xxhash64(unit), F.lit(N_BATCHES))
+def _period(time_column: str, starts: Sequence[date]) -> Column:
+    return sum((F.col(time_column) >= moment(start)).cast("int") for start in starts)

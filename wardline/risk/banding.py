@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.aggregates import percent_of
 from wardline.functions.text import first_that_applies
-from wardline.operators.ordering import with_rank
+from wardline.operators.ordering import top_of_each, with_rank
 from wardline.operators.shaping import ALL, by_segment, named, one_row_each, or_unknown
 from wardline.risk import clinical
 from wardline.risk.cohort import ROW_KEY, build_cohort
@@ -62,9 +62,9 @@ def team_worklists(scores: DataFrame, address: DataFrame, areas: DataFrame) -> D
     capacities = areas.groupBy("team").agg(F.sum("visit_slots").alias("capacity"))
     served = areas.select("area_id", "team").join(capacities, "team").where(F.col("capacity") > 0)
     teams = address.select("person_id", "area_id").join(served, "area_id").drop("area_id")
-    ranked = with_rank(
-        scores.join(teams, "person_id"), ["as_of", "team"], [F.desc("score"), "person_id"], "rank"
-    )
+    longest = capacities.agg(F.max("capacity")).first()[0] or 0
+    order = [F.desc("score"), "person_id"]
+    ranked = top_of_each(scores.join(teams, "person_id"), ["as_of", "team"], order, longest, "rank")
     listed = [column for column in scores.columns if column != "as_of"]
     return ranked.where(F.col("rank") <= F.col("capacity")).select(
         "as_of", "team", F.col("rank").cast("int").alias("list_rank"), *listed, "capacity"
@@ -92,15 +92,15 @@ def commissioner_summary(banded: DataFrame, address: DataFrame, areas: DataFrame
 
 
 def anchor_check(
-    banded: DataFrame, person: DataFrame, events: DataFrame, scoring_dates: Sequence[date]
+    scores: DataFrame, person: DataFrame, events: DataFrame, scoring_dates: Sequence[date]
 ) -> DataFrame:
     """The cohort's bands against two clinical measures: frailty index and frailty scale."""
     graded = clinical.with_assessment(build_cohort(person, scoring_dates), events, scoring_dates)
     graded = with_tallies(graded, events, scoring_dates, clinical.frailty_index())
     anchors = {"frailty_index": F.col("category"), "frailty_scale": F.col("frailty_scale")}
-    at_those_dates = banded.where(F.col("as_of").isin(*scoring_dates))
+    banded = with_bands(scores.where(F.col("as_of").isin(*scoring_dates)))
     return (
-        by_segment(at_those_dates.join(graded, ROW_KEY), anchors)
+        by_segment(banded.join(graded, ROW_KEY), anchors)
         .groupBy("as_of", F.col("dimension").alias("anchor"), F.col("segment").alias("grade"))
         .agg(*named(_band_counts()), F.avg("score").alias("mean_score"))
     )

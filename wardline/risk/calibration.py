@@ -40,7 +40,7 @@ class PlattCurve:
         if not _labels_overlap(rows):
             return None
         learner = LogisticRegression(weightCol="weight", tol=1e-12, maxIter=300)
-        fitted = learner.fit(rows.select(as_vector([F.col("score")]), "label", "weight"))
+        fitted = learner.fit(rows.select(as_vector(F.array("score"), 1), "label", "weight"))
         return cls(float(fitted.coefficients[0]), fitted.intercept)
 
     @classmethod

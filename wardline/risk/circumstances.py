@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.aggregates import whole_division
 from wardline.functions.notes import mentions
 from wardline.functions.personal import gender_code, street_line
 from wardline.functions.text import compact, trimmed
-from wardline.operators.ordering import with_position
 from wardline.operators.shaping import named
 from wardline.operators.skew import with_group_size
 
@@ -22,13 +22,26 @@ NOTE_TERMS = {
 
 
 def neighbourhoods(address: DataFrame, areas: DataFrame) -> DataFrame:
-    """``district`` and ``deprivation_decile`` (1 is most deprived) of people in a known area."""
-    n_scored = areas.where(F.isnotnull("deprivation_score")).count()
-    ranked = with_position(areas, [F.desc_nulls_last("deprivation_score"), "area_id"], "rank")
-    tenth = F.floor(F.try_divide(10 * (F.col("rank") - 1), F.lit(n_scored))) + 1
-    decile = F.when(F.isnotnull("deprivation_score"), tenth.cast("int"))
-    deciles = ranked.select("area_id", "district", decile.alias("deprivation_decile"))
-    return address.join(deciles, "area_id").select("person_id", "district", "deprivation_decile")
+    """``district`` and ``deprivation_decile`` of people in a known area."""
+    graded = with_deprivation_deciles(areas)
+    return address.join(graded, "area_id").select("person_id", "district", "deprivation_decile")
+
+
+def with_deprivation_deciles(areas: DataFrame) -> DataFrame:
+    """Add ``deprivation_decile``: 1 for the most deprived tenth of scored areas, ties by area_id.
+
+    The running count is over distinct scores, of which a decimal(4,1) has fewer than 20,000.
+    """
+    score, n_areas = F.col("deprivation_score"), F.col("count")
+    scored = Window.partitionBy(score.isNotNull())
+    n_higher = F.sum(n_areas).over(scored.orderBy(score.desc())) - n_areas
+    counts = {"n_higher": n_higher, "n_scored": F.sum(n_areas).over(scored)}
+    per_score = areas.groupBy(score).count().select(score, *named(counts))
+    place_in_tie = F.row_number().over(Window.partitionBy(score).orderBy("area_id"))
+    n_before = F.col("n_higher") + place_in_tie - 1
+    decile = (whole_division(10 * n_before, F.col("n_scored")) + 1).cast("int")
+    joined = areas.join(per_score, "deprivation_score", "left")
+    return joined.select(*areas.columns, decile.alias("deprivation_decile"))
 
 
 def households(address: DataFrame) -> DataFrame:
@@ -60,7 +73,7 @@ def with_note_flags(
     is searched once, and only its flags are shuffled.
     """
     found = {flag: mentions(F.col("case_notes"), words) for flag, words in terms.items()}
-    notes = casenotes.select(
+    notes = casenotes.withColumn("case_notes", F.lower("case_notes")).select(
         "person_id", F.col("modified_at").cast("date").alias("_edited_on"), *named(found)
     )
     is_known = F.col("_edited_on") < F.col("as_of")

@@ -107,17 +107,6 @@ def frailty_index() -> Tally:
     )
 
 
-def gp_record() -> Tally:
-    """Whether the family doctors' feed had any event for the person."""
-    return Tally(
-        reads=F.col("feed") == "gp",
-        once_per=(),
-        adds={"has_gp_record": F.lit(1)},
-        recent=False,
-        derived={"has_gp_record": F.col("has_gp_record") > 0},
-    )
-
-
 def with_assessment(
     cohort: DataFrame, events: DataFrame, scoring_dates: Sequence[date]
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Who is scored, what counts as a bad outcome, and which periods models may learn from."""
 
+from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -7,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.dates import age_on
+from wardline.functions.dates import age_on, date_array
 from wardline.functions.text import first_that_applies
 
 MIN_AGE = 65
@@ -32,17 +33,20 @@ class Outcome:
         is_placed = F.isnotnull("person_id") & F.isnotnull("event_date")
         return care_events.where(F.col("kind").isin(*self.kinds) & is_placed)
 
-    def horizon_end(self) -> Column:
-        """The first day after a row's outcome window."""
-        return F.add_months("as_of", self.horizon_months)
-
     def covers(self, day: Column) -> Column:
         """Whether a day lies in a row's outcome window."""
-        return (day >= F.col("as_of")) & (day < self.horizon_end())
+        return (day >= F.col("as_of")) & (day < F.add_months("as_of", self.horizon_months))
 
     def is_mature(self) -> Column:
         """Whether the data cover a row's whole outcome window."""
-        return self.horizon_end() <= self.data_end
+        return F.col("as_of") <= self.last_start(self.data_end)
+
+    def last_start(self, end: date) -> date:
+        """The latest scoring date whose outcome window is over when that day begins."""
+        year, months = divmod(end.year * 12 + end.month - 1 - self.horizon_months, 12)
+        n_days = monthrange(year, months + 1)[1]
+        is_month_end = end.day == monthrange(end.year, end.month)[1]
+        return date(year, months + 1, n_days if is_month_end else min(end.day, n_days))
 
 
 @dataclass(frozen=True)
@@ -53,19 +57,33 @@ class Periods:
     test_from: date
     outcome: Outcome
 
+    def __post_init__(self):
+        if self.validation_from > self.test_from:
+            raise ValueError("the validation period can't start after the test period")
+
+    def spans(self) -> dict[str, tuple[date, date]]:
+        """Each period's first and last scoring date, such that its outcomes end within it."""
+        last_start = self.outcome.last_start
+        return {
+            TRAIN: (date.min, last_start(min(self.validation_from, self.outcome.data_end))),
+            VALIDATION: (self.validation_from, last_start(self.test_from)),
+            TEST: (self.test_from, last_start(self.outcome.data_end)),
+        }
+
+    def dates_in(self, scoring_dates: Sequence[date], *splits: str) -> list[date]:
+        """Those of the scoring dates that lie in the named periods."""
+        spans = [self.spans()[split] for split in splits]
+        return [day for day in scoring_dates if any(first <= day <= last for first, last in spans)]
+
     def is_training(self) -> Column:
         """Whether a row's outcome window ends by the first cut-off."""
-        return self.outcome.horizon_end() <= self.validation_from
+        return F.col("as_of") <= self.spans()[TRAIN][1]
 
     def split(self) -> Column:
         """A labelled row's period. One whose window crosses a cut-off is a 'gap', and unused."""
-        as_of, horizon_end = F.col("as_of"), self.outcome.horizon_end()
-        periods = {
-            "immature": F.isnull("label"),
-            TRAIN: self.is_training(),
-            VALIDATION: (as_of >= self.validation_from) & (horizon_end <= self.test_from),
-            TEST: as_of >= self.test_from,
-        }
+        spans = self.spans()
+        periods = {"immature": F.isnull("label"), TRAIN: self.is_training()}
+        periods |= {split: F.col("as_of").between(*spans[split]) for split in (VALIDATION, TEST)}
         return F.coalesce(first_that_applies(periods), F.lit("gap"))
 
 
@@ -100,8 +118,3 @@ def with_labels(rows: DataFrame, care_events: DataFrame, outcome: Outcome) -> Da
 def age_band(age: Column) -> Column:
     """'65-74', '75-84' or '85+'; null for anyone younger."""
     return first_that_applies({"85+": age >= 85, "75-84": age >= 75, "65-74": age >= MIN_AGE})
-
-
-def date_array(dates: Sequence[date]) -> Column:
-    """The distinct dates as a sorted array literal."""
-    return F.lit(sorted(set(dates))).cast("array<date>")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.aggregates import total
+from wardline.functions.aggregates import total, whole_division
 from wardline.operators.ordering import with_running_sums
 from wardline.operators.shaping import stack
 from wardline.sources.scratch import materialize
@@ -125,7 +125,7 @@ def _binned(counts: DataFrame) -> DataFrame:
     baseline = counts.where(_is_baseline() & F.isnotnull("value"))
 
     def deciles_reached(n_values: Column) -> Column:
-        tenths = F.call_function("div", n_values * N_BINS, F.col("total_n_rows"))
+        tenths = whole_division(n_values * N_BINS, F.col("total_n_rows"))
         return F.least(tenths, F.lit(N_BINS - 1))
 
     running = F.col("running_n_rows")

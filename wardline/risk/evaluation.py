@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import age_on
 from wardline.operators.ordering import with_running_sums
-from wardline.operators.shaping import by_segment, named, one_row_each
+from wardline.operators.shaping import by_segment, one_row_each
 from wardline.risk.banding import HIGH, usable_scores
 from wardline.risk.cohort import Outcome, age_band, with_labels
 

@@ -2,19 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.aggregates import distinct_sketch
+from wardline.functions.aggregates import distinct_sketch, pearson
+from wardline.functions.constants import constant
 from wardline.functions.dates import age_on
 from wardline.operators.shaping import ALL, by_segment, one_row_each, or_unknown, stack
 from wardline.risk.clinical import FRAILTY_SCALE_RANGE, STAY_KINDS, WEEKLY_HOURS_RANGE
 from wardline.risk.cohort import MAX_PLAUSIBLE_AGE, age_band
 
-REDUNDANT_FROM = 0.7
-
 # Quantile sketches misplace a value by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 2000
 
@@ -48,16 +46,32 @@ def impossible_values(
 
 
 def arrival_lags(events: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
-    """Per feed, approximate percentiles of the days between an event and its recording."""
+    """Per feed, percentiles of the days between an event and its recording.
+
+    Events are counted per lag, which the calendar bounds, so no sketch is needed. To count each
+    once, their ids are gathered as bits of 64-bit words, which shrinks the shuffle.
+    """
+    event_id, n_events = F.col("event_id"), F.col("n_events")
     lag = F.datediff(F.col("recorded_at").cast("date"), "event_date").alias("lag")
-    lags = events.where(F.isnotnull("event_date")).select("event_id", "feed", lag).distinct()
-    per_feed = lags.groupBy("feed").agg(
-        F.count("*").alias("n_events"),
-        F.max("lag").alias("max_lag_days"),
-        _percentiles(F.col("lag"), percents).alias("percentiles"),
+    own_bit = F.expr("shiftleft(1L, int(event_id & 63))")
+    feed = Window.partitionBy("feed")
+    is_reached = F.col("up_to_here") * 100 >= F.col("in_feed") * F.col("pct")
+    return (
+        events.where(F.isnotnull("event_date"))
+        .groupBy("feed", lag, F.shiftright(event_id, 6))
+        .agg(F.bit_count(F.bit_or(own_bit)).alias("n_events"))
+        .groupBy("feed", "lag")
+        .agg(F.sum(n_events).alias("n_events"))
+        .withColumn("up_to_here", F.sum(n_events).over(feed.orderBy("lag")))
+        .withColumn("in_feed", F.sum(n_events).over(feed))
+        .withColumn("pct", F.explode(constant(percents, "array<int>")))
+        .groupBy("feed", "pct")
+        .agg(
+            F.sum(n_events).alias("n_events"),
+            F.max("lag").alias("max_lag_days"),
+            F.min(F.when(is_reached, F.col("lag"))).alias("lag_days"),
+        )
     )
-    listed = per_feed.select("*", F.explode("percentiles").alias("pct", "lag_days"))
-    return listed.select("feed", "pct", "n_events", "max_lag_days", "lag_days")
 
 
 def feed_coverage(events: DataFrame) -> DataFrame:
@@ -79,17 +93,19 @@ def feature_quantiles(
     features: DataFrame, names: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
     """Approximate percentiles of each feature's non-null values at each scoring date."""
+    shares = constant([percent / 100 for percent in percents], "array<double>")
     summaries = {
         name: {
             "n_values": F.count(name),
-            "percentiles": _percentiles(F.col(name).cast("double"), percents),
+            "found": F.percentile_approx(name, shares, _QUANTILE_ACCURACY).cast("array<double>"),
         }
         for name in names
     }
+    by_percent = F.map_from_arrays(constant(percents, "array<int>"), "found")
     return (
         features.groupBy("as_of")
         .agg(one_row_each("feature", summaries))
-        .select("*", F.explode("percentiles").alias("pct", "quantile_value"))
+        .select("*", F.explode(by_percent).alias("pct", "quantile_value"))
         .select("as_of", "feature", "pct", "n_values", "quantile_value")
     )
 
@@ -110,7 +126,7 @@ def missingness(features: DataFrame, names: Sequence[str]) -> DataFrame:
         return F.sum(weighted).cast("decimal(18,0)")
 
     n, missing, deciles = summed(n_rows), summed(n_missing), summed(n_rows, 1)
-    correlation = _pearson(
+    correlation = pearson(
         covariance=n * summed(n_missing, 1) - missing * deciles,
         variance_a=n * missing - missing * missing,
         variance_b=n * summed(n_rows, 2) - deciles * deciles,
@@ -129,33 +145,6 @@ def missingness(features: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def correlations(features: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` for each pair of features, over the rows that have both."""
-    names = sorted(names)
-    pairs = F.lit([list(pair) for pair in combinations(range(len(names)), 2)])
-    values = F.array([F.col(name).cast("double") for name in names])
-    a, b = F.col("values")[F.col("index_a")], F.col("values")[F.col("index_b")]
-    a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
-    r = _pearson(F.covar_pop(a, b), F.var_pop(a), F.var_pop(b))
-    # A row of nulls counts for nothing, but lists every pair even when there are no other rows.
-    blank = features.sparkSession.range(1, numPartitions=1).select()
-    return (
-        stack([features.select(*names), blank])
-        .select(values.alias("values"))
-        .select("values", F.explode(pairs).alias("pair"))
-        .withColumns({"index_a": F.col("pair")[0], "index_b": F.col("pair")[1]})
-        .groupBy("index_a", "index_b")
-        .agg(F.count(a).alias("n_rows"), r.alias("r"))
-        .select(
-            F.lit(names)[F.col("index_a")].alias("feature_a"),
-            F.lit(names)[F.col("index_b")].alias("feature_b"),
-            "n_rows",
-            "r",
-            (F.abs("r") >= REDUNDANT_FROM).eqNullSafe(True).alias("redundant"),
-        )
-    )
-
-
 def outcome_by_segment(labelled: DataFrame) -> DataFrame:
     """Outcome rates by age band, deprivation decile and district, each on its own, and overall."""
     dimensions = {
@@ -183,14 +172,3 @@ def class_balance(rows: DataFrame) -> DataFrame:
 
 def _outside(value: Column, bounds: tuple[int, int]) -> Column:
     return F.when(~value.between(*bounds), value)
-
-
-def _percentiles(value: Column, percents: Sequence[int]) -> Column:
-    """A map from each percent to a value that occurs; null if there are no values."""
-    found = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    return F.map_from_arrays(F.lit(list(percents)), found)
-
-
-def _pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
-    """Null where either side is constant; Spark's ``corr`` fails there in ANSI mode."""
-    return F.try_divide(covariance.cast("double"), F.sqrt(variance_a) * F.sqrt(variance_b))

@@ -3,10 +3,9 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.shaping import named
 from wardline.risk import clinical
 from wardline.risk.circumstances import with_housing, with_note_flags
 from wardline.risk.cohort import ROW_KEY, Outcome, plausible_cohort, with_labels
@@ -66,7 +65,7 @@ def event_features(
         clinical.medicines(),
         clinical.gp_contacts(),
         clinical.frailty_index(),
-        clinical.gp_record(),
+        has_gp_record=F.col("feed") == "gp",
     )
     known = {name: F.when(F.col("has_gp_record"), F.col(name)) for name in GP_FEATURES}
     kept = [name for name in FEATURES if name in rows.columns]
@@ -83,17 +82,17 @@ def feature_table(tables: RiskTables, scoring_dates: Sequence[date], outcome: Ou
 def fit_replacements(training: DataFrame) -> dict[str, float]:
     """What stands in for a missing feature: its mean over the training rows, or 0 without one."""
     # Summing and dividing can nudge a constant, which would then seem to vary.
-    means = {
-        name: F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name))
-        for name in FEATURES
-    }
-    return training.agg(*named(means)).fillna(0.0).first().asDict()
+    mean = "coalesce(if(min({0}) = max({0}), min({0}), avg({0})), 0D) AS {0}"
+    return training.selectExpr(*map(mean.format, FEATURES)).first().asDict()
 
 
 def model_inputs(features: DataFrame, replacements: Mapping[str, float]) -> DataFrame:
     """The rows with every feature a filled double, and ``MISSING_FLAGS`` for what was absent."""
-    filled = {
-        name: F.coalesce(F.col(name).cast("double"), F.lit(replacements[name])) for name in FEATURES
-    }
-    flags = {flag: F.isnull(feature).cast("int") for flag, feature in MISSING_FLAGS.items()}
-    return features.withColumns(filled | flags)
+    doubles = {name: F.expr(f"double({name})") for name in FEATURES}
+    flags = {flag: F.expr(f"int({name} IS NULL)") for flag, name in MISSING_FLAGS.items()}
+    return features.withColumns(doubles | flags).fillna(dict(replacements))
+
+
+def input_values() -> Column:
+    """The ``MODEL_INPUTS`` of a row as one array of doubles."""
+    return F.expr(f"array({', '.join(MODEL_INPUTS)})").cast("array<double>")

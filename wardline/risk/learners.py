@@ -5,18 +5,21 @@ is their ``base_value`` plus one contribution per input.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.risk import shapley
 from wardline.risk.cohort import ROW_KEY
-from wardline.risk.features import MODEL_INPUTS
+from wardline.risk.features import MODEL_INPUTS, input_values
+from wardline.session import run_together
 from wardline.sources import files
 from wardline.sources.scratch import materialize, new_folder
 
@@ -28,7 +31,7 @@ _SEED = 65
 
 @dataclass(frozen=True)
 class TrainingRows:
-    """Labelled model inputs, counted and laid out so that a fit is the same on every run."""
+    """``features`` and ``label``, counted and laid out so that a fit is the same on every run."""
 
     rows: DataFrame
     n_rows: int
@@ -41,8 +44,9 @@ class TrainingRows:
         n_rows, n_positive, last_date = summary.first()
         cores = inputs.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK + 1), n_rows // _MAX_ROWS_PER_TASK)
-        rows = inputs.select(*ROW_KEY, *MODEL_INPUTS, "label").repartition(tasks, "person_id")
-        return cls(materialize(rows.sortWithinPartitions(ROW_KEY)), n_rows, n_positive, last_date)
+        laid_out = inputs.repartition(tasks, "person_id").sortWithinPartitions(ROW_KEY)
+        rows = materialize(laid_out.select(_input_vector(), "label"))
+        return cls(rows, n_rows, n_positive, last_date)
 
     @property
     def has_both_labels(self) -> bool:
@@ -69,18 +73,15 @@ class LogisticModel:
         """Minimise mean log loss plus ``penalty`` times the sum of squared coefficients."""
         if not training.has_both_labels:
             return cls.constant(training)
-        means, deviations = training.rows.agg(
-            F.struct([F.avg(name).alias(name) for name in MODEL_INPUTS]),
-            F.struct([F.stddev_samp(name).alias(name) for name in MODEL_INPUTS]),
-        ).first()
-        means, deviations = means.asDict(), deviations.asDict()
-        inputs = [_standardised(name, means[name], deviations[name]) for name in MODEL_INPUTS]
-        learner = LogisticRegression(
-            regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=300
+        # MLlib penalises the coefficients of standardised inputs but reports them per raw unit.
+        learner = LogisticRegression(regParam=2 * penalty, tol=1e-10, maxIter=300)
+        moments = training.rows.select(Summarizer.metrics("mean", "std").summary(F.col("features")))
+        fitted, (summary,) = run_together(
+            training.rows.sparkSession, lambda: learner.fit(training.rows), moments.first
         )
-        fitted = learner.fit(training.rows.select(as_vector(inputs), "label"))
-        coefficients = dict(zip(MODEL_INPUTS, fitted.coefficients.toArray().tolist()))
-        return cls(means, deviations, coefficients, fitted.intercept)
+        means, deviations = summary.mean.toArray(), summary.std.toArray()
+        figures = (means, deviations, fitted.coefficients.toArray() * deviations)
+        return cls(*(dict(zip(MODEL_INPUTS, row.tolist())) for row in figures), fitted.intercept)
 
     @classmethod
     def constant(cls, training: TrainingRows) -> Self:
@@ -102,17 +103,17 @@ class LogisticModel:
         return {name: math.exp(value) for name, value in terms.items()}
 
     def with_margin(self, inputs: DataFrame) -> DataFrame:
-        return inputs.withColumn("margin", sum(self._terms(), F.lit(self.intercept)))
+        return inputs.withColumn("margin", F.expr(" + ".join(self._terms())) + self.intercept)
 
     def with_contributions(self, inputs: DataFrame) -> DataFrame:
-        explanation = {"contributions": F.array(self._terms()), "base_value": F.lit(self.intercept)}
-        return inputs.withColumns(explanation)
+        terms = F.expr(f"array({', '.join(self._terms())})")
+        return inputs.withColumns({"contributions": terms, "base_value": F.lit(self.intercept)})
 
-    def _terms(self) -> list[Column]:
-        return [
-            self.coefficients[name] * _standardised(name, self.means[name], self.deviations[name])
-            for name in MODEL_INPUTS
-        ]
+    def _terms(self) -> Iterator[str]:
+        """Each input's coefficient times its standardised value, as SQL."""
+        for name in MODEL_INPUTS:
+            weight, mean, deviation = self.coefficients[name], self.means[name], self.deviations[name]
+            yield f"{weight!r}D * ({name} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
 
 
 @dataclass(frozen=True)
@@ -137,8 +138,7 @@ class BoostedTrees:
             minWeightFractionPerNode=0.05,
             seed=_SEED,
         )
-        weight = training.class_weight().alias("weight")
-        return cls(learner.fit(training.rows.select(_input_vector(), "label", weight)))
+        return cls(learner.fit(training.rows.withColumn("weight", training.class_weight())))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -180,16 +180,10 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def as_vector(values: list[Column]) -> Column:
-    """MLlib's ``features`` column. Stating its size spares MLlib a job to find it out."""
-    size = {"ml_attr": {"num_attrs": len(values)}}
-    return array_to_vector(F.array(values).cast("array<double>")).alias("features", metadata=size)
+def as_vector(values: Column, size: int) -> Column:
+    """An array as MLlib's ``features`` column. Stating its size spares MLlib a job to find it."""
+    return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": size}})
 
 
 def _input_vector() -> Column:
-    return as_vector([F.col(name) for name in MODEL_INPUTS])
-
-
-def _standardised(name: str, mean: float, deviation: float) -> Column:
-    is_constant = deviation <= 1e-12 * abs(mean)
-    return F.lit(0.0) if is_constant else (F.col(name) - mean) / deviation
+    return as_vector(input_values(), len(MODEL_INPUTS))

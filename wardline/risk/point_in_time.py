@@ -6,15 +6,18 @@ aggregated before any join. A person with a huge number of events therefore cost
 join than anyone else, and their events never meet in one task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.dates import date_array, moment
 from wardline.operators.shaping import named
-from wardline.risk.cohort import ROW_KEY, date_array
+from wardline.risk.cohort import ROW_KEY
 
 RECENT_MONTHS = 12
 
@@ -38,8 +41,8 @@ class Tally:
 
 def known_at(events: DataFrame, scoring_dates: Sequence[date]) -> DataFrame:
     """Each event once per ``as_of`` among the scoring dates at which it was known."""
-    later = F.slice(date_array(scoring_dates), F.col("_missed") + 1, len(scoring_dates))
-    return _placed(events, scoring_dates).withColumn("as_of", F.explode(later)).drop("_missed")
+    later = F.slice(date_array(scoring_dates), "_first", len(scoring_dates))
+    return _placed(events, scoring_dates).select(*events.columns, F.explode(later).alias("as_of"))
 
 
 def is_within(months: int) -> Column:
@@ -48,26 +51,36 @@ def is_within(months: int) -> Column:
 
 
 def with_tallies(
-    cohort: DataFrame, events: DataFrame, scoring_dates: Sequence[date], *tallies: Tally
+    cohort: DataFrame,
+    events: DataFrame,
+    scoring_dates: Sequence[date],
+    *tallies: Tally,
+    **flags: Column,
 ) -> DataFrame:
     """Add the tallies' features to cohort rows at those dates, from one scan of the events.
 
-    A sum is 0 where nothing counts. Whole-history facts travel only to the first date that knows
-    them and are carried forward afterwards, over one row per person and date.
+    No event may be read by two tallies. A sum is 0 where nothing counts. Each of the ``flags``
+    says whether any event that meets its condition was known. Whole-history facts travel only to
+    the first date that knows them and are carried forward, over one row per person and date.
     """
-    sums = {
-        feature: F.sum(F.when(F.col("_tally") == number, value))
-        for number, tally in enumerate(tallies)
-        for feature, value in tally.adds.items()
-    }
-    per_date = _distinct_facts(events, scoring_dates, tallies).groupBy(ROW_KEY).agg(*named(sums))
-    carried = [feature for tally in tallies if not tally.recent for feature in tally.adds]
+    sums = {}
+    for number, tally in enumerate(tallies):
+        is_read = F.col("_tally") == number
+        sums |= {name: F.sum(F.when(is_read, value)) for name, value in tally.adds.items()}
+    per_date = (
+        _distinct_facts(events, scoring_dates, tallies, flags)
+        .groupBy(ROW_KEY)
+        .agg(*named(sums | {flag: F.min(flag) for flag in flags}))
+    )
+    so_far = Window.partitionBy("person_id").orderBy("as_of")
+    carried = {name: F.sum(name).over(so_far) for t in tallies if not t.recent for name in t.adds}
+    for flag in flags:
+        carried[flag] = (F.min(flag).over(so_far) < F.col("as_of")).eqNullSafe(True)
     if carried:
-        so_far = Window.partitionBy("person_id").orderBy("as_of")
         tallied = (
             cohort.withColumn("_in_cohort", F.lit(True))
             .join(per_date, ROW_KEY, "full")
-            .withColumns({feature: F.sum(feature).over(so_far) for feature in carried})
+            .withColumns(carried)
             .where("_in_cohort")
             .drop("_in_cohort")
         )
@@ -78,50 +91,64 @@ def with_tallies(
 
 
 def _distinct_facts(
-    events: DataFrame, scoring_dates: Sequence[date], tallies: Sequence[Tally]
+    events: DataFrame,
+    scoring_dates: Sequence[date],
+    tallies: Sequence[Tally],
+    flags: Mapping[str, Column],
 ) -> DataFrame:
-    """One row per person, tally, thing that counts once and scoring date it is sent to."""
-
-    def belongs_to(chosen: Sequence[bool]) -> Column:
-        return F.col("_tally").isin([number for number, yes in enumerate(chosen) if yes])
-
-    readers = F.array([F.when(tally.reads, number) for number, tally in enumerate(tallies)])
-    is_recent = belongs_to([tally.recent for tally in tallies])
-    window_starts = [F.add_months(day, -RECENT_MONTHS) for day in _literals(scoring_dates)]
-    n_recent = _count_up_to(F.col("event_date"), window_starts) - F.col("_missed")
-    n_dates = F.when(is_recent, F.greatest(n_recent, F.lit(0))).otherwise(1)
-    identity = {
-        column: F.when(belongs_to([column in tally.once_per for tally in tallies]), F.col(column))
-        for column in sorted({column for tally in tallies for column in tally.once_per})
+    """One row per person, tally, thing that counts once and ``as_of`` that it is sent to.
+
+    Copies of an event share their dates, so they are dropped before it is spread over those.
+    Different events with one code don't, so in a recent tally they are spread first.
+    """
+
+    def in_tally(is_meant: Callable[[Tally], bool]) -> Column:
+        return F.col("_tally").isin([n for n, tally in enumerate(tallies) if is_meant(tally)])
+
+    def if_counted_by(column: str) -> Column:
+        return F.when(in_tally(lambda tally: column in tally.once_per), F.col(column)).alias(column)
+
+    first, last, position = F.col("_first"), F.col("_last"), F.col("_position")
+    is_current = first <= last
+    readers = [tally.reads & is_current if tally.recent else tally.reads for tally in tallies]
+    spread_first = in_tally(lambda tally: tally.recent and "event_id" not in tally.once_per)
+    spread_last = in_tally(lambda tally: tally.recent and "event_id" in tally.once_per)
+    identity = map(if_counted_by, sorted({name for tally in tallies for name in tally.once_per}))
+    summary = {
+        "_first": F.min(position),
+        "_n_dates": F.max(F.when(spread_last, last - first + 1).otherwise(1)),
+        "amount": F.max("amount"),
+        **{flag: F.min(F.when(holds, F.col("_known_on"))) for flag, holds in flags.items()},
     }
-    is_read = F.lit(False)
-    for tally in tallies:
-        is_read |= tally.reads
-    dates = F.slice(date_array(scoring_dates), F.col("_missed") + 1, n_dates)
+    is_needed = reduce(or_, [*(tally.reads for tally in tallies), *flags.values()])
+    positions = F.sequence(first, F.when(spread_first, last).otherwise(first))
     return (
-        _placed(events.where(is_read), scoring_dates)
-        .withColumn("_tally", F.explode(readers))
-        .where(F.isnotnull("_tally"))
-        .withColumn("as_of", F.explode(dates))
-        .groupBy("person_id", "_tally", *named(identity), F.when(is_recent, F.col("as_of")))
-        .agg(F.min("as_of").alias("as_of"), F.max("amount").alias("amount"))
+        _placed(events.where(is_needed), scoring_dates)
+        .withColumn("_tally", F.coalesce(*[F.when(reads, n) for n, reads in enumerate(readers)]))
+        .withColumn("_position", F.explode(positions))
+        .groupBy("person_id", "_tally", *identity, F.when(spread_first, position))
+        .agg(*named(summary))
+        .withColumn("as_of", F.explode(F.slice(date_array(scoring_dates), "_first", "_n_dates")))
     )
 
 
 def _placed(events: DataFrame, scoring_dates: Sequence[date]) -> DataFrame:
-    """Events with a person and a date, and how many scoring dates each ``_missed``."""
-    known_on = F.greatest("event_date", F.col("recorded_at").cast("date"))
-    usable = events.where(F.isnotnull("person_id") & (F.col("event_date") < max(scoring_dates)))
-    return usable.withColumn("_missed", _count_up_to(known_on, _literals(scoring_dates)))
+    """The events that some scoring date knows, with two positions among the sorted dates.
 
-
-def _literals(dates: Sequence[date]) -> list[Column]:
-    return [F.lit(day) for day in sorted(set(dates))]
+    ``_first`` is the first date that knows an event and ``_last`` the last at which it is recent.
+    """
+    dates, latest = [f"DATE '{day}'" for day in sorted(set(scoring_dates))], max(scoring_dates)
+    window_starts = [f"add_months({day}, -{RECENT_MONTHS})" for day in dates]
+    is_known = (F.col("event_date") < latest) & (F.col("recorded_at") < moment(latest))
+    return (
+        events.where(F.isnotnull("person_id") & is_known)
+        .withColumn("_known_on", F.greatest("event_date", F.col("recorded_at").cast("date")))
+        .withColumn("_first", _count_up_to("_known_on", dates) + 1)
+        .withColumn("_last", _count_up_to("event_date", window_starts))
+    )
 
 
-def _count_up_to(day: Column, rising: Sequence[Column]) -> Column:
-    """How many of the rising dates are on or before the day."""
-    count = F.when(day < rising[0], 0)
-    for passed, boundary in enumerate(rising[1:], start=1):
-        count = count.when(day < boundary, passed)
-    return count.otherwise(len(rising))
+def _count_up_to(column: str, rising: Sequence[str]) -> Column:
+    """How many of the rising SQL dates are on or before the column's."""
+    branches = " ".join(f"WHEN {column} < {day} THEN {n}" for n, day in enumerate(rising))
+    return F.expr(f"CASE {branches} ELSE {len(rising)} END")

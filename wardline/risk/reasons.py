@@ -3,21 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.risk.features import MODEL_INPUTS
+from wardline.functions.constants import constant
+from wardline.risk.features import MODEL_INPUTS, input_values
 
 N_REASONS = 3
 
 
 def ranked_contributions(explained: DataFrame) -> DataFrame:
     """Each row once per input: ``feature``, ``input_value``, ``contribution``, ``reason_rank``."""
-    values = F.array([F.col(name).cast("double") for name in MODEL_INPUTS])
     position = F.col("reason.position")
     listed = explained.select(
         "*", F.posexplode(_largest_first(F.col("contributions"))).alias("place", "reason")
     )
     about_input = {
         "feature": F.col("reason.feature"),
-        "input_value": values[position],
+        "input_value": input_values()[position],
         "contribution": F.col("contributions")[position],
         "reason_rank": F.col("place") + 1,
     }
@@ -32,8 +32,8 @@ def top_reasons(contributions: Column, count: int = N_REASONS) -> Column:
 
 def importance(explained: DataFrame) -> DataFrame:
     """Per ``feature``, its mean absolute contribution over all the rows, and its rank by that."""
-    sizes = [F.abs(F.col("contributions")[position]) for position in range(len(MODEL_INPUTS))]
-    means = F.array([F.coalesce(F.avg(size), F.lit(0.0)) for size in sizes])
+    sizes = [f"coalesce(avg(abs(contributions[{n}])), 0D)" for n in range(len(MODEL_INPUTS))]
+    means = F.expr(f"array({', '.join(sizes)})")
     return (
         explained.agg(F.count("*").alias("n_persons"), means.alias("means"))
         .select("*", F.posexplode(_largest_first(F.col("means"))).alias("place", "input"))
@@ -48,12 +48,9 @@ def importance(explained: DataFrame) -> DataFrame:
 
 def _largest_first(per_input: Column) -> Column:
     """The inputs sorted within the row by descending value, then by name; no shuffle is needed."""
-    entries = [
-        F.struct(
-            (-per_input[position]).alias("negated"),
-            F.lit(name).alias("feature"),
-            F.lit(position).alias("position"),
-        )
-        for position, name in enumerate(MODEL_INPUTS)
-    ]
-    return F.sort_array(F.array(entries))
+    entries = F.arrays_zip(
+        F.transform(per_input, lambda value: -value).alias("negated"),
+        constant(MODEL_INPUTS, "array<string>").alias("feature"),
+        constant(list(range(len(MODEL_INPUTS))), "array<int>").alias("position"),
+    )
+    return F.sort_array(entries)

@@ -28,6 +28,11 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so one's last tasks don't idle the cluster.
 

@@ -12,6 +12,9 @@ from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wardline.sources.tables import small_table
 
 _COPY_BUFFER_BYTES = 1 << 20
 
@@ -67,7 +70,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     spark = rows.sparkSession
     with replacing(spark, path) as staged:
         rows.write.partitionBy(*partition_by).parquet(staged)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return read_parquet(spark, rows.schema, path)
+
+
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """The rows under any number of paths, with the columns in the schema's order."""
+    if not paths:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*paths).select(schema.names)
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -4,57 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.dates import month_number
+from wardline.operators.skew import broadcast_if_small
 from wardline.risk.banding import usable_scores
 from wardline.risk.cohort import ROW_KEY, Outcome
 from wardline.session import run_together
 from wardline.sources.scratch import materialize
-from wardline.sources.stored import StoredTable, UpsertTable, hash_buckets
-from wardline.streaming.feeds import BUCKETS, MAX_LAYERS, FeedJob
+from wardline.sources.stored import UpsertTable
+from wardline.streaming.feeds import MAX_LAYERS, FeedJob
+from wardline.streaming.repeats import SeenIds
 
-_COUNT_KEY = ("person_id", "event_month", "kind")
-_BY_PERSON = hash_buckets("person_id", BUCKETS)
+
+class _EventJob(FeedJob):
+    table = "care_events"
+
+    def __init__(self, spark: SparkSession, landing: str, output: str):
+        super().__init__(spark, landing, output)
+        self.seen = SeenIds(spark, f"{output}/seen", "event_id", "recorded_at")
 
 
-class EventCountStream(FeedJob):
+class EventCountStream(_EventJob):
     """Keeps ``counts`` per person, month and kind: ``n_events``, and ``n_late`` recorded after it.
 
-    Events without a person or a date go to ``quarantine``, under the batch that brought them.
+    Events without a person or a date go to ``quarantine``.
     """
 
-    table = "care_events"
-
     def __init__(self, spark: SparkSession, landing: str, output: str):
         super().__init__(spark, landing, output)
-        self.counts = UpsertTable(spark, f"{output}/counts", _BY_PERSON, _added_counts, MAX_LAYERS)
-        self.quarantine = StoredTable(spark, f"{output}/quarantine", "batch_id")
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.dropDuplicates(["event_id"])
+        self.counts = UpsertTable(spark, f"{output}/counts", _added_counts, max_layers=MAX_LAYERS)
+        self.quarantine = UpsertTable(
+            spark, f"{output}/quarantine", lambda events: events, max_layers=MAX_LAYERS
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        events = materialize(batch)
+        events = self.seen.admit(batch, batch_id)
         is_placed = F.isnotnull("person_id") & F.isnotnull("event_date")
         is_late = month_number(F.col("recorded_at")) > month_number(F.col("event_date"))
-        single_counts = events.where(is_placed).withColumns(
-            {
-                "event_month": F.trunc("event_date", "month"),
-                "n_events": F.lit(1),
-                "n_late": is_late.cast("int"),
-            }
+        single_counts = events.where(is_placed).select(
+            "person_id",
+            F.trunc("event_date", "month").alias("event_month"),
+            "kind",
+            F.lit(1).alias("n_events"),
+            is_late.cast("int").alias("n_late"),
         )
-        unplaced = events.where(~is_placed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         run_together(
             self.spark,
-            lambda: self.counts.upsert(_added_counts(single_counts), batch_id),
-            lambda: self.quarantine.replace_partitions(unplaced, [batch_id]),
+            lambda: self.counts.upsert(single_counts, batch_id),
+            lambda: self.quarantine.upsert(events.where(~is_placed), batch_id),
         )
 
 
-class OutcomeStream(FeedJob):
+class OutcomeStream(_EventJob):
     """Keeps ``outcomes``: per score that an adverse event followed, their number and first date."""
 
-    table = "care_events"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -67,24 +68,20 @@ class OutcomeStream(FeedJob):
         self.scores = usable_scores(risk_scores)
         self.outcome = outcome
         self.outcomes = UpsertTable(
-            spark, f"{output}/outcomes", _BY_PERSON, _added_outcomes, MAX_LAYERS
+            spark, f"{output}/outcomes", _added_outcomes, max_layers=MAX_LAYERS
         )
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        adverse = self.outcome.events(feed).select("event_id", "person_id", "event_date")
-        return adverse.dropDuplicates(["event_id"])
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        adverse = self.seen.admit(self.outcome.events(batch), batch_id)
         # One row per person and day bounds the join, however many events a person has.
-        days = batch.groupBy("person_id", F.col("event_date").alias("first_event_date"))
-        days = materialize(days.agg(F.count("*").alias("n_events")))
+        days = adverse.groupBy("person_id", F.col("event_date").alias("first_event_date"))
+        days = broadcast_if_small(materialize(days.agg(F.count("*").alias("n_events"))))
         in_horizon = self.outcome.covers(F.col("first_event_date"))
-        followed = self.scores.join(days, "person_id").where(in_horizon)
-        self.outcomes.upsert(_added_outcomes(followed), batch_id)
+        self.outcomes.upsert(self.scores.join(days, "person_id").where(in_horizon), batch_id)
 
 
 def _added_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_COUNT_KEY).agg(
+    return rows.groupBy("person_id", "event_month", "kind").agg(
         F.sum("n_events").alias("n_events"), F.sum("n_late").alias("n_late")
     )
 

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.aggregates import total
 from wardline.operators import changes
 from wardline.operators.extract import FIELD_NAMES
-from wardline.operators.skew import broadcast_if_small
 from wardline.sources.run_log import RunLog
 from wardline.sources.scratch import materialize
-from wardline.sources.stored import UpsertTable, hash_buckets
+from wardline.sources.stored import UpsertTable
 from wardline.sources.tables import SourceTables
-from wardline.streaming.feeds import BUCKETS, MAX_LAYERS, FeedJob
+from wardline.streaming.feeds import MAX_LAYERS, FeedJob
+from wardline.streaming.repeats import SeenIds
 
 _LOG_COLUMNS = dict.fromkeys(["batch_id", "n_changes", "n_persons", "n_upserts"], "bigint")
 
@@ -28,32 +27,28 @@ class ExtractStream(FeedJob):
     def __init__(self, spark: SparkSession, landing: str, output: str, source_folder: str):
         super().__init__(spark, landing, output)
         self.source_folder = source_folder
-        self.target = UpsertTable(
-            spark, f"{output}/extract", hash_buckets("person_id", BUCKETS), _combined, MAX_LAYERS
-        )
+        self.seen = SeenIds(spark, f"{output}/seen", "version", "committed_at")
+        self.target = UpsertTable(spark, f"{output}/extract", _combined, max_layers=MAX_LAYERS)
         self.log = RunLog(spark, f"{output}/batch_log", _LOG_COLUMNS)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select("version", "person_id").dropDuplicates(["version"])
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= self.log.last("batch_id", default=-1):
+            return
+        fresh = self.seen.admit(batch.select("version", "person_id", "committed_at"), batch_id)
         sources = SourceTables.read(self.spark, self.source_folder)
-        people = broadcast_if_small(changes.touched_people(batch))
-        rows = materialize(changes.re_extract(sources, people))
+        rows = materialize(changes.re_extract(sources, changes.touched_people(fresh)))
         self.target.upsert(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        if batch_id > self.log.highest("batch_id", default=-1):
-            totals = rows.agg(
-                total("n_changes").alias("n_changes"),
-                F.count("*").alias("n_persons"),
-                F.count_if(F.col("op") == changes.UPSERT).alias("n_upserts"),
-            )
-            self.log.append(batch_id=batch_id, **totals.first().asDict())
+        self.log.append(batch_id=batch_id, **changes.delta_totals(rows).first().asDict())
 
 
 def _combined(rows: DataFrame) -> DataFrame:
     per_person = rows.groupBy("person_id").agg(
         F.max("last_version").alias("last_version"),
         F.sum("n_changes").alias("n_changes"),
-        F.max_by(F.struct("op", *FIELD_NAMES, "batch_id"), "batch_id").alias("latest"),
+        F.max_by(F.struct("op", *FIELD_NAMES), "batch_id").alias("latest"),
+        F.max("batch_id").alias("batch_id"),
+    )
+    fields = [f"latest.{name}" for name in FIELD_NAMES]
+    return per_person.select(
+        "person_id", "latest.op", "last_version", "n_changes", *fields, "batch_id"
     )
-    return per_person.select("person_id", "last_version", "n_changes", "latest.*")

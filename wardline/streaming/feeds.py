@@ -9,19 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline.sources import files
 from wardline.sources.schemas import SCHEMAS, ddl
 
-# A batch touches people all over a table, so it is stored as a layer of its own, and a bucket is
-# rewritten only once it has gathered this many.
-BUCKETS = 8
-MAX_LAYERS = 16
-
-# A repeat may come at any distance, so no watermark can expire the ids seen. RocksDB keeps them
-# on disk instead of on the heap, and checkpoints only each batch's additions.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# A batch is small beside the table that it changes, so it is stored as a layer of its own, and the
+# table is rewritten only once it has gathered this many.
+MAX_LAYERS = 24
 
 
 class FeedJob(ABC):
@@ -38,24 +28,21 @@ class FeedJob(ABC):
         self.landing = landing
         self.output = output
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job, such as dropping repeats."""
-        return feed
-
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of prepared rows. It must read all of them, for their state to be kept."""
+        """Bring the job's tables up to date with one batch of the feed."""
+
+    def start(self, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Resume from the checkpoint: every ``interval``, or else until the folder is drained.
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint: every ``interval``, or else until the folder is drained."""
-        for name, value in _STATE_SETTINGS.items():
-            if self.spark.conf.get(name, None) is None:
-                self.spark.conf.set(name, value)
+        ``max_files`` cuts a backlog into batches of that many files.
+        """
         reader = self.spark.readStream.schema(ddl(SCHEMAS[self.table]))
-        feed = reader.option("recursiveFileLookup", True).parquet(self.landing)
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(feed)
+            reader.parquet(self.landing, recursiveFileLookup=True)
             .writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
@@ -66,8 +53,8 @@ class FeedJob(ABC):
         """Process everything that has landed, and stop."""
         self.start().awaitTermination()
 
-    def replay(self, history: DataFrame, batch: Column) -> None:
-        """Back-fill from stored rows, landing and processing one value of ``batch`` at a time."""
+    def back_fill(self, history: DataFrame, batch: Column) -> None:
+        """Start from stored rows, landing and processing one value of ``batch`` at a time."""
         waiting = files.staging_path(self.landing)
         history.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
         if not files.list_names(self.spark, waiting):
