@@ -78,7 +78,8 @@ def numbered_extract(sources: SourceTables, key: KeySource = KeySource.UPN) -> D
 
     Only the keys are sorted; the wide rows pick up their number in one more join on person_id.
     """
-    keys = _accepted(sources.person, sources.address, key).select("person_id", _upn(key).alias("UPN"))
+    people = _accepted(sources.person, sources.address, key)
+    keys = people.select("person_id", _upn(key).alias("UPN"))
     numbers = with_position(keys, ["UPN", "person_id"], "row_no").drop("UPN")
     return build_extract(sources, key).join(numbers, "person_id").select("row_no", *FIELD_NAMES)
 
@@ -86,11 +87,9 @@ def numbered_extract(sources: SourceTables, key: KeySource = KeySource.UPN) -> D
 def rejects(person: DataFrame, address: DataFrame, key: KeySource = KeySource.UPN) -> DataFrame:
     """Everyone left out of the extract, with their raw names and every reason that applies."""
     reasons = {f"{name} missing (mandatory)": F.isnull(source) for name, source in _mandatory(key)}
-    return (
-        person.join(address, "person_id", "left")
-        .where(~_is_accepted(key))
-        .select("person_id", "first_name", "surname", all_that_apply(reasons).alias("reject_reason"))
-    )
+    reason = all_that_apply(reasons).alias("reject_reason")
+    left_out = person.join(address, "person_id", "left").where(~_is_accepted(key))
+    return left_out.select("person_id", "first_name", "surname", reason)
 
 
 def shared_upns(person: DataFrame, address: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.text import first_that_applies, folded
-from wardline.operators.shaping import stack
+from wardline.operators.shaping import named, one_row_each, stack
 from wardline.operators.skew import look_up
 from wardline.sources.scratch import materialize
 
@@ -27,82 +27,92 @@ ROLES = (
 )
 TITLES = ("miss", "mr", "mrs", "ms", "mx")
 
+# The lower-case words that a surname may start with.
+PARTICLES = ("al", "bin", "da", "de", "del", "der", "di", "du", "la", "le", "van", "von")
+
 # What staff register when they don't know a name. These are nobody's name.
 PLACEHOLDERS = ("anonymous", "none", "occupier", "resident", "tenant", "test", "unknown")
 
 # The kinds of evidence, strongest first.
 EVIDENCE = ("role", "title", "full_name", "email", "first_name")
 
+_FIRST_NAMES = ("first_name", "second_name", "third_name")
+
 _WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:(?:-|['’](?![sS]\b))[\p{L}\p{M}]++)*+"
-_CUE = rf"(?i:(?:dr|mr|mrs|ms|mx)\.|{'|'.join(ROLES + TITLES)})"
-_CAPITALISED_RUN = rf"(?<![\p{{L}}\p{{M}}])(?:{_CUE}\s++)?{_WORD}(?:\h++{_WORD})*+"
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)})\h++)*+"
+_CUE = rf"(?=[A-Za-z]++\.?\s++\p{{Lu}})(?i:(?:dr|mr|mrs|ms|mx)\.|{'|'.join(ROLES + TITLES)})\s++"
+_SENTENCE_END = r'[.!?\n"]'
+# A run of capitalised words, with the cue and the character that come before it.
+_RUN = rf"[^a-z](?<![\p{{L}}\p{{M}}])\s*+(?:{_CUE})?{_WORD}(?:\h++{_PARTICLES}{_WORD})*+"
 _NAMED_MAILBOX = r"(?<![\w.-])[A-Za-z-]{2,}+\.[A-Za-z-]{2,}+(?=[0-9]*+@[A-Za-z0-9])"
 
 
 def named_third_parties(casenotes: DataFrame, person: DataFrame) -> DataFrame:
     """One row per note that names somebody other than the resident it is about.
 
-    ``names`` are the distinct names as written and ``n_mentions`` counts every occurrence.
-    ``evidence`` is the strongest kind found; 'first_name' alone may be a nickname of the resident.
+    ``names`` are the distinct names as written, ``n_mentions`` counts every occurrence and
+    ``evidence`` is the strongest kind found. A first name alone counts only if the resident is
+    known to have another.
     """
-    own_names = F.lower(F.concat_ws(" ", "first_name", "second_name", "third_name", "surname"))
-    residents = person.select("person_id", _name_parts(own_names).alias("own_parts"))
-    is_own = F.array_size(F.array_except(_name_parts(F.lower("name")), "own_parts")) == 0
-    strength = F.array_position(F.lit(list(EVIDENCE)), F.col("evidence"))
+    residents = person.select(
+        "person_id",
+        _name_parts(F.concat_ws(" ", *_FIRST_NAMES, "surname")).alias("own_parts"),
+        (~folded("first_name").isin(*PLACEHOLDERS)).alias("has_first_name"),
+    )
+    is_own = F.array_size(F.array_except(_name_parts(F.col("name")), "own_parts")) == 0
     return (
         stack([_names_in_text(casenotes, person), _names_in_addresses(casenotes)])
         .join(residents, "person_id", "left")
         .where(~is_own.eqNullSafe(True))
+        .where((F.col("evidence") != "first_name") | F.col("has_first_name"))
         .groupBy("person_id")
         .agg(
             F.count("*").cast("int").alias("n_mentions"),
             F.sort_array(F.collect_set("name")).alias("names"),
-            F.min_by("evidence", strength).alias("evidence"),
+            _strongest_evidence(),
             F.bool_or(F.col("evidence") == "role").alias("names_worker"),
         )
     )
 
 
 def _names_in_text(casenotes: DataFrame, person: DataFrame) -> DataFrame:
-    """Judge each capitalised word by the dictionary and by its neighbours in the same run."""
-    words = materialize(_capitalised_words(casenotes))
-    first_names = _dictionary(person, "first_name", "second_name", "third_name")
-    marked = words.withColumns({"key": F.lower("word"), "next_key": F.lower("next_word")})
-    marked = look_up(marked, first_names.toDF("key", "is_first_name"), ["key"], "person_id")
-    marked = marked.where(F.col("is_first_name") | F.col("cue").isin(*ROLES, *TITLES))
-    surnames = _dictionary(person, "surname").toDF("next_key", "surname_follows")
-    marked = look_up(marked, surnames, ["next_key"], "person_id")
-    evidence = first_that_applies(
-        {
-            "role": F.col("cue").isin(*ROLES),
-            "title": F.col("cue").isin(*TITLES),
-            "full_name": F.col("surname_follows"),
-            # Every sentence starts with a capital, so "Will call back" proves nothing.
-            "first_name": ~F.col("opens_sentence") | F.isnotnull("next_word"),
-        }
+    """A name reaches from the first word of a run that there is evidence for to the run's end."""
+    runs = materialize(_capitalised_runs(casenotes))
+    words, place, first_telling = F.col("words"), F.col("place"), F.col("first_telling")
+    listed = runs.select("*", F.posexplode(words).alias("place", "word"))
+    listed = listed.withColumn("word", F.lower("word"))
+    cue = F.lower(F.get(words, place - 1))
+    ends_name = F.col("is_surname") & (place > first_telling)
+    evidence = {
+        "role": cue.isin(*ROLES),
+        "title": cue.isin(*TITLES),
+        "full_name": ends_name | (F.col("is_first_name") & (place < F.array_size(words) - 1)),
+        "first_name": F.col("is_first_name"),
+    }
+    start = F.when((F.col("evidence") == "full_name") & ends_name, place - 1).otherwise(place)
+    name = F.array_join(F.slice(words, F.min(start) + 1, F.array_size(words)), " ")
+    return (
+        look_up(listed, _dictionary(person), ["word"], "person_id")
+        .withColumn("evidence", first_that_applies(evidence))
+        .where(F.isnotnull("evidence") & ~F.col("word").isin(*ROLES, *TITLES))
+        .groupBy("person_id", "run_no", words)
+        .agg(name.alias("name"), _strongest_evidence())
+        .select("person_id", "name", "evidence")
     )
-    name = F.concat_ws(" ", "word", "next_word")
-    found = marked.select("person_id", name.alias("name"), evidence.alias("evidence"))
-    return found.where(F.isnotnull("evidence"))
 
 
-def _capitalised_words(casenotes: DataFrame) -> DataFrame:
-    opening = r"(?:\A|[.!?\n\"])\s*+"
-    runs = F.regexp_extract_all("case_notes", F.lit(f"(?:{opening})?{_CAPITALISED_RUN}"), 0)
-    run, words, place = F.col("run"), F.col("words"), F.col("place")
+def _capitalised_runs(casenotes: DataFrame) -> DataFrame:
+    """Each run's ``words``, and the place of the first whose capital is telling.
+
+    Every sentence starts with a capital, so "Will call back" proves nothing.
+    """
+    runs = F.regexp_extract_all(F.concat(F.lit("."), "case_notes"), F.lit(_RUN), 0)
+    words = F.regexp_extract_all("run", F.lit(rf"{_PARTICLES}\p{{L}}[^\s\h.]*+"), 0)
+    first_telling = F.col("run").rlike(rf"\A[^\p{{L}}]*?{_SENTENCE_END}").cast("int")
     return (
-        casenotes.withColumn("case_notes", F.concat(F.lit("."), "case_notes"))
-        .select("person_id", F.explode(runs).alias("run"))
-        .withColumn("words", F.regexp_extract_all(run, F.lit(r"\p{L}[^\s\h.]*+"), 0))
-        .select("*", F.posexplode(words).alias("place", "word"))
-        .where(~F.lower("word").isin(*ROLES, *TITLES))
-        .select(
-            "person_id",
-            "word",
-            F.lower(F.get(words, place - 1)).alias("cue"),
-            F.get(words, place + 1).alias("next_word"),
-            ((place == 0) & ~run.rlike(r"\A\p{L}")).alias("opens_sentence"),
-        )
+        casenotes.select("person_id", F.posexplode(runs).alias("run_no", "run"))
+        .select("person_id", "run_no", words.alias("words"), first_telling.alias("first_telling"))
+        .where(F.array_size("words") > F.col("first_telling"))
     )
 
 
@@ -113,10 +123,22 @@ def _names_in_addresses(casenotes: DataFrame) -> DataFrame:
     )
 
 
-def _dictionary(person: DataFrame, *columns: str) -> DataFrame:
-    names = person.select(F.explode(F.array([folded(column) for column in columns])).alias("name"))
-    return names.where(~F.col("name").isin(*PLACEHOLDERS)).distinct().select("name", F.lit(True))
+def _dictionary(person: DataFrame) -> DataFrame:
+    names = {column: {"word": folded(column)} for column in (*_FIRST_NAMES, "surname")}
+    is_surname = F.col("column") == "surname"
+    uses = {"is_first_name": F.bool_or(~is_surname), "is_surname": F.bool_or(is_surname)}
+    return (
+        person.select(one_row_each("column", names))
+        .where(~F.col("word").isin(*PLACEHOLDERS))
+        .groupBy("word")
+        .agg(*named(uses))
+    )
+
+
+def _strongest_evidence() -> Column:
+    strength = F.array_position(F.lit(list(EVIDENCE)), F.col("evidence"))
+    return F.min_by("evidence", strength).alias("evidence")
 
 
 def _name_parts(name: Column) -> Column:
-    return F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}]++"), 0)
+    return F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}]++"), 0)

@@ -1,5 +1,7 @@
 """Data-quality reports on the source tables. They show raw values and correct nothing."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from wardline.functions.aggregates import distinct_sketch
 from wardline.functions.dates import day_month_year
 from wardline.operators.shaping import named, one_row_each, stack, with_costly_columns
 from wardline.operators.skew import look_up
-from wardline.sources.schemas import TRACKING_COLUMNS, primary_key
+from wardline.sources.schemas import TRACKING_COLUMNS, VALUE_COLUMNS, primary_key
 from wardline.sources.tables import SourceTables
 
 # Characters that a legacy code page would corrupt or that mean something in a delimited file.
@@ -62,6 +64,20 @@ def referential_coverage(
     return covered
 
 
+def constraint_findings(sources: SourceTables) -> DataFrame:
+    """What a database would refuse but files let in, per ``row_key`` and ``rule``, with ``n_rows``.
+
+    The rules are 'not_null' and 'duplicate_key' for keys, 'no_person' for child rows and
+    'too_long' for text.
+    """
+    ids = sources.person.select("person_id")
+    return stack(
+        found.select(F.lit(name).alias("table_name"), "row_key", "column_name", "rule", "n_rows")
+        for name, table in sources.by_name().items()
+        for found in _constraint_breaches(name, table, ids)
+    )
+
+
 def upn_key_overlap(address: DataFrame, person: DataFrame) -> DataFrame:
     """Addresses whose upn is someone else's person_id: a key switch would mix the two up."""
     foreign = address.where(F.col("upn") != F.col("person_id")).select("person_id", "upn")
@@ -104,6 +120,26 @@ def column_profile(sources: SourceTables) -> DataFrame:
     return stack(_profile_table(name, table) for name, table in sources.by_name().items())
 
 
+def _constraint_breaches(name: str, table: DataFrame, ids: DataFrame) -> Iterator[DataFrame]:
+    key = primary_key(name)
+    rules = {column: F.when(F.isnull(column), "not_null") for column in (key, "person_id")}
+    for column in VALUE_COLUMNS[name]:
+        if column.limit:
+            rules[column.name] = F.when(F.length(column.name) > column.limit, "too_long")
+    rows, n_rows = table.withColumn("row_key", F.col(key)), F.count("*").alias("n_rows")
+    cells = one_row_each("column_name", {column: {"rule": rule} for column, rule in rules.items()})
+    broken = rows.select("row_key", cells).where(F.isnotnull("rule"))
+    yield broken.groupBy(broken.columns).agg(n_rows)
+
+    repeated = rows.dropna(subset=key).groupBy("row_key").agg(n_rows).where("n_rows > 1")
+    yield repeated.withColumns({"column_name": F.lit(key), "rule": F.lit("duplicate_key")})
+
+    if name != "person":
+        children = rows.select("row_key", "person_id").dropna(subset="person_id")
+        orphans = children.join(ids, "person_id", "left_anti").groupBy("row_key").agg(n_rows)
+        yield orphans.withColumns({"column_name": F.lit("person_id"), "rule": F.lit("no_person")})
+
+
 def _text_values(name: str, table: DataFrame) -> DataFrame:
     row = [F.lit(name).alias("table_name"), F.col(primary_key(name)).alias("row_key")]
     texts = [column for column, data_type in table.dtypes if data_type == "string"]

@@ -20,7 +20,7 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def one_row_each(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
+def one_row_each(label: str, rows: Mapping[str | int, Mapping[str, Column]]) -> Column:
     """A generator that gives one row per entry: its key in ``label``, then its columns."""
     structs = [F.struct(F.lit(key).alias(label), *named(row)) for key, row in rows.items()]
     return F.inline(F.array(*structs))
@@ -37,6 +37,17 @@ def by_segment(rows: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", one_row_each("dimension", segments))
 
 
+def count_ids(rows: DataFrame, id_column: str, name: str) -> DataFrame:
+    """The exact number of distinct bigint ids per combination of the other columns.
+
+    Ids are gathered as the bits of 64-bit words, so neighbouring ones share a row of the shuffle.
+    """
+    group = [column for column in rows.columns if column != id_column]
+    own_bit = F.expr(f"shiftleft(1L, int({id_column} & 63))")
+    words = rows.groupBy(*group, F.shiftright(id_column, 6)).agg(F.bit_or(own_bit).alias("_word"))
+    return words.groupBy(group).agg(F.sum(F.bit_count("_word")).alias(name))
+
+
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are evaluated once per row.
 

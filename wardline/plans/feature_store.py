@@ -12,7 +12,6 @@ from wardline.risk import cohort
 from wardline.risk.cohort import ROW_KEY, Outcome
 from wardline.risk.features import feature_table
 from wardline.session import run_together
-from wardline.sources import files
 from wardline.sources.scratch import materialize
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import RiskTables
@@ -25,8 +24,8 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
         self.table = StoredTable(spark, f"{path}/features", "as_of")
+        self.implausible_ages = StoredTable(spark, f"{path}/implausible_ages", "as_of")
 
     def read(self, scoring_dates: Sequence[date] | None = None) -> DataFrame:
         """The whole store, or only the files of some scoring dates."""
@@ -60,7 +59,7 @@ class FeatureStore:
         if new_dates := [day for day, is_new in has_new_rows.items() if is_new]:
             built = feature_table(tables, new_dates, outcome)
             parts.append(built.join(changes.where(is_added), ROW_KEY, "left_semi"))
-            self._set_aside(tables.person, scoring_dates)
+            self._set_aside(tables.person, new_dates)
         self.table.replace_partitions(stack(parts), has_new_rows)
         return changes
 
@@ -88,4 +87,4 @@ class FeatureStore:
     def _set_aside(self, person: DataFrame, scoring_dates: Sequence[date]) -> None:
         everyone = cohort.build_cohort(person, scoring_dates)
         too_old = everyone.where(F.col("age") > cohort.MAX_PLAUSIBLE_AGE)
-        files.write_table(too_old, f"{self.path}/implausible_ages")
+        self.implausible_ages.replace_partitions(too_old, scoring_dates)

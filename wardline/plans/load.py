@@ -11,7 +11,7 @@ extracted from at once. Each load keeps its reports under ``<folder>/loads/<load
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import loading
@@ -57,9 +57,7 @@ def append_to_tables(staged: DataFrame, folder: str, load_name: str) -> LoadResu
         with files.replacing(spark, waiting) as unfinished:
             copy_tables(_new_rows(outcomes), unfinished)
     for table in SourceTables._fields:
-        source, target = table_path(waiting, table), table_path(folder, table)
-        for name in files.list_names(spark, source):
-            files.move(spark, f"{source}/{name}", f"{target}/{name}")
+        _move_in(spark, table_path(waiting, table), table_path(folder, table))
     return _report(outcomes, folder, reports)
 
 
@@ -85,17 +83,13 @@ def _decide(staged: DataFrame, existing: SourceTables | None, reports: str) -> D
 
 def _new_rows(outcomes: DataFrame) -> SourceTables:
     """The loaded rows under the tables' declared schemas; columns that aren't staged are null."""
+    loaded = {table: loading.typed_rows(outcomes, table) for table in SourceTables._fields}
+    return SourceTables.conformed(**loaded)
 
-    def declared(table: str) -> DataFrame:
-        rows = loading.typed_rows(outcomes, table)
-        absent = {
-            column: F.lit(None).cast(data_type)
-            for column, data_type in SCHEMAS[table].items()
-            if column not in rows.columns
-        }
-        return rows.withColumns(absent).select(*SCHEMAS[table])
 
-    return SourceTables(*map(declared, SourceTables._fields))
+def _move_in(spark: SparkSession, source: str, target: str) -> None:
+    for name in files.list_names(spark, source):
+        files.move(spark, f"{source}/{name}", f"{target}/{name}")
 
 
 def _report(outcomes: DataFrame, folder: str, reports: str) -> LoadResult:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.dates import moment
-from wardline.operators import file_checks
 from wardline.operators.extract import FIELD_NAMES
 from wardline.session import run_together
 from wardline.sources import delimited
@@ -46,7 +45,7 @@ class Receiver:
         The lines are read more than once, so they are best checkpointed.
         """
         rows = judged.where("is_good").select(*_KEY, *_VALUES)
-        faults = file_checks.findings(judged).select(*SCHEMAS["file_lines"], "rule")
+        faults = judged.dropna(subset="broken_rules").select(*SCHEMAS["file_lines"], "broken_rules")
         run_together(
             judged.sparkSession,
             lambda: self.received.upsert(rows),

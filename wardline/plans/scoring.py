@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wardline.risk import banding
 from wardline.risk.cohort import ROW_KEY
 from wardline.risk.models import RiskModel
-from wardline.risk.reasons import top_reasons
 from wardline.session import run_together, shuffle_tasks
 from wardline.sources import files
 from wardline.sources.scratch import materialize
@@ -41,10 +40,7 @@ def run_monthly_scoring(
     Each resident gets a calibrated ``p``, a ``risk_rank``, a ``band`` and their top ``reasons``.
     """
     spark = features.sparkSession
-    model = RiskModel.load(spark, model_path)
-    month = model.with_p(features.where(F.col("as_of") == as_of))
-    reasons = top_reasons(F.col("contributions")).alias("reasons")
-    scored = materialize(model.learner.with_contributions(month).select(*ROW_KEY, "p", reasons))
+    scored = materialize(RiskModel.load(spark, model_path).score(features, as_of))
 
     def store_scores() -> None:
         banded = banding.with_bands(scored, score="p")

@@ -27,6 +27,8 @@ from wardline.sources import files
 from wardline.sources.run_log import RunLog
 from wardline.sources.tables import RiskTables, read_table
 
+_PROGRESS_COLUMNS = {"stage": "string", "settings": "string"}
+
 
 @dataclass(frozen=True)
 class StratificationSettings:
@@ -49,7 +51,7 @@ class Stratification:
         self.settings = settings
         self.tables = RiskTables.read(spark, source_folder)
         self.store = FeatureStore(spark, f"{output}/feature_store")
-        self.progress = RunLog(spark, f"{output}/progress", {"stage": "string", "settings": "string"})
+        self.progress = RunLog(spark, f"{output}/progress", _PROGRESS_COLUMNS)
 
     def run(self) -> list[str]:
         """Run the stages that aren't done yet, and return their names."""

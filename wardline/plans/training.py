@@ -93,6 +93,10 @@ def run_challenge(
     The champion stays 'in_service' either way; a better challenger is 'awaiting_sign_off'.
     """
     models = {"champion": champion, "challenger": challenger}
+    latest = data.periods.outcome.last_start(data.periods.test_from)
+    for name, model in models.items():
+        if model.trained_to and model.trained_to > latest:
+            raise ValueError(f"the {name} has learnt from outcomes in the test period")
     metrics = _metrics(_predict(models, data.rows(TEST), output))
     old, new = (metrics.get((name, TEST), _NO_ROWS) for name in models)
     is_better = new.pr_auc is not None and new.pr_auc > old.pr_auc

@@ -77,6 +77,21 @@ ROW_VERSION_EXTRACT = f"WITH {_EXTRACTS} SELECT * FROM by_row_version"
 
 LOOKBACK_EXTRACT = f"WITH {_EXTRACTS} SELECT * FROM by_lookback"
 
+LOOKBACK_COVERAGE = f"""
+WITH {_EXTRACTS}, logged AS (
+    SELECT n.table_name, modified_at, committed_at, unnest([0, 1, 3, 7, 14, 30]) AS lookback_days
+    FROM rows_now n JOIN (SELECT DISTINCT * FROM change_log) c
+        ON c.version = n.rv AND c.table_name = n.table_name AND c.person_id = n.person_id
+)
+SELECT table_name, lookback_days,
+       count(*) AS n_rows,
+       count(*) - count(modified_at) AS n_undated,
+       count(*) FILTER (modified_at >= committed_at - to_days(lookback_days)) AS n_caught,
+       n_caught / n_rows AS caught_share
+FROM logged
+GROUP BY table_name, lookback_days
+"""
+
 SNAPSHOT_DIFF = f"""
 WITH {_EXTRACTS}
 SELECT UPN,

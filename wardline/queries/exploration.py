@@ -1,13 +1,11 @@
 """Exploring the care feeds and the feature table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardline.queries.features import feature_rows, labelled_rows, temporal_split
-from wardline.queries.settings import TODAY
+from wardline.queries.inputs import feature_rows, labelled_rows
+from wardline.queries.settings import PERIODS, TODAY, TRAINING_DATES
 from wardline.risk import exploration
 from wardline.risk.circumstances import neighbourhoods
-from wardline.risk.cohort import TRAIN
 from wardline.risk.correlation import correlations
 from wardline.risk.features import FEATURES
 from wardline.sources.tables import read_table, read_tables
@@ -38,7 +36,7 @@ def eda_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """How rare the outcome is in the training period, and the class weights that offset it."""
-    training = temporal_split(spark, folder).where(F.col("split") == TRAIN)
+    training = labelled_rows(spark, folder, TRAINING_DATES).withColumn("split", PERIODS.split())
     return exploration.class_balance(training).drop("split")
 
 

@@ -72,7 +72,8 @@ WITH texts AS (
     FROM ({EXTRACT_ROWS})
 ), lines AS (
     SELECT UPN, array_to_string(list_transform([{FIELDS}], lambda text:
-        if(regexp_matches(text, '[|"]'), '"' || replace(text, '"', '""') || '"', text)), '|') AS line
+        if(regexp_matches(text, '[|"]'), '"' || replace(text, '"', '""') || '"', text)
+    ), '|') AS line
     FROM texts
 )
 SELECT 1::BIGINT AS line_no, '{HEADER}' AS csv_line

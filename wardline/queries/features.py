@@ -1,6 +1,5 @@
 """The cohort, its labels and its point-in-time features, per resident and scoring date."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -9,14 +8,14 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import moment
 from wardline.plans.feature_store import FeatureStore
+from wardline.queries.inputs import labelled_rows, model_data
 from wardline.queries.settings import OUTCOME, PERIODS, SCORING_DATES
 from wardline.risk import circumstances, clinical
-from wardline.risk.cohort import ROW_KEY, age_band, build_cohort, plausible_cohort, with_labels
-from wardline.risk.features import MODEL_INPUTS, feature_table
-from wardline.risk.models import ModelData
+from wardline.risk.cohort import ROW_KEY, age_band, build_cohort, with_labels
+from wardline.risk.features import MODEL_INPUTS
 from wardline.risk.point_in_time import Tally, with_tallies
 from wardline.sources import files
-from wardline.sources.scratch import materialize, new_folder
+from wardline.sources.scratch import new_folder
 from wardline.sources.tables import RiskTables, read_table, read_tables
 
 LAST_STORE_BUILD = date(2025, 7, 1)
@@ -113,25 +112,6 @@ def feature_store_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return store.refresh(tables, SCORING_DATES, OUTCOME)
 
 
-def labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table's rows with only their age and label."""
-    person, events = read_tables(spark, folder, "person", "care_events")
-    return with_labels(plausible_cohort(person, SCORING_DATES), events, OUTCOME)
-
-
-def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table, not stored, for reports that read it once."""
-    return feature_table(RiskTables.read(spark, folder), SCORING_DATES, OUTCOME)
-
-
-def model_data(
-    spark: SparkSession, folder: str, scoring_dates: Sequence[date] = SCORING_DATES
-) -> ModelData:
-    """The feature table at the scoring dates, checkpointed and split into periods."""
-    features = feature_table(RiskTables.read(spark, folder), scoring_dates, OUTCOME)
-    return ModelData.of(materialize(features), PERIODS)
-
-
 def _cohort_and_events(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return risk_cohort(spark, folder).select(ROW_KEY), read_table(spark, folder, "care_events")
 

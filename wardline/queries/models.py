@@ -8,32 +8,34 @@ from pyspark.sql import functions as F
 from wardline.operators.shaping import stack
 from wardline.plans import scoring, training
 from wardline.plans.stratification import Stratification, StratificationSettings
-from wardline.queries.features import model_data
-from wardline.queries.settings import OUTCOME, PERIODS, RETRAINING_POLICY, SCORING_DATES, TODAY
+from wardline.queries.inputs import attributes, model_data
+from wardline.queries.settings import (
+    DEVELOPMENT_DATES,
+    PERIODS,
+    RETRAINING_POLICY,
+    SCORING_DATES,
+    TODAY,
+    TRAINING_DATES,
+)
 from wardline.risk import reasons
-from wardline.risk.circumstances import protected_attributes
 from wardline.risk.cohort import ROW_KEY, TEST, TRAIN, VALIDATION
-from wardline.risk.features import feature_table
 from wardline.risk.learners import BoostedTrees, Learner, LogisticModel, load_learner, probability
-from wardline.risk.models import ModelData, cross_validate
+from wardline.risk.models import ModelData, RiskModel, cross_validate
 from wardline.session import run_together
-from wardline.sources.scratch import materialize, new_folder
-from wardline.sources.tables import RiskTables, read_tables, small_table
+from wardline.sources.scratch import new_folder
+from wardline.sources.tables import read_tables, small_table
 
 CHAMPION_TRAINED_TO = date(2022, 7, 1)
 CHALLENGER_TRAINED_TO = date(2023, 7, 1)
 LAST_MONTH = date(2025, 12, 1)
 
-_TRAINING_DATES = PERIODS.dates_in(SCORING_DATES, TRAIN)
-_DEVELOPMENT_DATES = PERIODS.dates_in(SCORING_DATES, TRAIN, VALIDATION, TEST)
-
 
 def logistic_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the logistic baseline, and publish its odds ratios per standard deviation.
 
     There are none unless both labels occur in training.
     """
-    rows = model_data(spark, folder, _TRAINING_DATES).training()
+    rows = model_data(spark, folder, TRAINING_DATES).training()
     ratios = {}
     if rows.has_both_labels:
         model = LogisticModel.fit(rows)
@@ -44,14 +46,14 @@ def logistic_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The logistic baseline's uncalibrated probability for each validation and test row."""
-    data = model_data(spark, folder, _DEVELOPMENT_DATES)
+    data = model_data(spark, folder, DEVELOPMENT_DATES)
     rows = data.training()
     return _held_out_scores(LogisticModel.fit(rows), data).where(F.lit(rows.has_both_labels))
 
 
 def logistic_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """The three inputs that push each resident's risk up most under the logistic baseline."""
-    data = model_data(spark, folder, [*_TRAINING_DATES, TODAY])
+    data = model_data(spark, folder, [*TRAINING_DATES, TODAY])
     rows = data.training()
     explained = LogisticModel.fit(rows).with_contributions(_current_inputs(data))
     ranked = reasons.ranked_contributions(explained.where(F.lit(rows.has_both_labels)))
@@ -61,7 +63,7 @@ def logistic_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosted_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the class-weighted boosted trees, and score each validation and test row."""
-    data = model_data(spark, folder, _DEVELOPMENT_DATES)
+    data = model_data(spark, folder, DEVELOPMENT_DATES)
     model = BoostedTrees.fit(data.training())
     model.save(spark, new_folder(spark, "model"))
     return _held_out_scores(model, data)
@@ -69,7 +71,7 @@ def boosted_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the boosted trees, and give every input's Shapley value for every resident."""
-    data, path = model_data(spark, folder, [*_TRAINING_DATES, TODAY]), new_folder(spark, "model")
+    data, path = model_data(spark, folder, [*TRAINING_DATES, TODAY]), new_folder(spark, "model")
     BoostedTrees.fit(data.training()).save(spark, path)
     model = load_learner(spark, path)
     explained = model.with_contributions(model.with_margin(_current_inputs(data)))
@@ -86,7 +88,7 @@ def tree_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def global_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The inputs ranked by mean absolute Shapley value over all residents, for both models."""
-    data = model_data(spark, folder, [*_TRAINING_DATES, TODAY])
+    data = model_data(spark, folder, [*TRAINING_DATES, TODAY])
     rows = data.training()
     fitted = run_together(spark, lambda: LogisticModel.fit(rows), lambda: BoostedTrees.fit(rows))
     return stack(
@@ -99,14 +101,13 @@ def global_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
     """Compare two logistic and two boosted candidates, preferring a simple one that is close."""
-    return cross_validate(model_data(spark, folder, _TRAINING_DATES).inputs(TRAIN))
+    return cross_validate(model_data(spark, folder, TRAINING_DATES).inputs(TRAIN))
 
 
 def model_training_run(spark: SparkSession, folder: str) -> DataFrame:
     """Train, calibrate and evaluate both models, and recommend one."""
-    attributes = protected_attributes(*read_tables(spark, folder, "person", "address", "areas"))
-    output = new_folder(spark, "training")
-    return training.run_training(model_data(spark, folder, _DEVELOPMENT_DATES), attributes, output)
+    data = model_data(spark, folder, DEVELOPMENT_DATES)
+    return training.run_training(data, attributes(spark, folder), new_folder(spark, "training"))
 
 
 def challenger_review(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,16 +123,25 @@ def challenger_review(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score last month, this month and this month again with the recommended saved model."""
-    tables, output = RiskTables.read(spark, folder), new_folder(spark, "scoring")
-    features = materialize(feature_table(tables, [*_DEVELOPMENT_DATES, LAST_MONTH, TODAY], OUTCOME))
-    attributes = protected_attributes(tables.person, tables.address, tables.areas)
-    training.run_training(ModelData.of(features, PERIODS), attributes, f"{output}/training")
+    data = model_data(spark, folder, [*DEVELOPMENT_DATES, LAST_MONTH, TODAY])
+    output = new_folder(spark, "scoring")
+    training.run_training(data, attributes(spark, folder), f"{output}/training")
     model = training.recommended_model(spark, f"{output}/training")
+    address, areas = read_tables(spark, folder, "address", "areas")
     for as_of in (LAST_MONTH, TODAY, TODAY):
-        scoring.run_monthly_scoring(features, as_of, model, tables.address, tables.areas, output)
+        scoring.run_monthly_scoring(data.features, as_of, model, address, areas, output)
     return scoring.score_table(spark, output).read()
 
 
+def priority_shortlist(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 residents most at risk today under the calibrated baseline, and why each one is."""
+    dates = [*PERIODS.dates_in(SCORING_DATES, TRAIN, VALIDATION), TODAY]
+    data = model_data(spark, folder, dates)
+    model = RiskModel.fit(LogisticModel.fit, data.training(), data.replacements)
+    scored = model.calibrated_on(data.rows(VALIDATION)).score(data.features, TODAY)
+    return reasons.shortlist(scored)
+
+
 def risk_stratification_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from quality checks to monitoring, and return today's scored residents."""
     settings = StratificationSettings(SCORING_DATES, PERIODS, RETRAINING_POLICY)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans.monitoring import run_monitoring
+from wardline.queries.inputs import attributes
 from wardline.queries.settings import OUTCOME, PERIODS, RETRAINING_POLICY, SCORING_DATES
 from wardline.risk import drift, evaluation
 from wardline.risk.banding import with_bands
-from wardline.risk.circumstances import protected_attributes
 from wardline.risk.features import event_features
 from wardline.sources.scratch import new_folder
-from wardline.sources.tables import read_tables
+from wardline.sources.tables import read_table, read_tables
 
 
 def pr_auc(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,13 @@ def calibration_report(spark: SparkSession, folder: str) -> DataFrame:
 def fairness_report(spark: SparkSession, folder: str) -> DataFrame:
     """Recall, precision and calibration by deprivation, ethnicity, sex and age."""
     banded = with_bands(_matured(spark, folder))
-    return evaluation.fairness_report(banded, _attributes(spark, folder))
+    return evaluation.fairness_report(banded, attributes(spark, folder))
+
+
+def fairness_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each group's at-risk residents are flagged markedly less often than the others'."""
+    banded = with_bands(_matured(spark, folder))
+    return evaluation.under_flagging(banded, attributes(spark, folder))
 
 
 def backtest_control_chart(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,12 +59,17 @@ def drift_concept(spark: SparkSession, folder: str) -> DataFrame:
     return drift.concept_drift(_value_counts(spark, folder))
 
 
+def drift_coding(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's mix of codes differs from the year before, to date a change of coding."""
+    return drift.coding_shifts(read_table(spark, folder, "care_events"))
+
+
 def monitoring_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write the monitoring tables, and say for each month whether and why to retrain."""
     return run_monitoring(
         _key_features(spark, folder),
         *read_tables(spark, folder, "risk_scores", "care_events"),
-        _attributes(spark, folder),
+        attributes(spark, folder),
         PERIODS,
         RETRAINING_POLICY,
         new_folder(spark, "monitoring"),
@@ -70,10 +81,6 @@ def _matured(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.matured_scores(scores, events, OUTCOME)
 
 
-def _attributes(spark: SparkSession, folder: str) -> DataFrame:
-    return protected_attributes(*read_tables(spark, folder, "person", "address", "areas"))
-
-
 def _key_features(spark: SparkSession, folder: str) -> DataFrame:
     person, events = read_tables(spark, folder, "person", "care_events")
     return event_features(person, events, SCORING_DATES, OUTCOME)

@@ -55,15 +55,23 @@ WHERE bin = 0 OR (score >= (bin - 1) / 10 AND (score < bin / 10 OR bin = 10))
 GROUP BY ALL
 """
 
-FAIRNESS_REPORT = f"""
-WITH people AS (
+_SEGMENTS = f"""
+people AS (
     SELECT person_id, dob, ethnicity, deprivation_decile,
            if(lower(trim(gender, ' ')) IN ('m', 'male', 'f', 'female', 'o', 'other'),
               upper(trim(gender, ' ')[1]), 'X') AS sex
     FROM person LEFT JOIN ({NEIGHBOURHOODS}) USING (person_id)
 ), aged AS (
     SELECT *, {AGE} AS age FROM ({LABELLED_SCORES}) LEFT JOIN people USING (person_id)
+), members AS (
+    SELECT *, unnest(['deprivation_decile', 'age_band', 'ethnicity', 'sex']) AS dimension,
+           unnest([deprivation_decile::VARCHAR, {AGE_BAND}, ethnicity, sex]) AS member
+    FROM aged
 )
+"""
+
+FAIRNESS_REPORT = f"""
+WITH {_SEGMENTS}
 SELECT dimension, coalesce(member, 'unknown') AS segment,
        count(*) AS n_rows,
        count(*) FILTER (label = 1) AS n_positive,
@@ -72,14 +80,35 @@ SELECT dimension, coalesce(member, 'unknown') AS segment,
        avg(label) FILTER (band = 'High') AS flag_precision,
        avg(score) AS mean_score,
        avg(label) AS outcome_rate
-FROM (
-    SELECT *, unnest(['deprivation_decile', 'age_band', 'ethnicity', 'sex']) AS dimension,
-           unnest([deprivation_decile::VARCHAR, {AGE_BAND}, ethnicity, sex]) AS member
-    FROM aged
-)
+FROM members
 GROUP BY ALL
 """
 
+FAIRNESS_ALERTS = f"""
+WITH {_SEGMENTS}, counts AS (
+    SELECT dimension, coalesce(member, 'unknown') AS segment,
+           count(*) AS n_positive,
+           count(DISTINCT person_id) AS n_persons,
+           count(*) FILTER (band = 'High') AS n_caught
+    FROM members
+    WHERE label = 1
+    GROUP BY ALL
+), compared AS (
+    SELECT own.*,
+           own.n_caught / own.n_positive AS flag_recall,
+           sum(other.n_caught) / sum(other.n_positive) AS others_recall,
+           (own.n_caught + sum(other.n_caught)) / (own.n_positive + sum(other.n_positive)) AS p,
+           1 / own.n_persons + 1 / sum(other.n_persons) AS spread
+    FROM counts own LEFT JOIN counts other
+        ON other.dimension = own.dimension AND other.segment <> own.segment
+    GROUP BY own.dimension, own.segment, own.n_positive, own.n_persons, own.n_caught
+)
+SELECT * EXCLUDE (p, spread),
+       (flag_recall - others_recall) / nullif(sqrt(p * (1 - p) * spread), 0) AS z,
+       coalesce(flag_recall < 0.8 * others_recall AND z < -3, false) AS under_flagged
+FROM compared
+"""
+
 BACKTEST_CONTROL_CHART = f"""
 WITH high_band AS (SELECT * FROM ({METRICS_AT_CAPACITY}) WHERE capacity = 'high_band'),
 metrics AS (
@@ -168,6 +197,32 @@ WHERE NOT is_baseline AND label IS NOT NULL
 GROUP BY as_of, feature, bin, baseline_rate
 """
 
+CODING_SHIFTS = """
+WITH coded AS (
+    SELECT DISTINCT event_id, kind, code, date_trunc('month', event_date)::DATE AS own_month
+    FROM care_events
+    WHERE code IS NOT NULL AND event_date IS NOT NULL
+), shares AS (
+    SELECT kind, event_month,
+           count(*) FILTER (own_month = event_month) AS now,
+           count(*) - now AS earlier,
+           greatest(now / sum(now) OVER mix, 0.0001) AS a,
+           greatest(earlier / nullif(sum(earlier) OVER mix, 0), 0.0001) AS e
+    FROM (SELECT DISTINCT kind, own_month AS event_month FROM coded) JOIN coded USING (kind)
+    WHERE own_month BETWEEN event_month - INTERVAL 12 MONTH AND event_month
+    GROUP BY kind, event_month, code
+    WINDOW mix AS (PARTITION BY kind, event_month)
+)
+SELECT kind, event_month,
+       sum(now)::BIGINT AS n_events,
+       count(*) FILTER (now > 0) AS n_codes,
+       count(*) FILTER (earlier = 0) AS n_new_codes,
+       if(sum(earlier) > 0, sum((a - e) * ln(a / e)), NULL) AS psi,
+       least(n_events, sum(earlier)) >= 25 * count(*) AND psi > 0.2 AS shifted
+FROM shares
+GROUP BY kind, event_month
+"""
+
 RETRAINING_ADVICE = f"""
 WITH drift AS (SELECT as_of, max(psi) AS max_psi FROM ({POPULATION_STABILITY}) GROUP BY as_of),
 alerts AS (SELECT as_of FROM ({BACKTEST_CONTROL_CHART}) WHERE alert)

@@ -18,6 +18,11 @@ def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.column_profile(SourceTables.read(spark, folder))
 
 
+def source_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the source tables that break a key or a length limit, which files don't enforce."""
+    return profiling.constraint_findings(SourceTables.read(spark, folder))
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows in each source table: the quickest check that a load arrived."""
     return row_counts(SourceTables.read(spark, folder))

@@ -23,7 +23,8 @@ FROM (
 
 TEAM_WORKLISTS = f"""
 SELECT as_of, team,
-       row_number() OVER (PARTITION BY as_of, team ORDER BY score DESC, person_id)::INT AS list_rank,
+       row_number() OVER (PARTITION BY as_of, team ORDER BY score DESC, person_id)::INT
+           AS list_rank,
        person_id, score, capacity
 FROM risk_scores
 JOIN ({NEIGHBOURHOODS}) USING (person_id)

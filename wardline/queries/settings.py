@@ -6,7 +6,7 @@ The operators and jobs take all of these as arguments.
 from datetime import date, datetime, timedelta
 
 from wardline.plans.full_extract import ExtractFile
-from wardline.risk.cohort import Outcome, Periods
+from wardline.risk.cohort import TEST, TRAIN, VALIDATION, Outcome, Periods, scoring_calendar
 from wardline.risk.retraining import RetrainingPolicy
 
 TABLES_TAKEN_AT = datetime(2026, 1, 1)
@@ -16,11 +16,11 @@ EXTRACT_FILE = ExtractFile(prefix="Council", period_date=date(2025, 12, 31))
 LAST_DELTA_RUN = datetime(2025, 12, 25)
 LOOKBACK = timedelta(days=3)
 
-SCORING_DATES = tuple(
-    day for year in range(2021, 2027) for day in (date(year, 1, 1), date(year, 7, 1)) if day <= TODAY
-)
+SCORING_DATES = scoring_calendar(date(2021, 1, 1), TODAY, every_months=6)
 OUTCOME = Outcome(data_end=TODAY)
 PERIODS = Periods(validation_from=date(2023, 7, 1), test_from=date(2024, 7, 1), outcome=OUTCOME)
+TRAINING_DATES = PERIODS.dates_in(SCORING_DATES, TRAIN)
+DEVELOPMENT_DATES = PERIODS.dates_in(SCORING_DATES, TRAIN, VALIDATION, TEST)
 
 # Consultations have been coded differently since October 2024.
 RETRAINING_POLICY = RetrainingPolicy(declared_changes=(date(2024, 10, 1),))

@@ -27,7 +27,8 @@ N_FILE_BATCHES = 3
 def stream_extract(spark: SparkSession, folder: str) -> DataFrame:
     """An upsert or delete for everyone in the change feed, with their number of changes."""
     job = ExtractStream(spark, *_landing_and_output(spark), source_folder=folder)
-    job.back_fill(read_table(spark, folder, job.table), _period("committed_at", CHANGE_BATCH_STARTS))
+    batch = _period("committed_at", CHANGE_BATCH_STARTS)
+    job.back_fill(read_table(spark, folder, job.table), batch)
     return job.target.read().drop("batch_id")
 
 
@@ -47,8 +48,7 @@ def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_outcome_tracking(spark: SparkSession, folder: str) -> DataFrame:
     """The scores that adverse events followed, ready for back-testing."""
-    scores = read_table(spark, folder, "risk_scores")
-    job = OutcomeStream(spark, *_landing_and_output(spark), scores, OUTCOME)
+    job = OutcomeStream(spark, *_landing_and_output(spark), source_folder=folder, outcome=OUTCOME)
     job.back_fill(read_table(spark, folder, job.table), _period("recorded_at", EVENT_BATCH_STARTS))
     return job.outcomes.read()
 

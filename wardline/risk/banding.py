@@ -19,6 +19,9 @@ HIGH = "High"
 # Each band, from the top, and the percentage of the ranked rows at which it ends.
 BAND_ENDS = {HIGH: 5, "Medium": 20, "Low": 100}
 
+# How many residents can be visited when capacity is a number rather than a share.
+VISITS = 200
+
 
 def usable_scores(risk_scores: DataFrame) -> DataFrame:
     """The rows where scoring worked: the score is from 0 to 1."""
@@ -74,7 +77,8 @@ def team_worklists(scores: DataFrame, address: DataFrame, areas: DataFrame) -> D
 def commissioner_summary(banded: DataFrame, address: DataFrame, areas: DataFrame) -> DataFrame:
     """Residents per band and expected events per month: by team, by district and in all."""
     places = address.join(areas, "area_id").select("person_id", "district", "team")
-    district, team, everywhere = or_unknown(F.col("district")), or_unknown(F.col("team")), F.lit(ALL)
+    district, team = or_unknown(F.col("district")), or_unknown(F.col("team"))
+    everywhere = F.lit(ALL)
     levels = {
         "team": {"district": district, "team": team},
         "district": {"district": district, "team": everywhere},

@@ -22,7 +22,9 @@ class PlattCurve:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, counts: DataFrame, smoothed: bool = False) -> Self | None:
+    def fit(
+        cls, counts: DataFrame, smoothed: bool = False, tolerance: float = 1e-12
+    ) -> Self | None:
         """The most likely curve for ``evaluation.score_counts``; None if no single finite one is.
 
         That is so when a threshold on the score separates the labels. ``smoothed`` moves the
@@ -32,14 +34,14 @@ class PlattCurve:
         positive, negative = F.col("n_positive"), F.col("n_rows") - F.col("n_positive")
         if smoothed:
             n_positive, n_negative = counts.agg(total(positive), total(negative)).first()
-            positive = positive * ((n_positive + 1) / (n_positive + 2)) + negative / (n_negative + 2)
+            positive += negative / (n_negative + 2) - positive / (n_positive + 2)
             negative = F.col("n_rows") - positive
         weights = F.array(negative, positive).cast("array<double>")
         rows = counts.select("score", F.posexplode(weights).alias("label", "weight"))
         rows = rows.where(F.col("weight") > 0)
         if not _labels_overlap(rows):
             return None
-        learner = LogisticRegression(weightCol="weight", tol=1e-12, maxIter=300)
+        learner = LogisticRegression(weightCol="weight", tol=tolerance, maxIter=300)
         fitted = learner.fit(rows.select(as_vector(F.array("score"), 1), "label", "weight"))
         return cls(float(fitted.coefficients[0]), fitted.intercept)
 

@@ -87,6 +87,12 @@ class Periods:
         return F.coalesce(first_that_applies(periods), F.lit("gap"))
 
 
+def scoring_calendar(first: date, last: date, every_months: int = 1) -> tuple[date, ...]:
+    """The firsts of the month from one date's month to another's, that many months apart."""
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month, every_months)
+    return tuple(date(month // 12, month % 12 + 1, 1) for month in months)
+
+
 def build_cohort(
     person: DataFrame, scoring_dates: Sequence[date], min_age: int = MIN_AGE
 ) -> DataFrame:

@@ -68,7 +68,8 @@ def _moments_of(names: list[str]):
         a, b = np.triu_indices(len(names), k=1)
         columns = {"feature_a": np.take(names, a), "feature_b": np.take(names, b)}
         columns |= {"n_rows": counts[a, b], "products": products[a, b]}
-        for name, matrix in {"sum": sums, "squares": squares, "min": lowest, "max": highest}.items():
+        per_side = {"sum": sums, "squares": squares, "min": lowest, "max": highest}
+        for name, matrix in per_side.items():
             columns |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
         yield pa.record_batch(columns)
 

@@ -1,6 +1,6 @@
 """Drift of features, and of their link to the outcome, away from the training period.
 
-All three measures read ``value_counts``, so the feature table is scanned once for them together.
+The three feature measures read ``value_counts``, so the feature table is scanned once for them all.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.aggregates import total, whole_division
 from wardline.operators.ordering import with_running_sums
-from wardline.operators.shaping import stack
+from wardline.operators.shaping import count_ids, stack
 from wardline.sources.scratch import materialize
 
 KEY_FEATURES = (
@@ -27,9 +27,16 @@ KEY_FEATURES = (
 N_BINS = 10
 NULL_BIN = -1
 
+# The customary index above which a population counts as shifted.
+PSI_LIMIT = 0.2
+
 # An empty bin would make the stability index infinite.
 _LEAST_SHARE = 0.0001
 
+# With fewer events than this per code, chance alone can lift the index over the limit.
+_LEAST_EVENTS_PER_CODE = 25
+_COMPARED_MONTHS = 12
+
 
 def value_counts(
     features: DataFrame, is_baseline: Column, names: Sequence[str] = KEY_FEATURES
@@ -60,12 +67,7 @@ def population_stability(counts: DataFrame) -> DataFrame:
             for number in (NULL_BIN, *range(N_BINS))
         ]
     )
-
-    def divergence(actual: Column, expected: Column) -> Column:
-        actual, expected = (F.greatest(share, F.lit(_LEAST_SHARE)) for share in (actual, expected))
-        return (actual - expected) * F.log(actual / expected)
-
-    terms = F.zip_with("actual", "expected", divergence)
+    terms = F.zip_with("actual", "expected", _divergence)
     return (
         _binned(counts)
         .groupBy("feature", "as_of")
@@ -120,8 +122,48 @@ def concept_drift(counts: DataFrame) -> DataFrame:
     )
 
 
+def coding_shifts(events: DataFrame) -> DataFrame:
+    """Per kind of event and month, the stability index of its codes against the year before.
+
+    A feature drifts only slowly after a feed changes its coding; this shows the month it did.
+    ``psi`` is null without earlier events, and a thin month is never ``shifted``.
+    """
+    coded = events.where(F.isnotnull("code") & F.isnotnull("event_date"))
+    month = F.trunc("event_date", "month").alias("event_month")
+    months_on, n_events, n_before = F.col("months_on"), F.col("n_events"), F.col("n_before")
+    group = ["kind", "event_month"]
+    all_codes = Window.partitionBy(group)
+    shares = [F.try_divide(n, F.sum(n).over(all_codes)) for n in (n_events, n_before)]
+    psi = F.when(F.sum(n_before) > 0, F.sum("divergence"))
+    is_ample = F.least(F.sum(n_events), F.sum(n_before)) >= _LEAST_EVENTS_PER_CODE * F.count("*")
+    return (
+        count_ids(coded.select("event_id", "kind", "code", month), "event_id", "n")
+        .withColumn("months_on", F.explode(F.sequence(F.lit(0), F.lit(_COMPARED_MONTHS))))
+        .groupBy("kind", F.add_months("event_month", months_on).alias("event_month"), "code")
+        .agg(
+            total(F.when(months_on == 0, F.col("n"))).alias("n_events"),
+            total(F.when(months_on > 0, F.col("n"))).alias("n_before"),
+        )
+        .withColumn("divergence", _divergence(*shares))
+        .groupBy(group)
+        .agg(
+            F.sum(n_events).alias("n_events"),
+            F.count_if(n_events > 0).alias("n_codes"),
+            F.count_if(n_before == 0).alias("n_new_codes"),
+            psi.alias("psi"),
+            (is_ample & (psi > PSI_LIMIT)).alias("shifted"),
+        )
+        .where(n_events > 0)
+    )
+
+
+def _divergence(actual: Column, expected: Column) -> Column:
+    actual, expected = (F.greatest(share, F.lit(_LEAST_SHARE)) for share in (actual, expected))
+    return (actual - expected) * F.log(actual / expected)
+
+
 def _binned(counts: DataFrame) -> DataFrame:
-    """Add ``bin``: how many of the feature's distinct exact baseline deciles lie below the value."""
+    """Add ``bin``: how many of the feature's distinct baseline deciles lie below the value."""
     baseline = counts.where(_is_baseline() & F.isnotnull("value"))
 
     def deciles_reached(n_values: Column) -> Column:

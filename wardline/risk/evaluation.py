@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from wardline.functions.dates import age_on
 from wardline.operators.ordering import with_running_sums
 from wardline.operators.shaping import by_segment, one_row_each
-from wardline.risk.banding import HIGH, usable_scores
+from wardline.risk.banding import HIGH, VISITS, usable_scores
 from wardline.risk.cohort import Outcome, age_band, with_labels
 
-VISITS = 200
 CALIBRATION_BINS = 10
 CONTROL_PERIODS = 6
 CONTROL_SIGMAS = 3
 
+# A group is under-flagged if its recall is below this share of the others' (the four-fifths rule)
+# and the gap is more than this many standard errors.
+LEAST_RECALL_RATIO = 0.8
+LEAST_STANDARD_ERRORS = 3
+
 # Keeps floating-point noise on a flat series from raising an alert.
 _ALERT_MARGIN = 1e-9
 
@@ -92,14 +96,8 @@ def fairness_report(banded: DataFrame, attributes: DataFrame, by: Sequence[str]
     ``attributes`` is ``circumstances.protected_attributes``. One threshold serves all segments,
     so a low recall shows that a group is under-flagged.
     """
-    dimensions = {
-        "deprivation_decile": F.col("deprivation_decile"),
-        "age_band": age_band(age_on(F.col("dob"), F.col("as_of"))),
-        "ethnicity": F.col("ethnicity"),
-        "sex": F.col("sex"),
-    }
     flags = _flag_metrics(_is_high())
-    segments = by_segment(banded.join(attributes, "person_id", "left"), dimensions)
+    segments = _by_protected_segment(banded, attributes)
     return segments.groupBy(*by, "dimension", "segment").agg(
         F.count("*").alias("n_rows"),
         flags["n_positive"].alias("n_positive"),
@@ -110,6 +108,36 @@ def fairness_report(banded: DataFrame, attributes: DataFrame, by: Sequence[str]
     )
 
 
+def under_flagging(banded: DataFrame, attributes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each segment's recall against that of the rest of its dimension, and whether it falls short.
+
+    One event labels up to twelve monthly rows of a person, so the standard error counts people
+    rather than rows. That errs on the side of raising no alert.
+    """
+    dimension = Window.partitionBy(*by, "dimension")
+
+    def of_others(count: str) -> Column:
+        return F.sum(count).over(dimension) - F.col(count)
+
+    recall, others_recall = F.col("flag_recall"), F.col("others_recall")
+    pooled = F.sum("n_caught").over(dimension) / F.sum("n_positive").over(dimension)
+    per_person = 1 / F.col("n_persons") + F.try_divide(F.lit(1), of_others("n_persons"))
+    z = F.try_divide(recall - others_recall, F.sqrt(pooled * (1 - pooled) * per_person))
+    falls_short = (recall < LEAST_RECALL_RATIO * others_recall) & (z < -LEAST_STANDARD_ERRORS)
+    return (
+        _by_protected_segment(banded.where(F.col("label") == 1), attributes)
+        .groupBy(*by, "dimension", "segment")
+        .agg(
+            F.count("*").alias("n_positive"),
+            F.count_distinct("person_id").alias("n_persons"),
+            F.count_if(_is_high()).alias("n_caught"),
+        )
+        .withColumn("flag_recall", F.col("n_caught") / F.col("n_positive"))
+        .withColumn("others_recall", F.try_divide(of_others("n_caught"), of_others("n_positive")))
+        .withColumns({"z": z, "under_flagged": falls_short.eqNullSafe(True)})
+    )
+
+
 def control_chart(banded: DataFrame) -> DataFrame:
     """Each month's metrics against limits from the months before; only a fall is an ``alert``."""
     metrics = headline_metrics(banded).unpivot(
@@ -124,6 +152,16 @@ def control_chart(banded: DataFrame) -> DataFrame:
     return metrics.withColumns(limits).withColumn("alert", is_low.eqNullSafe(True))
 
 
+def _by_protected_segment(rows: DataFrame, attributes: DataFrame) -> DataFrame:
+    dimensions = {
+        "deprivation_decile": F.col("deprivation_decile"),
+        "age_band": age_band(age_on(F.col("dob"), F.col("as_of"))),
+        "ethnicity": F.col("ethnicity"),
+        "sex": F.col("sex"),
+    }
+    return by_segment(rows.join(attributes, "person_id", "left"), dimensions)
+
+
 def _is_high() -> Column:
     return F.col("band") == HIGH
 

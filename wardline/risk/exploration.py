@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardline.functions.aggregates import distinct_sketch, pearson
 from wardline.functions.constants import constant
 from wardline.functions.dates import age_on
-from wardline.operators.shaping import ALL, by_segment, one_row_each, or_unknown, stack
+from wardline.operators.shaping import ALL, by_segment, count_ids, one_row_each, or_unknown, stack
 from wardline.risk.clinical import FRAILTY_SCALE_RANGE, STAY_KINDS, WEEKLY_HOURS_RANGE
 from wardline.risk.cohort import MAX_PLAUSIBLE_AGE, age_band
 
@@ -48,20 +48,14 @@ def impossible_values(
 def arrival_lags(events: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Per feed, percentiles of the days between an event and its recording.
 
-    Events are counted per lag, which the calendar bounds, so no sketch is needed. To count each
-    once, their ids are gathered as bits of 64-bit words, which shrinks the shuffle.
+    Events are counted per lag, which the calendar bounds, so no sketch is needed.
     """
-    event_id, n_events = F.col("event_id"), F.col("n_events")
     lag = F.datediff(F.col("recorded_at").cast("date"), "event_date").alias("lag")
-    own_bit = F.expr("shiftleft(1L, int(event_id & 63))")
-    feed = Window.partitionBy("feed")
+    lags = events.where(F.isnotnull("event_date")).select("event_id", "feed", lag)
+    n_events, feed = F.col("n_events"), Window.partitionBy("feed")
     is_reached = F.col("up_to_here") * 100 >= F.col("in_feed") * F.col("pct")
     return (
-        events.where(F.isnotnull("event_date"))
-        .groupBy("feed", lag, F.shiftright(event_id, 6))
-        .agg(F.bit_count(F.bit_or(own_bit)).alias("n_events"))
-        .groupBy("feed", "lag")
-        .agg(F.sum(n_events).alias("n_events"))
+        count_ids(lags, "event_id", "n_events")
         .withColumn("up_to_here", F.sum(n_events).over(feed.orderBy("lag")))
         .withColumn("in_feed", F.sum(n_events).over(feed))
         .withColumn("pct", F.explode(constant(percents, "array<int>")))

@@ -112,8 +112,9 @@ class LogisticModel:
     def _terms(self) -> Iterator[str]:
         """Each input's coefficient times its standardised value, as SQL."""
         for name in MODEL_INPUTS:
-            weight, mean, deviation = self.coefficients[name], self.means[name], self.deviations[name]
-            yield f"{weight!r}D * ({name} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
+            mean, deviation = self.means[name], self.deviations[name]
+            term = f"{self.coefficients[name]!r}D * ({name} - {mean!r}D) / {deviation!r}D"
+            yield term if deviation else "0D"
 
 
 @dataclass(frozen=True)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from wardline.operators.shaping import stack
 from wardline.risk import evaluation
 from wardline.risk.calibration import PlattCurve
-from wardline.risk.cohort import TRAIN, Periods
+from wardline.risk.cohort import ROW_KEY, TRAIN, Periods
 from wardline.risk.features import fit_replacements, model_inputs
 from wardline.risk.learners import BoostedTrees, Learner, LogisticModel, TrainingRows, load_learner
+from wardline.risk.reasons import top_reasons
 from wardline.session import run_together
 from wardline.sources import files
 from wardline.sources.tables import small_table
@@ -41,12 +42,13 @@ class ModelData:
 
     features: DataFrame
     replacements: dict[str, float]
+    periods: Periods
 
     @classmethod
     def of(cls, features: DataFrame, periods: Periods) -> Self:
         """``features`` is read many times, so it should be stored or checkpointed."""
         replacements = fit_replacements(features.where(periods.is_training()))
-        return cls(features.withColumn("split", periods.split()), replacements)
+        return cls(features.withColumn("split", periods.split()), replacements, periods)
 
     def rows(self, *splits: str) -> DataFrame:
         """The feature rows of some splits, or all of them if none is named."""
@@ -103,7 +105,7 @@ class RiskModel:
         curve would undo its ranking.
         """
         margins = self.with_p(held_out).select(F.col("margin").alias("score"), "label")
-        curve = PlattCurve.fit(evaluation.score_counts(margins), smoothed=True)
+        curve = PlattCurve.fit(evaluation.score_counts(margins), smoothed=True, tolerance=1e-6)
         return replace(self, curve=curve) if curve and curve.slope > 0 else self
 
     def with_p(self, features: DataFrame) -> DataFrame:
@@ -111,6 +113,12 @@ class RiskModel:
         scored = self.learner.with_margin(model_inputs(features, self.replacements))
         return scored.withColumn("p", self.curve.apply(F.col("margin")))
 
+    def score(self, features: DataFrame, as_of: date) -> DataFrame:
+        """Everyone at one scoring date, with their probability ``p`` and its top ``reasons``."""
+        month = self.with_p(features.where(F.col("as_of") == as_of))
+        reasons = top_reasons(F.col("contributions")).alias("reasons")
+        return self.learner.with_contributions(month).select(*ROW_KEY, "p", reasons)
+
 
 def choose(simple: Mapping[str, float | None], complex_: Mapping[str, float | None]) -> str:
     """The best simple candidate by area, unless a complex one gains enough over it.

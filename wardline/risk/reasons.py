@@ -4,10 +4,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.constants import constant
+from wardline.operators.ordering import top_of_each
+from wardline.risk.banding import VISITS
 from wardline.risk.features import MODEL_INPUTS, input_values
 
 N_REASONS = 3
 
+# How each input is named to the professionals who act on a list.
+PLAIN_WORDS = {
+    "age": "age",
+    "deprivation_decile": "deprivation of the neighbourhood",
+    "lives_alone": "living arrangements",
+    "admissions_12m": "emergency admissions in the last year",
+    "ae_visits_12m": "emergency department visits in the last year",
+    "falls_12m": "falls in the last year",
+    "bed_days_12m": "days in hospital in the last year",
+    "care_hours": "weekly hours of care",
+    "care_increases_12m": "increases in care in the last year",
+    "note_flags": "concerns in the case notes",
+    "frailty_scale": "assessed frailty",
+    "n_conditions": "number of long-term conditions",
+    "n_medicines": "number of medicines",
+    "anticholinergic_burden": "anticholinergic medicines",
+    "gp_contacts_12m": "family doctor consultations in the last year",
+    "gp_trend": "trend in family doctor consultations",
+    "frailty_index": "accumulated health deficits",
+    "missing_gp": "whether a family doctor holds a record",
+    "missing_deprivation": "whether the neighbourhood is known",
+    "missing_household": "whether the household is known",
+    "missing_assessment": "whether frailty has been assessed",
+}
+
 
 def ranked_contributions(explained: DataFrame) -> DataFrame:
     """Each row once per input: ``feature``, ``input_value``, ``contribution``, ``reason_rank``."""
@@ -30,6 +57,13 @@ def top_reasons(contributions: Column, count: int = N_REASONS) -> Column:
     return F.filter(top, lambda reason: reason["negated"] < 0)["feature"]
 
 
+def shortlist(scored: DataFrame, length: int = VISITS) -> DataFrame:
+    """Per date, the residents with the highest ``p`` and the ``main_reason`` in plain words."""
+    top = top_of_each(scored, ["as_of"], [F.desc("p"), "person_id"], length, "risk_rank")
+    words = F.try_element_at(constant(PLAIN_WORDS, "map<string, string>"), F.get("reasons", 0))
+    return top.select("as_of", "risk_rank", "person_id", "p", words.alias("main_reason"))
+
+
 def importance(explained: DataFrame) -> DataFrame:
     """Per ``feature``, its mean absolute contribution over all the rows, and its rank by that."""
     sizes = [f"coalesce(avg(abs(contributions[{n}])), 0D)" for n in range(len(MODEL_INPUTS))]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.text import all_that_apply
 from wardline.risk.cohort import Outcome
+from wardline.risk.drift import PSI_LIMIT
 
 
 @dataclass(frozen=True)
@@ -15,7 +16,7 @@ class RetrainingPolicy:
     """Retrain every year in one month, above a stability index, and after declared changes."""
 
     scheduled_month: int = 1
-    psi_limit: float = 0.2
+    psi_limit: float = PSI_LIMIT
     declared_changes: tuple[date, ...] = ()
 
 

@@ -5,10 +5,11 @@ from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardline.sources.schemas import SCHEMAS, ddl
+from wardline.sources.schemas import SCHEMAS, VALUE_COLUMNS, ddl, primary_key
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,6 +27,23 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """A source table under its declared column names and types.
+
+    Names are matched in any case and with spaces for underscores, so "First Name" will do. Keys
+    and values must be there; other columns, such as those for change tracking, may be absent.
+    """
+    found = {column.lower().replace(" ", "_"): rows[f"`{column}`"] for column in rows.columns}
+    required = {primary_key(name), "person_id", *(column.name for column in VALUE_COLUMNS[name])}
+    if absent := required - found.keys():
+        raise ValueError(f"{name} lacks the columns {sorted(absent)}")
+    declared = [
+        found.get(column, F.lit(None)).cast(data_type).alias(column)
+        for column, data_type in SCHEMAS[name].items()
+    ]
+    return rows.select(declared)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -48,6 +66,11 @@ class SourceTables(NamedTuple):
     def read(cls, spark: SparkSession, folder: str) -> Self:
         return cls(*read_tables(spark, folder, *cls._fields))
 
+    @classmethod
+    def conformed(cls, **tables: DataFrame) -> Self:
+        """The five tables from anywhere else, such as ``spark.read.jdbc``. See ``conform``."""
+        return cls(**{name: conform(rows, name) for name, rows in tables.items()})
+
     def by_name(self) -> dict[str, DataFrame]:
         return self._asdict()
 

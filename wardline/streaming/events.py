@@ -10,6 +10,7 @@ from wardline.risk.cohort import ROW_KEY, Outcome
 from wardline.session import run_together
 from wardline.sources.scratch import materialize
 from wardline.sources.stored import UpsertTable
+from wardline.sources.tables import read_table
 from wardline.streaming.feeds import MAX_LAYERS, FeedJob
 from wardline.streaming.repeats import SeenIds
 
@@ -54,18 +55,16 @@ class EventCountStream(_EventJob):
 
 
 class OutcomeStream(_EventJob):
-    """Keeps ``outcomes``: per score that an adverse event followed, their number and first date."""
+    """Keeps ``outcomes``: per score that an adverse event followed, their number and first date.
+
+    Each batch reads the ``risk_scores`` table afresh, so a long-running job sees new months.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        landing: str,
-        output: str,
-        risk_scores: DataFrame,
-        outcome: Outcome,
+        self, spark: SparkSession, landing: str, output: str, source_folder: str, outcome: Outcome
     ):
         super().__init__(spark, landing, output)
-        self.scores = usable_scores(risk_scores)
+        self.source_folder = source_folder
         self.outcome = outcome
         self.outcomes = UpsertTable(
             spark, f"{output}/outcomes", _added_outcomes, max_layers=MAX_LAYERS
@@ -77,7 +76,8 @@ class OutcomeStream(_EventJob):
         days = adverse.groupBy("person_id", F.col("event_date").alias("first_event_date"))
         days = broadcast_if_small(materialize(days.agg(F.count("*").alias("n_events"))))
         in_horizon = self.outcome.covers(F.col("first_event_date"))
-        self.outcomes.upsert(self.scores.join(days, "person_id").where(in_horizon), batch_id)
+        scores = usable_scores(read_table(self.spark, self.source_folder, "risk_scores"))
+        self.outcomes.upsert(scores.join(days, "person_id").where(in_horizon), batch_id)
 
 
 def _added_counts(rows: DataFrame) -> DataFrame:
