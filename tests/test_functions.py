@@ -47,7 +47,8 @@ def test_address_is_trimmed_as_a_whole_and_loses_its_placeholder(spark):
 
 
 def test_nino_is_cleaned_but_not_corrected(check):
-    check(personal.clean_nino, {"qq 12 34 56 c": "QQ123456C", "un known": None, "q1": "Q1", "": None})
+    cleaned = {"qq 12 34 56 c": "QQ123456C", "un known": None, "q1": "Q1", "": None}
+    check(personal.clean_nino, cleaned)
     check(personal.valid_nino, {"qq123456 c": "QQ123456C", "QQ123456E": None, "QQ123456C\n": None})
 
 
@@ -131,5 +132,6 @@ def test_contact_details_are_counted_whole(check):
 
 
 def test_terms_match_whole_words_anywhere_in_a_long_note(check):
-    found = {"rainfall": False, "fallén": False, "not\r\n coping.": True, "x " * 50_000 + "fall": True}
+    long_note = "x " * 50_000 + "fall"
+    found = {"rainfall": False, "fallén": False, "not\r\n coping.": True, long_note: True}
     check(lambda note: notes.mentions(note, ["Fall", "not coping"]), found)

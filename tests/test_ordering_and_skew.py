@@ -68,7 +68,8 @@ def test_group_sizes_equal_a_window_but_split_the_hot_group(rows):
 
 def test_null_keys_form_no_group(spark):
     keyless = small_table(spark, [(1, None), (2, None)], "id bigint, grp string")
-    assert rows_of(skew.with_group_size(keyless, ["grp"], "id")) == [(1, None, 1, 1), (2, None, 2, 1)]
+    sized = skew.with_group_size(keyless, ["grp"], "id")
+    assert rows_of(sized) == [(1, None, 1, 1), (2, None, 2, 1)]
 
 
 def test_look_up_equals_a_left_join_but_splits_the_hot_key(rows):

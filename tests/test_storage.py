@@ -25,7 +25,8 @@ def added_up(rows):
 
 def test_a_replaced_output_is_kept(spark, counts, tmp_path):
     files.write_table(counts((1, "old", 1)), f"{tmp_path}/report")
-    assert rows_of(files.write_table(counts((1, "new", 2)), f"{tmp_path}/report")) == [(1, "new", 2)]
+    written = files.write_table(counts((1, "new", 2)), f"{tmp_path}/report")
+    assert rows_of(written) == [(1, "new", 2)]
     (kept,) = (tmp_path / "_superseded").iterdir()
     assert rows_of(spark.read.parquet(str(kept))) == [(1, "old", 1)]
 

@@ -48,7 +48,8 @@ def test_event_counts(spark, awkward, folders):
     job = EventCountStream(spark, *folders)
     feed_with_a_stop(job, stopped_at(job.quarantine, "upsert"))
     assert_matches_sql(job.counts.read(), awkward, streams_sql.MONTHLY_EVENT_COUNTS)
-    unplaced = {e["event_id"] for e in FEEDS[job.table] if None in (e["person_id"], e["event_date"])}
+    rows = FEEDS[job.table]
+    unplaced = {row["event_id"] for row in rows if None in (row["person_id"], row["event_date"])}
     assert [number for (number,) in rows_of(job.quarantine.read(), "event_id")] == sorted(unplaced)
 
 

@@ -1,8 +1,8 @@
 """The whole risk process from one entry point, resumable after a stop.
 
 Each stage reads what earlier stages stored, writes its own folder and then records that it is
-done. A run that is started again with the same output folder goes on from the first unfinished
-stage. The model that it scores with is the recommended one; it is not put into service.
+done. A run that is started again with the same output folder skips the finished stages.
+The model that it scores with is the recommended one; it is not put into service.
 """
 
 import json
@@ -59,11 +59,17 @@ class Stratification:
         done = dict(self.progress.read().collect())
         if set(done.values()) - {settings}:
             raise ValueError(f"{self.output} holds a run with other settings; use a new folder")
-        due = {name: stage for name, stage in self._stages().items() if name not in done}
-        for name, stage in due.items():
+
+        def finish(name: str, stage: Callable[[], None]) -> str:
             stage()
             self.progress.append(stage=name, settings=settings)
-        return list(due)
+            return name
+
+        finished = []
+        for wave in self._waves():
+            due = [partial(finish, name, stage) for name, stage in wave.items() if name not in done]
+            finished += run_together(self.spark, *due)
+        return finished
 
     def residents(self) -> DataFrame:
         """The scored residents of a finished run, with their place on a team's list, if any."""
@@ -77,15 +83,14 @@ class Stratification:
             .select(*scores.columns, "n_agencies", "team", "list_rank")
         )
 
-    def _stages(self) -> dict[str, Callable[[], None]]:
-        return {
-            "quality": self._check_quality,
-            "matching": self._match,
-            "features": self._build_features,
-            "training": self._train,
-            "scoring": self._score,
-            "monitoring": self._monitor,
-        }
+    def _waves(self) -> list[dict[str, Callable[[], None]]]:
+        """The stages in order. Those in one wave need only earlier waves, and run side by side."""
+        return [
+            {"quality": self._check_quality, "matching": self._match},
+            {"features": self._build_features},
+            {"training": self._train, "monitoring": self._monitor},
+            {"scoring": self._score},
+        ]
 
     def _check_quality(self) -> None:
         person, events = self.tables.person, self.tables.care_events

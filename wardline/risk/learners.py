@@ -73,15 +73,20 @@ class LogisticModel:
         """Minimise mean log loss plus ``penalty`` times the sum of squared coefficients."""
         if not training.has_both_labels:
             return cls.constant(training)
-        # MLlib penalises the coefficients of standardised inputs but reports them per raw unit.
+        # MLlib fits and penalises standardised inputs, but reports the model for raw ones.
         learner = LogisticRegression(regParam=2 * penalty, tol=1e-10, maxIter=300)
         moments = training.rows.select(Summarizer.metrics("mean", "std").summary(F.col("features")))
         fitted, (summary,) = run_together(
             training.rows.sparkSession, lambda: learner.fit(training.rows), moments.first
         )
         means, deviations = summary.mean.toArray(), summary.std.toArray()
-        figures = (means, deviations, fitted.coefficients.toArray() * deviations)
-        return cls(*(dict(zip(MODEL_INPUTS, row.tolist())) for row in figures), fitted.intercept)
+        per_unit = fitted.coefficients.toArray()
+        return cls(
+            means=dict(zip(MODEL_INPUTS, means.tolist())),
+            deviations=dict(zip(MODEL_INPUTS, deviations.tolist())),
+            coefficients=dict(zip(MODEL_INPUTS, (per_unit * deviations).tolist())),
+            intercept=fitted.intercept + float(per_unit @ means),
+        )
 
     @classmethod
     def constant(cls, training: TrainingRows) -> Self:
