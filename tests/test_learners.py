@@ -142,7 +142,8 @@ def test_platt_has_no_curve_without_a_single_maximum(spark, scores, labels):
 
 def test_isotonic_equals_the_max_min_formula(spark, tmp_path, many_tasks):
     rows = planted(4, 600)
-    counts = counted(spark, rows.risk.round(2), rows.label)
+    near_ties = np.nextafter(rows.risk.round(1), rows.lives_alone)
+    counts = counted(spark, near_ties, rows.label)
     IsotonicMap.fit(counts).save(spark, str(tmp_path))
     mapped = IsotonicMap.load(spark, str(tmp_path)).with_p(counts)
     _, n_rows, n_positive, p = zip(*rows_of(mapped))

@@ -77,7 +77,7 @@ def test_scoring_a_month_again_replaces_only_that_month(spark, process, tmp_path
     (folders, rows), (new_folders, new_rows) = score(TODAY), score(TODAY)
     assert new_rows == rows
     assert [day for day in folders if new_folders[day] != folders[day]] == [str(TODAY)]
-    team = next(Path(tmp_path, "worklists", f"as_of={TODAY}").glob("team=*"))
+    team = next(Path(tmp_path, "worklists", f"month={TODAY}").glob("list=*"))
     ranks = [row.list_rank for row in spark.read.parquet(str(team)).collect()]
     assert ranks == [*range(1, len(ranks) + 1)]
 

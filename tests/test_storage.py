@@ -102,6 +102,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert str(shared) in scratch.new_folder(spark, "test")
 
 
+def test_the_setting_wins_over_another_checkpoint_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    folder = scratch.shared_folder(spark)
+    assert spark.conf.get("spark.checkpoint.dir") in folder
+    assert scratch.shared_folder(spark) == folder
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from wardline import commands
@@ -33,7 +33,7 @@ _OPTIONS = {
     "last_date": _DATE | {"help": "the last scoring date"},
     "lookback_days": {"type": int, "help": "days before the watermark that are read again"},
     "model": {"help": "the folder of a saved model"},
-    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
     "output": {"help": "the folder to write to"},
     "period_date": _DATE | {"help": "the period that the file reports"},
     "prefix": {"help": "the start of the file name, usually the organisation"},
@@ -67,9 +67,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardline")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in commands.COMMANDS:
-        about = inspect.getdoc(command)
         subcommand = subcommands.add_parser(
-            _dashed(command.__name__), help=about.splitlines()[0], description=about
+            _dashed(command.__name__),
+            help=_summary(command),
+            description=_summary(command),
+            epilog=_query_list() if command is commands.query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subcommand.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
@@ -81,5 +84,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}: {_summary(query)}" for name, query in all_queries().items())
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

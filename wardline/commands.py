@@ -22,7 +22,6 @@ from wardline.risk.cohort import Outcome, Periods, scoring_calendar
 from wardline.risk.features import feature_table
 from wardline.risk.models import ModelData, RiskModel
 from wardline.risk.retraining import RetrainingPolicy
-from wardline.sources import files
 from wardline.sources.run_log import DELIVERED
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import RiskTables, SourceTables, read_table, read_tables
@@ -244,12 +243,12 @@ def stream_outcomes(
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
-    """Run a ready-made query, and write its result as Parquet or show its first rows."""
+    """Run a ready-made query, and write its result to a new folder or show its first rows."""
     result = all_queries()[name](spark, tables)
     if output is None:
         _show(result)
     else:
-        files.write_table(result, output)
+        result.write.parquet(output)
 
 
 def _show(report: DataFrame) -> None:

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
 
     ``edges`` has two non-null bigint columns. A task holds about ``edges_per_merge`` at a time.
     """
-    remaining = _tidied(edges.toDF("a", "b"))
+    remaining = materialize(_tidied(edges.toDF("a", "b")))
     passes = []
     while not passes or not remaining.isEmpty():
         parents = materialize(_parents(remaining, len(passes), edges_per_merge))

@@ -51,18 +51,23 @@ class KeySource(StrEnum):
     PERSON_ID = "person_id"
 
 
-def build_extract(sources: SourceTables, key: KeySource = KeySource.UPN) -> DataFrame:
-    """``person_id`` and the twelve fields for everyone who has the mandatory values.
+def build_extract(
+    sources: SourceTables, key: KeySource = KeySource.UPN, people: DataFrame | None = None
+) -> DataFrame:
+    """``person_id`` and the twelve fields of everyone, or of those ``people``, if not rejected.
 
     Every join is on person_id, so each table is shuffled once at most. Dependents are counted
-    before theirs, which also flattens a catch-all person.
+    before any join, which also flattens a catch-all person.
     """
-    dependents = sources.dependents.groupBy("person_id").agg(F.count("*").alias("n_dependents"))
+    counts = sources.dependents.groupBy("person_id").agg(F.count("*").alias("n_dependents"))
+    per_person = sources._replace(dependents=counts)
+    if people is not None:
+        per_person = SourceTables(*(rows.join(people, "person_id", "semi") for rows in per_person))
     joined = (
-        _accepted(sources.person, sources.address, key)
-        .join(sources.arrears, "person_id", "left")
-        .join(dependents, "person_id", "left")
-        .join(sources.casenotes, "person_id", "left")
+        _accepted(per_person.person, per_person.address, key)
+        .join(per_person.arrears, "person_id", "left")
+        .join(per_person.dependents, "person_id", "left")
+        .join(per_person.casenotes, "person_id", "left")
     )
     values = _field_values(key)
     return joined.select("person_id", *[values[name].alias(name) for name in FIELD_NAMES])

@@ -14,6 +14,7 @@ from wardline.operators.ordering import with_position
 from wardline.operators.shaping import named, one_row_each, stack, with_costly_columns
 from wardline.operators.skew import look_up
 from wardline.sources.schemas import VALUE_COLUMNS, WHOLE_POUNDS, primary_key
+from wardline.sources.scratch import materialize
 from wardline.sources.tables import SourceTables
 
 LOADED = "loaded"
@@ -96,7 +97,7 @@ def judge_rows(staged: DataFrame, existing: SourceTables | None = None) -> DataF
     A key goes to the existing row if there is one, else to the earliest sound staged row. A child
     row needs its person to exist or to load, whether before or after it.
     """
-    checked = _with_soundness(staged)
+    checked = materialize(_with_soundness(staged))
     holders = _key_holders(checked.where("is_sound"), existing)
     key_is_taken = first_that_applies(
         {

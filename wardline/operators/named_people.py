@@ -42,8 +42,9 @@ _WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:(?:-|['’](?![sS]\b))[\p{L}\p{M}]++)*+"
 _PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)})\h++)*+"
 _CUE = rf"(?=[A-Za-z]++\.?\s++\p{{Lu}})(?i:(?:dr|mr|mrs|ms|mx)\.|{'|'.join(ROLES + TITLES)})\s++"
 _SENTENCE_END = r'[.!?\n"]'
+_SPACE_OR_PUNCTUATION = r"[\s\p{Punct}\xA0\u2010-\u2026]"
 # A run of capitalised words, with the cue and the character that come before it.
-_RUN = rf"[^a-z](?<![\p{{L}}\p{{M}}])\s*+(?:{_CUE})?{_WORD}(?:\h++{_PARTICLES}{_WORD})*+"
+_RUN = rf"{_SPACE_OR_PUNCTUATION}\s*+(?:{_CUE})?{_WORD}(?:\h++{_PARTICLES}{_WORD})*+"
 _NAMED_MAILBOX = r"(?<![\w.-])[A-Za-z-]{2,}+\.[A-Za-z-]{2,}+(?=[0-9]*+@[A-Za-z0-9])"
 
 

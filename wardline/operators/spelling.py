@@ -12,8 +12,8 @@ from wardline.sources.scratch import materialize
 MAX_EDITS = 2
 CROWDED_BLOCK = 32
 
-# Beyond this length a name has too many deletion variants to list.
-_LONG_NAME = 40
+# The source system's limit for names. Beyond it there are too many deletion variants to list.
+_LONG_NAME = 50
 
 
 def nearest_spellings(

@@ -58,7 +58,7 @@ class FeatureStore:
         parts = [kept.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")]
         if new_dates := [day for day, is_new in has_new_rows.items() if is_new]:
             built = feature_table(tables, new_dates, outcome)
-            parts.append(built.join(changes.where(is_added), ROW_KEY, "left_semi"))
+            parts.append(built.join(changes.where(is_added), ROW_KEY, "semi"))
             self._set_aside(tables.person, new_dates)
         self.table.replace_partitions(stack(parts), has_new_rows)
         return changes

@@ -2,13 +2,13 @@
 
 Under the output folder it keeps::
 
-    scores                                 a stored table with one partition per month
-    worklists/as_of=<date>/team=<team>     plain Parquet, to be handed out folder by folder
+    scores                                a stored table with one partition per month
+    worklists/month=<date>/list=<team>    plain Parquet, to be handed out folder by folder
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.risk import banding
@@ -49,17 +49,23 @@ def run_monthly_scoring(
 
     def store_worklists() -> None:
         lists = banding.team_worklists(scored.withColumnRenamed("p", "score"), address, areas)
-        write_worklists(lists.drop("as_of"), f"{output}/worklists/as_of={as_of}")
+        _write_in_folders(lists, f"{output}/worklists/month={as_of}", {"list": F.col("team")})
 
     run_together(spark, store_scores, store_worklists)
 
 
 def write_worklists(lists: DataFrame, path: str) -> DataFrame:
-    """Write worklists in rank order, one folder per team (and per month, if they have months)."""
-    folders = [column for column in ("as_of", "team") if column in lists.columns]
+    """Write the worklists of many months, one folder per month and team, and read them back."""
+    return _write_in_folders(lists, path, {"month": F.col("as_of"), "list": F.col("team")})
+
+
+def _write_in_folders(lists: DataFrame, path: str, folders: dict[str, Column]) -> DataFrame:
+    """Folders are named by copies of columns, so a file that is handed out says whose it is."""
     # Many short files take long to create, so they are spread over all tasks however few the rows.
     page = F.floor(F.col("list_rank") / _RANKS_PER_TASK)
-    spread = lists.repartition(shuffle_tasks(lists.sparkSession), *folders, page)
-    ordered = spread.sortWithinPartitions(*folders, "list_rank")
-    # A folder name can't tell an empty team name from a null one, and no team is null.
-    return files.write_table(ordered, path, partition_by=folders).fillna({"team": ""})
+    ordered = (
+        lists.withColumns(folders)
+        .repartition(shuffle_tasks(lists.sparkSession), *folders, page)
+        .sortWithinPartitions(*folders, "list_rank")
+    )
+    return files.write_table(ordered, path, partition_by=list(folders)).drop(*folders)

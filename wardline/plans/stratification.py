@@ -73,8 +73,8 @@ class Stratification:
 
     def residents(self) -> DataFrame:
         """The scored residents of a finished run, with their place on a team's list, if any."""
-        lists = self.spark.read.schema("person_id bigint, list_rank int, as_of date, team string")
-        places = lists.parquet(f"{self.output}/scoring/worklists")
+        lists = self.spark.read.schema("person_id bigint, as_of date, team string, list_rank int")
+        places = lists.parquet(f"{self.output}/scoring/worklists", recursiveFileLookup=True)
         scores = scoring.score_table(self.spark, f"{self.output}/scoring").read()
         agencies = self._residents().select("person_id", "n_agencies")
         return (
@@ -118,8 +118,9 @@ class Stratification:
         self.store.build(tables, self.settings.scoring_dates, self.settings.periods.outcome)
 
     def _train(self) -> None:
-        data = ModelData.of(self.store.read(), self.settings.periods)
-        training.run_training(data, self._attributes, f"{self.output}/training")
+        if not files.exists(self.spark, f"{self.output}/training"):
+            data = ModelData.of(self.store.read(), self.settings.periods)
+            training.run_training(data, self._attributes, f"{self.output}/training")
 
     def _score(self) -> None:
         as_of = max(self.settings.scoring_dates)

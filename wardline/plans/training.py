@@ -44,7 +44,8 @@ def run_training(data: ModelData, attributes: DataFrame, output: str) -> DataFra
     """Fit both models, calibrate them on the validation rows and judge them on the test rows.
 
     ``attributes`` is ``circumstances.protected_attributes``. The recommendation rests on the
-    validation rows alone. The output folder appears only when it is complete.
+    validation rows alone. The output folder appears only when it is complete, and must be new,
+    because an existing one may hold the model in service.
     """
     spark = data.features.sparkSession
     training = data.training()
@@ -54,7 +55,7 @@ def run_training(data: ModelData, attributes: DataFrame, output: str) -> DataFra
         model.save(spark, path)
         return model
 
-    with files.replacing(spark, output) as folder:
+    with files.creating(spark, output) as folder:
         steps = [partial(develop, fit, f"{folder}/models/{name}") for name, fit in _FITS.items()]
         models = dict(zip(_FITS, run_together(spark, *steps)))
         banded = _predict(models, data.rows(VALIDATION, TEST), folder)

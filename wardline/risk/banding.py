@@ -63,8 +63,8 @@ def rising_risk(banded: DataFrame, months: int = 6) -> DataFrame:
 def team_worklists(scores: DataFrame, address: DataFrame, areas: DataFrame) -> DataFrame:
     """Per month and team, its highest-scored residents, as many as it has visits for."""
     capacities = areas.groupBy("team").agg(F.sum("visit_slots").alias("capacity"))
-    served = areas.select("area_id", "team").join(capacities, "team").where(F.col("capacity") > 0)
-    teams = address.select("person_id", "area_id").join(served, "area_id").drop("area_id")
+    served = address.join(areas, "area_id").join(capacities.where("capacity > 0"), "team")
+    teams = served.select("person_id", "team", "capacity")
     longest = capacities.agg(F.max("capacity")).first()[0] or 0
     order = [F.desc("score"), "person_id"]
     ranked = top_of_each(scores.join(teams, "person_id"), ["as_of", "team"], order, longest, "rank")

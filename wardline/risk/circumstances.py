@@ -22,15 +22,10 @@ NOTE_TERMS = {
 
 
 def neighbourhoods(address: DataFrame, areas: DataFrame) -> DataFrame:
-    """``district`` and ``deprivation_decile`` of people in a known area."""
-    graded = with_deprivation_deciles(areas)
-    return address.join(graded, "area_id").select("person_id", "district", "deprivation_decile")
+    """``district`` and ``deprivation_decile`` of people in a known area.
 
-
-def with_deprivation_deciles(areas: DataFrame) -> DataFrame:
-    """Add ``deprivation_decile``: 1 for the most deprived tenth of scored areas, ties by area_id.
-
-    The running count is over distinct scores, of which a decimal(4,1) has fewer than 20,000.
+    Decile 1 is the most deprived tenth of the scored areas, with ties going by area_id. The
+    running count is over distinct scores, of which a decimal(4,1) has fewer than 20,000.
     """
     score, n_areas = F.col("deprivation_score"), F.col("count")
     scored = Window.partitionBy(score.isNotNull())
@@ -38,10 +33,13 @@ def with_deprivation_deciles(areas: DataFrame) -> DataFrame:
     counts = {"n_higher": n_higher, "n_scored": F.sum(n_areas).over(scored)}
     per_score = areas.groupBy(score).count().select(score, *named(counts))
     place_in_tie = F.row_number().over(Window.partitionBy(score).orderBy("area_id"))
-    n_before = F.col("n_higher") + place_in_tie - 1
+    n_before = F.col("n_higher") + F.col("place_in_tie") - 1
     decile = (whole_division(10 * n_before, F.col("n_scored")) + 1).cast("int")
-    joined = areas.join(per_score, "deprivation_score", "left")
-    return joined.select(*areas.columns, decile.alias("deprivation_decile"))
+    return (
+        address.join(areas.withColumn("place_in_tie", place_in_tie), "area_id")
+        .join(per_score, "deprivation_score", "left")
+        .select("person_id", "district", decile.alias("deprivation_decile"))
+    )
 
 
 def households(address: DataFrame) -> DataFrame:

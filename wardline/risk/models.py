@@ -86,14 +86,12 @@ class RiskModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save as a new version. A path that holds a model already is refused."""
-        if files.exists(spark, path):
-            raise FileExistsError(path)
         about = {
             "replacements": self.replacements,
             "trained_to": self.trained_to,
             "n_train": self.n_train,
         }
-        with files.replacing(spark, path) as staged:
+        with files.creating(spark, path) as staged:
             self.learner.save(spark, staged)
             self.curve.save(spark, staged)
             files.write_json(spark, f"{staged}/model.json", about)

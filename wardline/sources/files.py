@@ -7,6 +7,7 @@ output that is replaced is kept in a ``_superseded`` folder beside it.
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import Any
@@ -25,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it doesn't exist."""
     system, location = _locate(spark, folder)
@@ -34,6 +41,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def numbered_path(folder: str, number: int) -> str:
+    """Where an entry lies in a folder of JSON files that are numbered from 1 without gaps."""
+    return f"{folder}/{number:012d}.json"
+
+
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The last entry's number, 0 if there is none. It is searched for, as a listing may be long."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, numbered_path(folder, number))
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must be free."""
     system, destination = _locate(spark, target)
@@ -65,6 +89,16 @@ def replacing(spark: SparkSession, target: str) -> Iterator[str]:
     publish(spark, staged, target)
 
 
+@contextmanager
+def creating(spark: SparkSession, target: str) -> Iterator[str]:
+    """Like ``replacing``, for an output that must never take the place of another."""
+    if exists(spark, target):
+        raise FileExistsError(target)
+    staged = staging_path(target)
+    yield staged
+    move(spark, staged, target)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write plain Parquet in place of any earlier output, and return it read back."""
     spark = rows.sparkSession
@@ -82,11 +116,10 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small one-line JSON file that appears whole or not at all."""
-    staged = staging_path(path)
-    system, location = _locate(spark, staged)
-    with closing(system.create(location, False)) as stream:
-        stream.write(f"{json.dumps(content, default=str)}\n".encode())
-    move(spark, staged, path)
+    with creating(spark, path) as staged:
+        system, location = _locate(spark, staged)
+        with closing(system.create(location, False)) as stream:
+            stream.write(f"{json.dumps(content, default=str)}\n".encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

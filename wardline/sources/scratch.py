@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
@@ -8,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -18,10 +21,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        in_use = context.getCheckpointDir()
+        if in_use is None or (named and posixpath.dirname(in_use) != files.qualified(spark, named)):
             context.setCheckpointDir(named or _temporary_folder(context.master))
         return context.getCheckpointDir()
 

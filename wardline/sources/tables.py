@@ -74,11 +74,6 @@ class SourceTables(NamedTuple):
     def by_name(self) -> dict[str, DataFrame]:
         return self._asdict()
 
-    def only(self, people: DataFrame) -> "SourceTables":
-        """The same tables, cut down to the rows of those person_ids."""
-        wanted = people.select("person_id")
-        return SourceTables(*(table.join(wanted, "person_id", "left_semi") for table in self))
-
 
 class RiskTables(NamedTuple):
     """The tables from which risk features and labels are built."""

@@ -31,7 +31,9 @@ class EventCountStream(_EventJob):
 
     def __init__(self, spark: SparkSession, landing: str, output: str):
         super().__init__(spark, landing, output)
-        self.counts = UpsertTable(spark, f"{output}/counts", _added_counts, max_layers=MAX_LAYERS)
+        self.counts = UpsertTable(
+            spark, f"{output}/counts", _added_counts, "year(event_month)", MAX_LAYERS
+        )
         self.quarantine = UpsertTable(
             spark, f"{output}/quarantine", lambda events: events, max_layers=MAX_LAYERS
         )
@@ -67,7 +69,7 @@ class OutcomeStream(_EventJob):
         self.source_folder = source_folder
         self.outcome = outcome
         self.outcomes = UpsertTable(
-            spark, f"{output}/outcomes", _added_outcomes, max_layers=MAX_LAYERS
+            spark, f"{output}/outcomes", _added_outcomes, "year(as_of)", MAX_LAYERS
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
