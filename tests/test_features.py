@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tests.support.people import event, person
 from tests.support.results import assert_matches_sql, evaluate, rows_of
 from tests.support.stops import stopped_at
-from tests.support.tables import table
+from tests.support.tables import table, write_tables
 from wardline.functions.dates import moment
 from wardline.plans.feature_store import FeatureStore
-from wardline.queries.features_sql import FEATURE_STORE, RISK_COHORT
+from wardline.queries.features import feat_care_escalation
+from wardline.queries.features_sql import CARE_ESCALATION, FEATURE_STORE, RISK_COHORT
 from wardline.queries.settings import OUTCOME, PERIODS, SCORING_DATES
 from wardline.risk import clinical
 from wardline.risk.cohort import TEST, VALIDATION, Outcome, Periods, build_cohort, with_labels
@@ -46,6 +47,13 @@ def test_a_package_recorded_late_changes_only_later_dates(spark):
     assert rows_of(cared, *columns) == [(JANUARY, 7, 0, 0), (JULY, 7, 1, 5)]
 
 
+def test_rises_are_counted_across_the_ranges_of_one_long_history(spark, tmp_path, many_tasks):
+    days = [date(2022, 12, 31), date(2023, 1, 1), date(2023, 9, 1)]
+    packages = [event(n, 1, "care_package", days[n % 3], amount=n * n % 97) for n in range(900)]
+    tables = write_tables(tmp_path, person=[person(1)], care_events=packages * 2)
+    assert_matches_sql(feat_care_escalation(spark, tables), tables, CARE_ESCALATION)
+
+
 def test_the_outcome_is_configurable(spark):
     events = [event(1, 1, "alarm", date(2024, 3, 31)), event(2, 2, "alarm", date(2024, 4, 1))]
     events.append(event(3, 2, "fall", JANUARY))

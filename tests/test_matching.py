@@ -22,10 +22,14 @@ def misspelt(name: str, chance: random.Random) -> str:
     return name or "a"
 
 
-@pytest.mark.parametrize("crowded_block", [0, 1000])
-def test_nearest_spellings_equal_comparing_all_pairs(spark, crowded_block):
+@pytest.mark.parametrize("crowded_block", [0, 10_000])
+@pytest.mark.parametrize(
+    "lengths",
+    [[1, 2, 3, 4, 5, 6, 8, *range(37, 55), 90] * 2, [5, 6, 7] * 60],
+    ids=["short and long names", "many similar names"],
+)
+def test_nearest_spellings_equal_comparing_all_pairs(spark, lengths, crowded_block):
     chance = random.Random(2)
-    lengths = [1, 2, 3, 4, 5, 6, 8, *range(37, 55), 90] * 2
     known = [
         (number % 2, "".join(chance.choices("ab😀", k=length)), number)
         for number, length in enumerate(chance.sample(lengths, len(lengths)))
@@ -76,6 +80,7 @@ def test_third_parties_are_told_from_residents_and_ordinary_capitals(spark):
         "Spoke to Edda. Mrs Ashdown and EDDA ASHDOWN are the resident.": None,
         "The warden agreed; write to duty@care.example or edda.ashdown@home.example.": None,
         "Caller is Unknown.": None,
+        " " * 300_000 + "\n" * 300_000: None,
         "": None,
         None: None,
     }

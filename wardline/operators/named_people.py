@@ -42,9 +42,9 @@ _WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:(?:-|['’](?![sS]\b))[\p{L}\p{M}]++)*+"
 _PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)})\h++)*+"
 _CUE = rf"(?=[A-Za-z]++\.?\s++\p{{Lu}})(?i:(?:dr|mr|mrs|ms|mx)\.|{'|'.join(ROLES + TITLES)})\s++"
 _SENTENCE_END = r'[.!?\n"]'
-_SPACE_OR_PUNCTUATION = r"[\s\p{Punct}\xA0\u2010-\u2026]"
-# A run of capitalised words, with the cue and the character that come before it.
-_RUN = rf"{_SPACE_OR_PUNCTUATION}\s*+(?:{_CUE})?{_WORD}(?:\h++{_PARTICLES}{_WORD})*+"
+_GAP = rf"[\s\p{{Punct}}\xA0\u2010-\u2026](?:(?<={_SENTENCE_END})\h++)?+"
+# A run of capitalised words, with the cue and the gap that come before it.
+_RUN = rf"{_GAP}(?:{_CUE})?{_WORD}(?:\h++{_PARTICLES}{_WORD})*+"
 _NAMED_MAILBOX = r"(?<![\w.-])[A-Za-z-]{2,}+\.[A-Za-z-]{2,}+(?=[0-9]*+@[A-Za-z0-9])"
 
 
@@ -78,27 +78,33 @@ def named_third_parties(casenotes: DataFrame, person: DataFrame) -> DataFrame:
 
 def _names_in_text(casenotes: DataFrame, person: DataFrame) -> DataFrame:
     """A name reaches from the first word of a run that there is evidence for to the run's end."""
-    runs = materialize(_capitalised_runs(casenotes))
-    words, place, first_telling = F.col("words"), F.col("place"), F.col("first_telling")
-    listed = runs.select("*", F.posexplode(words).alias("place", "word"))
-    listed = listed.withColumn("word", F.lower("word"))
-    cue = F.lower(F.get(words, place - 1))
-    ends_name = F.col("is_surname") & (place > first_telling)
+    runs, run_key = materialize(_capitalised_runs(casenotes)), ["person_id", "run_no"]
+    place, cue = F.col("place"), F.col("cue")
+    words = runs.select("*", F.posexplode("words").alias("place", "word")).select(
+        *run_key,
+        place,
+        F.lower("word").alias("word"),
+        F.lower(F.get("words", place - 1)).alias("cue"),
+        (place > F.col("first_telling")).alias("follows_capital"),
+        (place < F.array_size("words") - 1).alias("precedes_capital"),
+    )
+    ends_name = F.col("is_surname") & F.col("follows_capital")
     evidence = {
         "role": cue.isin(*ROLES),
         "title": cue.isin(*TITLES),
-        "full_name": ends_name | (F.col("is_first_name") & (place < F.array_size(words) - 1)),
+        "full_name": ends_name | (F.col("is_first_name") & F.col("precedes_capital")),
         "first_name": F.col("is_first_name"),
     }
     start = F.when((F.col("evidence") == "full_name") & ends_name, place - 1).otherwise(place)
-    name = F.array_join(F.slice(words, F.min(start) + 1, F.array_size(words)), " ")
+    name = F.array_join(F.slice("words", F.col("start") + 1, F.array_size("words")), " ")
     return (
-        look_up(listed, _dictionary(person), ["word"], "person_id")
+        look_up(words, _dictionary(person), ["word"], "person_id")
         .withColumn("evidence", first_that_applies(evidence))
         .where(F.isnotnull("evidence") & ~F.col("word").isin(*ROLES, *TITLES))
-        .groupBy("person_id", "run_no", words)
-        .agg(name.alias("name"), _strongest_evidence())
-        .select("person_id", "name", "evidence")
+        .groupBy(run_key)
+        .agg(F.min(start).alias("start"), _strongest_evidence())
+        .join(runs, run_key)
+        .select("person_id", name.alias("name"), "evidence")
     )
 
 

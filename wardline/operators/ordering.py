@@ -2,8 +2,8 @@
 
 A window over a month, or over everything, is sorted by a single task. These operators cut the
 order into ranges instead, work within each range and add what the earlier ranges hold. Range
-boundaries come from a sample, so the ranged rows are checkpointed: a task that is run again
-must not see different ones.
+boundaries come from a sample, so ranged rows that are read twice are checkpointed: both readings
+must see the same ones.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,11 @@ _SLOT = "_slot"
 _SHIFT = "_shift"
 
 
+def with_range_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Cut the order into ranges that one task can hold, and add each row's rising range number."""
+    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, which should leave no ties."""
     return number_blocks(_sorted_ranges(rows, order), [_RANGE], name)
@@ -87,8 +92,7 @@ def with_running_sums(
 
     The ``by`` and ``counts`` columns hold no nulls, and the order leaves no ties.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
-    ranged = materialize(ranged)
+    ranged = materialize(with_range_number(rows, [*by, *order], _RANGE))
     group = Window.partitionBy(*by)
     per_range = ranged.groupBy(*by, _RANGE).agg(*[F.sum(count).alias(count) for count in counts])
     carried = per_range.select(
@@ -107,8 +111,7 @@ def with_running_sums(
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.withColumn(_RANGE, F.spark_partition_id())
+    return with_range_number(rows, order, _RANGE).sortWithinPartitions(*order)
 
 
 def _with_slots(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,11 @@
-"""Finding the nearest spelling within a block, without comparing all pairs of a crowded one."""
+"""Finding the nearest spelling within a block, without comparing all pairs of a crowded one.
+
+Two names within two edits become equal once up to two characters are deleted from each, so such
+remainders serve as join keys. Known names that leave the same remainder from the same positions
+differ only in characters that cost an edit anyway, so the lowest id stands for them all (Bocek,
+Hunt and Stiller, "Fast similarity search in large dictionaries", 2007). A name therefore meets a
+number of others that its length bounds, however crowded its block is.
+"""
 
 from collections.abc import Sequence
 
@@ -12,7 +19,7 @@ from wardline.sources.scratch import materialize
 MAX_EDITS = 2
 CROWDED_BLOCK = 32
 
-# The source system's limit for names. Beyond it there are too many deletion variants to list.
+# The source system's limit for names. Beyond it there are too many deletions to list.
 _LONG_NAME = 50
 
 
@@ -27,9 +34,8 @@ def nearest_spellings(
     ``known`` has the block columns, ``name`` and ``known_id``. Only names of the same block
     within ``MAX_EDITS`` Levenshtein edits count, and ties go to the lowest id.
 
-    Copies are reduced to distinct spellings first. In a block with more than ``crowded_block`` of
-    them, two are compared only if they share a signature. Near spellings always do, so the result
-    is exact.
+    Copies are reduced to distinct spellings first. Up to ``crowded_block`` of them are compared
+    directly, and more through their signatures. The result is exact either way.
     """
     spelling = [*block, "name"]
     spellings = (
@@ -39,21 +45,26 @@ def nearest_spellings(
         .agg(F.min("known_id").alias("known_id"), F.bool_or("is_wanted").alias("is_wanted"))
     )
     spellings = materialize(spellings)
-    is_known = F.isnotnull("known_id")
+    name, is_known = F.col("name"), F.isnotnull("known_id")
     exact = spellings.where(is_known & F.col("is_wanted")).withColumn("distance", F.lit(0))
 
-    signatures = F.when(F.col("group_size") > crowded_block, _signatures(F.col("name")))
-    signed = with_group_size(spellings, block, "name").withColumn(
-        "signature", F.explode(signatures.otherwise(F.array(F.lit(""))))
+    is_crowded, length = F.col("group_size") > crowded_block, F.length(name)
+    signatures = F.when(is_crowded, _signatures(name))
+    signed = with_group_size(spellings, block, "name").select(
+        "*", F.posexplode(signatures.otherwise(F.array(F.lit("")))).alias("place", "signature")
     )
-    candidates = signed.where(is_known).select(
-        *block, "signature", F.col("name").alias("known_name"), "known_id"
+    # Among names of one length, a remainder's place in the list stands for the positions deleted.
+    stands_alone = F.when(~is_crowded | (length > _LONG_NAME), F.col("known_id"))
+    representatives = (
+        signed.where(is_known)
+        .groupBy(*block, "signature", length, "place", stands_alone)
+        .agg(F.min("known_id").alias("known_id"), F.min_by(name, "known_id").alias("known_name"))
     )
     near = (
         signed.where(~is_known)
         .select(*spelling, "signature")
-        .join(candidates, [*block, "signature"])
-        .withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
+        .join(representatives, [*block, "signature"])
+        .withColumn("distance", F.levenshtein(name, "known_name", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy(*spelling)
         .agg(F.min(F.struct("distance", "known_id")).alias("best"))
@@ -63,29 +74,29 @@ def nearest_spellings(
 
 
 def _signatures(name: Column) -> Column:
-    """Texts of which any two names within ``MAX_EDITS`` edits have at least one in common."""
-    length, nothing = F.length(name), F.array().cast("array<string>")
-    short = F.when(length <= _LONG_NAME + MAX_EDITS, _deletions(name)).otherwise(nothing)
-    long = F.when(length > _LONG_NAME, _stretches(name)).otherwise(nothing)
-    return F.array_union(short, long)
+    """Signatures of which any two names within ``MAX_EDITS`` edits have one in common."""
+    length = F.length(name)
+    short = F.when(length <= _LONG_NAME + MAX_EDITS, _deletions(name)).otherwise(F.array())
+    long = F.when(length > _LONG_NAME, _stretches(name)).otherwise(F.array())
+    return F.concat(short, long)
 
 
 def _deletions(name: Column) -> Column:
-    """The name with up to two characters deleted: undoing the edits leaves both names equal."""
+    """The name less any two, one or none of its characters. Positions past the end delete none."""
+    length = F.length(name)
 
-    def without(text: Column, position: Column) -> Column:
-        return F.overlay(text, F.lit(""), position, F.lit(1))
+    def less_one(text: Column, positions: Column) -> Column:
+        return F.transform(positions, lambda at: F.overlay(text, F.lit(""), at, F.lit(1)))
 
-    def after_first(first: Column) -> Column:
-        seconds = F.sequence(first, F.length(name) + 1)
-        return F.transform(seconds, lambda second: without(without(name, first), second))
+    def less_a_later_one(shortened: Column, index: Column) -> Column:
+        return less_one(shortened, F.sequence(index + 1, F.greatest(index + 1, length)))
 
-    # Positions past the end delete nothing, which gives the variants with one deletion or none.
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(name) + 1), after_first))
+    once_shortened = less_one(name, F.sequence(F.lit(1), length + 1))
+    return F.flatten(F.transform(once_shortened, less_a_later_one))
 
 
 def _stretches(name: Column) -> Column:
     """All stretches of a width that fits a long name so often that one escapes every edit."""
     width = _LONG_NAME // (MAX_EDITS + 1)
     starts = F.sequence(F.lit(1), F.length(name) - width + 1)
-    return F.transform(starts, lambda start: name.substr(start, F.lit(width)))
+    return F.array_distinct(F.transform(starts, lambda at: name.substr(at, F.lit(width))))

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.aggregates import total
 from wardline.functions.dates import month_number
 from wardline.functions.text import first_that_applies
+from wardline.operators.ordering import with_range_number
 from wardline.operators.shaping import named
 from wardline.risk.cohort import ROW_KEY
 from wardline.risk.point_in_time import RECENT_MONTHS, Tally, is_within, known_at
@@ -130,36 +130,42 @@ def with_care_hours(
 ) -> DataFrame:
     """Add weekly ``care_hours``, and the number and size of their rises in twelve months.
 
-    Packages are compared with their predecessors within each day, and then each day's first with
-    the previous day's last. No window holds more than one day of one person, or one row per day.
+    Packages are compared with their predecessors within ranges of the sorted events, and then
+    each range's first with the previous range's last, so no window holds a huge history.
     """
     packages = _valid_amounts(events, "care_package", WEEKLY_HOURS_RANGE).distinct()
-    same_day = Window.partitionBy(*ROW_KEY, "event_date").orderBy("recorded_at", "event_id")
-    amount, rise = F.col("amount"), F.col("rise")
-    days = (
-        known_at(packages, scoring_dates)
-        .withColumn("rise", amount - F.lag(amount).over(same_day))
-        .withColumn("place", F.row_number().over(same_day))
-        .groupBy(*ROW_KEY, "event_date")
+    ranged = with_range_number(packages, ["person_id", *_EVENT_ORDER], "range")
+    in_range = Window.partitionBy(*ROW_KEY, "range").orderBy(*_EVENT_ORDER)
+    range_by_range = Window.partitionBy(ROW_KEY).orderBy("range")
+    recent_hours, rise = F.when(is_within(RECENT_MONTHS), F.col("amount")), F.col("rise")
+    features = {
+        "care_hours": F.max_by("closing", "range"),
+        "care_increases_12m": F.sum("n_rises") + F.count_if(rise > 0),
+        "hours_added_12m": F.sum("hours_added") + F.sum(rise),
+    }
+    care = (
+        known_at(ranged, scoring_dates)
+        .withColumn("rise", _rise(F.lag("amount").over(in_range), recent_hours))
+        .withColumn("place", F.row_number().over(in_range))
+        .groupBy(*ROW_KEY, "range")
         .agg(
-            F.min_by(amount, "place").alias("opening"),
-            F.max_by(amount, "place").alias("closing"),
+            F.min_by(recent_hours, "place").alias("opening"),
+            F.max_by("amount", "place").alias("closing"),
             F.count_if(rise > 0).alias("n_rises"),
-            total(F.when(rise > 0, rise)).alias("hours_added"),
+            F.sum(rise).alias("hours_added"),
         )
+        .withColumn("rise", _rise(F.lag("closing").over(range_by_range), F.col("opening")))
+        .groupBy(ROW_KEY)
+        .agg(*named(features))
     )
-    day_by_day = Window.partitionBy(ROW_KEY).orderBy("event_date")
-    overnight = F.greatest(F.col("opening") - F.lag("closing").over(day_by_day), F.lit(0))
-    is_recent = is_within(RECENT_MONTHS)
-    features = {
-        "care_hours": F.max_by("closing", "event_date"),
-        "care_increases_12m": F.sum(F.when(is_recent, F.col("n_rises") + (rise > 0).cast("int"))),
-        "hours_added_12m": F.sum(F.when(is_recent, F.col("hours_added") + rise)),
-    }
-    care = days.withColumn("rise", overnight).groupBy(ROW_KEY).agg(*named(features))
     return cohort.join(care, ROW_KEY, "left").fillna(0, list(features))
 
 
+def _rise(before: Column, after: Column) -> Column:
+    """By how much the hours went up; 0 if they didn't or either is null."""
+    return F.greatest(after - before, F.lit(0))
+
+
 def _is_coded(kind: str) -> Column:
     return (F.col("kind") == kind) & F.isnotnull("code")
 
