@@ -133,5 +133,5 @@ def test_contact_details_are_counted_whole(check):
 
 def test_terms_match_whole_words_anywhere_in_a_long_note(check):
     long_note = "x " * 50_000 + "fall"
-    found = {"rainfall": False, "fallén": False, "not\r\n coping.": True, long_note: True}
+    found = {"rainfall": False, "İfall": False, "NOT\r\n coping.": True, long_note: True}
     check(lambda note: notes.mentions(note, ["Fall", "not coping"]), found)

@@ -79,9 +79,9 @@ def test_look_up_equals_a_left_join_but_splits_the_hot_key(rows):
     assert largest_task_share(found) < 0.25
 
 
-@pytest.mark.parametrize(("bound", "is_broadcast"), [(N_ROWS, True), (N_ROWS - 1, False)])
-def test_broadcast_needs_the_bound_to_hold(rows, capsys, bound, is_broadcast):
-    rows.join(skew.broadcast_if_small(rows.select("id"), bound), "id").explain()
+@pytest.mark.parametrize(("column", "is_broadcast"), [("id", True), ("grp", False)])
+def test_broadcast_needs_the_bound_to_hold_with_text_counted(rows, capsys, column, is_broadcast):
+    rows.join(skew.broadcast_if_small(rows.select(column), max_bytes=16 * N_ROWS), column).explain()
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 

@@ -25,13 +25,13 @@ def count_phones(note: Column) -> Column:
     return F.regexp_count(note, F.lit(_PHONE))
 
 
-def mentions(lower_case_note: Column, terms: Collection[str]) -> Column:
-    """Whether the note holds one of the terms as whole words, even across line breaks.
+def mentions(note: Column, terms: Collection[str]) -> Column:
+    """Whether the note holds one of the terms as whole words, in any case and across line breaks.
 
     A plain search for each term's longest word rules out most notes before the slower pattern.
     """
     phrases = [term.lower().split() for term in terms]
     clues = sorted({max(words, key=len) for words in phrases})
     pattern = "|".join(r"[ \t\r\n]++".join(map(re.escape, words)) for words in phrases)
-    whole_words = rf"(?:\A|[^{_WORD_CHARACTER}])(?:{pattern})(?![{_WORD_CHARACTER}])"
-    return reduce(or_, map(lower_case_note.contains, clues)) & lower_case_note.rlike(whole_words)
+    whole_words = rf"(?:\A|[^{_WORD_CHARACTER}])(?i:{pattern})(?![{_WORD_CHARACTER}])"
+    return reduce(or_, map(F.lower(note).contains, clues)) & note.rlike(whole_words)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
+from wardline.operators.skew import MAX_BROADCAST_BYTES, broadcast_if_small, fixed_row_bytes
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import small_table
 
@@ -43,7 +43,7 @@ def number_blocks(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame
         position += n_rows
     schema = ", ".join(f"{column} bigint" for column in [*block, _SHIFT])
     per_block = small_table(rows.sparkSession, shifts, schema)
-    if len(shifts) <= MAX_BROADCAST_ROWS:
+    if len(shifts) * fixed_row_bytes(per_block) <= MAX_BROADCAST_BYTES:
         per_block = F.broadcast(per_block)
     numbered = slotted.join(per_block, list(block))
     return numbered.withColumn(name, F.col(_SLOT) + F.col(_SHIFT)).drop(*block, _SLOT, _SHIFT)

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.aggregates import total
 from wardline.session import shuffle_tasks
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 _SALT = "_salt"
 _SALTS_PER_TASK = 4
@@ -47,13 +48,20 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str)
     return salted.join(found, [*keys, _SALT], "left").drop(_SALT)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a stored or checkpointed table of short rows, and broadcast it only within the bound.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored or checkpointed table of flat columns; broadcast it only within the bound.
 
     Knowing this before the join spares the other side its shuffle. Above the bound the table is
     joined like any other.
     """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    text_bytes = [total(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    (n_bytes,) = rows.agg(sum(text_bytes, F.count("*") * fixed_row_bytes(rows))).first()
+    return F.broadcast(rows) if n_bytes <= max_bytes else rows
+
+
+def fixed_row_bytes(rows: DataFrame) -> int:
+    """What a row takes in memory apart from its text: a word per column and one for null flags."""
+    return 8 * (len(rows.columns) + 1)
 
 
 def _salted(rows: DataFrame, row_id: str) -> DataFrame:
