@@ -8,10 +8,10 @@ import pytest
 from tests.support import brute_force
 from tests.support.people import person
 from tests.support.results import rows_of
-from tests.support.tables import table
+from tests.support.tables import write_tables
 from wardline.operators.components import connected_components
-from wardline.operators.named_people import named_third_parties
 from wardline.operators.spelling import nearest_spellings
+from wardline.queries.quality import notes_named_people
 from wardline.sources.tables import small_table
 
 
@@ -66,7 +66,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, many_tasks):
     assert set(map(frozenset, members.values())) == brute_force.components(edges)
 
 
-def test_third_parties_are_told_from_residents_and_ordinary_capitals(spark):
+def test_third_parties_are_told_from_residents_and_ordinary_capitals(spark, tmp_path):
     expected = {
         "Seen by social worker Quill Varnsey today.": (["Quill Varnsey"], "role"),
         "Dr. Varnsey called.\nMrs Otterby too.": (["Otterby", "Varnsey"], "role"),
@@ -91,7 +91,7 @@ def test_third_parties_are_told_from_residents_and_ordinary_capitals(spark):
         person(101, first_name="Unknown", surname="O'Brannock"),
     ]
     notes.append({"person_id": 101, "case_notes": "Visit today, Tova was well."})
-    found = named_third_parties(table(spark, "casenotes", notes), table(spark, "person", residents))
+    found = notes_named_people(spark, write_tables(tmp_path, casenotes=notes, person=residents))
     assert {row.person_id: (row.names, row.evidence) for row in found.collect()} == {
         number: names for number, names in enumerate(expected.values()) if names
     }

@@ -1,6 +1,7 @@
-"""The model queries on a council's tables, against exact fits and held-out outcomes."""
+"""The model queries against exact fits and, where there is a signal, held-out outcomes."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import numpy as np
 import pytest
@@ -14,7 +15,10 @@ from wardline.risk.reasons import PLAIN_WORDS
 INPUTS = list(MODEL_INPUTS)
 LEAST_LIFT = 1.5
 
+needs_signal = pytest.mark.parametrize("tables", ["council"], indirect=True)
+
 QUERIES = (
+    models.risk_stratification_run,
     models.cross_validate_models,
     models.monthly_scoring,
     models.model_training_run,
@@ -31,32 +35,38 @@ QUERIES = (
 )
 
 
+@cache
 def run_all(spark, tables):
     with ThreadPoolExecutor(5) as pool:
         return dict(zip(QUERIES, pool.map(lambda query: query(spark, tables).toPandas(), QUERIES)))
 
 
-@pytest.fixture(scope="module")
-def results(spark, council):
-    return run_all(spark, council)
+@pytest.fixture(params=["council", "awkward"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def results(spark, tables):
+    return run_all(spark, tables)
 
 
-@pytest.fixture(scope="module")
-def rows(council):
+@pytest.fixture
+def rows(tables):
     sql = f"""
         SELECT * FROM ({features_sql.MODEL_INPUTS})
         JOIN ({features_sql.TEMPORAL_SPLIT}) USING (person_id, as_of)
         ORDER BY person_id, as_of
     """
-    return run_sql(council, sql).df().set_index("person_id")
+    return run_sql(tables, sql).df().set_index("person_id")
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def prevalence(rows):
     return rows.groupby("split").label.mean()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def baseline(rows):
     """The exact logistic model's weights, and every row's contributions under it."""
     is_training = rows.split == "train"
@@ -93,6 +103,7 @@ def test_logistic_reasons_and_importance(results, rows, baseline):
     assert set(ranked.n_persons) == {len(today)}
 
 
+@needs_signal
 def test_boosted_trees_beat_chance_on_the_test_period(results, rows, prevalence):
     scored = results[models.boosted_tree_scores]
     tested = scored.query("split == 'test'")
@@ -114,6 +125,7 @@ def test_tree_reasons_and_importance(results):
     assert ranked.sort_values("importance_rank").importance.is_monotonic_decreasing
 
 
+@needs_signal
 def test_cross_validation(results, rows, prevalence):
     trials, training = results[models.cross_validate_models], rows.query("split == 'train'")
     folds = training.label.groupby(training.index % 3).agg(["size", "sum"])
@@ -124,6 +136,7 @@ def test_cross_validation(results, rows, prevalence):
     assert chosen.pr_auc.mean() >= LEAST_LIFT * prevalence["train"]
 
 
+@needs_signal
 def test_training_run(results, rows, prevalence):
     report, sizes = results[models.model_training_run].set_index("model"), rows.split.value_counts()
     for split in ("train", "validation", "test"):
@@ -140,6 +153,7 @@ def test_training_run(results, rows, prevalence):
     )
 
 
+@needs_signal
 def test_challenger_review(results, rows, prevalence):
     challenger, champion = results[models.challenger_review].sort_values("model").itertuples()
     for model in (champion, challenger):
@@ -150,6 +164,7 @@ def test_challenger_review(results, rows, prevalence):
     assert challenger.status == ("awaiting_sign_off" if is_better else "rejected")
 
 
+@needs_signal
 def test_monthly_scoring(results, rows, prevalence):
     months = results[models.monthly_scoring].sort_values("risk_rank").groupby("as_of")
     assert months.ngroups == 2 and months.size().iloc[-1] == (rows.as_of == "2026-01-01").sum()
@@ -162,6 +177,15 @@ def test_monthly_scoring(results, rows, prevalence):
         assert all(len(names) == len(set(names) & set(INPUTS)) <= 3 for names in month.reasons)
 
 
+@needs_signal
+def test_the_whole_process_agrees_with_its_steps(results):
+    """They differ a little, because matching adds people whose birth date only others know."""
+    residents = results[models.risk_stratification_run]
+    both = residents.merge(results[models.monthly_scoring], on=["person_id", "as_of"])
+    assert residents.person_id.is_unique and residents.list_rank.notna().any()
+    assert len(both) > 0.9 * len(residents) and both.p_x.corr(both.p_y) > 0.95
+
+
 def test_shortlist(results, rows, baseline):
     today = baseline[1][rows.as_of == "2026-01-01"]
     listed = results[models.priority_shortlist].sort_values("risk_rank")
@@ -172,9 +196,9 @@ def test_shortlist(results, rows, baseline):
     assert list(PLAIN_WORDS) == INPUTS
 
 
-def test_recalibration(results, council):
+def test_recalibration(results, tables):
     sql = f"FROM ({monitoring_sql.LABELLED_SCORES}) WHERE as_of < DATE '2024-01-01'"
-    fitting = run_sql(council, sql).df()
+    fitting = run_sql(tables, sql).df()
     slope, intercept = brute_force.logistic_fit(fitting.score.to_numpy(), fitting.label.to_numpy())
     curved = results[scores.calibrate_platt]
     assert np.allclose(curved.p, brute_force.sigmoid(slope * curved.score + intercept), rtol=1e-6)
@@ -183,8 +207,7 @@ def test_recalibration(results, council):
     assert (steps.p * steps.n_rows).sum() == pytest.approx(fitting.label.sum())
 
 
-@pytest.mark.parametrize("tables", ["awkward", "empty"])
-def test_unhelpful_tables_still_give_well_formed_results(spark, results, request, tables):
-    for query, result in run_all(spark, request.getfixturevalue(tables)).items():
-        assert list(result.columns) == list(results[query].columns)
+def test_results_are_well_formed_even_without_any_rows(spark, results, empty):
+    for query, result in results.items():
+        assert list(result.columns) == list(run_all(spark, empty)[query].columns)
         assert "p" not in result or result.p.between(0, 1).all()

@@ -7,6 +7,7 @@ import pytest
 from wardline.operators import changes
 from wardline.operators.extract import build_extract
 from wardline.queries import deliveries, inputs, quality
+from wardline.queries.settings import OUTCOME
 from wardline.risk import banding
 from wardline.sources.tables import SourceTables, read_table, read_tables
 
@@ -37,6 +38,21 @@ def test_the_extract_shuffles_each_table_once_and_reads_no_more_than_it_needs(
     assert "pending" not in plan and "modified_at" not in plan
 
 
+def test_bucketed_tables_are_extracted_without_a_shuffle(spark, small_council, plan_of, tmp_path):
+    for name, rows in SourceTables.read(spark, small_council).by_name().items():
+        rows.write.bucketBy(4, "person_id").saveAsTable(name, path=f"{tmp_path}/{name}")
+    bucketed = SourceTables(*map(spark.table, SourceTables._fields))
+    assert shuffle_keys(plan_of(build_extract(bucketed))) == []
+
+
+def test_events_partitioned_by_kind_are_pruned(spark, small_council, plan_of, tmp_path):
+    events = read_table(spark, small_council, "care_events")
+    events.write.partitionBy("kind").parquet(f"{tmp_path}/care_events.parquet")
+    adverse = OUTCOME.events(read_table(spark, str(tmp_path), "care_events"))
+    assert re.search(r"PartitionFilters: \[kind", plan_of(adverse))
+    assert adverse.count() == OUTCOME.events(events).count()
+
+
 def test_a_delta_drops_untouched_people_before_any_shuffle(spark, small_council, plan_of):
     log = read_table(spark, small_council, "change_log")
     plan = plan_of(changes.tracked_delta(SourceTables.read(spark, small_council), log, 0))

@@ -53,7 +53,7 @@ def extract(
 ) -> None:
     """Profile, extract, validate and reconcile, and deliver the file if it passes."""
     file = ExtractFile(prefix, period_date, tag, single_file)
-    entry = run_full_extract(spark, tables, output, file, key)
+    entry = run_full_extract(SourceTables.read(spark, tables), output, file, key)
     print(json.dumps(entry, default=str))
     if entry["status"] != DELIVERED:
         raise delta.DeliveryError(f"{file.name} is held back; see {output}/reports/{file.name}")
