@@ -74,7 +74,7 @@ KINDS = {
 }
 CODES = (*(f"D{number:02d}" for number in range(20, 38)), "d21", "D21 ", "", None)
 SCORES = (0.0, 0.1, 0.3, 0.30000000000000004, 0.7, 0.8999999999999999, 1.0, 1.5, -1.0, None)
-TEAMS = ("North", "north", "A/B=c%", "007", "unknown", "Zoë's: team", "")
+TEAMS = ("North", "north", "A/B=c%", "007", "unknown", "Zoë's: team", "", "\0", "x" * 300)
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:

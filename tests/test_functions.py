@@ -1,6 +1,7 @@
 """Column expressions. The names, numbers and contact details here are made up for the tests."""
 
 import csv
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -29,6 +30,13 @@ def test_trimming_removes_only_spaces(check):
     check(text.trimmed, {"   ": None, "": None, None: None, " Ann\t": "Ann\t", "\xa0A ": "\xa0A"})
 
 
+def test_folder_names_are_plain_short_and_distinct(spark):
+    teams = ["team_01", "a/b", "a:b", "", "..", "x" * 300, "x" * 301]
+    names = evaluate(spark, text.folder_name(F.col("x")), "x string", list(zip(teams)))
+    assert names[0] == "team_01" and len(set(names)) == len(teams)
+    assert all(re.fullmatch("[A-Za-z0-9_~]{1,120}", name) for name in names)
+
+
 def test_middle_names_skip_blanks(spark):
     inputs = [(None, " Kim "), (" Lee ", "Kim"), ("", " "), ("Lee", None)]
     joined = personal.middle_names(F.col("a"), F.col("b"))

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -54,6 +55,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a file was held back instead of delivered."""
     options = vars(build_parser().parse_args(argv))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wardline").setLevel(logging.INFO)
     try:
         command(build_session(f"wardline {command.__name__}"), **options)
     except DeliveryError as error:

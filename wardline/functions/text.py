@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 LIST_SEPARATOR = "; "
 
+_LONGEST_FOLDER_NAME = 100
+
 
 def empty_to_null(text: Column | str) -> Column:
     """Null in place of the empty string."""
@@ -40,6 +42,13 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def folder_name(text: Column) -> Column:
+    """A name that any file system takes: the text if it is plain, else its words and a hash."""
+    words = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), F.lit(_LONGEST_FOLDER_NAME))
+    marked = F.concat_ws("~", words, F.hex(F.xxhash64(text)))
+    return F.when(matches(text, rf"[\w-]{{1,{_LONGEST_FOLDER_NAME}}}"), text).otherwise(marked)
+
+
 def first_that_applies(rules: Mapping[str, Column]) -> Column:
     """The name of the first rule whose condition holds, else null."""
     return F.coalesce(*[F.when(holds, name) for name, holds in rules.items()])

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.text import folder_name
 from wardline.risk import banding
 from wardline.risk.cohort import ROW_KEY
 from wardline.risk.models import RiskModel
@@ -49,18 +50,19 @@ def run_monthly_scoring(
 
     def store_worklists() -> None:
         lists = banding.team_worklists(scored.withColumnRenamed("p", "score"), address, areas)
-        _write_in_folders(lists, f"{output}/worklists/month={as_of}", {"list": F.col("team")})
+        _write_per_team(lists, f"{output}/worklists/month={as_of}")
 
     run_together(spark, store_scores, store_worklists)
 
 
 def write_worklists(lists: DataFrame, path: str) -> DataFrame:
     """Write the worklists of many months, one folder per month and team, and read them back."""
-    return _write_in_folders(lists, path, {"month": F.col("as_of"), "list": F.col("team")})
+    return _write_per_team(lists, path, month=F.col("as_of"))
 
 
-def _write_in_folders(lists: DataFrame, path: str, folders: dict[str, Column]) -> DataFrame:
+def _write_per_team(lists: DataFrame, path: str, **outer_folders: Column) -> DataFrame:
     """Folders are named by copies of columns, so a file that is handed out says whose it is."""
+    folders = outer_folders | {"list": folder_name(F.col("team"))}
     # Many short files take long to create, so they are spread over all tasks however few the rows.
     page = F.floor(F.col("list_rank") / _RANKS_PER_TASK)
     ordered = (
