@@ -57,7 +57,7 @@ def test_a_delta_drops_untouched_people_before_any_shuffle(spark, small_council,
     log = read_table(spark, small_council, "change_log")
     plan = plan_of(changes.tracked_delta(SourceTables.read(spark, small_council), log, 0))
     assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin LeftSemi" not in plan
-    assert "GreaterThan(version,7)" in plan_of(changes.changes_between(log, 7))
+    assert "GreaterThan(version,7)" in plan_of(changes.changes_since(log, 7))
 
 
 def test_coverage_reads_only_keys(spark, small_council, plan_of):
