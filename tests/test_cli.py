@@ -7,14 +7,13 @@ import pytest
 
 from wardline.cli import main
 from wardline.plans.receive import Receiver
-from wardline.plans.scoring import score_table
 from wardline.queries.catalogue import all_queries
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 FILE = {"prefix": "Town", "period_date": "2025-12-31"}
 DATES = {"first_date": "2021-01-01", "last_date": "2026-01-01", "data_end": "2026-01-01"}
-PERIODS = {"validation_from": "2023-07-01", "test_from": "2024-07-01", "data_end": "2026-01-01"}
+PERIODS = {"validation_from": "2023-07-01", "test_from": "2024-07-01"}
 
 
 def run(command: str, *switches: str, **options) -> int:
@@ -43,23 +42,29 @@ def test_a_held_file_gives_a_failing_exit_code(awkward, tmp_path, capsys):
     assert "held back" in capsys.readouterr().err
 
 
-def test_features_then_train_score_challenge_and_monitor(spark, small_council, tmp_path, capsys):
-    tables, store = small_council, tmp_path / "store"
-    run("features", tables=tables, store=store, **DATES)
-    run("features", "--refresh", tables=tables, store=store, **DATES)
-    run("train", tables=tables, store=store, output=tmp_path / "training", **PERIODS)
-    model = Path(capsys.readouterr().out.splitlines()[-1])
+def test_a_model_is_tuned_trained_used_challenged_and_monitored(small_council, tmp_path, capsys):
+    store, scores = {"store": tmp_path / "store"}, tmp_path / "scoring"
+    inputs, baseline = store | {"tables": small_council}, {"validation_from": "2023-07-01"}
+
+    def printed(command, *switches, **options):
+        assert run(command, *switches, **options) == 0
+        return capsys.readouterr().out
+
+    printed("features", **inputs, **DATES)
+    printed("features", "--refresh", **inputs, **DATES)
+    assert "depth 2" in printed("tune", **store, **baseline, penalties=0.1, depths=2, n_trees=3)
+    training = inputs | PERIODS | {"output": tmp_path / "training", "penalty": 0.1, "depth": 2}
+    model = Path(printed("train", **training).splitlines()[-1])
     in_service = contents(model)
     with pytest.raises(FileExistsError):
-        run("train", tables=tables, store=store, output=tmp_path / "training", **PERIODS)
-
-    run("score", tables=tables, model=model, output=tmp_path / "scoring", as_of="2025-11-01")
-    assert list(score_table(spark, f"{tmp_path}/scoring").folders()) == ["2025-11-01"]
-    dates = {"trained_to": "2023-07-01", "test_from": "2024-07-01", "data_end": "2026-01-01"}
-    run("challenge", store=store, model=model, output=tmp_path / "challenge", **dates)
-    assert "in_service" in capsys.readouterr().out
-    run("monitor", tables=tables, store=store, output=tmp_path / "monitoring", **PERIODS)
-    assert "schedule" in capsys.readouterr().out
+        run("train", **training)
+
+    printed("score", tables=small_council, model=model, output=scores, as_of="2025-01-01")
+    challenge = {"model": model, "trained_to": "2023-07-01", "test_from": "2024-07-01"}
+    assert "in_service" in printed("challenge", **store, **challenge, output=tmp_path / "challenge")
+    for options, n_months in [({"scores": scores}, 1), ({}, 3)]:
+        advice = printed("monitor", **inputs, **baseline, **options, output=tmp_path / "monitoring")
+        assert advice.count("schedule") == n_months
     assert contents(model) == in_service
 
 

@@ -99,6 +99,9 @@ def test_a_resumed_refresh_equals_a_fresh_build_and_spares_other_dates(spark, aw
     assert store.refresh(tables, SCORING_DATES, OUTCOME).isEmpty()
     assert store.table.folders() == after
 
+    assert store.outcome() == OUTCOME
+    with pytest.raises(ValueError, match="another definition"):
+        store.build(tables, [JULY], replace(OUTCOME, horizon_months=6))
     store.build(tables, [JULY], OUTCOME)
     assert_matches_sql(store.read(), awkward, FEATURE_STORE)
     assert_matches_sql(store.implausible_ages.read(), awkward, f"{RISK_COHORT} AND age > 110")

@@ -22,24 +22,32 @@ _OPTIONS = {
     "as_of": _DATE | {"help": "the scoring date, a first of the month"},
     "data_end": _DATE | {"help": "the first day that the care events don't cover"},
     "declared_changes": _DATE | {"nargs": "*", "help": "months of data or policy changes"},
+    "depth": {"type": int, "help": "the depth of the boosted trees"},
+    "depths": {"type": int, "nargs": "+", "help": "the tree depths to try"},
+    "event_kinds": {"nargs": "+", "metavar": "KIND", "help": "the events that count as adverse"},
     "every_months": {"type": int, "help": "months between scoring dates"},
     "file": {"help": "a delivered file, or its folder of pieces"},
     "file_id": {"type": int, "help": "a number for the file; the higher wins at equal send times"},
     "first_date": _DATE | {"help": "the first scoring date"},
     "first_mark": {"type": int, "help": "the version to start from if no run is logged"},
     "first_watermark": _MOMENT | {"help": "the time to start from if no run is logged"},
+    "horizon_months": {"type": int, "help": "how far ahead adverse events are predicted"},
     "interval": {"help": "keep running, with a batch this often (such as '5 minutes')"},
     "key": {"type": KeySource, "choices": list(KeySource), "help": "the source of the UPN field"},
     "landing": {"help": "the folder in which the feed's Parquet files arrive"},
     "last_date": _DATE | {"help": "the last scoring date"},
     "lookback_days": {"type": int, "help": "days before the watermark that are read again"},
     "model": {"help": "the folder of a saved model"},
+    "n_trees": {"type": int, "help": "the number of boosted trees"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
     "output": {"help": "the folder to write to"},
+    "penalties": {"type": float, "nargs": "+", "help": "the logistic penalties to try"},
+    "penalty": {"type": float, "help": "the logistic model's penalty on squared coefficients"},
     "period_date": _DATE | {"help": "the period that the file reports"},
     "prefix": {"help": "the start of the file name, usually the organisation"},
     "read_at": _MOMENT | {"help": "when the tables were taken from the source system"},
     "refresh": _SWITCH | {"help": "only add missing rows and update labels"},
+    "scores": {"help": "the output of the score command, to be checked instead of risk_scores"},
     "sent_at": _MOMENT | {"help": "when the file was sent"},
     "single_file": _SWITCH | {"help": "deliver one file instead of ordered pieces"},
     "store": {"help": "the folder of the feature store"},

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,14 @@ from wardline.plans.full_extract import ExtractFile, run_full_extract
 from wardline.plans.load import append_to_tables, rebuild_tables
 from wardline.plans.monitoring import run_monitoring
 from wardline.plans.receive import Receiver, read_delivery
-from wardline.plans.scoring import run_monthly_scoring
+from wardline.plans.scoring import run_monthly_scoring, score_table
 from wardline.plans.stratification import Stratification, StratificationSettings
 from wardline.queries.catalogue import all_queries
 from wardline.queries.inputs import attributes
-from wardline.risk.cohort import Outcome, Periods, scoring_calendar
+from wardline.risk.cohort import ROW_KEY, TRAIN, Outcome, Periods, scoring_calendar
 from wardline.risk.features import feature_table
-from wardline.risk.models import ModelData, RiskModel
+from wardline.risk.learners import N_TREES, PENALTY, TREE_DEPTH, BoostedTrees, LogisticModel
+from wardline.risk.models import ModelData, RiskModel, cross_validate
 from wardline.risk.retraining import RetrainingPolicy
 from wardline.sources.run_log import DELIVERED
 from wardline.sources.scratch import materialize
@@ -122,13 +124,34 @@ def features(
     last_date: date,
     data_end: date,
     every_months: int = 6,
+    event_kinds: Sequence[str] = Outcome.kinds,
+    horizon_months: int = Outcome.horizon_months,
     refresh: bool = False,
 ) -> None:
     """Build or refresh the feature store at a range of scoring dates."""
     stored = FeatureStore(spark, store)
     update = stored.refresh if refresh else stored.build
-    dates = scoring_calendar(first_date, last_date, every_months)
-    update(RiskTables.read(spark, tables), dates, Outcome(data_end))
+    update(
+        RiskTables.read(spark, tables),
+        scoring_calendar(first_date, last_date, every_months),
+        Outcome(data_end, tuple(event_kinds), horizon_months),
+    )
+
+
+def tune(
+    spark: SparkSession,
+    store: str,
+    validation_from: date,
+    penalties: Sequence[float] = (0.001, PENALTY, 0.1),
+    depths: Sequence[int] = (2, TREE_DEPTH, 4),
+    n_trees: int = N_TREES,
+) -> None:
+    """Cross-validate penalties and tree depths within the training period."""
+    data = _model_data(spark, store, validation_from, test_from=validation_from)
+    simple = {f"logistic, penalty {p}": partial(LogisticModel.fit, penalty=p) for p in penalties}
+    boosting = partial(BoostedTrees.fit, n_trees=n_trees)
+    boosted = {f"trees, depth {depth}": partial(boosting, depth=depth) for depth in depths}
+    _show(cross_validate(data.inputs(TRAIN), simple, boosted))
 
 
 def train(
@@ -138,27 +161,27 @@ def train(
     output: str,
     validation_from: date,
     test_from: date,
-    data_end: date,
+    penalty: float = PENALTY,
+    depth: int = TREE_DEPTH,
+    n_trees: int = N_TREES,
 ) -> None:
     """Fit, calibrate and judge both models, and print the folder of the recommended one."""
-    periods = Periods(validation_from, test_from, Outcome(data_end))
-    data = ModelData.of(FeatureStore(spark, store).read(), periods)
-    _show(training.run_training(data, attributes(spark, tables), output))
+    report = training.run_training(
+        _model_data(spark, store, validation_from, test_from),
+        attributes(spark, tables),
+        output,
+        baseline=partial(LogisticModel.fit, penalty=penalty),
+        primary=partial(BoostedTrees.fit, depth=depth, n_trees=n_trees),
+    )
+    _show(report)
     print(training.recommended_model(spark, output))
 
 
 def challenge(
-    spark: SparkSession,
-    store: str,
-    model: str,
-    output: str,
-    trained_to: date,
-    test_from: date,
-    data_end: date,
+    spark: SparkSession, store: str, model: str, output: str, trained_to: date, test_from: date
 ) -> None:
     """Train a challenger on newer data and compare it with the model in service."""
-    periods = Periods(test_from, test_from, Outcome(data_end))
-    data = ModelData.of(FeatureStore(spark, store).read(), periods)
+    data = _model_data(spark, store, validation_from=test_from, test_from=test_from)
     challenger = training.train_version(data, trained_to, f"{output}/challenger")
     _show(training.run_challenge(RiskModel.load(spark, model), challenger, data, output))
 
@@ -176,16 +199,21 @@ def monitor(
     store: str,
     output: str,
     validation_from: date,
-    test_from: date,
-    data_end: date,
+    scores: str | None = None,
     declared_changes: Sequence[date] = (),
 ) -> None:
     """Write the drift, back-test and fairness tables, and recommend whether to retrain."""
+    stored = FeatureStore(spark, store)
+    if scores is None:
+        in_service = read_table(spark, tables, "risk_scores")
+    else:
+        in_service = score_table(spark, scores).read().selectExpr(*ROW_KEY, "p AS score")
     advice = run_monitoring(
-        FeatureStore(spark, store).read(),
-        *read_tables(spark, tables, "risk_scores", "care_events"),
+        stored.read(),
+        in_service,
+        read_table(spark, tables, "care_events"),
         attributes(spark, tables),
-        Periods(validation_from, test_from, Outcome(data_end)),
+        Periods(validation_from, validation_from, stored.outcome()),
         RetrainingPolicy(declared_changes=tuple(declared_changes)),
         output,
     )
@@ -251,6 +279,13 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
         result.write.parquet(output)
 
 
+def _model_data(
+    spark: SparkSession, store: str, validation_from: date, test_from: date
+) -> ModelData:
+    stored = FeatureStore(spark, store)
+    return ModelData.of(stored.read(), Periods(validation_from, test_from, stored.outcome()))
+
+
 def _show(report: DataFrame) -> None:
     report.show(_ROWS_SHOWN, truncate=False)
 
@@ -265,6 +300,7 @@ COMMANDS = (
     receive,
     match,
     features,
+    tune,
     train,
     challenge,
     score,

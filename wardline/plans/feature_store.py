@@ -1,6 +1,7 @@
 """Building and refreshing the stored feature table, one partition per scoring date."""
 
 from collections.abc import Sequence
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +13,34 @@ from wardline.risk import cohort
 from wardline.risk.cohort import ROW_KEY, Outcome
 from wardline.risk.features import feature_table
 from wardline.session import run_together
+from wardline.sources.run_log import RunLog
 from wardline.sources.scratch import materialize
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import RiskTables
 
 _ADDED = "added"
+_OUTCOME_COLUMNS = {"data_end": "date", "kinds": "array<string>", "horizon_months": "int"}
 
 
 class FeatureStore:
-    """Features and labels in ``<path>/features``; rows set aside in ``<path>/implausible_ages``."""
+    """The ``features`` with their labels, and the rows set aside for ``implausible_ages``.
+
+    The store remembers its outcome, so that labels of different definitions are never mixed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.table = StoredTable(spark, f"{path}/features", "as_of")
         self.implausible_ages = StoredTable(spark, f"{path}/implausible_ages", "as_of")
+        self._outcomes = RunLog(spark, f"{path}/outcomes", _OUTCOME_COLUMNS)
+
+    def outcome(self) -> Outcome | None:
+        """The outcome of the last build or refresh; None before the first."""
+        entry = self._outcomes.last_entry()
+        if not entry:
+            return None
+        data_end = date.fromisoformat(entry["data_end"])
+        return Outcome(data_end, tuple(entry["kinds"]), entry["horizon_months"])
 
     def read(self, scoring_dates: Sequence[date] | None = None) -> DataFrame:
         """The whole store, or only the files of some scoring dates."""
@@ -33,12 +48,14 @@ class FeatureStore:
 
     def build(self, tables: RiskTables, scoring_dates: Sequence[date], outcome: Outcome) -> None:
         """Compute these scoring dates afresh, leaving any others as they are."""
+        self._check(outcome)
         features = feature_table(tables, scoring_dates, outcome)
         run_together(
             self.spark,
             lambda: self.table.replace_partitions(features, scoring_dates),
             lambda: self._set_aside(tables.person, scoring_dates),
         )
+        self._remember(outcome)
 
     def refresh(
         self, tables: RiskTables, scoring_dates: Sequence[date], outcome: Outcome
@@ -48,11 +65,26 @@ class FeatureStore:
         Stored features are never recomputed, as nothing recorded later may alter them. Only dates
         with a change are rewritten, all in one commit, so a repeat finds nothing left to do.
         """
+        self._check(outcome)
         changes = materialize(self._changes(tables, scoring_dates, outcome))
+        self._apply(changes, tables, outcome)
+        self._remember(outcome)
+        return changes
+
+    def _check(self, outcome: Outcome) -> None:
+        stored = self.outcome()
+        if stored and replace(stored, data_end=outcome.data_end) != outcome:
+            raise ValueError(f"the store's labels follow another definition: {stored}")
+
+    def _remember(self, outcome: Outcome) -> None:
+        if outcome != self.outcome():
+            self._outcomes.append(**asdict(outcome))
+
+    def _apply(self, changes: DataFrame, tables: RiskTables, outcome: Outcome) -> None:
         is_added = F.col("action") == _ADDED
         has_new_rows = dict(changes.groupBy("as_of").agg(F.bool_or(is_added)).collect())
         if not has_new_rows:
-            return changes
+            return
         relabelled = changes.where(~is_added).select(*ROW_KEY, F.col("label").alias("new_label"))
         kept = self.read(list(has_new_rows)).join(relabelled, ROW_KEY, "left")
         parts = [kept.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")]
@@ -61,7 +93,6 @@ class FeatureStore:
             parts.append(built.join(changes.where(is_added), ROW_KEY, "semi"))
             self._set_aside(tables.person, new_dates)
         self.table.replace_partitions(stack(parts), has_new_rows)
-        return changes
 
     def _changes(
         self, tables: RiskTables, scoring_dates: Sequence[date], outcome: Outcome

@@ -27,7 +27,6 @@ from wardline.sources.tables import small_table
 
 BASELINE, PRIMARY = "logistic", "trees"
 
-_FITS = {BASELINE: LogisticModel.fit, PRIMARY: BoostedTrees.fit}
 _NO_ROWS = Row(n_rows=0, n_positive=0, pr_auc=None, precision=None, recall=None, brier=None)
 _TRAINING_REPORT = """
     model string, n_train bigint, n_validation bigint, n_test bigint, test_positives bigint,
@@ -40,7 +39,13 @@ _CHALLENGE_REPORT = """
 """
 
 
-def run_training(data: ModelData, attributes: DataFrame, output: str) -> DataFrame:
+def run_training(
+    data: ModelData,
+    attributes: DataFrame,
+    output: str,
+    baseline: Fit = LogisticModel.fit,
+    primary: Fit = BoostedTrees.fit,
+) -> DataFrame:
     """Fit both models, calibrate them on the validation rows and judge them on the test rows.
 
     ``attributes`` is ``circumstances.protected_attributes``. The recommendation rests on the
@@ -48,7 +53,7 @@ def run_training(data: ModelData, attributes: DataFrame, output: str) -> DataFra
     because an existing one may hold the model in service.
     """
     spark = data.features.sparkSession
-    training = data.training()
+    training, fits = data.training(), {BASELINE: baseline, PRIMARY: primary}
 
     def develop(fit: Fit, path: str) -> RiskModel:
         model = RiskModel.fit(fit, training, data.replacements).calibrated_on(data.rows(VALIDATION))
@@ -56,8 +61,8 @@ def run_training(data: ModelData, attributes: DataFrame, output: str) -> DataFra
         return model
 
     with files.creating(spark, output) as folder:
-        steps = [partial(develop, fit, f"{folder}/models/{name}") for name, fit in _FITS.items()]
-        models = dict(zip(_FITS, run_together(spark, *steps)))
+        steps = [partial(develop, fit, f"{folder}/models/{name}") for name, fit in fits.items()]
+        models = dict(zip(fits, run_together(spark, *steps)))
         banded = _predict(models, data.rows(VALIDATION, TEST), folder)
         tested = banded.where(F.col("split") == TEST)
         fairness = evaluation.fairness_report(tested, attributes, by=["model"])
@@ -128,10 +133,10 @@ def _metrics(banded: DataFrame) -> dict[tuple[str, str], Row]:
 
 
 def _training_rows(metrics: Mapping[tuple[str, str], Row], n_train: int) -> list[tuple]:
-    validation = {name: metrics.get((name, VALIDATION), _NO_ROWS) for name in _FITS}
+    validation = {name: metrics.get((name, VALIDATION), _NO_ROWS) for name in (BASELINE, PRIMARY)}
     chosen = choose({BASELINE: validation[BASELINE].pr_auc}, {PRIMARY: validation[PRIMARY].pr_auc})
     rows = []
-    for name in _FITS:
+    for name in (BASELINE, PRIMARY):
         test = metrics.get((name, TEST), _NO_ROWS)
         counts = (n_train, validation[name].n_rows, test.n_rows, test.n_positive)
         scores = (validation[name].pr_auc, test.pr_auc, test.recall, test.precision, test.brier)

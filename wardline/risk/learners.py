@@ -23,6 +23,10 @@ from wardline.session import run_together
 from wardline.sources import files
 from wardline.sources.scratch import materialize, new_folder
 
+PENALTY = 0.005
+TREE_DEPTH = 3
+N_TREES = 20
+
 # Fitting makes many short passes, in which a task with few rows costs more than it saves.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -69,7 +73,7 @@ class LogisticModel:
     intercept: float
 
     @classmethod
-    def fit(cls, training: TrainingRows, penalty: float = 0.005) -> Self:
+    def fit(cls, training: TrainingRows, penalty: float = PENALTY) -> Self:
         """Minimise mean log loss plus ``penalty`` times the sum of squared coefficients."""
         if not training.has_both_labels:
             return cls.constant(training)
@@ -131,7 +135,11 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, training: TrainingRows, depth: int = 3, n_trees: int = 20, step: float = 0.1
+        cls,
+        training: TrainingRows,
+        depth: int = TREE_DEPTH,
+        n_trees: int = N_TREES,
+        step: float = 0.1,
     ) -> "BoostedTrees | LogisticModel":
         """Fit the trees, or a constant model if only one label occurs."""
         if not training.has_both_labels:
