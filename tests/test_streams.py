@@ -44,9 +44,10 @@ def feed_with_a_stop(job, stop):
     job.apply_batch(table(job.spark, job.table, rows[1::2]), batch_id=2)
 
 
-def test_event_counts(spark, awkward, folders):
+@pytest.mark.parametrize(("store", "step"), [("quarantine", "upsert"), ("seen", "remember")])
+def test_event_counts(spark, awkward, folders, store, step):
     job = EventCountStream(spark, *folders)
-    feed_with_a_stop(job, stopped_at(job.quarantine, "upsert"))
+    feed_with_a_stop(job, stopped_at(getattr(job, store), step))
     assert_matches_sql(job.counts.read(), awkward, streams_sql.MONTHLY_EVENT_COUNTS)
     rows = FEEDS[job.table]
     unplaced = {row["event_id"] for row in rows if None in (row["person_id"], row["event_date"])}
@@ -86,6 +87,8 @@ def test_an_older_file_arriving_late_overwrites_nothing(spark, folders):
 def test_ids_are_remembered_past_empty_batches_and_before_1970(spark, tmp_path):
     seen = SeenIds(spark, str(tmp_path), "event_id", "recorded_at")
     old, new = event(1, 1, "fall", date(1969, 12, 31)), event(2, 1, "fall", date(2025, 1, 1))
-    batches = enumerate([[], [old, old], [], [new, old]])
-    admitted = [seen.admit(table(spark, "care_events", rows), number) for number, rows in batches]
-    assert [rows_of(rows, "event_id") for rows in admitted] == [[], [(1,)], [], [(2,)]]
+    batches = [([], []), ([old, old], [(1,)]), ([], []), ([new, old], [(2,)])]
+    for batch_id, (rows, expected) in enumerate(batches):
+        fresh = seen.new_rows(table(spark, "care_events", rows), batch_id)
+        seen.remember(fresh, batch_id)
+        assert rows_of(fresh, "event_id") == expected

@@ -39,7 +39,7 @@ class EventCountStream(_EventJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.seen.admit(batch, batch_id)
+        events = self.seen.new_rows(batch, batch_id)
         is_placed = F.isnotnull("person_id") & F.isnotnull("event_date")
         is_late = month_number(F.col("recorded_at")) > month_number(F.col("event_date"))
         single_counts = events.where(is_placed).select(
@@ -51,6 +51,7 @@ class EventCountStream(_EventJob):
         )
         run_together(
             self.spark,
+            lambda: self.seen.remember(events, batch_id),
             lambda: self.counts.upsert(single_counts, batch_id),
             lambda: self.quarantine.upsert(events.where(~is_placed), batch_id),
         )
@@ -73,13 +74,20 @@ class OutcomeStream(_EventJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        adverse = self.seen.admit(self.outcome.events(batch), batch_id)
+        adverse = self.seen.new_rows(self.outcome.events(batch), batch_id)
+        run_together(
+            self.spark,
+            lambda: self.seen.remember(adverse, batch_id),
+            lambda: self.outcomes.upsert(self._scores_followed_by(adverse), batch_id),
+        )
+
+    def _scores_followed_by(self, adverse: DataFrame) -> DataFrame:
         # One row per person and day bounds the join, however many events a person has.
         days = adverse.groupBy("person_id", F.col("event_date").alias("first_event_date"))
         days = broadcast_if_small(materialize(days.agg(F.count("*").alias("n_events"))))
         in_horizon = self.outcome.covers(F.col("first_event_date"))
         scores = usable_scores(read_table(self.spark, self.source_folder, "risk_scores"))
-        self.outcomes.upsert(scores.join(days, "person_id").where(in_horizon), batch_id)
+        return scores.join(days, "person_id").where(in_horizon)
 
 
 def _added_counts(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators import changes
 from wardline.operators.extract import FIELD_NAMES
+from wardline.session import run_together
 from wardline.sources.run_log import RunLog
 from wardline.sources.scratch import materialize
 from wardline.sources.stored import UpsertTable
@@ -34,11 +35,22 @@ class ExtractStream(FeedJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.log.last("batch_id", default=-1):
             return
-        fresh = self.seen.admit(batch.select("version", "person_id", "committed_at"), batch_id)
+        fresh = self.seen.new_rows(batch.select("version", "person_id", "committed_at"), batch_id)
+        _, totals = run_together(
+            self.spark,
+            lambda: self.seen.remember(fresh, batch_id),
+            lambda: self._extract(fresh, batch_id),
+        )
+        self.log.append(batch_id=batch_id, **totals)
+
+    def _extract(self, fresh: DataFrame, batch_id: int) -> dict[str, int]:
+        people = fresh.groupBy("person_id").agg(
+            F.max("version").alias("last_version"), F.count("*").alias("n_changes")
+        )
         sources = SourceTables.read(self.spark, self.source_folder)
-        rows = materialize(changes.re_extract(sources, changes.touched_people(fresh)))
+        rows = materialize(changes.re_extract(sources, people))
         self.target.upsert(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        self.log.append(batch_id=batch_id, **changes.delta_totals(rows).first().asDict())
+        return changes.delta_totals(rows).first().asDict()
 
 
 def _combined(rows: DataFrame) -> DataFrame:

@@ -16,29 +16,31 @@ _DAYS_PER_PARTITION = 256
 
 
 class SeenIds:
-    """The ids that a feed has brought so far, each with its day and the batch that brought it."""
+    """The ids that a feed has brought so far, each with its day and the batch that brought it.
+
+    A batch never counts as having seen itself. It may therefore be remembered before, while or
+    after its rows are used, and a replay finds the same new rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str, id_column: str, time_column: str):
         self.id_column = id_column
-        self.time_column = time_column
+        self.day = F.unix_date(F.col(time_column).cast("date")).alias("day")
         partition_by = f"floor(day / {_DAYS_PER_PARTITION})"
         self.table = UpsertTable(spark, path, lambda ids: ids, partition_by, MAX_LAYERS)
 
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One copy of each row that no earlier batch had. A replayed batch gets the same rows."""
-        day = F.unix_date(F.col(self.time_column).cast("date")).alias("day")
+    def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One copy of each row that no earlier batch had, checkpointed."""
         fresh = batch.distinct()
-        if self.table.exists():
-            days = [number for (number,) in batch.select(day).distinct().collect()]
-            fresh = self._not_seen(fresh, days, batch_id)
-        fresh = materialize(fresh)
+        if self.table.exists() and (days := self._days_of(batch)):
+            nearby = self.table.read({day // _DAYS_PER_PARTITION for day in days})
+            seen = nearby.where(f"batch_id < {batch_id} AND day IN ({', '.join(map(str, days))})")
+            fresh = fresh.join(seen, self.id_column, "left_anti")
+        return materialize(fresh)
+
+    def remember(self, new_rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's new ids, once."""
         brought_by = F.lit(batch_id).cast("bigint").alias("batch_id")
-        self.table.upsert(fresh.select(self.id_column, day, brought_by), batch_id)
-        return fresh
-
-    def _not_seen(self, rows: DataFrame, days: list[int], batch_id: int) -> DataFrame:
-        if not days:
-            return rows
-        nearby = self.table.read({day // _DAYS_PER_PARTITION for day in days})
-        seen = nearby.where(f"batch_id < {batch_id} AND day IN ({', '.join(map(str, days))})")
-        return rows.join(seen, self.id_column, "left_anti")
+        self.table.upsert(new_rows.select(self.id_column, self.day, brought_by), batch_id)
+
+    def _days_of(self, batch: DataFrame) -> list[int]:
+        return [day for (day,) in batch.select(self.day).distinct().collect()]
