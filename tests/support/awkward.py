@@ -12,8 +12,8 @@ from wardline.operators.extract import HEADER
 from wardline.sources.schemas import VALUE_COLUMNS
 
 NAMES = (
-    "Ash", " ash ", "ASH", "Asher", "Ashe", "Nash", "Zoë", "Zoe", "Zoë", "O'Dell", 'O"Dell',
-    "Lee|Roy", "Ann\t", " Ann", "Two\r\nLines", "😀😀", "Ａ", "\\", "a,b", "", "  ", None,
+    "Ash", " ash ", "ASH", "Asher", "Ashe", "Nash", "Zoë", "Zoe", "Zoe\u0308", "O'Dell", 'O"Dell',
+    "Lee|Roy", "Ann\t", "\u00a0Ann", "Two\r\nLines", "😀😀", "Ａ", "\\", "a,b", "", "  ", None,
 )
 NINOS = (
     *(f"QQ{number:06d}A" for number in range(25)),
@@ -30,10 +30,10 @@ POSTCODES = (
 )
 NOTE_PARTS = (
     "fell", "FALLS", "rainfall", "fall_back", "fallén", "éfall", "fall2", "(fallen)", "confused",
-    "Not \r\n coping", "not coping", "not, coping", "unable\tto cope", "carer  stress",
+    "Not \r\n coping", "not\u00a0coping", "not, coping", "unable\tto cope", "carer  stress",
     "a@b.example", "a@b.example@c.example", "x@y.z_w@v.u", "a@b", "@a.b", "a@.b", "07700900123",
     "0 7700 900 123", "+44 7700 900123", "+447700900123", "077009001234", "07700  900123", "1",
-    '"', '""', "|", "\n", "\r\n", "\t", "£5", " ", "\u0085", "﻿", "\\n", '"' * 300,
+    '"', '""', "|", "\n", "\r\n", "\t", "£5", "\u2028", "\u0085", "\ufeff", "\\n", '"' * 300,
 )
 BIRTHS = (
     datetime(1900, 1, 1), datetime(1912, 7, 1), datetime(1940, 2, 29), datetime(1948, 3, 3, 23, 59),

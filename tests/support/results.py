@@ -28,8 +28,8 @@ def evaluate(spark: SparkSession, value: Column, schema: str, inputs: Sequence[S
 
 
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
-    """Run DuckDB SQL over a folder of input tables."""
-    connection = duckdb.connect()
+    """Run DuckDB SQL over a folder of input tables, on one thread so that runs are alike."""
+    connection = duckdb.connect(config={"threads": 1})
     for name in SCHEMAS:
         connection.read_parquet(table_path(folder, name)).create_view(name)
     return connection.sql(sql)

@@ -122,7 +122,7 @@ def test_broken_quoting_gives_no_fields(check):
     check(delimited.split_line, {'a"b|c': None, '"a"b': None, '"a': None, '""|': ["", ""]})
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(*[st.text('ab|", \t\\é😀\x85')] * 3), min_size=1, max_size=30))
 def test_a_rendered_line_reads_back_unchanged(spark, rows):
     rows = [*rows, ('"' * 7000, "|" * 7000, "")]
