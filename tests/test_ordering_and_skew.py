@@ -80,8 +80,11 @@ def test_look_up_equals_a_left_join_but_splits_the_hot_key(rows):
 
 
 @pytest.mark.parametrize(("column", "is_broadcast"), [("id", True), ("grp", False)])
-def test_broadcast_needs_the_bound_to_hold_with_text_counted(rows, capsys, column, is_broadcast):
-    rows.join(skew.broadcast_if_small(rows.select(column), max_bytes=16 * N_ROWS), column).explain()
+def test_broadcast_needs_the_bound_to_hold_with_text_counted(
+    rows, capsys, configure, column, is_broadcast
+):
+    configure(skew.MAX_BROADCAST_SETTING, str(16 * N_ROWS))
+    rows.join(skew.broadcast_if_small(rows.select(column)), column).explain()
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardline.functions.aggregates import total
 from wardline.session import shuffle_tasks
 
+MAX_BROADCAST_SETTING = "spark.wardline.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 << 20
 
 _SALT = "_salt"
@@ -48,15 +49,31 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str)
     return salted.join(found, [*keys, _SALT], "left").drop(_SALT)
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored or checkpointed table of flat columns; broadcast it only within the bound.
+def look_up_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str
+) -> DataFrame:
+    """``look_up`` in a stored or checkpointed table, which is broadcast if it measures small."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return look_up(rows, table, keys, row_id)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a stored or checkpointed table for broadcast if it measures small.
 
     Knowing this before the join spares the other side its shuffle. Above the bound the table is
     joined like any other.
     """
-    text_bytes = [total(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    (n_bytes,) = rows.agg(sum(text_bytes, F.count("*") * fixed_row_bytes(rows))).first()
-    return F.broadcast(rows) if n_bytes <= max_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of flat columns and arrays of numbers against the session's bound."""
+    sizes = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    sizes += [8 * F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array")]
+    (n_bytes,) = rows.agg(sum(map(total, sizes), F.count("*") * fixed_row_bytes(rows))).first()
+    bound = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES))
+    return n_bytes <= int(bound)
 
 
 def fixed_row_bytes(rows: DataFrame) -> int:

@@ -40,6 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_parquet(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Compute the rows once into Parquet, so that later reads skip columns and partitions."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
