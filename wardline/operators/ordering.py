@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.skew import MAX_BROADCAST_BYTES, broadcast_if_small, fixed_row_bytes
+from wardline.operators.skew import broadcast_if_small
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import small_table
 
@@ -26,26 +26,33 @@ def with_range_number(rows: DataFrame, order: Sequence[Column | str], name: str)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, which should leave no ties."""
-    return number_blocks(_sorted_ranges(rows, order), [_RANGE], name)
+    """Number all rows from 1 in the given order, which should leave no ties.
+
+    One count per shuffle partition is collected, and one shift per partition is broadcast.
+    """
+    slotted = _with_slots(_sorted_ranges(rows, order))
+    shifts, position = [], 1
+    for number, first_slot, n_rows in sorted(_runs(slotted, [_RANGE]).collect()):
+        shifts.append((number, position - first_slot))
+        position += n_rows
+    per_range = small_table(rows.sparkSession, shifts, f"{_RANGE} int, {_SHIFT} bigint")
+    numbered = slotted.join(F.broadcast(per_range), _RANGE)
+    return numbered.select(*rows.columns, (F.col(_SLOT) + F.col(_SHIFT)).alias(name))
 
 
-def number_blocks(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame:
+def number_blocks(
+    rows: DataFrame, block: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
     """Number rows from 1 that already lie in order within blocks, such as a file's splits.
 
-    The ``block`` columns hold integers that order the blocks, and are dropped. A block must be
-    an unbroken run of rows in one task; one count per block is collected.
+    The ``block`` columns identify a block and are dropped; ``order`` orders the blocks by them. A
+    block must be an unbroken run of rows in one task.
     """
     slotted = _with_slots(rows)
-    shifts, position = [], 1
-    for *key, first_slot, n_rows in sorted(_runs(slotted, block).collect()):
-        shifts.append((*key, position - first_slot))
-        position += n_rows
-    schema = ", ".join(f"{column} bigint" for column in [*block, _SHIFT])
-    per_block = small_table(rows.sparkSession, shifts, schema)
-    if len(shifts) * fixed_row_bytes(per_block) <= MAX_BROADCAST_BYTES:
-        per_block = F.broadcast(per_block)
-    numbered = slotted.join(per_block, list(block))
+    counted = with_running_sums(_runs(slotted, block), [], order, ["n_rows"])
+    shift = F.col("running_n_rows") - F.col("n_rows") + 1 - F.col("first_slot")
+    shifts = materialize(counted.select(*block, shift.alias(_SHIFT)))
+    numbered = slotted.join(broadcast_if_small(shifts), list(block))
     return numbered.withColumn(name, F.col(_SLOT) + F.col(_SHIFT)).drop(*block, _SLOT, _SHIFT)
 
 

@@ -71,12 +71,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of flat columns and arrays of numbers against the session's bound."""
     sizes = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
     sizes += [8 * F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array")]
-    (n_bytes,) = rows.agg(sum(map(total, sizes), F.count("*") * fixed_row_bytes(rows))).first()
+    (n_bytes,) = rows.agg(sum(map(total, sizes), F.count("*") * _fixed_row_bytes(rows))).first()
     bound = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES))
     return n_bytes <= int(bound)
 
 
-def fixed_row_bytes(rows: DataFrame) -> int:
+def _fixed_row_bytes(rows: DataFrame) -> int:
     """What a row takes in memory apart from its text: a word per column and one for null flags."""
     return 8 * (len(rows.columns) + 1)
 

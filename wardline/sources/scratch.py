@@ -45,7 +45,7 @@ def as_parquet(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    return spark.read.schema(rows.schema).parquet(folder).select([f"`{n}`" for n in rows.columns])
 
 
 def _temporary_folder(master: str) -> str:
