@@ -10,7 +10,7 @@ from tests.support.results import rows_of
 from tests.support.stops import stopped_at
 from wardline.sources import files, scratch
 from wardline.sources.run_log import RunLog
-from wardline.sources.stored import StoredTable, UpsertTable
+from wardline.sources.stored import KeyedTable, StoredTable, UpsertTable
 from wardline.sources.tables import conform, small_table
 
 
@@ -71,6 +71,20 @@ def test_upserts_add_up_once_however_they_are_layered(spark, counts, tmp_path, m
     assert table.folders()["9"] == untouched
 
 
+def test_a_keyed_table_folds_in_large_layers_and_spares_other_ranges(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = KeyedTable(spark, str(tmp_path), "id", summed, max_layers=2)
+    table.upsert(small_table(spark, [(1, 1), (2, 1), (2**24, 1)], "id bigint, n bigint"))
+    untouched, n_layers = table.folders()["1"], []
+    for _ in range(3):
+        table.upsert(small_table(spark, [(1, 10)], "id bigint, n bigint"))
+        n_layers.append(len(table.folders()["0"]))
+    assert rows_of(table.read()) == [(1, 31), (2, 1), (2**24, 1)]
+    assert (n_layers, table.folders()["1"]) == ([2, 1, 2], untouched)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, counts, tmp_path):
     rival = StoredTable(spark, str(tmp_path), "day")
 

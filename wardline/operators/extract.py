@@ -78,13 +78,18 @@ def extracted_upn(key: KeySource = KeySource.UPN) -> Column:
     return F.when(_is_accepted(key), _upn(key))
 
 
+def extracted_keys(sources: SourceTables, key: KeySource = KeySource.UPN) -> DataFrame:
+    """``person_id`` and ``UPN`` of everyone in the extract, without building the other fields."""
+    people = _accepted(sources.person, sources.address, key)
+    return people.select("person_id", _upn(key).alias("UPN"))
+
+
 def numbered_extract(sources: SourceTables, key: KeySource = KeySource.UPN) -> DataFrame:
     """The twelve fields after a ``row_no`` that counts by UPN as text, then person_id.
 
     Only the keys are sorted; the wide rows pick up their number in one more join on person_id.
     """
-    people = _accepted(sources.person, sources.address, key)
-    keys = people.select("person_id", _upn(key).alias("UPN"))
+    keys = extracted_keys(sources, key)
     numbers = with_position(keys, ["UPN", "person_id"], "row_no").drop("UPN")
     return build_extract(sources, key).join(numbers, "person_id").select("row_no", *FIELD_NAMES)
 

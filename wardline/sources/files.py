@@ -41,6 +41,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def stamp(spark: SparkSession, path: str) -> list:
+    """The full path, size and modification time, which together tell one input from another."""
+    system, location = _locate(spark, path)
+    modified = system.getFileStatus(location).getModificationTime()
+    return [qualified(spark, path), size(spark, path), modified]
+
+
 def numbered_path(folder: str, number: int) -> str:
     """Where an entry lies in a folder of JSON files that are numbered from 1 without gaps."""
     return f"{folder}/{number:012d}.json"
@@ -129,6 +142,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
 
 
+def pin(spark: SparkSession, folder: str, **settings: Any) -> None:
+    """Record what a folder's contents depend on, or refuse to go on if that has changed since."""
+    path, given = f"{folder}/settings.json", json.loads(json.dumps(settings, default=str))
+    if not exists(spark, path):
+        write_json(spark, path, given)
+    elif (stored := read_json(spark, path)) != given:
+        changed = {name: stored.get(name) for name in given if stored.get(name) != given[name]}
+        raise ValueError(f"{folder} was started with other settings: {changed}")
+
+
 def concatenate(spark: SparkSession, pieces: Sequence[str], target: str, lead: bytes = b"") -> None:
     """Stream the pieces, after some leading bytes, into one new file in constant memory."""
     system, location = _locate(spark, target)

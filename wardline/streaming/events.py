@@ -9,9 +9,9 @@ from wardline.risk.banding import usable_scores
 from wardline.risk.cohort import ROW_KEY, Outcome
 from wardline.session import run_together
 from wardline.sources.scratch import materialize
-from wardline.sources.stored import UpsertTable
+from wardline.sources.stored import MAX_LAYERS, UpsertTable
 from wardline.sources.tables import read_table
-from wardline.streaming.feeds import MAX_LAYERS, FeedJob
+from wardline.streaming.feeds import FeedJob
 from wardline.streaming.repeats import SeenIds
 
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import changes
-from wardline.operators.extract import FIELD_NAMES
+from wardline.operators.extract import FIELD_NAMES, KeySource
 from wardline.session import run_together
+from wardline.sources import files
 from wardline.sources.run_log import RunLog
 from wardline.sources.scratch import materialize
-from wardline.sources.stored import UpsertTable
+from wardline.sources.stored import KeyedTable
 from wardline.sources.tables import SourceTables
-from wardline.streaming.feeds import MAX_LAYERS, FeedJob
+from wardline.streaming.feeds import FeedJob
 from wardline.streaming.repeats import SeenIds
 
 _LOG_COLUMNS = dict.fromkeys(["batch_id", "n_changes", "n_persons", "n_upserts"], "bigint")
@@ -25,11 +26,19 @@ class ExtractStream(FeedJob):
 
     table = "change_log"
 
-    def __init__(self, spark: SparkSession, landing: str, output: str, source_folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        output: str,
+        source_folder: str,
+        key: KeySource = KeySource.UPN,
+    ):
         super().__init__(spark, landing, output)
-        self.source_folder = source_folder
+        files.pin(spark, output, key_source=key)
+        self.source_folder, self.key = source_folder, key
         self.seen = SeenIds(spark, f"{output}/seen", "version", "committed_at")
-        self.target = UpsertTable(spark, f"{output}/extract", _combined, max_layers=MAX_LAYERS)
+        self.target = KeyedTable(spark, f"{output}/extract", "person_id", _combined)
         self.log = RunLog(spark, f"{output}/batch_log", _LOG_COLUMNS)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +57,7 @@ class ExtractStream(FeedJob):
             F.max("version").alias("last_version"), F.count("*").alias("n_changes")
         )
         sources = SourceTables.read(self.spark, self.source_folder)
-        rows = materialize(changes.re_extract(sources, people))
+        rows = materialize(changes.re_extract(sources, people, self.key))
         self.target.upsert(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         return changes.delta_totals(rows).first().asDict()
 

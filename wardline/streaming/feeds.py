@@ -9,10 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline.sources import files
 from wardline.sources.schemas import SCHEMAS, ddl
 
-# A batch is small beside the table that it changes, so it is stored as a layer of its own, and the
-# table is rewritten only once it has gathered this many.
-MAX_LAYERS = 24
-
 
 class FeedJob(ABC):
     """A stream over the Parquet files that arrive anywhere under a landing folder.

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.sources.scratch import materialize
-from wardline.sources.stored import UpsertTable
-from wardline.streaming.feeds import MAX_LAYERS
+from wardline.sources.stored import MAX_LAYERS, UpsertTable
 
 _DAYS_PER_PARTITION = 256
 
