@@ -149,3 +149,75 @@ LEFT JOIN later ON version > from_version AND version <= to_version
 LEFT JOIN latest ON latest.person_id = later.person_id
 GROUP BY ALL
 """
+
+# Both extracts under both key sources, and the UPNs that each delta method selects from them.
+_SELECTIONS = f"""
+{_EXTRACTS}, was AS (
+    SELECT 'upn' AS key_source, * FROM earlier
+    UNION ALL
+    SELECT 'person_id', * FROM ({EXTRACT_TEMPLATE.format(key="people.person_id", suffix="_then")})
+), now AS (
+    SELECT 'upn' AS key_source, * FROM latest
+    UNION ALL
+    SELECT 'person_id', * FROM ({EXTRACT_TEMPLATE.format(key="people.person_id", suffix="")})
+), selected AS (
+    SELECT key_source, 'change_tracking' AS method, UPN FROM (FROM was UNION ALL FROM now)
+    WHERE person_id IN (SELECT person_id FROM later)
+    UNION
+    SELECT key_source, 'row_version', UPN FROM now
+    WHERE person_id IN (SELECT person_id FROM rows_now WHERE rv > (FROM mark))
+    UNION
+    SELECT key_source, 'lookback', UPN FROM now
+    WHERE person_id IN (SELECT person_id FROM rows_now WHERE modified_at >= DATE '2025-12-22')
+    UNION
+    SELECT key_source, 'snapshot', UPN
+    FROM (SELECT *, -1 AS side FROM was UNION ALL SELECT *, 1 FROM now)
+    GROUP BY key_source, {FIELDS}
+    HAVING sum(side) <> 0
+)
+"""
+
+DELTA_DELIVERIES = f"""
+WITH {_SELECTIONS}, per_upn AS (
+    SELECT key_source, method, count(person_id) AS n_rows,
+           sum(Arrears) AS arrears, sum(Credit) AS credit, sum(NumDependents) AS dependents,
+           bool_or(person_id IN (SELECT person_id FROM rows_now
+                                 WHERE modified_at >= DATE '2025-12-29')) AS is_in_overlap
+    FROM selected LEFT JOIN now USING (key_source, UPN)
+    GROUP BY key_source, method, UPN
+), runs AS (
+    SELECT key_source, unnest(['change_tracking', 'row_version', 'lookback', 'snapshot']) AS method
+    FROM (SELECT unnest(['upn', 'person_id']) AS key_source)
+)
+SELECT key_source, method,
+       coalesce(sum(n_rows), 0)::BIGINT AS n_lines,
+       count(*) FILTER (n_rows = 0) AS n_deletes,
+       coalesce(sum(arrears), 0)::DECIMAL(28, 2) AS arrears_total,
+       coalesce(sum(credit), 0)::DECIMAL(28, 2) AS credit_total,
+       coalesce(sum(dependents), 0)::BIGINT AS dependents_total,
+       count(*) FILTER (n_rows > 1) AS repeated_upns,
+       if(repeated_upns = 0, 'delivered', 'failed') AS status,
+       if(repeated_upns > 0, n_lines,
+          coalesce(sum(n_rows) FILTER (method = 'lookback' AND is_in_overlap), 0))::BIGINT
+           AS next_lines
+FROM runs LEFT JOIN per_upn USING (key_source, method)
+GROUP BY key_source, method
+"""
+
+RECEIVER_COPIES = rf"""
+WITH {_SELECTIONS}, tracked AS (
+    SELECT key_source, UPN FROM selected WHERE method = 'change_tracking'
+), good_lines AS (
+    FROM (SELECT DATE '2025-12-24' AS period_date, * FROM was
+          UNION ALL
+          SELECT DATE '2025-12-31', * FROM now SEMI JOIN tracked USING (key_source, UPN))
+    QUALIFY count(*) OVER (PARTITION BY period_date, key_source, UPN) = 1
+)
+SELECT key_source, period_date, UPN,
+       regexp_replace(COLUMNS('Name|Surname|Address|NINO|DOB|CaseNotes'), '[\r\n]', ' ', 'g')
+           AS "\0",
+       Arrears, Credit, NumDependents, Gender
+FROM good_lines
+ANTI JOIN (FROM tracked ANTI JOIN now USING (key_source, UPN)) USING (key_source, UPN)
+QUALIFY row_number() OVER (PARTITION BY key_source, UPN ORDER BY period_date DESC) = 1
+"""
