@@ -10,7 +10,7 @@ from tests.support.people import person
 from tests.support.results import rows_of
 from tests.support.tables import write_tables
 from wardline.operators.components import connected_components
-from wardline.operators.spelling import nearest_spellings
+from wardline.operators.spelling import candidate_pairs, distinct_spellings, nearest_spellings
 from wardline.queries.quality import notes_named_people
 from wardline.sources.tables import small_table
 
@@ -53,6 +53,22 @@ def test_nearest_spellings_equal_comparing_all_pairs(spark, lengths, crowded_blo
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("ending", ["{:06d}", "{0:03x}-{0:012b}"], ids=["dense", "sparse"])
+def test_twice_the_long_names_give_about_twice_the_candidates(spark, ending):
+    def n_candidates(n_names):
+        names = ["long shared start " * 4 + ending.format(n) for n in range(n_names)]
+        known = [(0, name, n) for n, name in enumerate(names)]
+        wanted = [(0, name[:-1] + "?" + name[-1]) for name in names]
+        spellings = distinct_spellings(
+            small_table(spark, wanted, "block int, name string"),
+            small_table(spark, known, "block int, name string, known_id bigint"),
+            ["block"],
+        )
+        return candidate_pairs(spellings, ["block"]).count()
+
+    assert 4000 <= n_candidates(4000) <= 2.6 * n_candidates(2000) <= 2.6 * 2000 * 30
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark, many_tasks):
     chance = random.Random(3)
     chain = [(node, node + 1) for node in range(400)]
@@ -76,6 +92,11 @@ def test_third_parties_are_told_from_residents_and_ordinary_capitals(spark, tmp_
         "Copy to quill.varnsey@care.example.": (["quill.varnsey"], "email"),
         "Shops with Tova. " + "Nothing new. " * 500: (["Tova"], "first_name"),
         "Nothing new. " * 500 + "Met Zoë Ann Ashdown": (["Zoë Ann Ashdown"], "full_name"),
+        "Seen with Quill Varnsey.\tRing Orla Penhale today": (
+            ["Orla Penhale", "Quill Varnsey"],
+            "contact",
+        ),
+        "Keys are held by Quill Varnsey on 07700 900123.": (["Quill Varnsey"], "contact"),
         "Will call back. Visit on Monday at Town Hall.": None,
         "Spoke to Edda. Mrs Ashdown and EDDA ASHDOWN are the resident.": None,
         "The warden agreed; write to duty@care.example or edda.ashdown@home.example.": None,

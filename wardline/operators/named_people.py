@@ -3,6 +3,7 @@
 No pattern tells a name from another capitalised word, so the person table serves as the
 dictionary: a word is a first name or a surname if some resident bears it. Workers need not be
 residents, so a role or title before a name and a first.last e-mail address count on their own.
+So, more weakly, do two capitalised words that somebody is said to have met or rung.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ ROLES = (
 )
 TITLES = ("miss", "mr", "mrs", "ms", "mx")
 
+# Words after which two capitalised words are probably somebody who was, or is to be, contacted.
+CONTACT_CUES = ("call", "called", "contact", "met", "phone", "rang", "ring", "spoke to", "with")
+
 # The lower-case words that a surname may start with.
 PARTICLES = ("al", "bin", "da", "de", "del", "der", "di", "du", "la", "le", "van", "von")
 
@@ -34,7 +38,7 @@ PARTICLES = ("al", "bin", "da", "de", "del", "der", "di", "du", "la", "le", "van
 PLACEHOLDERS = ("anonymous", "none", "occupier", "resident", "tenant", "test", "unknown")
 
 # The kinds of evidence, strongest first.
-EVIDENCE = ("role", "title", "full_name", "email", "first_name")
+EVIDENCE = ("role", "title", "full_name", "email", "contact", "first_name")
 
 _FIRST_NAMES = ("first_name", "second_name", "third_name")
 
@@ -45,6 +49,12 @@ _SENTENCE_END = r'[.!?\n"]'
 _GAP = rf"[\s\p{{Punct}}\xA0\u2010-\u2026](?:(?<={_SENTENCE_END})\h++)?+"
 # A run of capitalised words, with the cue and the gap that come before it.
 _RUN = rf"{_GAP}(?:{_CUE})?{_WORD}(?:\h++{_PARTICLES}{_WORD})*+"
+_TWO_WORDS = rf"{_WORD}\h++{_PARTICLES}{_WORD}"
+_PHONE_FOLLOWS = r"(?=(?:\h++on|\h*+[,:(])?\h*+\+?[0-9][0-9 ]{8,})"
+_CONTACTED = (
+    rf"\b(?i:{'|'.join(CONTACT_CUES)})\h++({_TWO_WORDS})",
+    rf"(?<=\p{{Ll}}\h)({_TWO_WORDS}){_PHONE_FOLLOWS}",
+)
 _NAMED_MAILBOX = r"(?<![\w.-])[A-Za-z-]{2,}+\.[A-Za-z-]{2,}+(?=[0-9]*+@[A-Za-z0-9])"
 
 
@@ -80,6 +90,7 @@ def _names_in_text(casenotes: DataFrame, person: DataFrame) -> DataFrame:
     """A name reaches from the first word of a run that there is evidence for to the run's end."""
     runs, run_key = materialize(_capitalised_runs(casenotes)), ["person_id", "run_no"]
     place, cue = F.col("place"), F.col("cue")
+    two_words = F.array_join(F.slice("words", place + 1, 2), " ")
     words = runs.select("*", F.posexplode("words").alias("place", "word")).select(
         *run_key,
         place,
@@ -87,12 +98,14 @@ def _names_in_text(casenotes: DataFrame, person: DataFrame) -> DataFrame:
         F.lower(F.get("words", place - 1)).alias("cue"),
         (place > F.col("first_telling")).alias("follows_capital"),
         (place < F.array_size("words") - 1).alias("precedes_capital"),
+        F.array_contains("contacts", two_words).alias("starts_contact"),
     )
     ends_name = F.col("is_surname") & F.col("follows_capital")
     evidence = {
         "role": cue.isin(*ROLES),
         "title": cue.isin(*TITLES),
         "full_name": ends_name | (F.col("is_first_name") & F.col("precedes_capital")),
+        "contact": F.col("starts_contact"),
         "first_name": F.col("is_first_name"),
     }
     start = F.when((F.col("evidence") == "full_name") & ends_name, place - 1).otherwise(place)
@@ -109,16 +122,23 @@ def _names_in_text(casenotes: DataFrame, person: DataFrame) -> DataFrame:
 
 
 def _capitalised_runs(casenotes: DataFrame) -> DataFrame:
-    """Each run's ``words``, and the place of the first whose capital is telling.
+    """Each run's ``words`` and ``contacts``, and the place of its first telling capital.
 
     Every sentence starts with a capital, so "Will call back" proves nothing.
     """
     runs = F.regexp_extract_all(F.concat(F.lit("."), "case_notes"), F.lit(_RUN), 0)
     words = F.regexp_extract_all("run", F.lit(rf"{_PARTICLES}\p{{L}}[^\s\h.]*+"), 0)
     first_telling = F.col("run").rlike(rf"\A[^\p{{L}}]*?{_SENTENCE_END}").cast("int")
+    contacted = F.concat(*[F.regexp_extract_all("case_notes", F.lit(cue), 1) for cue in _CONTACTED])
+    about = {
+        "words": words,
+        "contacts": F.filter("contacted", lambda name: F.col("run").contains(name)),
+        "first_telling": first_telling,
+    }
     return (
-        casenotes.select("person_id", F.posexplode(runs).alias("run_no", "run"))
-        .select("person_id", "run_no", words.alias("words"), first_telling.alias("first_telling"))
+        casenotes.withColumn("contacted", F.array_distinct(contacted))
+        .select("person_id", "contacted", F.posexplode(runs).alias("run_no", "run"))
+        .select("person_id", "run_no", *named(about))
         .where(F.array_size("words") > F.col("first_telling"))
     )
 

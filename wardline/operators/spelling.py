@@ -5,6 +5,11 @@ remainders serve as join keys. Known names that leave the same remainder from th
 differ only in characters that cost an edit anyway, so the lowest id stands for them all (Bocek,
 Hunt and Stiller, "Fast similarity search in large dictionaries", 2007). A name therefore meets a
 number of others that its length bounds, however crowded its block is.
+
+Not every deletion has to be tried. The first edit between two names lies where their common start
+ends, and the last where their common ending begins. So a name needs deletions only at its forks:
+the places where, read from either end, it parts from another name of its block. Those are few,
+however long the name is.
 """
 
 from collections.abc import Sequence
@@ -13,15 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.shaping import stack
-from wardline.operators.skew import with_group_size
+from wardline.operators.skew import look_up, with_group_size
 from wardline.sources.scratch import materialize
 
 MAX_EDITS = 2
 CROWDED_BLOCK = 32
 
-# The source system's limit for names. Beyond it there are too many deletions to list.
-_LONG_NAME = 50
-
 
 def nearest_spellings(
     wanted: DataFrame,
@@ -35,36 +37,14 @@ def nearest_spellings(
     within ``MAX_EDITS`` Levenshtein edits count, and ties go to the lowest id.
 
     Copies are reduced to distinct spellings first. Up to ``crowded_block`` of them are compared
-    directly, and more through their signatures. The result is exact either way.
+    directly, and more through their remainders. The result is exact either way.
     """
-    spelling = [*block, "name"]
-    spellings = (
-        stack([known, wanted.select(*spelling, F.lit(True).alias("is_wanted"))])
-        .dropna(subset=spelling)
-        .groupBy(*spelling)
-        .agg(F.min("known_id").alias("known_id"), F.bool_or("is_wanted").alias("is_wanted"))
-    )
-    spellings = materialize(spellings)
-    name, is_known = F.col("name"), F.isnotnull("known_id")
-    exact = spellings.where(is_known & F.col("is_wanted")).withColumn("distance", F.lit(0))
-
-    is_crowded, length = F.col("group_size") > crowded_block, F.length(name)
-    signatures = F.when(is_crowded, _signatures(name))
-    signed = with_group_size(spellings, block, "name").select(
-        "*", F.posexplode(signatures.otherwise(F.array(F.lit("")))).alias("place", "signature")
-    )
-    # Among names of one length, a remainder's place in the list stands for the positions deleted.
-    stands_alone = F.when(~is_crowded | (length > _LONG_NAME), F.col("known_id"))
-    representatives = (
-        signed.where(is_known)
-        .groupBy(*block, "signature", length, "place", stands_alone)
-        .agg(F.min("known_id").alias("known_id"), F.min_by(name, "known_id").alias("known_name"))
-    )
+    spelling, spellings = [*block, "name"], distinct_spellings(wanted, known, block)
+    is_exact = F.isnotnull("known_id") & F.col("is_wanted")
+    exact = spellings.where(is_exact).withColumn("distance", F.lit(0))
     near = (
-        signed.where(~is_known)
-        .select(*spelling, "signature")
-        .join(representatives, [*block, "signature"])
-        .withColumn("distance", F.levenshtein(name, "known_name", MAX_EDITS))
+        candidate_pairs(spellings, block, crowded_block)
+        .withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy(*spelling)
         .agg(F.min(F.struct("distance", "known_id")).alias("best"))
@@ -73,30 +53,78 @@ def nearest_spellings(
     return stack(found.select(*spelling, "known_id", "distance") for found in (exact, near))
 
 
-def _signatures(name: Column) -> Column:
-    """Signatures of which any two names within ``MAX_EDITS`` edits have one in common."""
-    length = F.length(name)
-    short = F.when(length <= _LONG_NAME + MAX_EDITS, _deletions(name)).otherwise(F.array())
-    long = F.when(length > _LONG_NAME, _stretches(name)).otherwise(F.array())
-    return F.concat(short, long)
-
-
-def _deletions(name: Column) -> Column:
-    """The name less any two, one or none of its characters. Positions past the end delete none."""
-    length = F.length(name)
-
-    def less_one(text: Column, positions: Column) -> Column:
-        return F.transform(positions, lambda at: F.overlay(text, F.lit(""), at, F.lit(1)))
+def distinct_spellings(wanted: DataFrame, known: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Per block and name: its lowest ``known_id``, ``is_wanted`` and the block's ``group_size``."""
+    spelling = [*block, "name"]
+    spellings = (
+        stack([known, wanted.select(*spelling, F.lit(True).alias("is_wanted"))])
+        .dropna(subset=spelling)
+        .groupBy(*spelling)
+        .agg(F.min("known_id").alias("known_id"), F.bool_or("is_wanted").alias("is_wanted"))
+    )
+    return materialize(with_group_size(materialize(spellings), block, "name"))
 
-    def less_a_later_one(shortened: Column, index: Column) -> Column:
-        return less_one(shortened, F.sequence(index + 1, F.greatest(index + 1, length)))
 
-    once_shortened = less_one(name, F.sequence(F.lit(1), length + 1))
-    return F.flatten(F.transform(once_shortened, less_a_later_one))
+def candidate_pairs(
+    spellings: DataFrame, block: Sequence[str], crowded_block: int = CROWDED_BLOCK
+) -> DataFrame:
+    """Each unknown ``name`` beside every ``known_name`` and ``known_id`` that may be nearest."""
+    is_crowded, is_known = F.col("group_size") > crowded_block, F.isnotnull("known_id")
+    unsigned = {"remainder": F.lit(""), "stands_for": F.array("known_id")}
+    signed = spellings.where(~is_crowded).withColumns(unsigned)
+    if not (crowded := spellings.where(is_crowded)).isEmpty():
+        signed = stack([signed, _with_remainders(crowded, block)])
+    representatives = (
+        signed.where(is_known)
+        .groupBy(*block, "remainder", "stands_for")
+        .agg(F.min("known_id").alias("known_id"), F.min_by("name", "known_id").alias("known_name"))
+    )
+    unknown = signed.where(~is_known).select(*block, "name", "remainder")
+    return unknown.join(representatives, [*block, "remainder"])
+
+
+def _with_remainders(spellings: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each name once per ``remainder``, which ``stands_for`` the positions deleted; 0 is none."""
+    name, first, second = F.col("name"), F.col("first"), F.col("second")
+    # Two characters inserted side by side both lie at the end of the common start.
+    adjacent = F.transform("from_start", lambda position: position + 1)
+
+    def options(positions: Column) -> Column:
+        within = F.filter(positions, lambda position: position.between(1, F.length(name)))
+        return F.explode(F.array_append(within, 0))
+
+    def without(text: Column, position: Column) -> Column:
+        return F.when(position == 0, text).otherwise(F.overlay(text, F.lit(""), position, F.lit(1)))
+
+    return (
+        _with_forks(spellings, block)
+        .withColumn("first", options(F.col("from_start")))
+        .withColumn("second", options(F.array_union("from_end", adjacent)))
+        .where((second == 0) | (first < second))
+        .withColumn("remainder", without(without(name, second), first))
+        .withColumn("stands_for", F.sort_array(F.array(first, second)).cast("array<bigint>"))
+    )
 
 
-def _stretches(name: Column) -> Column:
-    """All stretches of a width that fits a long name so often that one escapes every edit."""
-    width = _LONG_NAME // (MAX_EDITS + 1)
-    starts = F.sequence(F.lit(1), F.length(name) - width + 1)
-    return F.array_distinct(F.transform(starts, lambda at: name.substr(at, F.lit(width))))
+def _with_forks(spellings: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The positions where each name parts from another, read ``from_start`` and ``from_end``."""
+    name, depth, is_forward = F.col("name"), F.col("depth"), F.col("is_forward")
+    text = F.when(is_forward, name).otherwise(F.reverse(name))
+    steps = (
+        spellings.select(*block, "name", "known_id")
+        .withColumn("is_forward", F.explode(F.lit([True, False])))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.length(name))))
+        # Stems whose hashes collide only add forks, and so candidates.
+        .withColumn("stem", F.xxhash64(*block, is_forward, F.left(text, depth)))
+    )
+    following = F.xxhash64(text.substr(depth + 1, F.lit(1)))
+    stems = steps.groupBy("stem").agg((F.min(following) != F.max(following)).alias("is_fork"))
+    is_fork = F.col("is_fork")
+    return (
+        look_up(steps, stems.where(is_fork), ["stem"], "name")
+        .groupBy(*block, "name", "known_id")
+        .agg(
+            F.collect_list(F.when(is_fork & is_forward, depth + 1)).alias("from_start"),
+            F.collect_list(F.when(is_fork & ~is_forward, F.length(name) - depth)).alias("from_end"),
+        )
+    )
