@@ -1,9 +1,14 @@
 """Loads can be repeated and resumed. The staged rows are made up for the tests."""
 
+from datetime import datetime
+
+import pytest
+
 from tests.support.people import person
 from tests.support.results import rows_of
 from tests.support.stops import stopped_at
 from tests.support.tables import source_tables, table
+from wardline.operators import recent_rows
 from wardline.operators.loading import stored_rows
 from wardline.plans import load
 
@@ -48,3 +53,18 @@ def test_an_append_that_stopped_between_tables_is_finished_once(spark, tmp_path)
     assert dependents == [(40, "Old", 6), (41, "Early", 7), (42, "Late", 7)]
     assert rows_of(result.tables.person, "person_id") == [(1,), (2,)]
     assert rows_of(result.quarantine, "load_seq") == [(2,), (4,)]
+
+
+def test_another_batch_under_a_used_name_is_refused(spark, tmp_path):
+    load.copy_tables(source_tables(spark), str(tmp_path))
+    load.append_to_tables(table(spark, "load_rows", STAGED[:3]), str(tmp_path), "monday")
+    with pytest.raises(ValueError, match="staged_rows"):
+        load.append_to_tables(table(spark, "load_rows", STAGED[3:]), str(tmp_path), "monday")
+
+
+def test_the_delta_jobs_see_what_a_rebuild_loads(spark, tmp_path):
+    load.copy_tables(source_tables(spark, person=[person(1, rv=50)]), str(tmp_path))
+    loaded_at = datetime(2026, 1, 2)
+    tables = load.rebuild_tables(table(spark, "load_rows", STAGED), str(tmp_path), loaded_at).tables
+    assert rows_of(recent_rows.people_above_version(tables, 50)) == [(2, 51)]
+    assert rows_of(recent_rows.people_modified_since(tables, loaded_at)) == [(2, loaded_at)]

@@ -114,10 +114,14 @@ def judge_rows(staged: DataFrame, existing: SourceTables | None = None) -> DataF
     )
 
 
-def with_new_ids(judged: DataFrame, highest_id: int = 0) -> DataFrame:
-    """Add ``new_id``, which numbers loaded dependents on from ``highest_id`` in load order."""
+def with_new_ids(judged: DataFrame, highest_id: Column | int = 0) -> DataFrame:
+    """Add ``new_id``, which numbers loaded dependents on from ``highest_id`` in load order.
+
+    The rows should be stored: only the dependents' keys are sorted, and then joined back.
+    """
     needs_id = (F.col("table_name") == "dependents") & (F.col("outcome") == LOADED)
-    numbered = with_position(judged.where(needs_id), ["load_seq"], "new_id")
+    numbers = with_position(judged.where(needs_id).select("load_seq"), ["load_seq"], "new_id")
+    numbered = judged.where(needs_id).join(numbers, "load_seq")
     continued = numbered.withColumn("new_id", F.col("new_id") + highest_id)
     return stack([continued, judged.where(~needs_id)])
 

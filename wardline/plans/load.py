@@ -3,25 +3,33 @@
 The tables are plain Parquet folders, ``<folder>/<table>.parquet``, so a loaded folder can be
 extracted from at once. Each load keeps its reports under ``<folder>/loads/<load name>``::
 
-    outcomes      every staged row with its outcome and new id
+    outcomes      every staged row with its outcome
     quarantine    the refused rows with their reason
     counts        staged, loaded and refused rows, and the rows now held, per table
+
+Loaded rows get the load's time as ``modified_at`` and a row version above all earlier ones, after a
+rebuild too, so that the delta jobs see them.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.dates import moment
 from wardline.operators import loading
 from wardline.operators.reconciliation import row_counts
 from wardline.operators.shaping import stack
 from wardline.session import run_together
 from wardline.sources import files
+from wardline.sources.run_log import RunLog
 from wardline.sources.schemas import SCHEMAS
-from wardline.sources.scratch import materialize
-from wardline.sources.tables import SourceTables, table_path
+from wardline.sources.tables import SourceTables, read_tables, table_path
+
+_REBUILD_COLUMNS = {"staged": "string", "rv": "bigint", "loaded_at": "timestamp_ntz"}
 
 
 class LoadResult(NamedTuple):
@@ -33,27 +41,44 @@ class LoadResult(NamedTuple):
     counts: DataFrame
 
 
-def rebuild_tables(staged: DataFrame, folder: str) -> LoadResult:
+def rebuild_tables(staged: DataFrame, folder: str, loaded_at: datetime | None = None) -> LoadResult:
     """Replace the five tables with the staged rows that pass. A repeat gives the same tables."""
-    reports = f"{folder}/loads/rebuild"
-    outcomes = _decide(staged, None, reports)
+    spark, reports = staged.sparkSession, f"{folder}/loads/rebuild"
+    history = RunLog(spark, f"{reports}/history", _REBUILD_COLUMNS)
+    paths = {name: table_path(folder, name) for name in SourceTables._fields}
+    present = [name for name, path in paths.items() if files.exists(spark, path)]
+    highest_rv = _highest("rv", read_tables(spark, folder, *present))
+    load, fingerprint = history.last_entry(), _fingerprint(staged)
+    if load.get("staged") != fingerprint or highest_rv > load["rv"]:
+        rv = max(highest_rv, load.get("rv", 0)) + 1
+        load = {"staged": fingerprint, "rv": rv, "loaded_at": str(loaded_at or datetime.now())}
+        history.append(**load)
+    loaded_at = datetime.fromisoformat(load["loaded_at"])
+    outcomes = _store(loading.judge_rows(staged), reports, load["rv"], loaded_at, highest_id=0)
     copy_tables(_new_rows(outcomes), folder)
     return _report(outcomes, folder, reports)
 
 
-def append_to_tables(staged: DataFrame, folder: str, load_name: str) -> LoadResult:
+def append_to_tables(
+    staged: DataFrame, folder: str, load_name: str, loaded_at: datetime | None = None
+) -> LoadResult:
     """Append the staged rows that pass to the tables, continuing their ids and row versions.
 
     Existing files are never rewritten. The outcomes and the new rows are stored under the load's
-    name before any table changes, and the new files are then moved in.
-    Running a name again finishes a load that stopped, and adds nothing twice.
+    name before any table changes, and the new files are then moved in. Running a name again
+    finishes a load that stopped and adds nothing twice; with other staged rows it is refused.
     """
     spark = staged.sparkSession
     reports, waiting = f"{folder}/loads/{load_name}", f"{folder}/loads/{load_name}/waiting"
+    n_rebuilds = files.last_number(spark, f"{folder}/loads/rebuild/history")
+    files.pin(spark, reports, staged_rows=_fingerprint(staged), n_rebuilds_before=n_rebuilds)
     if files.exists(spark, waiting):
-        outcomes = spark.read.parquet(f"{reports}/outcomes")
+        outcomes = _numbered(spark.read.parquet(f"{reports}/outcomes"))
     else:
-        outcomes = _decide(staged, SourceTables.read(spark, folder), reports)
+        existing = SourceTables.read(spark, folder)
+        rv, highest_id = _highest("rv", existing) + 1, _highest("id", [existing.dependents])
+        judged = loading.judge_rows(staged, existing)
+        outcomes = _store(judged, reports, rv, loaded_at or datetime.now(), highest_id)
         with files.replacing(spark, waiting) as unfinished:
             copy_tables(_new_rows(outcomes), unfinished)
     for table in SourceTables._fields:
@@ -70,15 +95,31 @@ def copy_tables(tables: SourceTables, folder: str) -> None:
     run_together(tables.person.sparkSession, *writes)
 
 
-def _decide(staged: DataFrame, existing: SourceTables | None, reports: str) -> DataFrame:
-    """Store each staged row's outcome, its id and the row version that the load gives."""
-    highest_id = highest_rv = None
-    if existing is not None:
-        highest_id, highest_rv = stack(existing).agg(F.max("id"), F.max("rv")).first()
-    judged = materialize(loading.judge_rows(staged, existing))
-    numbered = loading.with_new_ids(judged, highest_id or 0)
-    versioned = numbered.withColumn("rv", F.lit((highest_rv or 0) + 1).cast("bigint"))
-    return files.write_table(versioned, f"{reports}/outcomes")
+def _fingerprint(staged: DataFrame) -> str:
+    """The number of staged rows and the sum of their hashes, which no order or layout changes."""
+    row = F.xxhash64(F.to_json(F.struct(*SCHEMAS["load_rows"])))
+    return ":".join(map(str, staged.agg(F.count("*"), F.sum(row.cast("decimal(28,0)"))).first()))
+
+
+def _highest(column: str, tables: Sequence[DataFrame]) -> int:
+    values = [table.select(column) for table in tables]
+    return (values and stack(values).agg(F.max(column)).first()[0]) or 0
+
+
+def _store(
+    judged: DataFrame, reports: str, rv: int, loaded_at: datetime, highest_id: int
+) -> DataFrame:
+    """Store each staged row's outcome with all that a resumed load must give it again."""
+    given = {
+        "rv": F.lit(rv).cast("bigint"),
+        "modified_at": moment(loaded_at),
+        "highest_id": F.lit(highest_id).cast("bigint"),
+    }
+    return _numbered(files.write_table(judged.withColumns(given), f"{reports}/outcomes"))
+
+
+def _numbered(outcomes: DataFrame) -> DataFrame:
+    return loading.with_new_ids(outcomes, F.col("highest_id"))
 
 
 def _new_rows(outcomes: DataFrame) -> SourceTables:
