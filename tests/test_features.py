@@ -106,3 +106,15 @@ def test_a_resumed_refresh_equals_a_fresh_build_and_spares_other_dates(spark, aw
     assert_matches_sql(store.read(), awkward, FEATURE_STORE)
     assert_matches_sql(store.implausible_ages.read(), awkward, f"{RISK_COHORT} AND age > 110")
     assert rows_of(store.read([JULY]).select("as_of").distinct()) == [(JULY,)]
+
+
+def test_a_refresh_removes_people_who_are_gone(spark, empty, tmp_path):
+    def with_people(*ids):
+        people = table(spark, "person", map(person, ids))
+        return RiskTables.read(spark, empty)._replace(person=people)
+
+    store = FeatureStore(spark, str(tmp_path))
+    store.build(with_people(1, 2), [JULY], OUTCOME)
+    changes = store.refresh(with_people(2), [JULY], OUTCOME)
+    assert rows_of(changes) == [(1, JULY, "removed", 0, None)]
+    assert rows_of(store.read(), "person_id") == [(2,)]

@@ -18,7 +18,7 @@ from wardline.sources.scratch import materialize
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import RiskTables
 
-_ADDED = "added"
+_ADDED, _REMOVED = "added", "removed"
 _OUTCOME_COLUMNS = {"data_end": "date", "kinds": "array<string>", "horizon_months": "int"}
 
 
@@ -60,7 +60,7 @@ class FeatureStore:
     def refresh(
         self, tables: RiskTables, scoring_dates: Sequence[date], outcome: Outcome
     ) -> DataFrame:
-        """Add missing rows and bring labels up to date; return one row per change.
+        """Add missing rows, remove those no longer due and update labels; return the changes.
 
         Stored features are never recomputed, as nothing recorded later may alter them. Only dates
         with a change are rewritten, all in one commit, so a repeat finds nothing left to do.
@@ -85,13 +85,14 @@ class FeatureStore:
         has_new_rows = dict(changes.groupBy("as_of").agg(F.bool_or(is_added)).collect())
         if not has_new_rows:
             return
-        relabelled = changes.where(~is_added).select(*ROW_KEY, F.col("label").alias("new_label"))
-        kept = self.read(list(has_new_rows)).join(relabelled, ROW_KEY, "left")
-        parts = [kept.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")]
+        stored = self.read(list(has_new_rows))
+        revised = changes.where(~is_added).selectExpr(*ROW_KEY, "action", "label AS new_label")
+        kept = stored.join(revised, ROW_KEY, "left").where(~F.col("action").eqNullSafe(_REMOVED))
+        parts = [kept.withColumn("label", F.coalesce("new_label", "label")).select(stored.columns)]
         if new_dates := [day for day, is_new in has_new_rows.items() if is_new]:
             built = feature_table(tables, new_dates, outcome)
             parts.append(built.join(changes.where(is_added), ROW_KEY, "semi"))
-            self._set_aside(tables.person, new_dates)
+        self._set_aside(tables.person, list(has_new_rows))
         self.table.replace_partitions(stack(parts), has_new_rows)
 
     def _changes(
@@ -104,13 +105,14 @@ class FeatureStore:
         action = first_that_applies(
             {
                 _ADDED: F.isnull("is_stored"),
+                _REMOVED: F.isnull("age"),
                 "label_matured": F.isnull("old_label") & F.isnotnull("label"),
                 "label_corrected": F.col("old_label") != F.col("label"),
             }
         )
         return (
             cohort.with_labels(due, tables.care_events, outcome)
-            .join(stored, ROW_KEY, "left")
+            .join(stored, ROW_KEY, "full")
             .select(*ROW_KEY, action.alias("action"), "old_label", "label")
             .where(F.isnotnull("action"))
         )

@@ -11,7 +11,7 @@ from wardline.functions.text import first_that_applies
 from wardline.operators.ordering import with_range_number
 from wardline.operators.shaping import named
 from wardline.risk.cohort import ROW_KEY
-from wardline.risk.point_in_time import RECENT_MONTHS, Tally, is_within, known_at
+from wardline.risk.point_in_time import RECENT_MONTHS, Tally, is_within, known_at, known_by_last
 
 STAY_KINDS = ("emergency_admission", "planned_admission")
 FRAILTY_SCALE_RANGE = (1, 9)
@@ -133,7 +133,9 @@ def with_care_hours(
     Packages are compared with their predecessors within ranges of the sorted events, and then
     each range's first with the previous range's last, so no window holds a huge history.
     """
-    packages = _valid_amounts(events, "care_package", WEEKLY_HOURS_RANGE).distinct()
+    # No filter is pushed through the numbering of ranges, so the dates are tested before it.
+    known = known_by_last(events, scoring_dates)
+    packages = _valid_amounts(known, "care_package", WEEKLY_HOURS_RANGE).distinct()
     ranged = with_range_number(packages, ["person_id", *_EVENT_ORDER], "range")
     in_range = Window.partitionBy(*ROW_KEY, "range").orderBy(*_EVENT_ORDER)
     range_by_range = Window.partitionBy(ROW_KEY).orderBy("range")

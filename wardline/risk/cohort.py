@@ -79,11 +79,16 @@ class Periods:
         """Whether a row's outcome window ends by the first cut-off."""
         return F.col("as_of") <= self.spans()[TRAIN][1]
 
+    def is_in(self, split: str) -> Column:
+        """Whether a row's scoring date lies in a period."""
+        if split == TRAIN:
+            return self.is_training()
+        return F.col("as_of").between(*self.spans()[split])
+
     def split(self) -> Column:
         """A labelled row's period. One whose window crosses a cut-off is a 'gap', and unused."""
-        spans = self.spans()
-        periods = {"immature": F.isnull("label"), TRAIN: self.is_training()}
-        periods |= {split: F.col("as_of").between(*spans[split]) for split in (VALIDATION, TEST)}
+        periods = {"immature": F.isnull("label")}
+        periods |= {split: self.is_in(split) for split in self.spans()}
         return F.coalesce(first_that_applies(periods), F.lit("gap"))
 
 

@@ -39,6 +39,13 @@ class Tally:
     derived: Mapping[str, Column] = field(default_factory=dict)
 
 
+def known_by_last(events: DataFrame, scoring_dates: Sequence[date]) -> DataFrame:
+    """The events that have a person and that at least the last of the scoring dates knows."""
+    latest = max(scoring_dates)
+    is_known = (F.col("event_date") < latest) & (F.col("recorded_at") < moment(latest))
+    return events.where(F.isnotnull("person_id") & is_known)
+
+
 def known_at(events: DataFrame, scoring_dates: Sequence[date]) -> DataFrame:
     """Each event once per ``as_of`` among the scoring dates at which it was known."""
     later = F.slice(date_array(scoring_dates), "_first", len(scoring_dates))
@@ -137,11 +144,10 @@ def _placed(events: DataFrame, scoring_dates: Sequence[date]) -> DataFrame:
 
     ``_first`` is the first date that knows an event and ``_last`` the last at which it is recent.
     """
-    dates, latest = [f"DATE '{day}'" for day in sorted(set(scoring_dates))], max(scoring_dates)
+    dates = [f"DATE '{day}'" for day in sorted(set(scoring_dates))]
     window_starts = [f"add_months({day}, -{RECENT_MONTHS})" for day in dates]
-    is_known = (F.col("event_date") < latest) & (F.col("recorded_at") < moment(latest))
     return (
-        events.where(F.isnotnull("person_id") & is_known)
+        known_by_last(events, scoring_dates)
         .withColumn("_known_on", F.greatest("event_date", F.col("recorded_at").cast("date")))
         .withColumn("_first", _count_up_to("_known_on", dates) + 1)
         .withColumn("_last", _count_up_to("event_date", window_starts))
