@@ -13,7 +13,7 @@ from wardline.risk import evaluation
 from wardline.risk.calibration import IsotonicMap, PlattCurve
 from wardline.risk.features import FEATURES, MODEL_INPUTS
 from wardline.risk.learners import BoostedTrees, LogisticModel, TrainingRows
-from wardline.risk.models import RiskModel, choose
+from wardline.risk.models import RiskModel, UncalibratedModelError, choose
 from wardline.sources.tables import small_table
 
 INPUTS = list(MODEL_INPUTS)
@@ -112,11 +112,27 @@ def test_a_saved_model_scores_the_same_and_is_not_overwritten(spark, learner, he
     scored = rows_of(RiskModel.load(spark, f"{tmp_path}/v1").score(held_out, AS_OF))
     assert scored == rows_of(model.score(held_out, AS_OF))
     prevalence = planted(2, 1000).label.mean()
-    assert np.mean([p for _, _, p, _ in scored]) == pytest.approx(prevalence, abs=0.005)
+    assert np.mean([p for _, _, p, *_ in scored]) == pytest.approx(prevalence, abs=0.005)
     with pytest.raises(FileExistsError):
         model.save(spark, f"{tmp_path}/v1")
 
 
+def test_a_model_without_a_rising_curve_says_so_and_is_refused(spark, logistic, held_out, tmp_path):
+    upside_down = held_out.withColumn("label", 1 - held_out.label)
+    fitted = RiskModel(logistic, dict.fromkeys(FEATURES, 0.0), AS_OF, 2000)
+    fitted.calibrated_on(upside_down).save(spark, f"{tmp_path}/v1")
+    model = RiskModel.load(spark, f"{tmp_path}/v1")
+    with pytest.raises(UncalibratedModelError):
+        model.score(held_out, AS_OF)
+    ranked = model.score(held_out, AS_OF, allow_uncalibrated=True)
+    assert set(rows_of(ranked, "calibrated")) == {(False,)}
+
+
+def test_the_least_node_share_limits_the_trees(training, trees):
+    coarse = BoostedTrees.fit(training, n_trees=1, min_node_share=0.4)
+    assert coarse.ensemble.totalNumNodes == 3 < trees.ensemble.trees[0].numNodes
+
+
 def test_one_class_gives_everyone_the_same_low_risk(held_out):
     model = BoostedTrees.fit(TrainingRows.of(held_out.where("label = 0")))
     ((margin,),) = model.with_margin(held_out).select("margin").distinct().collect()
@@ -140,11 +156,12 @@ def test_platt_has_no_curve_without_a_single_maximum(spark, scores, labels):
     assert PlattCurve.fit(counted(spark, scores, labels)) is None
 
 
-def test_isotonic_equals_the_max_min_formula(spark, tmp_path, many_tasks):
+@pytest.mark.parametrize("max_pools", [1000, 16])
+def test_isotonic_equals_the_max_min_formula(spark, tmp_path, many_tasks, max_pools):
     rows = planted(4, 600)
-    near_ties = np.nextafter(rows.risk.round(1), rows.lives_alone)
+    near_ties = np.nextafter((30 * rows.risk).round() / 30, rows.lives_alone)
     counts = counted(spark, near_ties, rows.label)
-    IsotonicMap.fit(counts).save(spark, str(tmp_path))
+    IsotonicMap.fit(counts, max_pools).save(spark, str(tmp_path))
     mapped = IsotonicMap.load(spark, str(tmp_path)).with_p(counts)
     _, n_rows, n_positive, p = zip(*rows_of(mapped))
     assert p == pytest.approx(brute_force.isotonic_fit(n_rows, n_positive))

@@ -9,6 +9,7 @@ from wardline.operators.extract import build_extract
 from wardline.queries import deliveries, inputs, quality
 from wardline.queries.settings import OUTCOME
 from wardline.risk import banding
+from wardline.risk.cohort import VALIDATION
 from wardline.sources.tables import SourceTables, read_table, read_tables
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -79,6 +80,20 @@ def test_events_are_aggregated_before_they_are_shuffled(spark, small_council, pl
         assert "Aggregate" in up_to_shuffle
 
 
+def test_care_packages_are_filtered_by_both_dates_as_they_are_read(
+    spark, small_council, plan_of, configure
+):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(inputs.feature_rows(spark, small_council))
+    (pushed,) = re.findall(r"PushedFilters: .*EqualTo\(kind,care_package\).*", plan)
+    assert "LessThan(event_date" in pushed and "LessThan(recorded_at" in pushed
+
+
+def test_models_read_only_the_dates_of_their_split(spark, small_council, plan_of):
+    rows = inputs.model_data(spark, small_council).rows(VALIDATION)
+    assert re.search(r"PartitionFilters: .*as_of#\d+ >= 2023-07-01", plan_of(rows))
+
+
 def test_worklists_are_cut_short_before_their_shuffle(spark, small_council, plan_of):
     tables = read_tables(spark, small_council, "risk_scores", "address", "areas")
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(banding.team_worklists(*tables)))

@@ -21,8 +21,8 @@ def run_monitoring(
 ) -> DataFrame:
     """Check the features and the scores in service, and recommend per month whether to retrain.
 
-    Writes ``drift_psi``, ``drift_ks``, ``drift_concept``, ``backtest``, ``fairness`` and
-    ``recommendations``. Late events alter past months, so each table is replaced as a whole.
+    Writes ``drift_psi``, ``drift_ks``, ``drift_concept``, ``backtest``, ``fairness``, ``alerts``
+    and ``recommendations``. Late events alter past months, so each table is replaced as a whole.
     """
     spark = features.sparkSession
 
@@ -41,10 +41,11 @@ def run_monitoring(
 
     def check_scores() -> DataFrame:
         banded = with_bands(evaluation.matured_scores(risk_scores, events, periods.outcome))
+        fairness = evaluation.fairness_with_alerts(banded, attributes)
         chart, _ = run_together(
             spark,
             lambda: write("backtest", evaluation.control_chart(banded)),
-            lambda: write("fairness", evaluation.fairness_report(banded, attributes)),
+            lambda: write("alerts", evaluation.alerts(write("fairness", fairness))),
         )
         return chart
 

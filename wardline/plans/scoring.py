@@ -35,17 +35,20 @@ def run_monthly_scoring(
     address: DataFrame,
     areas: DataFrame,
     output: str,
+    allow_uncalibrated: bool = False,
 ) -> None:
     """Score one date of the feature table with a saved model, replacing only that month.
 
     Each resident gets a calibrated ``p``, a ``risk_rank``, a ``band`` and their top ``reasons``.
+    An uncalibrated model is refused unless it is allowed; its rows then have ``calibrated`` false.
     """
     spark = features.sparkSession
-    scored = materialize(RiskModel.load(spark, model_path).score(features, as_of))
+    model = RiskModel.load(spark, model_path)
+    scored = materialize(model.score(features, as_of, allow_uncalibrated))
 
     def store_scores() -> None:
         banded = banding.with_bands(scored, score="p")
-        rows = banded.select(*ROW_KEY, "p", "risk_rank", "band", "reasons")
+        rows = banded.select(*ROW_KEY, "p", "risk_rank", "band", "reasons", "calibrated")
         score_table(spark, output).replace_partitions(rows, [as_of])
 
     def store_worklists() -> None:

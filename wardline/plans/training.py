@@ -1,10 +1,12 @@
-"""Training and comparing models. These jobs recommend; putting a model into service is by hand.
+"""Training and comparing models. These jobs recommend; only ``release.sign_off`` puts one to use.
 
 A training run leaves, under its output folder::
 
-    models/<name>     each model with its calibration and replacement values
+    models/<name>     each model with its calibration, replacement values and release status
     predictions       the validation and test predictions behind the metrics
+    flags             whom each model flags among the test rows
     fairness          the test figures by deprivation, ethnicity, sex and age
+    alerts            the groups that a model under-flags
     report            the metrics and the recommendation
 """
 
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.shaping import stack
+from wardline.plans import release
 from wardline.risk import evaluation
 from wardline.risk.banding import with_bands
 from wardline.risk.cohort import ROW_KEY, TEST, VALIDATION
@@ -61,15 +64,16 @@ def run_training(
         return model
 
     with files.creating(spark, output) as folder:
-        steps = [partial(develop, fit, f"{folder}/models/{name}") for name, fit in fits.items()]
+        paths = {name: f"{folder}/models/{name}" for name in fits}
+        steps = [partial(develop, fit, paths[name]) for name, fit in fits.items()]
         models = dict(zip(fits, run_together(spark, *steps)))
         banded = _predict(models, data.rows(VALIDATION, TEST), folder)
         tested = banded.where(F.col("split") == TEST)
-        fairness = evaluation.fairness_report(tested, attributes, by=["model"])
+        saved = {name: (model, paths[name]) for name, model in models.items()}
         metrics, _ = run_together(
             spark,
             lambda: _metrics(banded),
-            lambda: files.write_table(fairness, f"{folder}/fairness"),
+            lambda: release.review(tested, attributes, saved, folder),
         )
         report = small_table(spark, _training_rows(metrics, training.n_rows), _TRAINING_REPORT)
         files.write_table(report, f"{folder}/report")
@@ -82,31 +86,51 @@ def recommended_model(spark: SparkSession, output: str) -> str:
     return f"{output}/models/{report.where('recommended').first().model}"
 
 
-def train_version(data: ModelData, trained_to: date, path: str) -> RiskModel:
-    """Fit boosted trees to the labelled rows up to a scoring date, and save them at a new path."""
+def train_version(
+    data: ModelData, trained_to: date, path: str, fit: Fit = BoostedTrees.fit
+) -> RiskModel:
+    """Fit a model to the labelled rows up to a scoring date, calibrate it and save it as new.
+
+    The curve is fitted to the latest of those dates, unweighted. The model has seen these rows, but
+    the outcomes of any later date reach into the period in which it will be judged.
+    """
     is_used = (F.col("as_of") <= trained_to) & F.isnotnull("label")
     training = TrainingRows.of(data.inputs().where(is_used))
-    model = RiskModel(BoostedTrees.fit(training), data.replacements, trained_to, training.n_rows)
+    latest = data.rows().where(is_used & (F.col("as_of") == training.last_date))
+    fitted = RiskModel(fit(training), data.replacements, trained_to, training.n_rows)
+    model = fitted.calibrated_on(latest)
     model.save(data.features.sparkSession, path)
     return model
 
 
+def review_version(
+    name: str, path: str, data: ModelData, attributes: DataFrame, output: str
+) -> None:
+    """Check a saved model for release on its own, on test rows that it hasn't seen."""
+    model = RiskModel.load(data.features.sparkSession, path)
+    release.review(_tested({name: model}, data, output), attributes, {name: (model, path)}, output)
+
+
 def run_challenge(
-    champion: RiskModel, challenger: RiskModel, data: ModelData, output: str
+    champion: RiskModel, challenger_path: str, data: ModelData, attributes: DataFrame, output: str
 ) -> DataFrame:
-    """Judge a new model against the one in service, on test rows that neither has seen.
+    """Judge a saved new model against the one in service, on test rows that neither has seen.
 
-    The champion stays 'in_service' either way; a better challenger is 'awaiting_sign_off'.
+    The champion stays 'in_service' either way; a better challenger is 'awaiting_sign_off'. Both get
+    fairness figures, and a challenger that its release review holds back can't be signed off.
     """
+    challenger = RiskModel.load(data.features.sparkSession, challenger_path)
     models = {"champion": champion, "challenger": challenger}
-    latest = data.periods.outcome.last_start(data.periods.test_from)
-    for name, model in models.items():
-        if model.trained_to and model.trained_to > latest:
-            raise ValueError(f"the {name} has learnt from outcomes in the test period")
-    metrics = _metrics(_predict(models, data.rows(TEST), output))
+    new_models = {"challenger": (challenger, challenger_path)}
+    tested = _tested(models, data, output)
+    metrics, _ = run_together(
+        data.features.sparkSession,
+        lambda: _metrics(tested),
+        lambda: release.review(tested, attributes, new_models, output),
+    )
     old, new = (metrics.get((name, TEST), _NO_ROWS) for name in models)
     is_better = new.pr_auc is not None and new.pr_auc > old.pr_auc
-    statuses = ["in_service", "awaiting_sign_off" if is_better else "rejected"]
+    statuses = ["in_service", release.AWAITING_SIGN_OFF if is_better else "rejected"]
     rows = [
         (name, model.trained_to, model.n_train, *test[:2], test.pr_auc, test.recall, status)
         for (name, model), test, status in zip(models.items(), (old, new), statuses)
@@ -115,6 +139,14 @@ def run_challenge(
     return files.write_table(report, f"{output}/report")
 
 
+def _tested(models: Mapping[str, RiskModel], data: ModelData, output: str) -> DataFrame:
+    latest = data.periods.outcome.last_start(data.periods.test_from)
+    for name, model in models.items():
+        if model.trained_to and model.trained_to > latest:
+            raise ValueError(f"the {name} has learnt from outcomes in the test period")
+    return _predict(models, data.rows(TEST), output)
+
+
 def _predict(models: Mapping[str, RiskModel], rows: DataFrame, output: str) -> DataFrame:
     """Write each model's predictions, and return them banded within each model and split."""
     predictions = stack(

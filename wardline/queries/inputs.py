@@ -10,7 +10,7 @@ from wardline.risk.circumstances import protected_attributes
 from wardline.risk.cohort import plausible_cohort, with_labels
 from wardline.risk.features import feature_table
 from wardline.risk.models import ModelData
-from wardline.sources.scratch import materialize
+from wardline.sources.scratch import as_parquet
 from wardline.sources.tables import RiskTables, read_tables
 
 
@@ -32,8 +32,9 @@ def feature_rows(
 def model_data(
     spark: SparkSession, folder: str, scoring_dates: Sequence[date] = SCORING_DATES
 ) -> ModelData:
-    """The feature table, checkpointed and split into periods."""
-    return ModelData.of(materialize(feature_rows(spark, folder, scoring_dates)), PERIODS)
+    """The feature table, stored by scoring date and split into periods."""
+    stored = as_parquet(feature_rows(spark, folder, scoring_dates), "features", "as_of")
+    return ModelData.of(stored, PERIODS)
 
 
 def attributes(spark: SparkSession, folder: str) -> DataFrame:

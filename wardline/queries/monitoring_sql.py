@@ -98,14 +98,16 @@ WITH {_SEGMENTS}, counts AS (
            own.n_caught / own.n_positive AS flag_recall,
            sum(other.n_caught) / sum(other.n_positive) AS others_recall,
            (own.n_caught + sum(other.n_caught)) / (own.n_positive + sum(other.n_positive)) AS p,
-           1 / own.n_persons + 1 / sum(other.n_persons) AS spread
+           1 / own.n_persons + 1 / sum(other.n_persons) AS spread,
+           least(own.n_positive, sum(other.n_positive)) AS fewest
     FROM counts own LEFT JOIN counts other
         ON other.dimension = own.dimension AND other.segment <> own.segment
     GROUP BY own.dimension, own.segment, own.n_positive, own.n_persons, own.n_caught
 )
-SELECT * EXCLUDE (p, spread),
+SELECT * EXCLUDE (p, spread, fewest),
        (flag_recall - others_recall) / nullif(sqrt(p * (1 - p) * spread), 0) AS z,
-       coalesce(flag_recall < 0.8 * others_recall AND z < -3, false) AS under_flagged
+       coalesce(flag_recall < 0.8 * others_recall AND z < -3
+             OR flag_recall < 0.5 * others_recall AND fewest >= 100, false) AS under_flagged
 FROM compared
 """
 

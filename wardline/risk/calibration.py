@@ -3,6 +3,7 @@
 from dataclasses import asdict, dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from wardline.risk.learners import as_vector, probability
 from wardline.sources import files
 from wardline.sources.scratch import materialize
 
+MAX_POOLS = 1_000_000
+
 
 @dataclass(frozen=True)
 class PlattCurve:
@@ -63,17 +66,34 @@ class IsotonicMap:
     steps: IsotonicRegressionModel
 
     @classmethod
-    def fit(cls, counts: DataFrame) -> Self | None:
+    def fit(cls, counts: DataFrame, max_pools: int = MAX_POOLS) -> Self | None:
         """The map for ``evaluation.score_counts``; None if there are no rows.
 
-        MLlib pools adjacent violators per range of scores in parallel, then pools the pools.
+        Adjacent violators are pooled within ever fewer ranges of scores, until at most
+        ``max_pools`` are left for MLlib to collect and finish. Pooling in any order gives the same
+        exact map. One that itself has more steps than that is an error.
         """
-        if counts.isEmpty():
+        pools = counts.selectExpr("score AS low", "score AS high", "n_rows", "n_positive")
+        n_pools = pools.count()
+        while n_pools > max_pools:
+            dealt = pools.repartitionByRange(n_pools // max_pools, "low")
+            ranges = dealt.sortWithinPartitions("low")
+            pools = materialize(ranges.mapInArrow(_violator_pooling(), pools.schema))
+            n_before, n_pools = n_pools, pools.count()
+            if n_pools == n_before:
+                raise ValueError(f"the isotonic map has more than {max_pools} steps")
+        if n_pools == 0:
             return None
+        ends = F.array_distinct(F.array("low", "high"))
+        points = pools.select(
+            F.explode(ends).alias("score"),
+            (F.col("n_positive") / F.col("n_rows")).alias("rate"),
+            (F.col("n_rows") / F.array_size(ends)).alias("weight"),
+        )
         learner = IsotonicRegression(
-            featuresCol="score", labelCol="rate", weightCol="n_rows", predictionCol="p"
+            featuresCol="score", labelCol="rate", weightCol="weight", predictionCol="p"
         )
-        return cls(learner.fit(counts.withColumn("rate", F.col("n_positive") / F.col("n_rows"))))
+        return cls(learner.fit(points))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -87,6 +107,23 @@ class IsotonicMap:
         return self.steps.transform(scores)
 
 
+def _violator_pooling():
+    """The task function. It is built as a closure so that executors don't need this package."""
+
+    def pool(batches):
+        rising = []
+        for batch in batches:
+            for low, high, n_rows, n_positive in zip(*batch.to_pydict().values()):
+                while rising and rising[-1][3] * n_rows >= n_positive * rising[-1][2]:
+                    low, _, more_rows, more_positive = rising.pop()
+                    n_rows, n_positive = n_rows + more_rows, n_positive + more_positive
+                rising.append((low, high, n_rows, n_positive))
+        if rising:
+            yield pa.record_batch([list(column) for column in zip(*rising)], batch.schema)
+
+    return pool
+
+
 def _labels_overlap(rows: DataFrame) -> bool:
     positives, negatives = (F.when(F.col("label") == label, F.col("score")) for label in (1, 0))
     overlap = (F.min(positives) < F.max(negatives)) & (F.min(negatives) < F.max(positives))

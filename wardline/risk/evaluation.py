@@ -19,6 +19,9 @@ CONTROL_SIGMAS = 3
 # and the gap is more than this many standard errors.
 LEAST_RECALL_RATIO = 0.8
 LEAST_STANDARD_ERRORS = 3
+# So is a group below this share, however few its people, given this many positives on each side.
+GLARING_RECALL_RATIO = 0.5
+GLARING_POSITIVES = 100
 
 # Keeps floating-point noise on a flat series from raising an alert.
 _ALERT_MARGIN = 1e-9
@@ -124,6 +127,8 @@ def under_flagging(banded: DataFrame, attributes: DataFrame, by: Sequence[str] =
     per_person = 1 / F.col("n_persons") + F.try_divide(F.lit(1), of_others("n_persons"))
     z = F.try_divide(recall - others_recall, F.sqrt(pooled * (1 - pooled) * per_person))
     falls_short = (recall < LEAST_RECALL_RATIO * others_recall) & (z < -LEAST_STANDARD_ERRORS)
+    has_many = F.least("n_positive", of_others("n_positive")) >= GLARING_POSITIVES
+    falls_short |= (recall < GLARING_RECALL_RATIO * others_recall) & has_many
     return (
         _by_protected_segment(banded.where(F.col("label") == 1), attributes)
         .groupBy(*by, "dimension", "segment")
@@ -138,6 +143,34 @@ def under_flagging(banded: DataFrame, attributes: DataFrame, by: Sequence[str] =
     )
 
 
+def fairness_with_alerts(
+    banded: DataFrame, attributes: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``fairness_report`` with each segment's ``other_recall``, ``z`` and ``under_flagged``."""
+    segment, dimension = [*by, "dimension", "segment"], Window.partitionBy(*by, "dimension")
+    verdicts = under_flagging(banded, attributes, by)
+    tested = verdicts.select(*segment, "n_caught", "z", "under_flagged")
+    caught, positive = (F.sum(n).over(dimension) - F.col(n) for n in ("n_caught", "n_positive"))
+    return (
+        fairness_report(banded, attributes, by)
+        .join(tested, segment, "left")
+        .fillna({"n_caught": 0, "under_flagged": False})
+        .withColumn("other_recall", F.try_divide(caught, positive))
+    )
+
+
+def alerts(figures: DataFrame) -> DataFrame:
+    """The under-flagged segments of ``fairness_with_alerts``, with the thresholds that apply."""
+    thresholds = {
+        "least_recall_ratio": LEAST_RECALL_RATIO,
+        "least_standard_errors": LEAST_STANDARD_ERRORS,
+        "glaring_recall_ratio": GLARING_RECALL_RATIO,
+        "glaring_positives": GLARING_POSITIVES,
+    }
+    stated = {name: F.lit(value) for name, value in thresholds.items()}
+    return figures.where("under_flagged").withColumns(stated)
+
+
 def control_chart(banded: DataFrame) -> DataFrame:
     """Each month's metrics against limits from the months before; only a fall is an ``alert``."""
     metrics = headline_metrics(banded).unpivot(

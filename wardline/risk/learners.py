@@ -26,6 +26,7 @@ from wardline.sources.scratch import materialize, new_folder
 PENALTY = 0.005
 TREE_DEPTH = 3
 N_TREES = 20
+MIN_NODE_SHARE = 0.005
 
 # Fitting makes many short passes, in which a task with few rows costs more than it saves.
 _MIN_ROWS_PER_TASK = 20_000
@@ -140,8 +141,13 @@ class BoostedTrees:
         depth: int = TREE_DEPTH,
         n_trees: int = N_TREES,
         step: float = 0.1,
+        min_node_share: float = MIN_NODE_SHARE,
     ) -> "BoostedTrees | LogisticModel":
-        """Fit the trees, or a constant model if only one label occurs."""
+        """Fit the trees, or a constant model if only one label occurs.
+
+        Every node holds at least ``min_node_share`` of the rows' weight. A higher share guards
+        against noise, but keeps inputs that few residents have out of the trees and their reasons.
+        """
         if not training.has_both_labels:
             return LogisticModel.constant(training)
         learner = GBTClassifier(
@@ -149,7 +155,7 @@ class BoostedTrees:
             maxDepth=depth,
             maxIter=n_trees,
             stepSize=step,
-            minWeightFractionPerNode=0.05,
+            minWeightFractionPerNode=min_node_share,
             seed=_SEED,
         )
         return cls(learner.fit(training.rows.withColumn("weight", training.class_weight())))

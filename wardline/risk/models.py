@@ -1,9 +1,11 @@
 """A model as it is put to use, the data it is developed on, and the choice between candidates."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from statistics import fmean
 from typing import Self
 
@@ -24,6 +26,8 @@ from wardline.sources.tables import small_table
 # How much more area under the precision-recall curve justifies giving up a transparent model.
 WORTHWHILE_GAIN = 0.01
 
+_log = logging.getLogger(__name__)
+
 Fit = Callable[[TrainingRows], Learner]
 
 SIMPLE_CANDIDATES: Mapping[str, Fit] = {
@@ -52,7 +56,11 @@ class ModelData:
 
     def rows(self, *splits: str) -> DataFrame:
         """The feature rows of some splits, or all of them if none is named."""
-        return self.features.where(F.col("split").isin(*splits)) if splits else self.features
+        if not splits:
+            return self.features
+        # The dates add nothing to the splits, but let a scan skip the other dates' files.
+        is_dated = reduce(or_, map(self.periods.is_in, splits))
+        return self.features.where(is_dated & F.col("split").isin(*splits))
 
     def inputs(self, *splits: str) -> DataFrame:
         """The same rows as complete model inputs."""
@@ -62,15 +70,27 @@ class ModelData:
         return TrainingRows.of(self.inputs(TRAIN))
 
 
+class UncalibratedModelError(ValueError):
+    """A model without a calibration was asked for residents' risks."""
+
+
 @dataclass(frozen=True)
 class RiskModel:
-    """Everything that turns stored features into a probability, saved and loaded as one."""
+    """Everything that turns stored features into a probability, saved and loaded as one.
+
+    Without a ``curve`` the probabilities rank people, but are not risks: class-weighted trees, for
+    one, act as if half of all residents had an adverse event.
+    """
 
     learner: Learner
     replacements: dict[str, float]
     trained_to: date | None
     n_train: int
-    curve: PlattCurve = PlattCurve()
+    curve: PlattCurve | None = None
+
+    @property
+    def calibrated(self) -> bool:
+        return self.curve is not None
 
     @classmethod
     def fit(cls, fit: Fit, training: TrainingRows, replacements: dict[str, float]) -> Self:
@@ -81,7 +101,8 @@ class RiskModel:
     def load(cls, spark: SparkSession, path: str) -> Self:
         about = files.read_json(spark, f"{path}/model.json")
         trained_to = about["trained_to"] and date.fromisoformat(about["trained_to"])
-        learner, curve = load_learner(spark, path), PlattCurve.load(spark, path)
+        learner = load_learner(spark, path)
+        curve = PlattCurve.load(spark, path) if about.get("calibrated") else None
         return cls(learner, about["replacements"], trained_to, about["n_train"], curve)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -90,32 +111,45 @@ class RiskModel:
             "replacements": self.replacements,
             "trained_to": self.trained_to,
             "n_train": self.n_train,
+            "calibrated": self.calibrated,
         }
         with files.creating(spark, path) as staged:
             self.learner.save(spark, staged)
-            self.curve.save(spark, staged)
+            if self.calibrated:
+                self.curve.save(spark, staged)
             files.write_json(spark, f"{staged}/model.json", about)
 
     def calibrated_on(self, held_out: DataFrame) -> Self:
         """The same model with a curve fitted to labelled, unweighted feature rows.
 
-        Rows so few that the curve would be flat or falling leave the model as it is, since that
-        curve would undo its ranking.
+        A flat or falling curve would undo the model's ranking. If the rows give no rising one, the
+        result is not ``calibrated``.
         """
         margins = self.with_p(held_out).select(F.col("margin").alias("score"), "label")
         curve = PlattCurve.fit(evaluation.score_counts(margins), smoothed=True, tolerance=1e-6)
-        return replace(self, curve=curve) if curve and curve.slope > 0 else self
+        if curve is None or curve.slope <= 0:
+            _log.warning("no rising calibration was found; the model stays uncalibrated")
+            curve = None
+        return replace(self, curve=curve)
 
     def with_p(self, features: DataFrame) -> DataFrame:
         """The rows as model inputs, with their ``margin`` and probability ``p``."""
         scored = self.learner.with_margin(model_inputs(features, self.replacements))
-        return scored.withColumn("p", self.curve.apply(F.col("margin")))
+        return scored.withColumn("p", (self.curve or PlattCurve()).apply(F.col("margin")))
 
-    def score(self, features: DataFrame, as_of: date) -> DataFrame:
-        """Everyone at one scoring date, with their probability ``p`` and its top ``reasons``."""
+    def score(
+        self, features: DataFrame, as_of: date, allow_uncalibrated: bool = False
+    ) -> DataFrame:
+        """Everyone at one scoring date, with ``p``, its ``reasons`` and if it is ``calibrated``.
+
+        An uncalibrated model is refused unless the caller allows it.
+        """
+        if not (self.calibrated or allow_uncalibrated):
+            raise UncalibratedModelError("the model has no calibration, so its scores aren't risks")
         month = self.with_p(features.where(F.col("as_of") == as_of))
         reasons = top_reasons(F.col("contributions")).alias("reasons")
-        return self.learner.with_contributions(month).select(*ROW_KEY, "p", reasons)
+        calibrated = F.lit(self.calibrated).alias("calibrated")
+        return self.learner.with_contributions(month).select(*ROW_KEY, "p", reasons, calibrated)
 
 
 def choose(simple: Mapping[str, float | None], complex_: Mapping[str, float | None]) -> str:

@@ -61,7 +61,8 @@ def shortlist(scored: DataFrame, length: int = VISITS) -> DataFrame:
     """Per date, the residents with the highest ``p`` and the ``main_reason`` in plain words."""
     top = top_of_each(scored, ["as_of"], [F.desc("p"), "person_id"], length, "risk_rank")
     words = F.try_element_at(constant(PLAIN_WORDS, "map<string, string>"), F.get("reasons", 0))
-    return top.select("as_of", "risk_rank", "person_id", "p", words.alias("main_reason"))
+    listed = ["as_of", "risk_rank", "person_id", "p", "calibrated"]
+    return top.select(*listed, words.alias("main_reason"))
 
 
 def importance(explained: DataFrame) -> DataFrame:
