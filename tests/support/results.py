@@ -10,6 +10,7 @@ from wardline.sources.schemas import SCHEMAS
 from wardline.sources.tables import small_table, table_path
 
 _SPARK_TYPES = {
+    "BIGINT[]": "array<bigint>",
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",

@@ -7,6 +7,7 @@ import pytest
 
 from wardline.cli import main
 from wardline.plans.receive import Receiver
+from wardline.plans.receiver_copy import ReceiverCopy
 from wardline.queries.catalogue import all_queries
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -37,6 +38,18 @@ def test_load_then_extract_then_receive(spark, small_council, tmp_path):
     assert n_rows == file.read_bytes().count(b"\n") - 1 > 0
 
 
+def test_a_full_file_and_a_delta_reach_the_receivers_copy(spark, small_council, tmp_path):
+    sender, copy = FILE | {"tables": small_council, "key": "person_id"}, tmp_path / "copy"
+    assert run("extract", **sender, output=tmp_path / "full") == 0
+    assert run("deliver-delta", **sender, output=tmp_path / "delta", method="row_version") == 0
+    (file,), (sending,) = (tmp_path.glob(f"{name}/delivered/*") for name in ("full", "delta"))
+    about = {"period_date": "2025-12-30", "key": "person_id"}
+    assert run("receive-full", file=file, output=copy, **about) == 0
+    assert run("receive-delta", sending=sending, output=copy) == 0
+    periods = ReceiverCopy(spark, str(copy)).read().select("period_date").distinct()
+    assert [str(period) for (period,) in periods.collect()] == [FILE["period_date"]]
+
+
 def test_a_held_file_gives_a_failing_exit_code(awkward, tmp_path, capsys):
     assert run("extract", tables=awkward, output=tmp_path, **FILE) == 1
     assert "held back" in capsys.readouterr().err
@@ -59,9 +72,12 @@ def test_a_model_is_tuned_trained_used_challenged_and_monitored(small_council, t
     with pytest.raises(FileExistsError):
         run("train", **training)
 
-    printed("score", tables=small_council, model=model, output=scores, as_of="2025-01-01")
+    registry = tmp_path / "registry"
+    printed("sign-off", model=model, registry=registry, signed_by="The director")
+    printed("score", tables=small_council, model=registry, output=scores, as_of="2025-01-01")
     challenge = {"model": model, "trained_to": "2023-07-01", "test_from": "2024-07-01"}
-    assert "in_service" in printed("challenge", **store, **challenge, output=tmp_path / "challenge")
+    challenge |= {"output": tmp_path / "challenge"}
+    assert "in_service" in printed("challenge", **inputs, **challenge)
     for options, n_months in [({"scores": scores}, 1), ({}, 3)]:
         advice = printed("monitor", **inputs, **baseline, **options, output=tmp_path / "monitoring")
         assert advice.count("schedule") == n_months
@@ -69,7 +85,8 @@ def test_a_model_is_tuned_trained_used_challenged_and_monitored(small_council, t
 
 
 def test_stratify_copes_with_awkward_tables(awkward, tmp_path, capsys):
-    assert run("stratify", tables=awkward, output=tmp_path, **DATES | PERIODS) == 0
+    options = DATES | PERIODS | {"tables": awkward, "output": tmp_path}
+    assert run("stratify", "--allow-uncalibrated", **options) == 0
     assert "scoring" in capsys.readouterr().out
 
 
@@ -77,6 +94,7 @@ def test_stratify_copes_with_awkward_tables(awkward, tmp_path, capsys):
     ("command", "options", "result"),
     [
         ("extract-delta", FILE, "delivered"),
+        ("merge-changes", {"key": "person_id"}, "commits"),
         ("changes-by-version", {}, "deltas"),
         ("changes-by-time", {"first_watermark": "2025-12-25", "read_at": "2026-01-01"}, "deltas"),
         ("changes-by-snapshot", {}, "deltas"),

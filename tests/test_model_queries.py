@@ -20,6 +20,7 @@ needs_signal = pytest.mark.parametrize("tables", ["council"], indirect=True)
 QUERIES = (
     models.risk_stratification_run,
     models.cross_validate_models,
+    models.model_release_check,
     models.monthly_scoring,
     models.model_training_run,
     models.challenger_review,
@@ -164,6 +165,29 @@ def test_challenger_review(results, rows, prevalence):
     assert challenger.status == ("awaiting_sign_off" if is_better else "rejected")
 
 
+def test_release_figures_add_up(results, rows):
+    checked, tested = results[models.model_release_check], rows.query("split == 'test'")
+    assert set(checked.model) == {"logistic", "trees", "challenger"}
+    for _, part in checked.groupby(["model", "dimension"]):
+        totals = part[["n_rows", "n_positive", "n_flagged"]].sum().tolist()
+        assert totals == [len(tested), tested.label.sum(), -(-len(tested) // 20)]
+        caught = (part.flag_recall * part.n_positive).fillna(0)
+        others = (caught.sum() - caught) / (part.n_positive.sum() - part.n_positive)
+        assert np.allclose(part.other_recall, others, equal_nan=True)
+    for _, model in checked.groupby("model"):
+        is_held = model.under_flagged.any() or not model.calibrated.all()
+        assert set(model.status) == {"held" if is_held else "awaiting_sign_off"}
+
+
+@needs_signal
+def test_released_models_are_calibrated(results, prevalence):
+    by_sex = results[models.model_release_check].query("dimension == 'sex'")
+    for _, model in by_sex.groupby("model"):
+        assert model.calibrated.all()
+        assert 0.5 <= np.average(model.mean_p, weights=model.n_rows) / prevalence["test"] <= 2
+        assert (model.flag_recall * model.n_positive).sum() >= 0.075 * model.n_positive.sum()
+
+
 @needs_signal
 def test_monthly_scoring(results, rows, prevalence):
     months = results[models.monthly_scoring].sort_values("risk_rank").groupby("as_of")

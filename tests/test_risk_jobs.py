@@ -10,7 +10,7 @@ from tests.support.people import event
 from tests.support.results import rows_of
 from tests.support.stops import stopped_at
 from tests.support.tables import table
-from wardline.plans import scoring, training
+from wardline.plans import release, scoring, training
 from wardline.plans.stratification import Stratification, StratificationSettings
 from wardline.queries.settings import OUTCOME, PERIODS, RETRAINING_POLICY, SCORING_DATES, TODAY
 from wardline.risk import drift, evaluation
@@ -33,18 +33,23 @@ def process(spark, council, tmp_path_factory):
     return resumed
 
 
-def test_a_finished_run_is_not_repeated_or_mixed_with_other_settings(spark, council, process):
+def test_a_finished_run_is_not_repeated_or_mixed_with_another(spark, council, awkward, process):
     assert process.run() == []
     other = replace(SETTINGS, scoring_dates=SCORING_DATES[1:])
     with pytest.raises(ValueError, match="other settings"):
         Stratification(spark, council, process.output, other).run()
+    with pytest.raises(ValueError, match="care_events"):
+        Stratification(spark, awkward, process.output, SETTINGS).run()
 
 
-def test_matching_brings_people_without_a_birth_date_into_the_cohort(process):
+def test_everyone_is_scored_once_even_if_only_others_know_their_birth_date(spark, process):
     scored = rows_of(process.residents(), "person_id")
     with_own_dob = rows_of(plausible_cohort(process.tables.person, [TODAY]), "person_id")
     assert len(scored) == len(set(scored))
-    assert set(scored) > set(with_own_dob)
+    links = spark.read.parquet(f"{process.output}/merged/registrations")
+    merged_away = set(rows_of(links.where("person_id <> resident_id"), "person_id"))
+    assert merged_away & set(with_own_dob) and not merged_away & set(scored)
+    assert set(scored) > set(with_own_dob) - merged_away
 
 
 @pytest.mark.parametrize(
@@ -53,7 +58,9 @@ def test_matching_brings_people_without_a_birth_date_into_the_cohort(process):
         "quality/impossible_values",
         "matching/links",
         "training/predictions",
+        "training/flags",
         "training/fairness",
+        "training/models/trees/fairness",
         "monitoring/drift_psi",
         "monitoring/backtest",
         "monitoring/fairness",
@@ -84,10 +91,10 @@ def test_scoring_a_month_again_replaces_only_that_month(spark, process, tmp_path
 
 def test_a_challenger_that_saw_the_test_period_is_refused(spark, process, tmp_path):
     champion = RiskModel.load(spark, f"{process.output}/training/models/logistic")
-    leaky = replace(champion, trained_to=date(2024, 1, 1))
+    replace(champion, trained_to=date(2024, 1, 1)).save(spark, f"{tmp_path}/leaky")
     data = ModelData.of(process.store.read(), PERIODS)
     with pytest.raises(ValueError, match="test period"):
-        training.run_challenge(champion, leaky, data, str(tmp_path))
+        training.run_challenge(champion, f"{tmp_path}/leaky", data, None, str(tmp_path))
 
 
 def test_every_reason_to_retrain_is_given_in_its_month(spark):
@@ -122,3 +129,28 @@ def test_a_missed_group_raises_an_alert_only_with_enough_people(spark):
         small_table(spark, people, attributes),
     )
     assert rows_of(alerts.where("under_flagged"), "dimension", "segment") == [("ethnicity", "E2")]
+
+
+def test_only_a_fair_calibrated_model_can_be_signed_off(spark, process, tmp_path):
+    """Everyone has an adverse event. The unfair model flags only the first of two groups."""
+    model = RiskModel.load(spark, f"{process.output}/training/models/logistic")
+    models = {"fair": model, "unfair": model, "raw": replace(model, curve=None)}
+    people = [(n, date(1940, 1, 1), f"E{n // 100}", "F", 1) for n in range(200)]
+    flags = [
+        (name, n, TODAY, 1, 0.5, "High" if (n < 100 if name == "unfair" else n % 2) else "Low")
+        for name in models
+        for n in range(200)
+    ]
+    tested = "model string, person_id bigint, as_of date, label int, score double, band string"
+    attributes = "person_id bigint, dob date, ethnicity string, sex string, deprivation_decile int"
+    saved, registry = {name: (models[name], f"{tmp_path}/{name}") for name in models}, str(tmp_path)
+    tables = small_table(spark, flags, tested), small_table(spark, people, attributes)
+    release.review(*tables, saved, str(tmp_path))
+    alerts = spark.read.parquet(f"{tmp_path}/alerts")
+    assert rows_of(alerts, "model", "segment", "other_recall") == [("unfair", "E1", 1)]
+    for name in ("unfair", "raw", "unreviewed"):
+        with pytest.raises(ValueError, match="can't be signed off"):
+            release.sign_off(spark, registry, f"{tmp_path}/{name}", "The director")
+    assert release.model_in_service(spark, registry) is None
+    release.sign_off(spark, registry, f"{tmp_path}/fair", "The director")
+    assert release.model_in_service(spark, registry).endswith("/fair")

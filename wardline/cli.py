@@ -6,10 +6,12 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from typing import get_args
 
 from wardline import commands
 from wardline.operators.extract import KeySource
 from wardline.plans.delta import DeliveryError
+from wardline.plans.delta_delivery import Method
 from wardline.queries.catalogue import all_queries
 from wardline.session import build_session
 
@@ -18,6 +20,7 @@ _MOMENT = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _SWITCH = {"action": "store_true"}
 
 _OPTIONS = {
+    "allow_uncalibrated": _SWITCH | {"help": "rank people even if the model has no calibration"},
     "append_as": {"metavar": "NAME", "help": "append under this load name instead of rebuilding"},
     "as_of": _DATE | {"help": "the scoring date, a first of the month"},
     "data_end": _DATE | {"help": "the first day that the care events don't cover"},
@@ -36,8 +39,12 @@ _OPTIONS = {
     "key": {"type": KeySource, "choices": list(KeySource), "help": "the source of the UPN field"},
     "landing": {"help": "the folder in which the feed's Parquet files arrive"},
     "last_date": _DATE | {"help": "the last scoring date"},
+    "loaded_at": _MOMENT | {"help": "the modification time of the loaded rows; now by default"},
     "lookback_days": {"type": int, "help": "days before the watermark that are read again"},
-    "model": {"help": "the folder of a saved model"},
+    "method": {"choices": [kind.name for kind in get_args(Method)], "help": "how to find changes"},
+    "min_node_share": {"type": float, "help": "the least share of the rows in a node of a tree"},
+    "min_node_shares": {"type": float, "nargs": "+", "help": "the least node shares to try"},
+    "model": {"help": "the folder of a saved model, or a registry for the model in service"},
     "n_trees": {"type": int, "help": "the number of boosted trees"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
     "output": {"help": "the folder to write to"},
@@ -46,9 +53,12 @@ _OPTIONS = {
     "period_date": _DATE | {"help": "the period that the file reports"},
     "prefix": {"help": "the start of the file name, usually the organisation"},
     "read_at": _MOMENT | {"help": "when the tables were taken from the source system"},
-    "refresh": _SWITCH | {"help": "only add missing rows and update labels"},
+    "refresh": _SWITCH | {"help": "only add or remove rows and update labels"},
+    "registry": {"help": "the folder that records which model is in service"},
     "scores": {"help": "the output of the score command, to be checked instead of risk_scores"},
+    "sending": {"help": "the folder of a delivered delta"},
     "sent_at": _MOMENT | {"help": "when the file was sent"},
+    "signed_by": {"metavar": "NAME", "help": "who takes responsibility for the model"},
     "single_file": _SWITCH | {"help": "deliver one file instead of ordered pieces"},
     "store": {"help": "the folder of the feature store"},
     "tables": {"help": "the folder with the input tables, each as <name>.parquet"},

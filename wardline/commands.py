@@ -2,27 +2,36 @@
 
 import json
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.operators import residents
 from wardline.operators.extract import KeySource
 from wardline.operators.file_checks import judge_lines, verdicts
-from wardline.plans import delta, linking, training
+from wardline.plans import delta, delta_delivery, linking, release, training
 from wardline.plans.feature_store import FeatureStore
 from wardline.plans.full_extract import ExtractFile, run_full_extract
 from wardline.plans.load import append_to_tables, rebuild_tables
 from wardline.plans.monitoring import run_monitoring
 from wardline.plans.receive import Receiver, read_delivery
+from wardline.plans.receiver_copy import ReceiverCopy
 from wardline.plans.scoring import run_monthly_scoring, score_table
 from wardline.plans.stratification import Stratification, StratificationSettings
 from wardline.queries.catalogue import all_queries
 from wardline.queries.inputs import attributes
 from wardline.risk.cohort import ROW_KEY, TRAIN, Outcome, Periods, scoring_calendar
 from wardline.risk.features import feature_table
-from wardline.risk.learners import N_TREES, PENALTY, TREE_DEPTH, BoostedTrees, LogisticModel
-from wardline.risk.models import ModelData, RiskModel, cross_validate
+from wardline.risk.learners import (
+    MIN_NODE_SHARE,
+    N_TREES,
+    PENALTY,
+    TREE_DEPTH,
+    BoostedTrees,
+    LogisticModel,
+)
+from wardline.risk.models import Fit, ModelData, RiskModel, cross_validate
 from wardline.risk.retraining import RetrainingPolicy
 from wardline.sources.run_log import DELIVERED
 from wardline.sources.scratch import materialize
@@ -34,13 +43,19 @@ from wardline.streaming.extract import ExtractStream
 _ROWS_SHOWN = 50
 
 
-def load(spark: SparkSession, tables: str, output: str, append_as: str | None = None) -> None:
+def load(
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    append_as: str | None = None,
+    loaded_at: datetime | None = None,
+) -> None:
     """Load the staged inserts in load_rows into the five source tables in the output folder."""
     staged = read_table(spark, tables, "load_rows")
     if append_as is None:
-        _show(rebuild_tables(staged, output).counts)
+        _show(rebuild_tables(staged, output, loaded_at).counts)
     else:
-        _show(append_to_tables(staged, output, append_as).counts)
+        _show(append_to_tables(staged, output, append_as, loaded_at).counts)
 
 
 def extract(
@@ -68,19 +83,69 @@ def extract_delta(
     prefix: str,
     period_date: date,
     first_mark: int = 0,
+    key: KeySource = KeySource.UPN,
     tag: str = ExtractFile.tag,
     single_file: bool = False,
 ) -> None:
     """Deliver the upserts and deletes that the change log shows since the last good run."""
     sources, change_log = SourceTables.read(spark, tables), read_table(spark, tables, "change_log")
     file = ExtractFile(prefix, period_date, tag, single_file)
-    entry = delta.run_scheduled_delta(sources, change_log, output, file, first_mark)
+    entry = delta.run_scheduled_delta(sources, change_log, output, file, first_mark, key=key)
+    print(json.dumps(entry, default=str))
+
+
+def deliver_delta(
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    prefix: str,
+    period_date: date,
+    method: str,
+    key: KeySource = KeySource.UPN,
+    first_mark: int = 0,
+    first_watermark: datetime = datetime(1970, 1, 1),
+    read_at: datetime | None = None,
+    lookback_days: int = 3,
+    tag: str = ExtractFile.tag,
+    single_file: bool = False,
+) -> None:
+    """Produce, validate and deliver a delta file with its deletes, by any of the four methods."""
+    period_end = datetime.combine(period_date + timedelta(days=1), time())
+    methods = {
+        "change_tracking": lambda: delta_delivery.ChangeTracking(
+            read_table(spark, tables, "change_log"), first_mark
+        ),
+        "row_version": lambda: delta_delivery.RowVersion(first_mark),
+        "lookback": lambda: delta_delivery.Lookback(
+            first_watermark, timedelta(days=lookback_days), read_at or period_end
+        ),
+        "snapshot": delta_delivery.Snapshot,
+    }
+    sources = SourceTables.read(spark, tables)
+    file = ExtractFile(prefix, period_date, tag, single_file)
+    entry = delta_delivery.DeltaDelivery(sources, output, methods[method](), key).run(file)
     print(json.dumps(entry, default=str))
+    if entry["status"] != DELIVERED:
+        raise delta.DeliveryError(f"{file.name} is held back; see {entry['folder']}")
 
 
-def changes_by_version(spark: SparkSession, tables: str, output: str, first_mark: int = 0) -> None:
+def merge_changes(
+    spark: SparkSession, tables: str, output: str, key: KeySource = KeySource.UPN
+) -> None:
+    """Store the extract as a table, or merge the change log's upserts and deletes into it."""
+    sources, change_log = SourceTables.read(spark, tables), read_table(spark, tables, "change_log")
+    delta.StoredExtract(spark, output, key).catch_up(sources, change_log)
+
+
+def changes_by_version(
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    first_mark: int = 0,
+    key: KeySource = KeySource.UPN,
+) -> None:
     """Write the people whose rows have new versions, for a source without a change log."""
-    delta.run_row_version(SourceTables.read(spark, tables), output, first_mark)
+    delta.run_row_version(SourceTables.read(spark, tables), output, first_mark, key)
 
 
 def changes_by_time(
@@ -90,15 +155,18 @@ def changes_by_time(
     first_watermark: datetime,
     read_at: datetime,
     lookback_days: int = 3,
+    key: KeySource = KeySource.UPN,
 ) -> None:
     """Write the people whose rows were modified lately, for a source without row versions."""
     sources, lookback = SourceTables.read(spark, tables), timedelta(days=lookback_days)
-    delta.run_lookback(sources, output, first_watermark, lookback, read_at)
+    delta.run_lookback(sources, output, first_watermark, lookback, read_at, key)
 
 
-def changes_by_snapshot(spark: SparkSession, tables: str, output: str) -> None:
+def changes_by_snapshot(
+    spark: SparkSession, tables: str, output: str, key: KeySource = KeySource.UPN
+) -> None:
     """Write the UPNs that differ from the last run's, for a source that tracks nothing."""
-    delta.run_snapshot_diff(SourceTables.read(spark, tables), output)
+    delta.run_snapshot_diff(SourceTables.read(spark, tables), output, key)
 
 
 def receive(
@@ -110,12 +178,32 @@ def receive(
     _show(verdicts(lines))
 
 
+def receive_full(
+    spark: SparkSession, file: str, output: str, period_date: date, key: KeySource = KeySource.UPN
+) -> None:
+    """Load a sender's full file into the copy that their deltas then keep current."""
+    ReceiverCopy(spark, output).load(delta_delivery.Sending(file, period_date, key))
+
+
+def receive_delta(spark: SparkSession, sending: str, output: str) -> None:
+    """Apply a delivered delta's lines and deletes to the copy of its sender's extract."""
+    ReceiverCopy(spark, output).load(delta_delivery.Sending.read(spark, sending))
+
+
 def match(spark: SparkSession, tables: str, output: str) -> None:
     """Link agency records to people, and write one record per resident."""
     records, person, address = read_tables(spark, tables, "agency_records", "person", "address")
     linking.write_residents(records, person, address, output)
 
 
+def merge_residents(spark: SparkSession, tables: str, output: str) -> None:
+    """Merge duplicate registrations, with their addresses, notes and events, into new tables."""
+    records, person, address = read_tables(spark, tables, "agency_records", "person", "address")
+    known = linking.write_residents(records, person, address, f"{output}/matching")
+    details = read_tables(spark, tables, "address", "casenotes", "care_events")
+    linking.write_merged(residents.with_known_births(person, known), *details, f"{output}/merged")
+
+
 def features(
     spark: SparkSession,
     tables: str,
@@ -145,12 +233,19 @@ def tune(
     penalties: Sequence[float] = (0.001, PENALTY, 0.1),
     depths: Sequence[int] = (2, TREE_DEPTH, 4),
     n_trees: int = N_TREES,
+    min_node_shares: Sequence[float] = (MIN_NODE_SHARE,),
 ) -> None:
-    """Cross-validate penalties and tree depths within the training period."""
+    """Cross-validate penalties, tree depths and node sizes within the training period."""
     data = _model_data(spark, store, validation_from, test_from=validation_from)
     simple = {f"logistic, penalty {p}": partial(LogisticModel.fit, penalty=p) for p in penalties}
     boosting = partial(BoostedTrees.fit, n_trees=n_trees)
-    boosted = {f"trees, depth {depth}": partial(boosting, depth=depth) for depth in depths}
+    boosted = {
+        f"trees, depth {depth}, node share {share}": partial(
+            boosting, depth=depth, min_node_share=share
+        )
+        for depth in depths
+        for share in min_node_shares
+    }
     _show(cross_validate(data.inputs(TRAIN), simple, boosted))
 
 
@@ -164,6 +259,7 @@ def train(
     penalty: float = PENALTY,
     depth: int = TREE_DEPTH,
     n_trees: int = N_TREES,
+    min_node_share: float = MIN_NODE_SHARE,
 ) -> None:
     """Fit, calibrate and judge both models, and print the folder of the recommended one."""
     report = training.run_training(
@@ -171,26 +267,49 @@ def train(
         attributes(spark, tables),
         output,
         baseline=partial(LogisticModel.fit, penalty=penalty),
-        primary=partial(BoostedTrees.fit, depth=depth, n_trees=n_trees),
+        primary=_boosting(depth, n_trees, min_node_share),
     )
     _show(report)
     print(training.recommended_model(spark, output))
 
 
 def challenge(
-    spark: SparkSession, store: str, model: str, output: str, trained_to: date, test_from: date
+    spark: SparkSession,
+    tables: str,
+    store: str,
+    model: str,
+    output: str,
+    trained_to: date,
+    test_from: date,
+    depth: int = TREE_DEPTH,
+    n_trees: int = N_TREES,
+    min_node_share: float = MIN_NODE_SHARE,
 ) -> None:
-    """Train a challenger on newer data and compare it with the model in service."""
+    """Train a challenger on newer data, check its fairness and compare it with the model in use."""
     data = _model_data(spark, store, validation_from=test_from, test_from=test_from)
-    challenger = training.train_version(data, trained_to, f"{output}/challenger")
-    _show(training.run_challenge(RiskModel.load(spark, model), challenger, data, output))
+    champion, challenger = RiskModel.load(spark, _model_path(spark, model)), f"{output}/challenger"
+    training.train_version(data, trained_to, challenger, _boosting(depth, n_trees, min_node_share))
+    _show(training.run_challenge(champion, challenger, data, attributes(spark, tables), output))
+    _show(release.read_review(spark, challenger).select("model", "calibrated", "status").distinct())
 
 
-def score(spark: SparkSession, tables: str, model: str, output: str, as_of: date) -> None:
+def sign_off(spark: SparkSession, model: str, registry: str, signed_by: str) -> None:
+    """Put a model that passed its release review into service, and record who decided that."""
+    release.sign_off(spark, registry, model, signed_by)
+
+
+def score(
+    spark: SparkSession,
+    tables: str,
+    model: str,
+    output: str,
+    as_of: date,
+    allow_uncalibrated: bool = False,
+) -> None:
     """Score one month with a saved model, and write its bands, reasons and team worklists."""
-    inputs = RiskTables.read(spark, tables)
+    inputs, path = RiskTables.read(spark, tables), _model_path(spark, model)
     rows = feature_table(inputs, [as_of], Outcome(data_end=as_of))
-    run_monthly_scoring(rows, as_of, model, inputs.address, inputs.areas, output)
+    run_monthly_scoring(rows, as_of, path, inputs.address, inputs.areas, output, allow_uncalibrated)
 
 
 def monitor(
@@ -231,12 +350,14 @@ def stratify(
     data_end: date,
     every_months: int = 6,
     declared_changes: Sequence[date] = (),
+    allow_uncalibrated: bool = False,
 ) -> None:
     """Run the whole risk process, or resume it where it stopped."""
     settings = StratificationSettings(
         scoring_calendar(first_date, last_date, every_months),
         Periods(validation_from, test_from, Outcome(data_end)),
         RetrainingPolicy(declared_changes=tuple(declared_changes)),
+        allow_uncalibrated,
     )
     print("stages run:", *Stratification(spark, tables, output, settings).run())
 
@@ -286,6 +407,14 @@ def _model_data(
     return ModelData.of(stored.read(), Periods(validation_from, test_from, stored.outcome()))
 
 
+def _boosting(depth: int, n_trees: int, min_node_share: float) -> Fit:
+    return partial(BoostedTrees.fit, depth=depth, n_trees=n_trees, min_node_share=min_node_share)
+
+
+def _model_path(spark: SparkSession, model: str) -> str:
+    return release.model_in_service(spark, model) or model
+
+
 def _show(report: DataFrame) -> None:
     report.show(_ROWS_SHOWN, truncate=False)
 
@@ -294,15 +423,21 @@ COMMANDS = (
     load,
     extract,
     extract_delta,
+    deliver_delta,
+    merge_changes,
     changes_by_version,
     changes_by_time,
     changes_by_snapshot,
     receive,
+    receive_full,
+    receive_delta,
     match,
+    merge_residents,
     features,
     tune,
     train,
     challenge,
+    sign_off,
     score,
     monitor,
     stratify,

@@ -1,9 +1,24 @@
-"""The matching job: a record-to-person link table, and one record per resident built from it."""
+"""The matching jobs: who each agency record belongs to, and which registrations are one person."""
+
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wardline.operators import matching
+from wardline.operators import matching, residents
+from wardline.session import run_together
 from wardline.sources import files
+from wardline.sources.tables import table_path
+
+
+class MergedTables(NamedTuple):
+    """The tables in which a resident has one id, with the links from the registrations."""
+
+    links: DataFrame
+    person: DataFrame
+    address: DataFrame
+    casenotes: DataFrame
+    care_events: DataFrame
 
 
 def write_links(
@@ -18,5 +33,23 @@ def write_residents(
 ) -> DataFrame:
     """Write the links, and from them ``<output>/residents``."""
     links = write_links(records, person, address, output)
-    residents = matching.resident_records(person, address, records, links)
-    return files.write_table(residents, f"{output}/residents")
+    completed = matching.resident_records(person, address, records, links)
+    return files.write_table(completed, f"{output}/residents")
+
+
+def write_merged(
+    person: DataFrame, address: DataFrame, casenotes: DataFrame, events: DataFrame, output: str
+) -> MergedTables:
+    """Merge duplicate registrations into a new folder, laid out like a folder of input tables.
+
+    Complete the birth dates in ``person`` first, so that registrations without one are found too.
+    """
+    links = files.write_table(residents.registration_links(person), f"{output}/registrations")
+    merged = {
+        "person": residents.merged_people(person, links),
+        "address": residents.merged_details(address, links),
+        "casenotes": residents.merged_details(casenotes, links),
+        "care_events": residents.merged_events(events, links),
+    }
+    writes = [partial(files.write_table, merged[name], table_path(output, name)) for name in merged]
+    return MergedTables(links, *run_together(person.sparkSession, *writes))

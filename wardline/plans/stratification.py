@@ -1,11 +1,13 @@
 """The whole risk process from one entry point, resumable after a stop.
 
 Each stage reads what earlier stages stored, writes its own folder and then records that it is
-done. A run that is started again with the same output folder skips the finished stages.
+done. A run that is started again with the same output folder skips the finished stages, provided
+that its settings and input files are the same. Duplicate registrations are merged before features
+are built, so everyone is scored once, on their whole history.
+
 The model that it scores with is the recommended one; it is not put into service.
 """
 
-import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -13,7 +15,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import matching
+from wardline.operators import matching, residents
 from wardline.plans import linking, scoring, training
 from wardline.plans.feature_store import FeatureStore
 from wardline.plans.monitoring import run_monitoring
@@ -25,9 +27,9 @@ from wardline.risk.retraining import RetrainingPolicy
 from wardline.session import run_together
 from wardline.sources import files
 from wardline.sources.run_log import RunLog
-from wardline.sources.tables import RiskTables, read_table
+from wardline.sources.tables import RiskTables, read_table, table_path
 
-_PROGRESS_COLUMNS = {"stage": "string", "settings": "string"}
+_INPUT_TABLES = (*RiskTables._fields, "agency_records", "risk_scores")
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,7 @@ class StratificationSettings:
     scoring_dates: tuple[date, ...]
     periods: Periods
     policy: RetrainingPolicy = RetrainingPolicy()
+    allow_uncalibrated: bool = False
 
 
 class Stratification:
@@ -51,18 +54,21 @@ class Stratification:
         self.settings = settings
         self.tables = RiskTables.read(spark, source_folder)
         self.store = FeatureStore(spark, f"{output}/feature_store")
-        self.progress = RunLog(spark, f"{output}/progress", _PROGRESS_COLUMNS)
+        self.progress = RunLog(spark, f"{output}/progress", {"stage": "string"})
 
     def run(self) -> list[str]:
         """Run the stages that aren't done yet, and return their names."""
-        settings = json.dumps(asdict(self.settings), default=str)
-        done = dict(self.progress.read().collect())
-        if set(done.values()) - {settings}:
-            raise ValueError(f"{self.output} holds a run with other settings; use a new folder")
+        paths = {name: table_path(self.source_folder, name) for name in _INPUT_TABLES}
+        inputs = {name: files.stamp(self.spark, path) for name, path in paths.items()}
+        settings = asdict(self.settings)
+        # A run that stopped for want of this leave may be resumed with it.
+        del settings["allow_uncalibrated"]
+        files.pin(self.spark, self.output, **settings, **inputs)
+        done = {stage for (stage,) in self.progress.read().collect()}
 
         def finish(name: str, stage: Callable[[], None]) -> str:
             stage()
-            self.progress.append(stage=name, settings=settings)
+            self.progress.append(stage=name)
             return name
 
         finished = []
@@ -71,6 +77,13 @@ class Stratification:
             finished += run_together(self.spark, *due)
         return finished
 
+    @cached_property
+    def merged(self) -> RiskTables:
+        """The tables with one id per resident, once the merging stage has written them."""
+        names = [name for name in RiskTables._fields if name in linking.MergedTables._fields]
+        tables = {name: read_table(self.spark, f"{self.output}/merged", name) for name in names}
+        return self.tables._replace(**tables)
+
     def residents(self) -> DataFrame:
         """The scored residents of a finished run, with their place on a team's list, if any."""
         lists = self.spark.read.schema("person_id bigint, as_of date, team string, list_rank int")
@@ -87,6 +100,7 @@ class Stratification:
         """The stages in order. Those in one wave need only earlier waves, and run side by side."""
         return [
             {"quality": self._check_quality, "matching": self._match},
+            {"merging": self._merge},
             {"features": self._build_features},
             {"training": self._train, "monitoring": self._monitor},
             {"scoring": self._score},
@@ -113,14 +127,19 @@ class Stratification:
             records, self.tables.person, self.tables.address, f"{self.output}/matching"
         )
 
+    def _merge(self) -> None:
+        details = (self.tables.address, self.tables.casenotes, self.tables.care_events)
+        linking.write_merged(self._completed_person, *details, f"{self.output}/merged")
+
     def _build_features(self) -> None:
-        tables = self.tables._replace(person=self._completed_person)
-        self.store.build(tables, self.settings.scoring_dates, self.settings.periods.outcome)
+        self.store.build(self.merged, self.settings.scoring_dates, self.settings.periods.outcome)
 
     def _train(self) -> None:
         if not files.exists(self.spark, f"{self.output}/training"):
             data = ModelData.of(self.store.read(), self.settings.periods)
-            training.run_training(data, self._attributes, f"{self.output}/training")
+            merged = self.merged
+            people = protected_attributes(merged.person, merged.address, merged.areas)
+            training.run_training(data, people, f"{self.output}/training")
 
     def _score(self) -> None:
         as_of = max(self.settings.scoring_dates)
@@ -128,17 +147,19 @@ class Stratification:
             self.store.read([as_of]),
             as_of,
             training.recommended_model(self.spark, f"{self.output}/training"),
-            self.tables.address,
-            self.tables.areas,
+            self.merged.address,
+            self.merged.areas,
             f"{self.output}/scoring",
+            self.settings.allow_uncalibrated,
         )
 
     def _monitor(self) -> None:
+        """The scores in service are per registration, so they are judged on the unmerged tables."""
         run_monitoring(
             self.store.read(),
             read_table(self.spark, self.source_folder, "risk_scores"),
             self.tables.care_events,
-            self._attributes,
+            protected_attributes(self._completed_person, self.tables.address, self.tables.areas),
             self.settings.periods,
             self.settings.policy,
             f"{self.output}/monitoring",
@@ -149,10 +170,4 @@ class Stratification:
 
     @cached_property
     def _completed_person(self) -> DataFrame:
-        """The person table with birth dates from other agencies where the council has none."""
-        births = self._residents().select("person_id", "dob")
-        return self.tables.person.drop("dob").join(births, "person_id")
-
-    @cached_property
-    def _attributes(self) -> DataFrame:
-        return protected_attributes(self._completed_person, self.tables.address, self.tables.areas)
+        return residents.with_known_births(self.tables.person, self._residents())

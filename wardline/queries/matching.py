@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import matching
+from wardline.operators import matching, residents
 from wardline.plans import linking
 from wardline.sources.scratch import new_folder
 from wardline.sources.tables import read_table, read_tables
@@ -22,6 +22,17 @@ def single_resident_record(spark: SparkSession, folder: str) -> DataFrame:
     return linking.write_residents(*tables, new_folder(spark, "matching"))
 
 
+def resident_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge duplicate registrations with their addresses, notes and events; list the residents."""
+    records, person, address = read_tables(spark, folder, *_MATCHED_TABLES)
+    notes, events = read_tables(spark, folder, "casenotes", "care_events")
+    output = new_folder(spark, "matching")
+    known = linking.write_residents(records, person, address, output)
+    completed = residents.with_known_births(person, known)
+    merged = linking.write_merged(completed, address, notes, events, f"{output}/merged")
+    return residents.merge_summary(*merged)
+
+
 def record_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """One identity per chain of agency records that share identifiers."""
     return matching.cluster_records(read_table(spark, folder, "agency_records"))

@@ -80,3 +80,29 @@ WHERE dob IS NOT NULL AND trim(first_name, ' ') <> '' AND trim(surname, ' ') <>
 WINDOW same AS (PARTITION BY lower(trim(first_name, ' ')), lower(trim(surname, ' ')), dob::DATE)
 QUALIFY group_size > 1
 """
+
+MERGED_RESIDENTS = f"""
+WITH named AS (
+    SELECT person_id, known.dob,
+           nullif(lower(trim(first_name, ' ')), '') AS first_name,
+           nullif(lower(trim(surname, ' ')), '') AS surname
+    FROM person JOIN ({SINGLE_RESIDENT_RECORD}) known USING (person_id)
+), registered AS (
+    SELECT own.person_id AS registration, own.dob,
+           coalesce(min(other.person_id), own.person_id) AS resident
+    FROM named own LEFT JOIN named other USING (first_name, surname, dob)
+    GROUP BY own.person_id, own.dob
+)
+SELECT resident AS person_id,
+       list(registration ORDER BY registration) AS registrations,
+       any_value(dob) AS dob,
+       first(a.person_id ORDER BY a.rv DESC NULLS LAST, a.person_id) AS address_from,
+       first(n.person_id ORDER BY n.rv DESC NULLS LAST, n.person_id) AS note_from,
+       coalesce(sum(e.n_events), 0)::BIGINT AS n_events
+FROM registered
+LEFT JOIN address a ON a.person_id = registration
+LEFT JOIN casenotes n ON n.person_id = registration
+LEFT JOIN (SELECT person_id, count(DISTINCT event_id) AS n_events FROM care_events GROUP BY ALL) e
+    ON e.person_id = registration
+GROUP BY resident
+"""

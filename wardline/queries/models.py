@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.shaping import stack
-from wardline.plans import scoring, training
+from wardline.plans import release, scoring, training
 from wardline.plans.stratification import Stratification, StratificationSettings
 from wardline.queries.inputs import attributes, model_data
 from wardline.queries.settings import (
@@ -113,24 +113,54 @@ def model_training_run(spark: SparkSession, folder: str) -> DataFrame:
 def challenger_review(spark: SparkSession, folder: str) -> DataFrame:
     """Compare trees trained on a year's more data with the older ones, for human sign-off."""
     data, output = model_data(spark, folder), new_folder(spark, "challenge")
-    champion, challenger = run_together(
+    challenger = f"{output}/challenger"
+    champion, _ = run_together(
         spark,
         lambda: training.train_version(data, CHAMPION_TRAINED_TO, f"{output}/champion"),
-        lambda: training.train_version(data, CHALLENGER_TRAINED_TO, f"{output}/challenger"),
+        lambda: training.train_version(data, CHALLENGER_TRAINED_TO, challenger),
+    )
+    return training.run_challenge(champion, challenger, data, attributes(spark, folder), output)
+
+
+def model_release_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Test both new models and the challenger for fairness and calibration, segment by segment.
+
+    A model that is uncalibrated or under-flags a group is 'held'; the others await a sign-off.
+    """
+    data, people = model_data(spark, folder), attributes(spark, folder)
+    output = new_folder(spark, "release")
+    challenger = f"{output}/challenger"
+
+    def develop_challenger() -> None:
+        training.train_version(data, CHALLENGER_TRAINED_TO, challenger)
+        training.review_version("challenger", challenger, data, people, f"{output}/challenge")
+
+    run_together(
+        spark, lambda: training.run_training(data, people, f"{output}/training"), develop_challenger
+    )
+    trained = [f"{output}/training/models/{name}" for name in (training.BASELINE, training.PRIMARY)]
+    return stack(release.read_review(spark, path) for path in (*trained, challenger)).select(
+        *("model", "dimension", "segment", "n_rows", "n_positive", "n_flagged"),
+        *("flag_recall", "flag_precision", "outcome_rate", F.col("mean_score").alias("mean_p")),
+        *("other_recall", "under_flagged", "calibrated", "status"),
     )
-    return training.run_challenge(champion, challenger, data, output)
 
 
 def monthly_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Score last month, this month and this month again with the recommended saved model."""
+    """Score last month, this month and this month again with the recommended saved model.
+
+    Tables too small to calibrate on are still ranked, with a warning and a flag in the score table.
+    """
     data = model_data(spark, folder, [*DEVELOPMENT_DATES, LAST_MONTH, TODAY])
     output = new_folder(spark, "scoring")
     training.run_training(data, attributes(spark, folder), f"{output}/training")
     model = training.recommended_model(spark, f"{output}/training")
     address, areas = read_tables(spark, folder, "address", "areas")
     for as_of in (LAST_MONTH, TODAY, TODAY):
-        scoring.run_monthly_scoring(data.features, as_of, model, address, areas, output)
-    return scoring.score_table(spark, output).read()
+        scoring.run_monthly_scoring(
+            data.features, as_of, model, address, areas, output, allow_uncalibrated=True
+        )
+    return scoring.score_table(spark, output).read().drop("calibrated")
 
 
 def priority_shortlist(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,13 +168,15 @@ def priority_shortlist(spark: SparkSession, folder: str) -> DataFrame:
     dates = [*PERIODS.dates_in(SCORING_DATES, TRAIN, VALIDATION), TODAY]
     data = model_data(spark, folder, dates)
     model = RiskModel.fit(LogisticModel.fit, data.training(), data.replacements)
-    scored = model.calibrated_on(data.rows(VALIDATION)).score(data.features, TODAY)
-    return reasons.shortlist(scored)
+    model = model.calibrated_on(data.rows(VALIDATION))
+    return reasons.shortlist(model.score(data.features, TODAY, allow_uncalibrated=True))
 
 
 def risk_stratification_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from quality checks to monitoring, and return today's scored residents."""
-    settings = StratificationSettings(SCORING_DATES, PERIODS, RETRAINING_POLICY)
+    settings = StratificationSettings(
+        SCORING_DATES, PERIODS, RETRAINING_POLICY, allow_uncalibrated=True
+    )
     process = Stratification(spark, folder, new_folder(spark, "stratification"), settings)
     process.run()
     return process.residents()
