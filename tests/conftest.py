@@ -44,13 +44,20 @@ def many_tasks(configure):
 
 
 @pytest.fixture(scope="session")
-def small_council():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def council():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_council(samples):
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def council(samples):
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
