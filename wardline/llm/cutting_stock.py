@@ -50,7 +50,7 @@ def plan_patterns(demand: dict[int, int], capacity: int) -> Counter[Pattern]:
 def solve_relaxation(
     demand: dict[int, int], capacity: int, tolerance: float = TOLERANCE
 ) -> Relaxation:
-    """Generate columns until the gap to the lower bound closes, for ``MAX_PRICINGS`` passes at most.
+    """Generate columns until the gap to the lower bound closes, or for ``MAX_PRICINGS`` passes.
 
     The plan holds every piece at all times, so stopping early can only cost some padding.
     """

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _SLOTS = "shard bigint, slot bigint, source_no bigint, epoch bigint, block bigint, n_words bigint"
-# Counts are drawn for this many runs of shards, then within each run, down to single shards.
+# Counts are drawn for up to this many runs of shards, then within each, down to single shards.
 _FAN_OUT = 256
 _FEISTEL_STEPS = 6
 
@@ -61,7 +61,9 @@ class Schedule:
             yield shards.start, before, owed
             return
         random = np.random.default_rng([self.seed, shards.start, len(shards)])
-        step = -(-len(shards) // _FAN_OUT)
+        step = 1
+        while step * _FAN_OUT < len(shards):
+            step *= _FAN_OUT
         for start in range(0, len(shards), step):
             run = shards[start : start + step]
             counts = _multinomial_within(random, len(run) * self.shard_blocks, owed)

@@ -1,6 +1,6 @@
 """Mixing sources to target weights, in blocks of a fixed number of words.
 
-Each source's documents are laid end to end in a shuffled order and cut into blocks. ``mix_schedule``
+Each source's documents are laid end to end in a shuffled order and cut into blocks. The schedule
 says which block fills each slot of each output shard, and a join on the block's index turns slots
 into spans of documents. All of that works on word counts; texts move once, when the mixture is
 written out. Offsets are summed by range, so a hot source is spread over all tasks.
@@ -52,7 +52,7 @@ class Mixture:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: doc_id, size, source_size, its source's target, words taken, and source."""
+        """Per input row: its size, its source's size and target, and the words taken from it."""
         taken = self.spans.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
         counted = self.sized.join(taken, "row_id", "left").fillna({"taken": 0})
         return counted.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -74,12 +74,13 @@ class Mixture:
         return rows.select(changed.alias(ROW)).select(f"{ROW}.*")
 
     def blocks(self) -> DataFrame:
-        """Per ``shard`` and ``slot``: the ``source`` and its ``passages`` (doc_id, text) in order."""
+        """Per ``shard`` and ``slot``: the ``source`` and its ``passages`` (doc_id, text)."""
         span = F.struct("shard", "slot", "offset", "first_word", "n_words")
         drawn = self.spans.groupBy(*_TEXT_KEY).agg(F.collect_list(span).alias("spans"))
         passages = _passages(F.col(f"{ROW}.text"), F.col("spans"))
         with_texts = F.zip_with("spans", passages, lambda span, text: span.withField("text", text))
-        parts = self._with_rows(drawn).select(f"{ROW}.doc_id", f"{ROW}.source", F.inline(with_texts))
+        rows = self._with_rows(drawn)
+        parts = rows.select(f"{ROW}.doc_id", f"{ROW}.source", F.inline(with_texts))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
         return parts.groupBy("shard", "slot", "source").agg(
             F.transform(in_order, lambda part: part.dropFields("offset")).alias("passages")
@@ -130,7 +131,7 @@ def mix_sources(
 def capped_targets(
     sizes: Sequence[int], weights: Sequence[float], total: Fraction, max_epochs: int
 ) -> list[Fraction]:
-    """Share a total by weight. What exceeds ``max_epochs`` times a size is shared among the rest."""
+    """Share a total by weight. What exceeds ``max_epochs`` times a size goes to the others."""
     shares = [Fraction(weight) for weight, _ in zip(weights, sizes, strict=True)]
     if any(share < 0 for share in shares):
         raise ValueError("a weight is negative")
@@ -157,7 +158,7 @@ def _source_sizes(counted: DataFrame) -> list[list]:
 
 
 def _block_parts(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """For each block that a document reaches: its words there, and where in the block they start."""
+    """For each block that a document reaches: its words there, and their offset in the block."""
     worded = sized.where(F.col("size") > 0).select("row_id", *_TEXT_KEY, "size", "source_no")
     shuffled = [F.xxhash64(F.lit(seed), *DOCUMENT_KEY), "row_id"]
     laid_out = with_running_sums(worded, ["source_no"], shuffled, ["size"])

@@ -57,7 +57,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Per ``sequence_id``: its ``ids`` padded with zeros, ``n_tokens`` and the pieces' ``offsets``."""
+    """Per ``sequence_id``: ``ids`` padded with zeros, ``n_tokens`` and the pieces' ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     gathered = packed.groupBy("sequence_id").agg(pieces, F.sum("length").alias("n_tokens"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))

@@ -197,7 +197,8 @@ def _fit_trees(examples: DataFrame, n_trees: int, depth: int) -> str:
         return f"ln({n_blocked + 1}D / {n_examples - n_blocked + 1}D)"
     spark, names = examples.sparkSession, _feature_names()
     learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=_SEED)
-    ensemble = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    ensemble = learner.fit(assembler.transform(examples))
     # Only the saved form shows the trees' nodes to Python.
     folder = new_folder(spark, "url-trees")
     ensemble.write().session(spark).save(folder)
@@ -218,7 +219,8 @@ def _as_sql(nodes: dict[tuple[int, int], Row], tree: int, number: int, names: li
     node = nodes[tree, number]
     if node.leftChild < 0:
         return f"{node.prediction!r}D"
-    left, right = (_as_sql(nodes, tree, child, names) for child in (node.leftChild, node.rightChild))
+    children = (node.leftChild, node.rightChild)
+    left, right = (_as_sql(nodes, tree, child, names) for child in children)
     feature, (threshold,) = names[node.split.featureIndex], node.split.leftCategoriesOrThreshold
     return f"CASE WHEN {feature} <= {threshold!r}D THEN {left} ELSE {right} END"
 

@@ -59,10 +59,12 @@ def resemblance(a: Column, b: Column) -> Column:
 def shared_positions(a: Column, b: Column) -> Column:
     """The positions in the first text at which a gram starts that the second has too."""
 
-    def among(shared: Column) -> Column:
-        return F.filter(a["positions"], lambda _, at: F.array_contains(shared, a["hashes"][at]))
+    def positions(found: Column) -> Column:
+        hashes, shared = found["own"]["hashes"], found["shared"]
+        return F.filter(found["own"]["positions"], lambda _, n: F.array_contains(shared, hashes[n]))
 
-    return let(F.array_intersect(a["hashes"], b["hashes"]), among)
+    shared = F.array_intersect(a["hashes"], b["hashes"])
+    return let(F.struct(a.alias("own"), shared.alias("shared")), positions)
 
 
 def format_fingerprint(fingerprint: Column) -> Column:
