@@ -11,7 +11,7 @@ from typing import NamedTuple, Self
 import numpy as np
 
 HIDDEN_UNITS = 16
-N_STEPS = 400
+N_STEPS = 800
 
 _EMBEDDING_UNITS = 32
 _BATCH_SEQUENCES = 24
@@ -115,7 +115,8 @@ class BiLstm:
         for step in steps:
             if before is not None:
                 carried = slice(before.start, before.start + step.stop - step.start)
-                states_before[:, step], cells_before[:, step] = states[:, carried], cells[:, carried]
+                states_before[:, step] = states[:, carried]
+                cells_before[:, step] = cells[:, carried]
             summed = gates[:, step] + states_before[:, step] @ weights["recurrent"]
             gates[:, step, :n_sigmoid] = _sigmoid(summed[..., :n_sigmoid])
             candidate[:, step] = np.tanh(summed[..., n_sigmoid:])

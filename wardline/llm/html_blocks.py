@@ -129,7 +129,7 @@ class _Page:
     """The open elements, each with the roles of its whole path, and the blocks found so far."""
 
     def __init__(self):
-        self.blocks, self.parts, self.link_chars = [], [], 0
+        self.blocks, self.parts, self.link_chars, self.is_at_line_start = [], [], 0, False
         self.path, self.n_open = [("", 0, 0)], Counter()
         self.roles = self.depth = self.depth_before = self.lowest_since = self.levels_shared = 0
 
@@ -140,6 +140,7 @@ class _Page:
         if not self.parts:
             self.roles, self.depth, self.levels_shared = roles, depth, self.lowest_since
         self.roles &= roles
+        self.is_at_line_start &= raw.isspace()
         self.parts.append(unescape(raw))
         if roles & ROLE["link"]:
             self.link_chars += len(self.parts[-1])
@@ -160,7 +161,7 @@ class _Page:
             self.end_block()
             self._leave("p")
         elif name == "br":
-            self.add_text(" ")
+            self._break_line()
         while self.path[-1][0] in _SIBLINGS.get(name, ()):
             self._leave(self.path[-1][0])
         if name in _VOID:
@@ -182,6 +183,13 @@ class _Page:
             self.end_block()
         self._leave(name)
 
+    def _break_line(self) -> None:
+        """One line break is white space. A second in a row starts a new paragraph."""
+        if self.is_at_line_start:
+            self.end_block()
+        self.add_text(" ")
+        self.is_at_line_start = True
+
     def _leave(self, name: str) -> None:
         n_before = self.n_open[name]
         while n_before and self.n_open[name] == n_before:

@@ -23,10 +23,11 @@ from wardline.llm.html_labels import Layout, labels_from_markup
 
 MAX_TRAINING_PAGES = 200
 MAX_TRAINING_PAGE_BYTES = 200_000
-N_LAYOUTS = 1800
+N_LAYOUTS = 3000
 
 _TRAINING_SEQUENCE_BLOCKS = 100
 _BLOCKS_AT_ONCE = 10_000
+_STAND_IN_WORDS = [str(number) for number in range(1000)]
 
 
 def train_labeller(
@@ -39,7 +40,7 @@ def train_labeller(
     """
     sample = [leaf_blocks(html) for html in _sample(pages, max_pages)]
     words = [word for blocks in sample for block in blocks for word in block.text.split()]
-    layouts = [Layout(words or ["word"], seed).page() for seed in range(n_layouts)]
+    layouts = [Layout(words or _STAND_IN_WORDS, seed).page() for seed in range(n_layouts)]
     labelled = [(leaf_blocks(layout.html), layout.labels) for layout in layouts]
     labelled += [(blocks, labels_from_markup(blocks) or []) for blocks in sample]
     sequences, labels = [], []

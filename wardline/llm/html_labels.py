@@ -14,7 +14,10 @@ from typing import NamedTuple
 from wardline.llm.html_blocks import CONTENT_WORDS, FURNITURE_WORDS, ROLE, Block
 
 _AROUND_CONTENT = sum(ROLE[role] for role in ("nav", "aside", "footer", "form", "furniture"))
-_MARKUP_STYLES = ("tags", "classes", "bare")
+_PASSAGE_WEIGHTS = {"p": 22, "short": 5, "h2": 2, "ul": 1, "tr": 1, "other": 2}
+_MARKED = ("tags", "classes")
+# The ways in which one page may mark its parts.
+_MARKUP_STYLES = (("tags",), ("classes",), ("bare",), _MARKED, (*_MARKED, "bare"))
 
 
 class Fragment(NamedTuple):
@@ -40,13 +43,14 @@ class Layout:
 
     def __init__(self, words: Sequence[str], seed: int):
         self.words, self.random = words, random.Random(seed)
-        self.style = self.random.choice(_MARKUP_STYLES)
+        self.styles = self.random.choice(_MARKUP_STYLES)
+        self.paragraph_tag = self.random.choice(["p", "p", "p", "div"])
 
     def page(self) -> Fragment:
-        has_article = self.style == "bare" or self._chance(0.93)
+        has_article = "bare" in self.styles or self._chance(0.92)
         middle = [
             *self._some(0.15, self._menu, self._advert),
-            *([self._article()] if has_article else []),
+            *(self._article() if has_article else []),
             *self._some(0.35, self._comments, self._sidebar),
         ]
         if self._chance(0.3):
@@ -56,34 +60,49 @@ class Layout:
         above += self._some(0.25 * density, self._notice, self._advert, self._sidebar, self._form)
         below = self._some(0.2 * density, self._advert, self._sidebar, self._form, self._notice)
         below += self._some(0.9 * density, self._footer)
-        if self._chance(0.3):
-            self.random.shuffle(above)
+        for parts in (above, below):
+            if self._chance(0.3):
+                self.random.shuffle(parts)
+        # Some sites put a whole page into a form, or into a box named after its sidebar.
+        if has_article and self._chance(0.06):
+            tag, attributes = self.random.choice([("form", ""), ("div", " class=sidebar-layout")])
+            return _wrapped(tag, above + middle + below, attributes)
         return _wrapped(self.random.choice(["body", "body", "div", "span"]), above + middle + below)
 
-    def _article(self) -> Fragment:
+    def _article(self) -> list[Fragment]:
         body = [self._passage() for _ in range(self.random.choice([1, 1, 2, 3, 4, 6, 9, 14, 24]))]
-        if self.style != "bare":
-            for inset in self._some(0.12, self._advert, self._sidebar, self._form, self._notice):
-                body.insert(self.random.randint(0, len(body)), inset)
+        if self._chance(0.15):
+            body = [_wrapped("div", [part]) if self._chance(0.7) else part for part in body]
+        # Inside an article, only markup can tell an inset from the text around it.
+        inset_chance = 0.12 * ("bare" not in self.styles)
+        insets = self._some(inset_chance, self._advert, self._sidebar, self._form, self._notice)
+        for inset in insets:
+            body.insert(self.random.randint(0, len(body)), inset)
         if self._chance(0.25):
             body = [self._marked("section", CONTENT_WORDS, body)]
-        title = [self._block("h1", 1, 12, True)] if self._chance(0.85) else []
-        if self.style == "tags" and self._chance(0.2):
+        title_tag = self.random.choice(["h1", "h1", "h1", "h2"])
+        title = [self._block(title_tag, 1, 12, True)] * self._chance(0.85)
+        if "tags" in self.styles and title_tag == "h1" and self._chance(0.2):
             title = [_wrapped("header", title + self._some(0.5, self._short_line))]
-        ending = self._some(0.12 * (self.style != "bare"), self._footer, self._comments)
-        return self._marked("article", CONTENT_WORDS, title + body + ending, may_be_bare=True)
+        body += self._some(inset_chance, self._footer, self._comments)
+        if self._chance(0.1):
+            return title + body
+        if self._chance(0.1):
+            return [*title, self._marked("article", CONTENT_WORDS, body, may_be_bare=True)]
+        return [self._marked("article", CONTENT_WORDS, title + body, may_be_bare=True)]
 
     def _passage(self) -> Fragment:
-        kind = self.random.choices(["p", "short", "h2", "ul", "tr", "other"], [22, 5, 2, 1, 1, 2])[0]
+        (kind,) = self.random.choices(list(_PASSAGE_WEIGHTS), list(_PASSAGE_WEIGHTS.values()))
         if kind in ("ul", "tr"):
             tag = {"ul": "li", "tr": "td"}[kind]
             return _wrapped(kind, [self._block(tag, 1, 16, True) for _ in self._few(2, 4)])
         if kind == "other":
             return self._block(self.random.choice(["blockquote", "pre", "div"]), 4, 70, True)
         if kind != "p":
-            return self._block("h2" if kind == "h2" else "p", 1, 9, True)
+            return self._block("h2" if kind == "h2" else self.paragraph_tag, 1, 9, True)
         link = f" <a>{self._text(1, 4)}</a> {self._text(1, 9)}" * self._chance(0.2)
-        return Fragment(f"<p>{self._text(8, 70)}{link}{'.' * self._chance(0.8)}</p>", [True])
+        text = f"{self._text(8, 70)}{link}{'.' * self._chance(0.8)}"
+        return _wrapped(self.paragraph_tag, [Fragment(text, [True])])
 
     def _header(self) -> Fragment:
         name = self._block(self.random.choice(["h1", "div", "p"]), 1, 4, link=self._chance(0.6))
@@ -110,7 +129,7 @@ class Layout:
         return _wrapped("form", [self._block("p", 1, 14) for _ in self._few(1, 2)])
 
     def _comments(self) -> Fragment:
-        tags = ["div", "li", "article"] if self.style == "tags" else ["div", "li"]
+        tags = ["div", "li"] if "bare" in self.styles else ["div", "li", "article"]
         tag, is_signed = self.random.choice(tags), self._chance(0.75)
         comments = [
             _wrapped(tag, [self._short_line()] * is_signed + [self._block("p", 3, 65)])
@@ -133,12 +152,19 @@ class Layout:
         return self._block(self.random.choice(["div", "p"]), 1, 6, link=self._chance(0.3))
 
     def _marked(
-        self, tag: str | None, names: Sequence[str], parts: list[Fragment], may_be_bare: bool = False
+        self,
+        tag: str | None,
+        names: Sequence[str],
+        parts: list[Fragment],
+        may_be_bare: bool = False,
     ) -> Fragment:
-        if self.style == "bare" or may_be_bare and self._chance(0.2):
-            return _wrapped("div", parts)
+        style = "bare" if may_be_bare and self._chance(0.2) else self.random.choice(self.styles)
+        while self._chance(0.25):
+            parts = [_wrapped("div", parts)]
+        if style == "bare":
+            return _wrapped(self.random.choice(["div", "div", "div", "td"]), parts)
         named = f' class="{self.random.choice(names)}"'
-        if self.style == "tags" and tag:
+        if style == "tags" and tag:
             return _wrapped(tag, parts, named * self._chance(0.3))
         return _wrapped("div", parts, named)
 
