@@ -97,6 +97,9 @@ def _matches(
     """``describe(secret, end)`` for each match. Ends add up from the matches and the gaps."""
     regex = F.lit(pattern.regex)
 
+    def is_long_enough(secret: Column) -> Column:
+        return F.length(secret) >= pattern.min_length
+
     def located(secrets: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(secrets))
         strides = F.zip_with(
@@ -105,7 +108,7 @@ def _matches(
         described = F.zip_with(
             secrets,
             let(strides, _running_totals),
-            lambda secret, end: F.when(F.length(secret) >= pattern.min_length, describe(secret, end)),
+            lambda secret, end: F.when(is_long_enough(secret), describe(secret, end)),
         )
         found = F.filter(described, lambda match: match.isNotNull())
         return F.when(F.size(secrets) > 0, found).otherwise(F.array())
@@ -124,7 +127,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         reach = F.pow(F.lit(2), doublings).cast("int")
         return F.transform(
             so_far,
-            lambda value, at: F.when(at >= reach, combine(so_far[at - reach], value)).otherwise(value),
+            lambda value, at: F.coalesce(combine(F.get(so_far, at - reach), value), value),
         )
 
     steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)).cast("int"))
