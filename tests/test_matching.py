@@ -12,7 +12,7 @@ from tests.support.tables import write_tables
 from wardline.operators.components import connected_components
 from wardline.operators.spelling import candidate_pairs, distinct_spellings, nearest_spellings
 from wardline.queries.quality import notes_named_people
-from wardline.sources.tables import small_table
+from wardline.sources.tables import read_table, small_table
 
 
 def misspelt(name: str, chance: random.Random) -> str:
@@ -69,13 +69,14 @@ def test_twice_the_long_names_give_about_twice_the_candidates(spark, ending):
     assert 4000 <= n_candidates(4000) <= 2.6 * n_candidates(2000) <= 2.6 * 2000 * 30
 
 
-def test_components_of_a_long_chain_a_hub_and_random_links(spark, many_tasks):
+@pytest.mark.parametrize("edges_per_merge", [150, 10_000])
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, many_tasks, edges_per_merge):
     chance = random.Random(3)
     chain = [(node, node + 1) for node in range(400)]
     hub = [(-1, -node) for node in range(2, 400)]
     scattered = [(chance.randrange(1000, 1500), chance.randrange(1000, 1500)) for _ in range(250)]
     edges = [*chain, *hub, *scattered, *chain[:5], (2**62, 2**62)]
-    found = connected_components(small_table(spark, edges, "a bigint, b bigint"))
+    found = connected_components(small_table(spark, edges, "a bigint, b bigint"), edges_per_merge)
     members = defaultdict(set)
     for node, component in found.collect():
         members[component].add(node)
@@ -116,3 +117,10 @@ def test_third_parties_are_told_from_residents_and_ordinary_capitals(spark, tmp_
     assert {row.person_id: (row.names, row.evidence) for row in found.collect()} == {
         number: names for number, names in enumerate(expected.values()) if names
     }
+
+
+def test_names_that_no_resident_bears_are_found_in_a_small_council(spark, council):
+    notes = read_table(spark, council, "casenotes")
+    naming = notes.where(notes.case_notes.rlike(r"(Seen with|Ring) \p{Lu}\p{L}+ \p{Lu}"))
+    assert not naming.isEmpty()
+    assert rows_of(naming.join(notes_named_people(spark, council), "person_id", "anti")) == []

@@ -5,7 +5,7 @@ parent that any task proposed, and the edges are rewritten in terms of those par
 components lose their edges and drop out. Parents are ranked by a hash that changes per pass, so
 the graph shrinks by a constant factor however the ids lie along a chain (Bögeholz, Brand and
 Todor, "In-database connected component analysis", 2020). Edges are never grouped by node, so a
-hub is spread over all tasks.
+hub is spread over all tasks. As the graph shrinks, so does the number of tasks that share it.
 """
 
 import numpy as np
@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.skew import look_up_stored
 from wardline.sources.scratch import materialize
 
-EDGES_PER_MERGE = 2_000_000
+EDGES_PER_MERGE = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
@@ -23,12 +24,15 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
 
     ``edges`` has two non-null bigint columns. A task holds about ``edges_per_merge`` at a time.
     """
-    remaining = materialize(_tidied(edges.toDF("a", "b")))
-    passes = []
-    while not passes or not remaining.isEmpty():
-        parents = materialize(_parents(remaining, len(passes), edges_per_merge))
+    remaining, passes = edges.toDF("a", "b"), []
+    while True:
+        remaining = materialize(_tidied(remaining))
+        n_tasks = remaining.count() // edges_per_merge + 1
+        parents = materialize(_parents(remaining.coalesce(n_tasks), len(passes), edges_per_merge))
         passes.append(parents)
-        remaining = materialize(_tidied(_renamed(_renamed(remaining, "a", parents), "b", parents)))
+        if n_tasks == 1:
+            break
+        remaining = _renamed(_renamed(remaining, "a", parents), "b", parents)
     roots = passes.pop()
     for parents in reversed(passes):
         roots = materialize(_renamed(parents, "parent", roots))
@@ -41,8 +45,9 @@ def _tidied(edges: DataFrame) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Replace nodes by their parents, in a plain join whose hot keys adaptive execution splits."""
-    joined = rows.join(parents.toDF(column, "_parent"), column, "left")
+    """Replace the nodes in one of two columns by their parents. The other one salts a hub."""
+    (other,) = set(rows.columns) - {column}
+    joined = look_up_stored(rows, parents.toDF(column, "_parent"), [column], other)
     return joined.withColumn(column, F.coalesce("_parent", column)).select(rows.columns)
 
 
