@@ -70,7 +70,7 @@ def constraint_findings(sources: SourceTables) -> DataFrame:
     The rules are 'not_null' and 'duplicate_key' for keys, 'no_person' for child rows and
     'too_long' for text.
     """
-    ids = sources.person.select("person_id")
+    ids = sources.person.select("person_id").distinct()
     return stack(
         found.select(F.lit(name).alias("table_name"), "row_key", "column_name", "rule", "n_rows")
         for name, table in sources.by_name().items()
@@ -136,7 +136,8 @@ def _constraint_breaches(name: str, table: DataFrame, ids: DataFrame) -> Iterato
 
     if name != "person":
         children = rows.select("row_key", "person_id").dropna(subset="person_id")
-        orphans = children.join(ids, "person_id", "left_anti").groupBy("row_key").agg(n_rows)
+        found = look_up(children, ids.withColumn("is_found", F.lit(True)), ["person_id"], "row_key")
+        orphans = found.where(F.isnull("is_found")).groupBy("row_key").agg(n_rows)
         yield orphans.withColumns({"column_name": F.lit("person_id"), "rule": F.lit("no_person")})
 
 
