@@ -4,50 +4,100 @@ The file is read where the job starts and sent to the executors, so they need no
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardline.llm.documents import strings
-
 SEPARATOR_ID = 0
 
 # How a byte-level pre-tokenizer splits text, and the bytes that stand for themselves in its
 # vocabulary. The other bytes take the code points from 256 on.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_CHARS_AT_ONCE = 1 << 15
-_IDS_AT_ONCE = 1 << 20
+# Whether a byte of UTF-8 can start only characters that aren't white space.
+_STARTS_WORD = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_ENDLESS_WORD_BYTES = 1 << 15
+_WORDS_AT_ONCE = 1 << 12
+_TEXT_BYTES_AT_ONCE = 1 << 23
+_PIECE_DOCUMENTS = 256
 
 
 class Encoder:
     """Gives the ids that ``tokenizers`` gives without added special tokens.
 
-    For a plain byte-level BPE, ``tiktoken`` finds the same ids from the same vocabulary seven times
-    as fast, so it takes all text but that with a special token's string or an endless word.
+    A plain byte-level BPE never merges across the space before a word. So a batch's texts are cut
+    there, and each distinct word is encoded once, by ``tiktoken`` with the same vocabulary. Other
+    tokenizers, and texts with a special token's string or an endless word, go the slow way.
     """
 
     def __init__(self, definition: str):
         self._definition, self._general = definition, None
         described = json.loads(definition)
-        self._special = [token["content"] for token in described["added_tokens"]]
-        self._fast = _as_rank_encoding(described)
+        self._special = [token["content"].encode() for token in described["added_tokens"]]
+        if ranks := _byte_ranks(described):
+            self._fast = tiktoken.Encoding(
+                "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+        else:
+            self._fast = None
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each of the UTF-8 texts."""
+        starts = [self._word_starts(text) for text in texts]
+        quick = [(text, at) for text, at in zip(texts, starts) if at is not None]
+        encoded = self._encode_by_words(*zip(*quick)) if quick else iter(())
+        return [
+            self._encode_generally(text.decode()) if at is None else next(encoded)
+            for text, at in zip(texts, starts)
+        ]
 
-    def encode(self, text: str) -> np.ndarray:
+    def _word_starts(self, text: bytes) -> np.ndarray | None:
+        """The offsets of the spaces that start words, and of the end; None if it can't be cut."""
         if self._fast is None or any(token in text for token in self._special):
-            return self._encode_generally(text)
-        encoded = [
-            self._encode_generally(stretch)
-            if len(stretch) > 2 * _CHARS_AT_ONCE
-            else self._fast.encode_to_numpy(stretch, disallowed_special=())
-            for stretch in _stretches(text)
-        ]
-        return np.concatenate(encoded)
+            return None
+        data = np.frombuffer(text, np.uint8)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        starts = np.append(spaces[_STARTS_WORD[data[spaces + 1]]], len(text)).astype(np.int32)
+        is_long = len(text) > _ENDLESS_WORD_BYTES
+        is_endless = is_long and np.diff(starts, prepend=0).max() > _ENDLESS_WORD_BYTES
+        return None if is_endless else starts
+
+    def _encode_by_words(
+        self, texts: Sequence[bytes], starts: Sequence[np.ndarray]
+    ) -> Iterator[np.ndarray]:
+        rests = [text[at[0] :] for text, at in zip(texts, starts)]
+        offsets = np.cumsum(np.concatenate([[0], *map(np.diff, starts)]))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(rests))]
+        every_word = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+        words = every_word.dictionary_encode()
+        per_word, done = self._encode_words(words.dictionary).take(words.indices), 0
+        ids, bounds = per_word.values.to_numpy(), per_word.offsets.to_numpy()
+        for text, at in zip(texts, starts):
+            first = self._encode_quickly(text[: at[0]])
+            yield np.concatenate([first, ids[bounds[done] : bounds[done + len(at) - 1]]])
+            done += len(at) - 1
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. They are encoded side by side and told apart by their bytes."""
+        _, offsets, data = words.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(words) + 1)
+        cuts = [*bounds[::_WORDS_AT_ONCE], bounds[-1]]
+        runs = (data[start:end].to_pybytes() for start, end in pairwise(cuts))
+        ids = np.concatenate([self._encode_quickly(run) for run in runs])
+        token_ends = np.cumsum(self._token_bytes[ids])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, bounds, "right"), ids)
+
+    def _encode_quickly(self, text: bytes) -> np.ndarray:
+        return self._fast.encode_to_numpy(text.decode(), disallowed_special=())
 
     def _encode_generally(self, text: str) -> np.ndarray:
         if self._general is None:
@@ -75,15 +125,14 @@ def token_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
-            held, n_ids = [], 0
-            for done, text in enumerate(strings(batch["text"]), start=1):
-                held.append(np.concatenate([encoder.encode(text), separator], dtype="<u4"))
-                n_ids += len(held[-1])
-                if n_ids >= _IDS_AT_ONCE or done == batch.num_rows:
-                    yield _cut(batch["doc_id"][done - len(held) : done], held, max_tokens)
-                    held, n_ids = [], 0
-
-    texts = docs.select("doc_id", "text")
+            for ids, texts in _bounded(batch):
+                encoded = encoder.encode(texts)
+                for start in range(0, len(texts), _PIECE_DOCUMENTS):
+                    part = slice(start, start + _PIECE_DOCUMENTS)
+                    ended = [np.concatenate([own, separator], dtype="<u4") for own in encoded[part]]
+                    yield _cut(ids[part], ended, max_tokens)
+
+    texts = docs.select("doc_id", F.make_valid_utf8("text").cast("binary").alias("text"))
     counts = "start bigint, length bigint, doc_tokens bigint"
     return texts.mapInArrow(tokenize, f"doc_id {texts.dtypes[0][1]}, {counts}, ids binary")
 
@@ -105,21 +154,19 @@ def _cut(doc_ids: pa.Array, documents: list[np.ndarray], max_tokens: int) -> pa.
     )
 
 
-def _stretches(text: str) -> Iterator[str]:
-    """Cut a long text before spaces that start a word, where the pre-tokenizer cuts as well."""
-    start = 0
-    while (end := text.find(" ", start + _CHARS_AT_ONCE)) >= 0:
-        while end >= 0 and not text[end + 1 : end + 2].isalnum():
-            end = text.find(" ", end + 1)
-        if end < 0:
-            break
-        yield text[start:end]
-        start = end
-    yield text[start:]
+def _bounded(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """A batch's ids and texts, in runs of a bounded size."""
+    held, n_bytes = [], 0
+    for done, text in enumerate(batch["text"], start=1):
+        held.append(text.as_py() or b"")
+        n_bytes += len(held[-1])
+        if n_bytes >= _TEXT_BYTES_AT_ONCE or done == batch.num_rows:
+            yield batch["doc_id"][done - len(held) : done], held
+            held, n_bytes = [], 0
 
 
-def _as_rank_encoding(described: dict) -> tiktoken.Encoding | None:
-    """The tokenizer as ranked byte strings, if it is a byte-level BPE whose ids are its ranks."""
+def _byte_ranks(described: dict) -> dict[bytes, int] | None:
+    """The vocabulary as byte strings, if it is a plain byte-level BPE whose ids are its ranks."""
     model, splitter = described["model"], described["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if (
@@ -136,10 +183,7 @@ def _as_rank_encoding(described: dict) -> tiktoken.Encoding | None:
         return None
     hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
     as_byte = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(hidden, start=256))
-    ranks = {
+    return {
         token.translate(as_byte).encode("latin-1"): vocabulary[token]
         for token in [*map(chr, as_byte), *merged]
     }
-    return tiktoken.Encoding(
-        "ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
-    )
