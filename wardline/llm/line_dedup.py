@@ -22,7 +22,6 @@ from wardline.llm.documents import (
     DOCUMENT_KEY,
     ROW,
     SPACE,
-    WORD,
     document_key,
     keyed_rows,
     let,
@@ -57,8 +56,9 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     templates = _templates(lines, rules)
     matched = look_up_stored(lines.drop("tokens", "leaf"), templates, ["shape"], "id_hash")
     matched = materialize(matched.where(F.col("template").isNotNull()).drop("shape"))
-    spread = matched.groupBy("template").agg(
-        F.count_distinct("text_hash").alias("n_documents"), F.min("doc_id").alias("first_id")
+    per_text = matched.groupBy("template", "text_hash").agg(F.min("doc_id").alias("doc_id"))
+    spread = per_text.groupBy("template").agg(
+        F.count("*").alias("n_documents"), F.min("doc_id").alias("first_id")
     )
     recurring = materialize(spread.where(F.col("n_documents") >= rules.min_documents))
     found = look_up_stored(matched, recurring, ["template"], "id_hash")
