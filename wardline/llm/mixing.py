@@ -122,7 +122,8 @@ def mix_sources(
     sized = counted.drop("source").join(sources, "source_hash")
     whole_targets = np.array([round(target) for target in targets], np.int64)
     schedule = Schedule(np.array(sizes, np.int64), whole_targets, block_words, shard_blocks, seed)
-    slots = schedule.slots(spark, shuffle_tasks(spark))
+    # Spark sizes the slots by their few shards, and would broadcast them however many they are.
+    slots = schedule.slots(spark, shuffle_tasks(spark)).hint("merge")
     filled = _block_parts(sized, block_words, seed).join(slots, ["source_no", "block"])
     spans = filled.withColumn("n_words", F.least("available", F.col("n_words") - F.col("offset")))
     return Mixture(docs, sized, spans.where(F.col("n_words") > 0).drop("available"))
