@@ -36,7 +36,11 @@ PATTERNS = (
     SecretPattern("access", r"(AKIA[A-Z0-9]{16,})"),
     SecretPattern("hex", r"([0-9a-f]{24,})"),
 )
-CANDIDATE = SecretPattern("random", r"([A-Za-z0-9+/_-]{20,}={0,2})")
+# A run that mixes the signs of base64 and base64url, as a path may, is cut into runs of either.
+CANDIDATE = SecretPattern(
+    "random",
+    r"(?=[\w+/-]{20})((?:[\w-]{20,}+(?![+/])|[A-Za-z0-9+/]{20,}|[\w-]{20,})={0,2})",
+)
 FALSE_DISCOVERY_RATE = 0.05
 
 _KINDS = [pattern.kind for pattern in (*PATTERNS, CANDIDATE)]
@@ -83,7 +87,7 @@ def _span(pattern: SecretPattern) -> Callable[[Column, Column], Column]:
 def _tested_span(token: Column, end: Column) -> Column:
     """A candidate's span, its length band (half an octave), and its p-value in steps below 1."""
     p_value = let(F.rtrim(token, F.lit("=")), lambda bare: battery(bare)["p_value"])
-    bounded = F.greatest(F.coalesce(p_value, F.lit(1.0)), F.lit(_LEAST_P_VALUE))
+    bounded = F.greatest(p_value, F.lit(_LEAST_P_VALUE))
     return F.struct(
         _span(CANDIDATE)(token, end).alias("span"),
         F.floor(2 * F.log2(F.length(token))).alias("band"),
