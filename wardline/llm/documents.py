@@ -32,8 +32,8 @@ def or_empty(text: Column | str) -> Column:
 
 
 def strings(texts: pa.Array) -> Iterator[str]:
-    """A batch's texts one at a time, with null counted as empty."""
-    return (text.as_py() or "" for text in texts)
+    """A batch's texts one at a time, with null counted as empty and invalid bytes replaced."""
+    return (str(text.as_buffer() or b"", "utf-8", "replace") for text in texts)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -61,6 +61,8 @@ _MARKUP = re.compile(
 )
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in _RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read numbers of thousands of digits, and none of them is a character.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes such as "has-sidebar" describe an element's surroundings or subject, not the element.
 _MODIFIERS = ("has-", "with-", "no-", "tag-", "category-")
@@ -141,7 +143,7 @@ class _Page:
             self.roles, self.depth, self.levels_shared = roles, depth, self.lowest_since
         self.roles &= roles
         self.is_at_line_start &= raw.isspace()
-        self.parts.append(unescape(raw))
+        self.parts.append(unescape(_ENDLESS_REFERENCE.sub("&#0", raw)) if "&" in raw else raw)
         if roles & ROLE["link"]:
             self.link_chars += len(self.parts[-1])
 

@@ -3,7 +3,7 @@
 import os
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import language, secret_scan, url_filter
@@ -16,6 +16,7 @@ from wardline.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from wardline.llm.simhash import near_duplicate_groups
 from wardline.llm.tokenizing import token_pieces
 from wardline.llm.url_filter import ALLOW, BLOCK, Rule
+from wardline.llm.winnowing import winnow
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -79,7 +80,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = secret_scan.find_secrets(read_documents(spark, folder))
     by_pattern = F.filter("spans", lambda span: span["kind"] != secret_scan.CANDIDATE.kind)
 
-    def count(kind: str):
+    def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint")
 
     return found.select(
@@ -90,6 +91,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's winnowed ``hashes`` and their ``positions``."""
+    docs = read_documents(spark, folder)
+    return docs.select("doc_id", winnow("text").alias("chosen")).select("doc_id", "chosen.*")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text."""
     pages = read_pages(spark, folder)
