@@ -26,7 +26,7 @@ from wardline.sources.scratch import materialize, new_folder
 PENALTY = 0.005
 TREE_DEPTH = 3
 N_TREES = 20
-MIN_NODE_SHARE = 0.005
+MIN_NODE_SHARE = 0.02
 
 # Fitting makes many short passes, in which a task with few rows costs more than it saves.
 _MIN_ROWS_PER_TASK = 20_000
