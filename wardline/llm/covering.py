@@ -6,17 +6,21 @@ such vector: the bits whose own vector has an odd product with it. Any ``radius`
 dimensions to meet every vector, so some mask hides them all and the pair shares a bucket there.
 
 Pairs never become rows. A task compares the members of a bucket and returns a spanning forest of
-their links. A crowded bucket is cut into tiles, and each pair of tiles is a bounded cell of work
-for some task, so nothing is capped and no bucket has to fit in one place.
+their links. A crowded bucket is cut into a few tiles, and each pair of tiles is a bounded cell of
+work for some task. One that would need more tiles than there are masks is covered again, by another
+family of masks. So nothing is capped, no bucket has to fit in one place, and the work for a
+fingerprint has a bound that the size of its group doesn't move.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.shaping import stack
 from wardline.operators.skew import look_up_stored
 from wardline.sources.scratch import materialize
 
@@ -25,14 +29,12 @@ TILE_SIZE = 512
 _ROWS_AT_ONCE = 1 << 18
 
 
-def covering_masks(radius: int) -> list[int]:
+def covering_masks(radius: int, family: int = 0) -> list[int]:
     """Signed 64-bit masks, of which at least one hides any ``radius`` bits."""
-    vectors = range(1, 2 ** (radius + 1))
-    masks = [
-        sum(((vectors[bit % len(vectors)] & vector).bit_count() & 1) << bit for bit in range(64))
-        for vector in vectors
-    ]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    random, vectors = np.random.default_rng(family), np.arange(1, 2 ** (radius + 1))
+    of_bits = random.permutation(np.resize(random.permutation(vectors), 64))
+    is_shown = np.bitwise_count(vectors[:, None] & of_bits) & 1
+    return np.packbits(is_shown, bitorder="little").view("<i8").tolist()
 
 
 def links_within(fingerprints: DataFrame, radius: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -40,31 +42,42 @@ def links_within(fingerprints: DataFrame, radius: int, tile_size: int = TILE_SIZ
 
     ``fingerprints`` is a stored table of distinct values in a bigint column ``fingerprint``.
     """
-    masks = F.lit(covering_masks(radius)).cast("array<bigint>")
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    masked = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-    members = masked.select("fingerprint", bucket.alias("bucket"))
-    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > tile_size))
-    n_tiles = F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1))
-    tiled = look_up_stored(members, crowded, ["bucket"], "fingerprint").select(
-        "fingerprint",
-        "bucket",
-        F.pmod(F.xxhash64("fingerprint"), n_tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("other_tile"),
-    )
-    tiles = ["tile", "other_tile"]
-    # Cells whose hashes collide are merely compared together.
-    cell = F.xxhash64("bucket", F.least(*tiles), F.greatest(*tiles))
-    cells = tiled.select(cell.alias("cell"), "fingerprint")
+    uncovered, cells = fingerprints.select("fingerprint", F.lit(0).alias("bucket")), []
+    for family in count():
+        masks = covering_masks(radius, family)
+        members = _in_buckets(uncovered, masks)
+        sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+        crowded = materialize(sizes.where(F.col("n_tiles") > 1))
+        sized = look_up_stored(members, crowded, ["bucket"], "fingerprint").fillna({"n_tiles": 1})
+        is_huge = F.col("n_tiles") > len(masks)
+        cells.append(_in_cells(sized.where(~is_huge)))
+        if crowded.where(is_huge).isEmpty():
+            break
+        uncovered = materialize(sized.where(is_huge))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell_ids, values in _whole_cells(batches):
             yield _spanning_forest(cell_ids, values, radius)
 
-    in_order = cells.repartition("cell").sortWithinPartitions("cell")
+    in_order = stack(cells).repartition("cell").sortWithinPartitions("cell")
     return in_order.mapInArrow(link, "a bigint, b bigint")
 
 
+def _in_buckets(rows: DataFrame, masks: list[int]) -> DataFrame:
+    """Each fingerprint once per mask, in the part of its bucket that agrees with it there."""
+    mask = F.posexplode(F.lit(masks).cast("array<bigint>")).alias("table", "mask")
+    bucket = F.xxhash64("bucket", "table", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return rows.select("*", mask).select("fingerprint", bucket.alias("bucket"))
+
+
+def _in_cells(members: DataFrame) -> DataFrame:
+    """Each member once per pair of tiles that holds it. Colliding cells are compared together."""
+    tile, other = F.pmod(F.xxhash64("fingerprint"), "n_tiles"), F.col("other")
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    cell = F.xxhash64("bucket", F.least(tile, other), F.greatest(tile, other))
+    return paired.select(cell.alias("cell"), "fingerprint")
+
+
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Sorted cells and their fingerprints in bounded runs, cut only between cells."""
     held, n_held = [], 0
