@@ -46,12 +46,12 @@ def number_blocks(
     """Number rows from 1 that already lie in order within blocks, such as a file's splits.
 
     The ``block`` columns identify a block and are dropped; ``order`` orders the blocks by them. A
-    block must be an unbroken run of rows in one task.
+    block must be an unbroken run of rows in one task. Only one count per block is summed in order.
     """
     slotted = _with_slots(rows)
-    counted = with_running_sums(_runs(slotted, block), [], order, ["n_rows"])
-    shift = F.col("running_n_rows") - F.col("n_rows") + 1 - F.col("first_slot")
-    shifts = materialize(counted.select(*block, shift.alias(_SHIFT)))
+    rows_before = F.sum("n_rows").over(Window.orderBy(*order)) - F.col("n_rows")
+    shift = (rows_before + 1 - F.col("first_slot")).alias(_SHIFT)
+    shifts = materialize(_runs(slotted, block).select(*block, shift))
     numbered = slotted.join(broadcast_if_small(shifts), list(block))
     return numbered.withColumn(name, F.col(_SLOT) + F.col(_SHIFT)).drop(*block, _SLOT, _SHIFT)
 

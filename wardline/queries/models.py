@@ -139,11 +139,11 @@ def model_release_check(spark: SparkSession, folder: str) -> DataFrame:
         spark, lambda: training.run_training(data, people, f"{output}/training"), develop_challenger
     )
     trained = [f"{output}/training/models/{name}" for name in (training.BASELINE, training.PRIMARY)]
-    return stack(release.read_review(spark, path) for path in (*trained, challenger)).select(
-        *("model", "dimension", "segment", "n_rows", "n_positive", "n_flagged"),
-        *("flag_recall", "flag_precision", "outcome_rate", F.col("mean_score").alias("mean_p")),
-        *("other_recall", "under_flagged", "calibrated", "status"),
-    )
+    reviews = stack(release.read_review(spark, path) for path in (*trained, challenger))
+    counts = ["n_rows", "n_positive", "n_flagged"]
+    rates = ["flag_recall", "flag_precision", "outcome_rate", F.col("mean_score").alias("mean_p")]
+    verdicts = ["other_recall", "under_flagged", "calibrated", "status"]
+    return reviews.select("model", "dimension", "segment", *counts, *rates, *verdicts)
 
 
 def monthly_scoring(spark: SparkSession, folder: str) -> DataFrame:

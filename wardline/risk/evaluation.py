@@ -99,16 +99,8 @@ def fairness_report(banded: DataFrame, attributes: DataFrame, by: Sequence[str]
     ``attributes`` is ``circumstances.protected_attributes``. One threshold serves all segments,
     so a low recall shows that a group is under-flagged.
     """
-    flags = _flag_metrics(_is_high())
     segments = _by_protected_segment(banded, attributes)
-    return segments.groupBy(*by, "dimension", "segment").agg(
-        F.count("*").alias("n_rows"),
-        flags["n_positive"].alias("n_positive"),
-        flags["n_flagged"].alias("n_flagged"),
-        flags["recall_at_k"].alias("flag_recall"),
-        flags["precision_at_k"].alias("flag_precision"),
-        *_calibration(),
-    )
+    return segments.groupBy(*by, "dimension", "segment").agg(*_fairness_measures())
 
 
 def under_flagging(banded: DataFrame, attributes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -117,48 +109,41 @@ def under_flagging(banded: DataFrame, attributes: DataFrame, by: Sequence[str] =
     One event labels up to twelve monthly rows of a person, so the standard error counts people
     rather than rows. That errs on the side of raising no alert.
     """
-    dimension = Window.partitionBy(*by, "dimension")
+    figures = fairness_with_alerts(banded.where(F.col("label") == 1), attributes, by)
+    counts = ["n_positive", "n_persons", "n_caught"]
+    recalls = ["flag_recall", F.col("other_recall").alias("others_recall")]
+    return figures.select(*by, "dimension", "segment", *counts, *recalls, "z", "under_flagged")
+
+
+def fairness_with_alerts(
+    banded: DataFrame, attributes: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``fairness_report`` with each segment's ``other_recall``, ``z`` and ``under_flagged``."""
+    dimension, is_positive = Window.partitionBy(*by, "dimension"), F.col("label") == 1
 
     def of_others(count: str) -> Column:
         return F.sum(count).over(dimension) - F.col(count)
 
-    recall, others_recall = F.col("flag_recall"), F.col("others_recall")
-    pooled = F.sum("n_caught").over(dimension) / F.sum("n_positive").over(dimension)
-    per_person = 1 / F.col("n_persons") + F.try_divide(F.lit(1), of_others("n_persons"))
-    z = F.try_divide(recall - others_recall, F.sqrt(pooled * (1 - pooled) * per_person))
-    falls_short = (recall < LEAST_RECALL_RATIO * others_recall) & (z < -LEAST_STANDARD_ERRORS)
+    recall, other_recall = F.col("flag_recall"), F.col("other_recall")
+    pooled = F.try_divide(F.sum("n_caught").over(dimension), F.sum("n_positive").over(dimension))
+    per_person = sum(F.try_divide(F.lit(1), n) for n in ("n_persons", of_others("n_persons")))
+    z = F.try_divide(recall - other_recall, F.sqrt(pooled * (1 - pooled) * per_person))
     has_many = F.least("n_positive", of_others("n_positive")) >= GLARING_POSITIVES
-    falls_short |= (recall < GLARING_RECALL_RATIO * others_recall) & has_many
+    falls_short = (recall < LEAST_RECALL_RATIO * other_recall) & (z < -LEAST_STANDARD_ERRORS)
+    falls_short |= (recall < GLARING_RECALL_RATIO * other_recall) & has_many
     return (
-        _by_protected_segment(banded.where(F.col("label") == 1), attributes)
+        _by_protected_segment(banded, attributes)
         .groupBy(*by, "dimension", "segment")
         .agg(
-            F.count("*").alias("n_positive"),
-            F.count_distinct("person_id").alias("n_persons"),
-            F.count_if(_is_high()).alias("n_caught"),
+            *_fairness_measures(),
+            F.count_distinct(F.when(is_positive, F.col("person_id"))).alias("n_persons"),
+            F.count_if(is_positive & _is_high()).alias("n_caught"),
         )
-        .withColumn("flag_recall", F.col("n_caught") / F.col("n_positive"))
-        .withColumn("others_recall", F.try_divide(of_others("n_caught"), of_others("n_positive")))
+        .withColumn("other_recall", F.try_divide(of_others("n_caught"), of_others("n_positive")))
         .withColumns({"z": z, "under_flagged": falls_short.eqNullSafe(True)})
     )
 
 
-def fairness_with_alerts(
-    banded: DataFrame, attributes: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """The ``fairness_report`` with each segment's ``other_recall``, ``z`` and ``under_flagged``."""
-    segment, dimension = [*by, "dimension", "segment"], Window.partitionBy(*by, "dimension")
-    verdicts = under_flagging(banded, attributes, by)
-    tested = verdicts.select(*segment, "n_caught", "z", "under_flagged")
-    caught, positive = (F.sum(n).over(dimension) - F.col(n) for n in ("n_caught", "n_positive"))
-    return (
-        fairness_report(banded, attributes, by)
-        .join(tested, segment, "left")
-        .fillna({"n_caught": 0, "under_flagged": False})
-        .withColumn("other_recall", F.try_divide(caught, positive))
-    )
-
-
 def alerts(figures: DataFrame) -> DataFrame:
     """The under-flagged segments of ``fairness_with_alerts``, with the thresholds that apply."""
     thresholds = {
@@ -185,6 +170,18 @@ def control_chart(banded: DataFrame) -> DataFrame:
     return metrics.withColumns(limits).withColumn("alert", is_low.eqNullSafe(True))
 
 
+def _fairness_measures() -> list[Column]:
+    flags = _flag_metrics(_is_high())
+    return [
+        F.count("*").alias("n_rows"),
+        flags["n_positive"].alias("n_positive"),
+        flags["n_flagged"].alias("n_flagged"),
+        flags["recall_at_k"].alias("flag_recall"),
+        flags["precision_at_k"].alias("flag_precision"),
+        *_calibration(),
+    ]
+
+
 def _by_protected_segment(rows: DataFrame, attributes: DataFrame) -> DataFrame:
     dimensions = {
         "deprivation_decile": F.col("deprivation_decile"),
