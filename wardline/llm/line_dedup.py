@@ -13,6 +13,7 @@ The first pass over the texts yields only a hash per line. Only lines in leaves
 documents reach are read again and compared.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -88,19 +89,27 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
         F.collect_set(F.when(~F.col("is_first"), line_no)).alias("seen_before"),
     )
     marked = keyed_rows(docs).join(broadcast_if_small(materialize(findings)), DOCUMENT_KEY, "left")
-    text, lines = F.col(f"{ROW}.text"), F.col("lines")
+    cleaned = let(F.split(f"{ROW}.text", "\n"), lambda lines: _cleaned(lines, docs.columns))
+    # No filter is pushed through a generator, so a text is rewritten once whatever follows.
+    return marked.select(F.inline(F.array(cleaned)))
+
+
+def _cleaned(lines: Column, columns: list[str]) -> Column:
+    """One document's result. Its ``recurring`` and ``seen_before`` are null if nothing recurs."""
+    text = F.col(f"{ROW}.text")
     recurring_chars = F.aggregate("recurring", F.lit(0), lambda n, at: n + F.length(lines[at]))
     is_copy = recurring_chars > F.length(text) / 2
-    dropped = F.when(is_copy, F.col("seen_before")).otherwise(F.col("recurring"))
-    decided = marked.withColumn("lines", F.split(text, "\n")).withColumn("dropped", dropped)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-    cleaned = F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
-    rewritten = decided.withColumn("cleaned", F.coalesce(cleaned, text))
-    return rewritten.select(
-        with_text(F.col(ROW), F.col("cleaned"), docs.columns).alias(ROW),
-        F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint").alias("n_lines_dropped"),
-    )
+
+    def without(dropped: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        rest = F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
+        return F.struct(
+            with_text(F.col(ROW), F.coalesce(rest, text), columns).alias(ROW),
+            F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint").alias("n_lines"),
+            F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint").alias("n_lines_dropped"),
+        )
+
+    return let(F.when(is_copy, F.col("seen_before")).otherwise(F.col("recurring")), without)
 
 
 def _lines_in_shared_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -184,7 +193,7 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 def _generalised(tokens: Column, constant: Column) -> Column:
     """The tokens as one line, with a wildcard at every position that isn't constant."""
 
-    def placed(positions: Column, token) -> Column:
+    def placed(positions: Column, token: Callable[[Column], Column]) -> Column:
         return F.transform(positions, lambda at: F.struct(at.alias("at"), token(at).alias("token")))
 
     variable = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), constant)
