@@ -11,7 +11,7 @@ from wardline.llm.bilstm import BiLstm
 from wardline.llm.documents import read_pages
 from wardline.llm.html_blocks import block_vectors, leaf_blocks
 from wardline.llm.html_extraction import main_text, train_labeller
-from wardline.llm.html_labels import Layout
+from wardline.llm.html_labels import Layout, labels_from_markup
 from wardline.sources.tables import small_table
 
 ARTICLE = ["A title", prose(60, 1) + ".", "Short.", prose(25, 2) + "."]
@@ -26,6 +26,8 @@ LAYOUTS = {
     "classes": f"<body class='has-sidebar'><div class=cookie-bar>{OTHER}</div><div id=menu>{LINKS}"
     f"</div><div class='post has-comments'>{BODY}</div><div class=sidebar>{OTHER}</div>",
     "bare": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}<p>&copy; Site</p></div>",
+    "teasers": f"<div class=story>{BODY}</div><section>"
+    + f"<article><h3><a href=/more>Read this too</a></h3>{OTHER}</article>" * 3,
     "table": f"<table><tr><td>{LINKS}<td>{BODY}</table>",
     "alone": BODY,
 }
@@ -57,6 +59,14 @@ def test_blocks_are_what_a_browser_shows(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
+def test_only_a_page_with_one_clear_article_gives_labels():
+    def labels(page: str) -> list[bool]:
+        return labels_from_markup(page, leaf_blocks(page))
+
+    assert labels(f"<p>Menu<article>{BODY}<div class=ad>Buy") == [False, *[True] * 4, False]
+    assert labels(LAYOUTS["teasers"]) == labels(f"<article>{BODY}{LINKS}") == labels(BODY) == []
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     sequences = [chance.normal(size=(length, 3)) for length in (2, 5, 1, 5)]

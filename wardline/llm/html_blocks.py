@@ -48,7 +48,8 @@ _UNSEEN = {"button", "audio", "video", "canvas", "object"}
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "a": {"a"}}
 _SIBLINGS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-ROLE = {role: 1 << at for at, role in enumerate([*_BLOCK_ROLES, "content", "furniture", "link"])}
+_OTHER_ROLES = ("content", "furniture", "link", "later_article")
+ROLE = {role: 1 << at for at, role in enumerate([*_BLOCK_ROLES, *_OTHER_ROLES])}
 _HIDDEN = 1 << len(ROLE)
 _ROLE_OF_TAG = {tag: ROLE[role] for role, tags in _BLOCK_ROLES.items() for tag in tags.split()}
 _ROLE_OF_WORD = dict.fromkeys(CONTENT_WORDS, ROLE["content"]) | {"header": ROLE["header"]}
@@ -132,7 +133,7 @@ class _Page:
 
     def __init__(self):
         self.blocks, self.parts, self.link_chars, self.is_at_line_start = [], [], 0, False
-        self.path, self.n_open = [("", 0, 0)], Counter()
+        self.path, self.n_open, self.has_article = [("", 0, 0)], Counter(), False
         self.roles = self.depth = self.depth_before = self.lowest_since = self.levels_shared = 0
 
     def add_text(self, raw: str) -> None:
@@ -171,6 +172,9 @@ class _Page:
         _, roles, depth = self.path[-1]
         if name == "main":
             roles &= ~(ROLE["furniture"] | ROLE["form"])
+        elif name == "article":
+            roles |= ROLE["later_article"] * self.has_article
+            self.has_article = True
         elif name == "a":
             roles |= ROLE["link"]
         elif name in _UNSEEN:

@@ -38,11 +38,11 @@ def train_labeller(
     Pages are chosen by a hash of their html, among those of up to ``MAX_TRAINING_PAGE_BYTES``.
     Without any text, as from an empty table, the labeller learns from the layouts' structure alone.
     """
-    sample = [leaf_blocks(html) for html in _sample(pages, max_pages)]
-    words = [word for blocks in sample for block in blocks for word in block.text.split()]
+    sample = {html: leaf_blocks(html) for html in _sample(pages, max_pages)}
+    words = [word for blocks in sample.values() for block in blocks for word in block.text.split()]
     layouts = [Layout(words or _STAND_IN_WORDS, seed).page() for seed in range(n_layouts)]
     labelled = [(leaf_blocks(layout.html), layout.labels) for layout in layouts]
-    labelled += [(blocks, labels_from_markup(blocks) or []) for blocks in sample]
+    labelled += [(blocks, labels_from_markup(html, blocks)) for html, blocks in sample.items()]
     sequences, labels = [], []
     for blocks, answers in labelled:
         for start in range(0, len(answers), _TRAINING_SEQUENCE_BLOCKS):

@@ -7,8 +7,9 @@ only a block's words, links and neighbours tell what it is.
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
+from itertools import compress
 from typing import NamedTuple
 
 from wardline.llm.html_blocks import CONTENT_WORDS, FURNITURE_WORDS, ROLE, Block
@@ -27,15 +28,25 @@ class Fragment(NamedTuple):
     labels: list[bool]
 
 
-def labels_from_markup(blocks: Sequence[Block]) -> list[bool] | None:
-    """Whether each block is in an ``article`` and outside its furniture; None if none is."""
+def labels_from_markup(html: str, blocks: Sequence[Block]) -> list[bool]:
+    """Whether each block is in the ``article`` and outside its furniture.
+
+    Sites also use that tag for teasers and comments, and put lists of links into it. So a page gets
+    no labels unless it has one article, which holds the title and no block that is mostly a link.
+    """
 
     def is_main(roles: int) -> bool:
         in_header = roles & ROLE["header"] and not roles & ROLE["title"]
         return bool(roles & ROLE["article"]) and not roles & _AROUND_CONTENT and not in_header
 
     labels = [is_main(block.roles) for block in blocks]
-    return labels if any(labels) else None
+    main = list(compress(blocks, labels))
+    is_clear = (
+        html.lower().count("<article") == 1
+        and any(block.roles & ROLE["title"] for block in main)
+        and all(block.link_share <= 0.5 for block in main)
+    )
+    return labels if is_clear else []
 
 
 class Layout:
@@ -50,8 +61,10 @@ class Layout:
         has_article = "bare" in self.styles or self._chance(0.92)
         middle = [
             *self._some(0.15, self._menu, self._advert),
+            *self._some(0.06, self._teasers),
             *(self._article() if has_article else []),
             *self._some(0.35, self._comments, self._sidebar),
+            *self._some(0.15, self._teasers),
         ]
         if self._chance(0.3):
             middle = [self._marked("main", CONTENT_WORDS, middle)]
@@ -84,6 +97,7 @@ class Layout:
         title = [self._block(title_tag, 1, 12, True)] * self._chance(0.85)
         if "tags" in self.styles and title_tag == "h1" and self._chance(0.2):
             title = [_wrapped("header", title + self._some(0.5, self._short_line))]
+        body += self._some(0.08, self._menu)
         body += self._some(inset_chance, self._footer, self._comments)
         if self._chance(0.1):
             return title + body
@@ -129,14 +143,21 @@ class Layout:
         return _wrapped("form", [self._block("p", 1, 14) for _ in self._few(1, 2)])
 
     def _comments(self) -> Fragment:
-        tags = ["div", "li"] if "bare" in self.styles else ["div", "li", "article"]
-        tag, is_signed = self.random.choice(tags), self._chance(0.75)
+        tag, is_signed = self.random.choice(["div", "li", "article"]), self._chance(0.75)
         comments = [
             _wrapped(tag, [self._short_line()] * is_signed + [self._block("p", 3, 65)])
             for _ in self._few(1, 5)
         ]
         heading = [self._block("h3", 1, 3)] * self._chance(0.7)
-        return self._marked(None, FURNITURE_WORDS, heading + comments)
+        return self._marked(None, FURNITURE_WORDS, heading + comments, may_be_bare=tag == "article")
+
+    def _teasers(self) -> Fragment:
+        tag = self.random.choice(["div", "article"])
+        teasers = [
+            _wrapped(tag, [self._block("h3", 2, 9, link=True), self._block("p", 8, 30)])
+            for _ in self._few(2, 4)
+        ]
+        return self._marked("aside", FURNITURE_WORDS, teasers, may_be_bare=True)
 
     def _footer(self) -> Fragment:
         words = self._block(self.random.choice(["span", "p"]), 2, 30)
@@ -178,7 +199,7 @@ class Layout:
         start, length = self.random.randrange(len(self.words)), self.random.randint(least, most)
         return escape(" ".join(self.words[(start + at) % len(self.words)] for at in range(length)))
 
-    def _some(self, chance: float, *makers) -> list[Fragment]:
+    def _some(self, chance: float, *makers: Callable[[], Fragment]) -> list[Fragment]:
         return [make() for make in makers if self._chance(chance)]
 
     def _few(self, least: int, most: int) -> range:
