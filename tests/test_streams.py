@@ -6,10 +6,11 @@ from datetime import date, datetime
 import pytest
 
 from tests.support.awkward import awkward_tables
-from tests.support.people import data_line, delivery, event
+from tests.support.people import change, data_line, delivery, event, person
 from tests.support.results import assert_matches_sql, rows_of
 from tests.support.stops import stopped_at
-from tests.support.tables import table, write_rows
+from tests.support.tables import table, write_rows, write_tables
+from wardline.operators.extract import KeySource
 from wardline.queries import streams_sql
 from wardline.queries.settings import OUTCOME
 from wardline.sources.run_log import RunLog
@@ -92,3 +93,11 @@ def test_ids_are_remembered_past_empty_batches_and_before_1970(spark, tmp_path):
         fresh = seen.new_rows(table(spark, "care_events", rows), batch_id)
         seen.remember(fresh, batch_id)
         assert rows_of(fresh, "event_id") == expected
+
+
+def test_the_extract_stream_follows_the_key_source(spark, folders, tmp_path):
+    tables = write_tables(tmp_path / "tables", person=[person(1)])
+    job = ExtractStream(spark, *folders, tables, KeySource.PERSON_ID)
+    land(job, [change(1, "person", 1, "I")])
+    job.catch_up()
+    assert rows_of(job.target.read(), "op", "UPN") == [("upsert", "1")]

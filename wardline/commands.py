@@ -363,10 +363,15 @@ def stratify(
 
 
 def stream_extract(
-    spark: SparkSession, landing: str, tables: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    tables: str,
+    output: str,
+    key: KeySource = KeySource.UPN,
+    interval: str | None = None,
 ) -> None:
     """Keep a delta extract current from the change feed."""
-    ExtractStream(spark, landing, output, tables).start(interval).awaitTermination()
+    ExtractStream(spark, landing, output, tables, key).start(interval).awaitTermination()
 
 
 def stream_deliveries(
