@@ -1,9 +1,7 @@
-import os
-
 import pytest
 
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
-from wardline.llm.queries import TOKENIZER_FILE
+from wardline.llm import queries
 from wardline.operators.skew import MAX_BROADCAST_SETTING
 
 
@@ -19,7 +17,7 @@ def no_docs(spark):
 
 @pytest.fixture(scope="session")
 def tokenizer_file():
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return queries.tokenizer_file()
 
 
 @pytest.fixture

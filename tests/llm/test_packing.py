@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tests.support.results import rows_of
 from wardline.llm.cutting_stock import plan_patterns, solve_relaxation
-from wardline.llm.packing import assemble_sequences, pack_pieces
+from wardline.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from wardline.llm.tokenizing import Encoder, token_pieces
 
 
@@ -106,5 +107,11 @@ def test_sequences_unpack_to_every_documents_ids(spark, tokenizer_file, large_sc
     assert sum(filled.values()) >= 0.995 * 64 * len(sequences)
 
 
+def test_tokenizing_twice_gives_the_same_pieces_in_the_same_places(odd_docs, tokenizer_file):
+    carried = pack_pieces(token_pieces(odd_docs, tokenizer_file, 64), 64)
+    packed = pack_documents(odd_docs, tokenizer_file, 64)
+    assert rows_of(packed, *carried.columns) == rows_of(carried)
+
+
 def test_an_empty_table_gives_no_sequences(no_docs, tokenizer_file):
     assert assemble_sequences(pack_pieces(token_pieces(no_docs, tokenizer_file, 1024))).isEmpty()

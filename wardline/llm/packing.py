@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from wardline.functions.aggregates import whole_division
 from wardline.llm.cutting_stock import Pattern, plan_patterns
+from wardline.llm.documents import DOCUMENT_KEY, ROW, document_key, keyed_rows, one_row_per
+from wardline.llm.tokenizing import ID_BYTES, cut_into_pieces, tokenized, with_ids
 from wardline.operators.ordering import with_rank
 from wardline.sources.scratch import as_parquet
 from wardline.sources.tables import small_table
@@ -25,6 +27,24 @@ _PLACES = (
 )
 
 
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """What ``pack_pieces`` makes of the documents' ``token_pieces``, with far less disk.
+
+    Ids take more room than their text and compress worse. So the texts are tokenized once for
+    their lengths, shuffled to meet their places, and tokenized again; no id is stored or shuffled.
+    """
+    texts = docs.select("doc_id", "text")
+    measured = tokenized(texts.select("*", *document_key()), tokenizer_file)
+    placed = pack_pieces(cut_into_pieces(measured, capacity).drop("ids"), capacity)
+    place = F.struct("start", "length", "doc_tokens", "sequence_id", "offset")
+    places = placed.groupBy(*DOCUMENT_KEY).agg(F.collect_list(place).alias("places"))
+    met = one_row_per(keyed_rows(texts), DOCUMENT_KEY).join(places, DOCUMENT_KEY)
+    tokens = tokenized(met.select(f"{ROW}.*", "places"), tokenizer_file)
+    return tokens.select("doc_id", F.inline(with_ids(F.col("places"), F.col("ids"))))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``start`` and ``length``.
 
@@ -63,7 +83,7 @@ def assemble_sequences(packed: DataFrame, capacity: int = SEQUENCE_TOKENS) -> Da
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return gathered.select(
         "sequence_id",
-        F.rpad(ids, 4 * capacity, F.lit(b"\0")).alias("ids"),
+        F.rpad(ids, ID_BYTES * capacity, F.lit(b"\0")).alias("ids"),
         "n_tokens",
         F.col("pieces.offset").alias("offsets"),
     )

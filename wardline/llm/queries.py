@@ -65,8 +65,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of every document lies in the packed sequences."""
-    return packing_manifest(read_documents(spark, folder))
+    """Where every piece of every document lies in the packed sequences, and its ids' checksum."""
+    pieces = token_pieces(read_documents(spark, folder), tokenizer_file(), SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,9 +122,6 @@ def training_mixture(docs: DataFrame) -> Mixture:
     return mix_sources(docs, weigh, MIX_BUDGET, MIX_MAX_EPOCHS)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The packed pieces with a checksum for their ids. The folder defaults to ``TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, path, SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+def tokenizer_file(folder: str | None = None) -> str:
+    """The path of the production tokenizer. Its folder defaults to ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

@@ -11,11 +11,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from wardline.llm.documents import let
+
 SEPARATOR_ID = 0
+ID_BYTES = 4
 
 # How a byte-level pre-tokenizer splits text, and the bytes that stand for themselves in its
 # vocabulary. The other bytes take the code points from 256 on.
@@ -26,7 +30,7 @@ _STARTS_WORD = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), [0xC2, 0xE
 _ENDLESS_WORD_BYTES = 1 << 15
 _WORDS_AT_ONCE = 1 << 12
 _TEXT_BYTES_AT_ONCE = 1 << 23
-_PIECE_DOCUMENTS = 256
+_ROWS_AT_ONCE = 256
 
 
 class Encoder:
@@ -118,51 +122,64 @@ def token_pieces(
     a document of its own, even if it is repeated or its id is null. Other columns are ignored, and
     an empty table gives no pieces.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    separator = np.array([separator_id], "<u4")
+    texts = docs.select("doc_id", "text")
+    return cut_into_pieces(tokenized(texts, tokenizer_file, separator_id), max_tokens)
+
+
+def tokenized(rows: DataFrame, tokenizer_file: str, separator_id: int = SEPARATOR_ID) -> DataFrame:
+    """The rows with their ``ids``, separator included, and ``n_tokens`` in place of ``text``."""
+    definition = rows.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    separator = separator_id.to_bytes(ID_BYTES, "little")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for others, texts in _bounded(batches):
             encoder = encoder or Encoder(definition.value)
-            for ids, texts in _bounded(batch):
-                encoded = encoder.encode(texts)
-                for start in range(0, len(texts), _PIECE_DOCUMENTS):
-                    part = slice(start, start + _PIECE_DOCUMENTS)
-                    ended = [np.concatenate([own, separator], dtype="<u4") for own in encoded[part]]
-                    yield _cut(ids[part], ended, max_tokens)
-
-    texts = docs.select("doc_id", F.make_valid_utf8("text").cast("binary").alias("text"))
-    counts = "start bigint, length bigint, doc_tokens bigint"
-    return texts.mapInArrow(tokenize, f"doc_id {texts.dtypes[0][1]}, {counts}, ids binary")
-
-
-def _cut(doc_ids: pa.Array, documents: list[np.ndarray], max_tokens: int) -> pa.RecordBatch:
-    totals = np.array([len(ids) for ids in documents])
-    n_pieces = -(-totals // max_tokens)
-    owner = np.repeat(np.arange(len(totals)), n_pieces)
-    start = (np.arange(len(owner)) - (np.cumsum(n_pieces) - n_pieces)[owner]) * max_tokens
-    ids = [documents[n][first : first + max_tokens].tobytes() for n, first in zip(owner, start)]
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(owner),
-            "start": start,
-            "length": np.minimum(totals[owner] - start, max_tokens),
-            "doc_tokens": totals[owner],
-            "ids": pa.array(ids, pa.binary()),
-        }
-    )
-
-
-def _bounded(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """A batch's ids and texts, in runs of a bounded size."""
-    held, n_bytes = [], 0
-    for done, text in enumerate(batch["text"], start=1):
-        held.append(text.as_py() or b"")
-        n_bytes += len(held[-1])
-        if n_bytes >= _TEXT_BYTES_AT_ONCE or done == batch.num_rows:
-            yield batch["doc_id"][done - len(held) : done], held
-            held, n_bytes = [], 0
+            encoded = encoder.encode(texts)
+            for start in range(0, len(texts), _ROWS_AT_ONCE):
+                part = slice(start, start + _ROWS_AT_ONCE)
+                ended = pa.array([ids.astype("<u4").tobytes() + separator for ids in encoded[part]])
+                counts = pa.array([len(ids) + 1 for ids in encoded[part]])
+                yield others[part].append_column("ids", ended).append_column("n_tokens", counts)
+
+    texts = rows.withColumn("text", F.make_valid_utf8("text").cast("binary"))
+    added = StructType.fromDDL("ids binary, n_tokens bigint")
+    return texts.mapInArrow(tokenize, StructType([*rows.drop("text").schema, *added]))
+
+
+def cut_into_pieces(tokens: DataFrame, max_tokens: int) -> DataFrame:
+    """The ``tokenized`` rows once per piece, with ``start``, ``length`` and ``doc_tokens``."""
+    n_tokens = F.col("n_tokens")
+
+    def piece(start: Column) -> Column:
+        length = F.least(n_tokens - start, F.lit(max_tokens))
+        return F.struct(start.alias("start"), length.alias("length"), n_tokens.alias("doc_tokens"))
+
+    pieces = F.transform(F.sequence(F.lit(0), n_tokens - 1, F.lit(max_tokens)), piece)
+    others = tokens.drop("ids", "n_tokens").columns
+    return tokens.select(*others, F.inline(with_ids(pieces, F.col("ids"))))
+
+
+def with_ids(pieces: Column, ids: Column) -> Column:
+    """An array of pieces with ``start`` and ``length``, each given its part of the ``ids``."""
+
+    def filled(piece: Column, whole: Column) -> Column:
+        first, size = (piece[name].cast("int") * ID_BYTES for name in ("start", "length"))
+        return piece.withField("ids", F.substring(whole, first + 1, size))
+
+    return let(ids, lambda whole: F.transform(pieces, lambda piece: filled(piece, whole)))
+
+
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The texts and the other columns, in runs of a bounded size."""
+    for batch in batches:
+        held, n_bytes = [], 0
+        for done, text in enumerate(batch["text"], start=1):
+            held.append(text.as_py() or b"")
+            n_bytes += len(held[-1])
+            if n_bytes >= _TEXT_BYTES_AT_ONCE or done == batch.num_rows:
+                yield batch.drop_columns("text")[done - len(held) : done], held
+                held, n_bytes = [], 0
 
 
 def _byte_ranks(described: dict) -> dict[bytes, int] | None:
