@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from wardline.llm import language
 from wardline.llm.documents import ROW, WORD, read_documents
 from wardline.llm.line_dedup import drop_recurring_lines
-from wardline.llm.queries import packing_manifest, training_mixture
+from wardline.llm.packing import pack_documents
+from wardline.llm.queries import tokenizer_file, training_mixture
 from wardline.llm.simhash import drop_near_duplicates
 from wardline.sources.scratch import as_parquet
 
@@ -39,8 +40,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its sequence and offset."""
-    return packing_manifest(docs)
+    """Every row's pieces with their ids and places, ready for ``packing.assemble_sequences``."""
+    return pack_documents(docs, tokenizer_file()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
