@@ -110,6 +110,13 @@ def test_held_out_pages_give_exactly_their_articles(spark, council, labeller):
         assert text == "\n".join(filter(None, blocks))
 
 
+def test_pages_without_spaces_can_be_learnt_from(spark):
+    article = ["题目", "文字" * 20_000, "短"]
+    page = "<nav><a>首页</a></nav><article><h1>{}</h1><p>{}<p>{}</article>".format(*article)
+    labeller = train_labeller(small_table(spark, [(page,), (page,), (None,)], "html string"))
+    assert extracted(spark, labeller, [page]) == ["\n".join(article)]
+
+
 def test_odd_pages_and_a_labeller_that_saw_no_page(spark):
     labeller = train_labeller(small_table(spark, [], "html string"))
     paragraphs = [prose(n % 30 + 1, n) for n in range(12_000)]

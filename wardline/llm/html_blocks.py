@@ -116,8 +116,8 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
         buckets = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % _WORD_BUCKETS
         bag[number] = np.bincount(buckets, minlength=_WORD_BUCKETS) / len(words)
         measures[number] = (
-            min(len(words), 10) / 10,
-            min(len(words), 60) / 60,
+            min(len(block.text), 60) / 60,
+            min(len(block.text), 400) / 400,
             block.link_share,
             block.text[-1] in ".!?",
             block.levels_up > 1,

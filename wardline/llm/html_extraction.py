@@ -8,6 +8,7 @@ The labeller has about 8,000 weights and is trained on a bounded sample of the p
 then one pass without a shuffle, in which a task labels the blocks of many pages at once.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import compress, islice
 
@@ -27,6 +28,8 @@ N_LAYOUTS = 3000
 
 _TRAINING_SEQUENCE_BLOCKS = 100
 _BLOCKS_AT_ONCE = 10_000
+# Scripts that use no spaces would otherwise give words as long as paragraphs.
+_LAYOUT_WORD = re.compile(r"\S{1,20}")
 _STAND_IN_WORDS = [str(number) for number in range(1000)]
 
 
@@ -39,7 +42,8 @@ def train_labeller(
     Without any text, as from an empty table, the labeller learns from the layouts' structure alone.
     """
     sample = {html: leaf_blocks(html) for html in _sample(pages, max_pages)}
-    words = [word for blocks in sample.values() for block in blocks for word in block.text.split()]
+    texts = [block.text for blocks in sample.values() for block in blocks]
+    words = [word for text in texts for word in _LAYOUT_WORD.findall(text)]
     layouts = [Layout(words or _STAND_IN_WORDS, seed).page() for seed in range(n_layouts)]
     labelled = [(leaf_blocks(layout.html), layout.labels) for layout in layouts]
     labelled += [(blocks, labels_from_markup(html, blocks)) for html, blocks in sample.items()]

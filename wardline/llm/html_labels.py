@@ -170,7 +170,7 @@ class Layout:
         return _wrapped("ul", [self._block("li", 1, max_words, link=True) for _ in self._few(1, 6)])
 
     def _short_line(self) -> Fragment:
-        return self._block(self.random.choice(["div", "p"]), 1, 6, link=self._chance(0.3))
+        return self._block(self.random.choice(["div", "p", "span"]), 1, 6, link=self._chance(0.3))
 
     def _marked(
         self,
