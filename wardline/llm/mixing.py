@@ -76,7 +76,7 @@ class Mixture:
     def blocks(self) -> DataFrame:
         """Per ``shard`` and ``slot``: the ``source`` and its ``passages`` (doc_id, text)."""
         span = F.struct("shard", "slot", "offset", "first_word", "n_words")
-        drawn = self.spans.groupBy(*_TEXT_KEY).agg(F.collect_list(span).alias("spans"))
+        drawn = self.spans.groupBy("row_id", *_TEXT_KEY).agg(F.collect_list(span).alias("spans"))
         passages = _passages(F.col(f"{ROW}.text"), F.col("spans"))
         with_texts = F.zip_with("spans", passages, lambda span, text: span.withField("text", text))
         rows = self._with_rows(drawn)

@@ -36,10 +36,12 @@ def pack_documents(
     their lengths, shuffled to meet their places, and tokenized again; no id is stored or shuffled.
     """
     texts = docs.select("doc_id", "text")
-    measured = tokenized(texts.select("*", *document_key()), tokenizer_file)
+    # Places are gathered per input partition, which bounds those of an endlessly repeated row.
+    keyed = texts.select("*", *document_key(), F.spark_partition_id().alias("part"))
+    measured = tokenized(keyed, tokenizer_file)
     placed = pack_pieces(cut_into_pieces(measured, capacity).drop("ids"), capacity)
     place = F.struct("start", "length", "doc_tokens", "sequence_id", "offset")
-    places = placed.groupBy(*DOCUMENT_KEY).agg(F.collect_list(place).alias("places"))
+    places = placed.groupBy(*DOCUMENT_KEY, "part").agg(F.collect_list(place).alias("places"))
     met = one_row_per(keyed_rows(texts), DOCUMENT_KEY).join(places, DOCUMENT_KEY)
     tokens = tokenized(met.select(f"{ROW}.*", "places"), tokenizer_file)
     return tokens.select("doc_id", F.inline(with_ids(F.col("places"), F.col("ids"))))
