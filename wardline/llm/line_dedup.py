@@ -28,7 +28,7 @@ from wardline.llm.documents import (
     let,
     with_text,
 )
-from wardline.operators.skew import broadcast_if_small, look_up_stored
+from wardline.operators.skew import broadcast_if_small, look_up, look_up_stored
 from wardline.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -53,24 +53,9 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     Documents with equal texts count once, so exact copies and repeated rows don't make their own
     lines recur. Lines end at line feeds. Blank lines and null texts have no template.
     """
-    lines = materialize(_lines_in_shared_leaves(docs, rules))
-    templates = _templates(lines, rules)
-    matched = look_up_stored(lines.drop("tokens", "leaf"), templates, ["shape"], "id_hash")
-    matched = materialize(matched.where(F.col("template").isNotNull()).drop("shape"))
-    per_text = matched.groupBy("template", "text_hash").agg(F.min("doc_id").alias("doc_id"))
-    spread = per_text.groupBy("template").agg(
-        F.count("*").alias("n_documents"), F.min("doc_id").alias("first_id")
-    )
-    recurring = materialize(spread.where(F.col("n_documents") >= rules.min_documents))
-    found = look_up_stored(matched, recurring, ["template"], "id_hash")
-    return found.where(F.col("n_documents").isNotNull()).select(
-        *DOCUMENT_KEY,
-        "doc_id",
-        "line_no",
-        "template",
-        "n_documents",
-        F.col("doc_id").eqNullSafe(F.col("first_id")).alias("is_first"),
-    )
+    found, templates = _find(docs, rules)
+    written = look_up(found, templates.drop("shape").distinct(), ["template_hash"], "id_hash")
+    return written.drop("template_hash")
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -84,7 +69,8 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     null included, is unchanged, and one that loses everything is empty.
     """
     line_no = F.col("line_no")
-    findings = recurring_lines(docs, rules).groupBy(*DOCUMENT_KEY).agg(
+    found, _ = _find(docs, rules)
+    findings = found.groupBy(*DOCUMENT_KEY).agg(
         F.collect_set(line_no).alias("recurring"),
         F.collect_set(F.when(~F.col("is_first"), line_no)).alias("seen_before"),
     )
@@ -94,6 +80,23 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     return marked.select(F.inline(F.array(cleaned)))
 
 
+def _find(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
+    """The recurring lines with a ``template_hash``, and the templates that the hashes stand for."""
+    lines = materialize(_lines_in_shared_leaves(docs, rules))
+    templates = _templates(lines, rules)
+    places = lines.drop("masked", "leaf")
+    matched = look_up_stored(places, templates.drop("template"), ["shape"], "id_hash")
+    matched = materialize(matched.dropna(subset="template_hash").drop("shape"))
+    per_text = matched.groupBy("template_hash", "text_hash").agg(F.min("doc_id").alias("doc_id"))
+    spread = per_text.groupBy("template_hash").agg(
+        F.count("*").alias("n_documents"), F.min("doc_id").alias("first_id")
+    )
+    recurring = materialize(spread.where(F.col("n_documents") >= rules.min_documents))
+    counted = look_up_stored(matched, recurring, ["template_hash"], "id_hash")
+    marked = counted.withColumn("is_first", F.col("doc_id").eqNullSafe(F.col("first_id")))
+    return marked.dropna(subset="n_documents").drop("first_id"), templates
+
+
 def _cleaned(lines: Column, columns: list[str]) -> Column:
     """One document's result. Its ``recurring`` and ``seen_before`` are null if nothing recurs."""
     text = F.col(f"{ROW}.text")
@@ -113,7 +116,7 @@ def _cleaned(lines: Column, columns: list[str]) -> Column:
 
 
 def _lines_in_shared_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The masked ``tokens``, and their hash ``shape``, of the lines that might recur."""
+    """The lines that might recur: their ``masked`` tokens as one text, and its hash ``shape``."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = docs.select(*document_key(), "text").select(*DOCUMENT_KEY, numbered)
     leaf = let(_tokens(F.col("line")), lambda tokens: _leaf(tokens, rules.leading_tokens))
@@ -135,7 +138,7 @@ def _lines_in_shared_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
             lambda tokens: F.struct(
                 line_no.alias("line_no"),
                 _leaf(tokens, rules.leading_tokens).alias("leaf"),
-                _masked_line(tokens).alias("tokens"),
+                F.array_join(_masked_line(tokens), " ").alias("masked"),
             ),
         )
 
@@ -144,7 +147,7 @@ def _lines_in_shared_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         lambda every: F.transform("wanted", lambda line_no: parsed(line_no, every[line_no])),
     )
     found = chosen.select(*DOCUMENT_KEY, "doc_id", F.inline(picked))
-    return found.withColumn("shape", F.unhex(F.md5(F.array_join("tokens", " "))))
+    return found.withColumn("shape", F.unhex(F.md5("masked")))
 
 
 def _tokens(line: Column) -> Column:
@@ -169,10 +172,9 @@ def _leaf(tokens: Column, leading_tokens: int) -> Column:
 
 def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` of each ``shape`` that has enough common tokens for it to recur."""
-    shapes = materialize(
-        lines.groupBy("shape", "leaf", "tokens").agg(F.count_distinct("text_hash").alias("n"))
-    )
-    field = F.transform("tokens", lambda token, at: F.xxhash64("leaf", at, token))
+    counted = lines.groupBy("shape", "leaf", "masked").agg(F.count_distinct("text_hash").alias("n"))
+    shapes, tokens = materialize(counted), F.split("masked", " ")
+    field = F.transform(tokens, lambda token, at: F.xxhash64("leaf", at, token))
     fields = shapes.select("shape", "n", F.posexplode(field).alias("position", "field"))
     support = fields.groupBy("field").agg(F.sum("n").alias("support"))
     common = materialize(support.where(F.col("support") >= rules.min_documents))
@@ -182,12 +184,13 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         .groupBy("shape")
         .agg(F.sort_array(F.collect_list(F.struct("support", "position")), False).alias("ranked"))
     )
-    n_constants = F.greatest(F.ceil(rules.similarity * F.size("tokens")), F.lit(1)).cast("int")
+    n_constants = F.greatest(F.ceil(rules.similarity * F.size(tokens)), F.lit(1)).cast("int")
     least = F.get("ranked", n_constants - 1)["support"]
     possible = shapes.join(supported, "shape").withColumn("least", least).dropna(subset="least")
     constant = F.filter("ranked", lambda token: token["support"] >= F.col("least"))["position"]
-    template = let(constant, lambda positions: _generalised(F.col("tokens"), positions))
-    return materialize(possible.select("shape", template.alias("template")))
+    template = let(tokens, lambda bound: _generalised(bound, constant))
+    templates = possible.select("shape", template.alias("template"))
+    return materialize(templates.withColumn("template_hash", F.unhex(F.md5("template"))))
 
 
 def _generalised(tokens: Column, constant: Column) -> Column:
