@@ -15,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROW = "row"
 DOCUMENT_KEY = ["id_hash", "text_hash"]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table: doc_id, text, lang, source and n_chars."""
@@ -31,6 +34,17 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def use_small_batches() -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a bound of its own.
+
+    Spark's default lets a batch grow to 64 MB, and both the JVM and Python then keep several
+    buffers of that size outside the heap. No result depends on the setting.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def strings(texts: pa.Array) -> Iterator[str]:
     """A batch's texts one at a time, with null counted as empty and invalid bytes replaced."""
     return (str(text.as_buffer() or b"", "utf-8", "replace") for text in texts)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.bilstm import BiLstm
-from wardline.llm.documents import strings
+from wardline.llm.documents import strings, use_small_batches
 from wardline.llm.html_blocks import Block, block_vectors, leaf_blocks
 from wardline.llm.html_labels import Layout, labels_from_markup
 
@@ -63,6 +63,7 @@ def main_text(html: Column | str, labeller: BiLstm) -> Column:
     or without main text gives an empty text. Broken markup is read as far as it goes, a long page
     is labelled as one sequence, and equal pages give equal texts.
     """
+    use_small_batches()
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:

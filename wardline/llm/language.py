@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.documents import ROW, strings
+from wardline.llm.documents import ROW, strings, use_small_batches
 
 UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 1000
@@ -75,6 +75,7 @@ def learn_profiles(
     equally frequent n-grams rank by code point. An empty table gives no languages. More than
     ``max_languages`` is an error, which bounds what is collected.
     """
+    use_small_batches()
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
     counted = labelled.mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
@@ -101,6 +102,7 @@ def identify_language(
     was learned. Of equally near languages the first by name wins. A long text is counted a stretch
     at a time, so its length doesn't add to the memory needed.
     """
+    use_small_batches()
 
     @F.arrow_udf(_GUESS)
     def guess(texts: pa.Array) -> pa.Array:

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.covering import TILE_SIZE, links_within
-from wardline.llm.documents import DOCUMENT_KEY, ROW, SPACE, document_key, keyed_rows, one_row_per
+from wardline.llm.documents import (
+    DOCUMENT_KEY,
+    ROW,
+    SPACE,
+    document_key,
+    keyed_rows,
+    one_row_per,
+    use_small_batches,
+)
 from wardline.operators.components import connected_components
 from wardline.operators.skew import broadcast_if_small, look_up_stored
 from wardline.sources.scratch import materialize
@@ -36,6 +44,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     words joined by spaces. Repeated shingles count each time. A text with too few words is one
     shingle; one that is null or has no word gets 0. A long text is split a stretch at a time.
     """
+    use_small_batches()
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:

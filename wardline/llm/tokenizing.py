@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from wardline.llm.documents import let
+from wardline.llm.documents import let, use_small_batches
 
 SEPARATOR_ID = 0
 ID_BYTES = 4
@@ -29,7 +29,6 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _STARTS_WORD = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _ENDLESS_WORD_BYTES = 1 << 15
 _WORDS_AT_ONCE = 1 << 12
-_TEXT_BYTES_AT_ONCE = 1 << 23
 _ROWS_AT_ONCE = 256
 
 
@@ -128,15 +127,16 @@ def token_pieces(
 
 def tokenized(rows: DataFrame, tokenizer_file: str, separator_id: int = SEPARATOR_ID) -> DataFrame:
     """The rows with their ``ids``, separator included, and ``n_tokens`` in place of ``text``."""
+    use_small_batches()
     definition = rows.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     separator = separator_id.to_bytes(ID_BYTES, "little")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for others, texts in _bounded(batches):
-            encoder = encoder or Encoder(definition.value)
-            encoded = encoder.encode(texts)
-            for start in range(0, len(texts), _ROWS_AT_ONCE):
+        for batch in batches:
+            encoder, others = encoder or Encoder(definition.value), batch.drop_columns("text")
+            encoded = encoder.encode([text.as_py() or b"" for text in batch["text"]])
+            for start in range(0, len(encoded), _ROWS_AT_ONCE):
                 part = slice(start, start + _ROWS_AT_ONCE)
                 ended = pa.array([ids.astype("<u4").tobytes() + separator for ids in encoded[part]])
                 counts = pa.array([len(ids) + 1 for ids in encoded[part]])
@@ -170,18 +170,6 @@ def with_ids(pieces: Column, ids: Column) -> Column:
     return let(ids, lambda whole: F.transform(pieces, lambda piece: filled(piece, whole)))
 
 
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """The texts and the other columns, in runs of a bounded size."""
-    for batch in batches:
-        held, n_bytes = [], 0
-        for done, text in enumerate(batch["text"], start=1):
-            held.append(text.as_py() or b"")
-            n_bytes += len(held[-1])
-            if n_bytes >= _TEXT_BYTES_AT_ONCE or done == batch.num_rows:
-                yield batch.drop_columns("text")[done - len(held) : done], held
-                held, n_bytes = [], 0
-
-
 def _byte_ranks(described: dict) -> dict[bytes, int] | None:
     """The vocabulary as byte strings, if it is a plain byte-level BPE whose ids are its ranks."""
     model, splitter = described["model"], described["pre_tokenizer"] or {}

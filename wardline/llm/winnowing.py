@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardline.llm.documents import let, strings
+from wardline.llm.documents import let, strings, use_small_batches
 
 GRAM = 20
 WINDOW = 45
@@ -37,6 +37,7 @@ def winnow(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> Column
     """
     if gram < 1 or not 1 <= window <= _LAST_PLACE - _WINDOWS_AT_ONCE:
         raise ValueError("gram and window must be positive, and window below 983,040")
+    use_small_batches()
 
     @F.arrow_udf(_FINGERPRINT)
     def fingerprints(texts: pa.Array) -> pa.Array:
