@@ -109,7 +109,9 @@ def under_flagging(banded: DataFrame, attributes: DataFrame, by: Sequence[str] =
     One event labels up to twelve monthly rows of a person, so the standard error counts people
     rather than rows. That errs on the side of raising no alert.
     """
-    figures = fairness_with_alerts(banded.where(F.col("label") == 1), attributes, by)
+    flags = _flag_metrics(_is_high())
+    measures = [flags["n_positive"].alias("n_positive"), flags["recall_at_k"].alias("flag_recall")]
+    figures = _compared(banded.where(F.col("label") == 1), attributes, by, measures)
     counts = ["n_positive", "n_persons", "n_caught"]
     recalls = ["flag_recall", F.col("other_recall").alias("others_recall")]
     return figures.select(*by, "dimension", "segment", *counts, *recalls, "z", "under_flagged")
@@ -119,29 +121,7 @@ def fairness_with_alerts(
     banded: DataFrame, attributes: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``fairness_report`` with each segment's ``other_recall``, ``z`` and ``under_flagged``."""
-    dimension, is_positive = Window.partitionBy(*by, "dimension"), F.col("label") == 1
-
-    def of_others(count: str) -> Column:
-        return F.sum(count).over(dimension) - F.col(count)
-
-    recall, other_recall = F.col("flag_recall"), F.col("other_recall")
-    pooled = F.try_divide(F.sum("n_caught").over(dimension), F.sum("n_positive").over(dimension))
-    per_person = sum(F.try_divide(F.lit(1), n) for n in ("n_persons", of_others("n_persons")))
-    z = F.try_divide(recall - other_recall, F.sqrt(pooled * (1 - pooled) * per_person))
-    has_many = F.least("n_positive", of_others("n_positive")) >= GLARING_POSITIVES
-    falls_short = (recall < LEAST_RECALL_RATIO * other_recall) & (z < -LEAST_STANDARD_ERRORS)
-    falls_short |= (recall < GLARING_RECALL_RATIO * other_recall) & has_many
-    return (
-        _by_protected_segment(banded, attributes)
-        .groupBy(*by, "dimension", "segment")
-        .agg(
-            *_fairness_measures(),
-            F.count_distinct(F.when(is_positive, F.col("person_id"))).alias("n_persons"),
-            F.count_if(is_positive & _is_high()).alias("n_caught"),
-        )
-        .withColumn("other_recall", F.try_divide(of_others("n_caught"), of_others("n_positive")))
-        .withColumns({"z": z, "under_flagged": falls_short.eqNullSafe(True)})
-    )
+    return _compared(banded, attributes, by, _fairness_measures())
 
 
 def alerts(figures: DataFrame) -> DataFrame:
@@ -170,6 +150,35 @@ def control_chart(banded: DataFrame) -> DataFrame:
     return metrics.withColumns(limits).withColumn("alert", is_low.eqNullSafe(True))
 
 
+def _compared(
+    banded: DataFrame, attributes: DataFrame, by: Sequence[str], measures: Sequence[Column]
+) -> DataFrame:
+    """Each segment's measures, ``n_positive`` and ``flag_recall`` among them, and its verdict."""
+    dimension, is_positive = Window.partitionBy(*by, "dimension"), F.col("label") == 1
+
+    def of_others(count: str) -> Column:
+        return F.sum(count).over(dimension) - F.col(count)
+
+    recall, other_recall = F.col("flag_recall"), F.col("other_recall")
+    pooled = F.try_divide(F.sum("n_caught").over(dimension), F.sum("n_positive").over(dimension))
+    per_person = sum(F.try_divide(F.lit(1), n) for n in ("n_persons", of_others("n_persons")))
+    z = F.try_divide(recall - other_recall, F.sqrt(pooled * (1 - pooled) * per_person))
+    has_many = F.least("n_positive", of_others("n_positive")) >= GLARING_POSITIVES
+    falls_short = (recall < LEAST_RECALL_RATIO * other_recall) & (z < -LEAST_STANDARD_ERRORS)
+    falls_short |= (recall < GLARING_RECALL_RATIO * other_recall) & has_many
+    return (
+        _by_protected_segment(banded, attributes)
+        .groupBy(*by, "dimension", "segment")
+        .agg(
+            *measures,
+            F.count_distinct(F.when(is_positive, F.col("person_id"))).alias("n_persons"),
+            F.count_if(is_positive & _is_high()).alias("n_caught"),
+        )
+        .withColumn("other_recall", F.try_divide(of_others("n_caught"), of_others("n_positive")))
+        .withColumns({"z": z, "under_flagged": falls_short.eqNullSafe(True)})
+    )
+
+
 def _fairness_measures() -> list[Column]:
     flags = _flag_metrics(_is_high())
     return [
