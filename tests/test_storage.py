@@ -71,6 +71,21 @@ def test_upserts_add_up_once_however_they_are_layered(spark, counts, tmp_path, m
     assert table.folders()["9"] == untouched
 
 
+def test_small_batches_are_merged_without_rewriting_larger_layers(spark, counts, tmp_path):
+    def many(n_keys):
+        return spark.range(n_keys).selectExpr("1 AS day", "md5(string(id)) AS key", "1L AS n")
+
+    table = UpsertTable(spark, str(tmp_path), added_up, "day", max_layers=4)
+    table.upsert(many(20_000))
+    table.upsert(many(2_000))
+    larger = table.folders()["1"]
+    for _ in range(5):
+        table.upsert(counts((1, "a", 1)))
+        layers = table.folders()["1"]
+        assert layers[:2] == larger and len(layers) <= 4
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 18_000), (2, 2_000), (5, 1)]
+
+
 def test_a_keyed_table_folds_in_large_layers_and_spares_other_ranges(spark, tmp_path):
     def summed(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
