@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tests.support.results import rows_of
 from wardline.operators import changes
 from wardline.operators.extract import build_extract
+from wardline.operators.skew import MAX_BROADCAST_SETTING
 from wardline.queries import deliveries, inputs, quality
 from wardline.queries.settings import OUTCOME
 from wardline.risk import banding
@@ -80,6 +82,17 @@ def test_events_are_aggregated_before_they_are_shuffled(spark, small_council, pl
         assert "Aggregate" in up_to_shuffle
 
 
+def test_younger_peoples_events_are_dropped_early_only_if_that_needs_no_shuffle(
+    spark, small_council, plan_of, configure
+):
+    thinned = inputs.feature_rows(spark, small_council)
+    assert plan_of(thinned).count("BroadcastHashJoin LeftSemi") == 4
+    configure(MAX_BROADCAST_SETTING, "0")
+    whole = inputs.feature_rows(spark, small_council)
+    assert "LeftSemi" not in plan_of(whole)
+    assert rows_of(thinned) == rows_of(whole)
+
+
 def test_care_packages_are_filtered_by_both_dates_as_they_are_read(
     spark, small_council, plan_of, configure
 ):

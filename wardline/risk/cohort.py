@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import age_on, date_array
 from wardline.functions.text import first_that_applies
+from wardline.operators.skew import fits_broadcast
 
 MIN_AGE = 65
 MAX_PLAUSIBLE_AGE = 110
@@ -112,6 +113,20 @@ def plausible_cohort(person: DataFrame, scoring_dates: Sequence[date]) -> DataFr
     return build_cohort(person, scoring_dates).where(F.col("age") <= MAX_PLAUSIBLE_AGE)
 
 
+def cohort_events(
+    care_events: DataFrame, person: DataFrame, scoring_dates: Sequence[date]
+) -> DataFrame:
+    """At least the events of everyone who is old enough by the last of the scoring dates.
+
+    If those people's ids measure small, the others' events are dropped as they are read. Otherwise
+    that would shuffle every event, so they stay until their aggregates are joined to the cohort.
+    """
+    members = build_cohort(person, [max(scoring_dates)]).select("person_id")
+    if not fits_broadcast(members):
+        return care_events
+    return care_events.join(F.broadcast(members), "person_id", "semi")
+
+
 def with_labels(rows: DataFrame, care_events: DataFrame, outcome: Outcome) -> DataFrame:
     """Add ``label`` (1 or 0) and ``first_event_date``; both are null until the outcome is mature.
 

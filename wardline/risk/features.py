@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.risk import clinical
 from wardline.risk.circumstances import with_housing, with_note_flags
-from wardline.risk.cohort import ROW_KEY, Outcome, plausible_cohort, with_labels
+from wardline.risk.cohort import ROW_KEY, Outcome, cohort_events, plausible_cohort, with_labels
 from wardline.risk.point_in_time import with_tallies
 from wardline.sources.tables import RiskTables
 
@@ -53,6 +53,7 @@ def event_features(
     if any(day.day != 1 for day in scoring_dates):
         raise ValueError("scoring dates must be the first of a month")
     rows = plausible_cohort(person, scoring_dates)
+    events = cohort_events(events, person, scoring_dates)
     # The joins on person and date come first and those on person last, each sharing a shuffle.
     rows = clinical.with_assessment(rows, events, scoring_dates)
     rows = clinical.with_care_hours(rows, events, scoring_dates)
