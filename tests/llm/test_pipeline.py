@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support.results import rows_of
@@ -37,6 +39,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert rows_of(docs.where("start = 0"), "doc_id") == [row[:1] for row in mixed]
 
 
+def test_a_text_with_invalid_bytes_reaches_the_sequences(spark, tmp_path):
+    # The corruption is made up for the test: bytes that no UTF-8 text can hold.
+    corrupted = F.concat("text", F.lit(b" \xff\xc3 ").cast("string"), "text")
+    docs = documents(spark, [(n, prose(200, n)) for n in range(3)]).withColumn("text", corrupted)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert set(rows_of(packed, "doc_id")) == {(0,), (1,), (2,)}
+
+
 def test_an_empty_table_passes_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -72,11 +72,12 @@ def learn_profiles(
     """The ``size`` most frequent n-grams of each ``lang``, over every whole ``text``.
 
     Rows with a null lang or without letters teach nothing, repeated rows count each time, and
-    equally frequent n-grams rank by code point. An empty table gives no languages. More than
-    ``max_languages`` is an error, which bounds what is collected.
+    equally frequent n-grams rank by code point. Invalid bytes end a word. An empty table gives no
+    languages. More than ``max_languages`` is an error, which bounds what is collected.
     """
     use_small_batches()
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
+    label = F.make_valid_utf8("lang").alias("lang")
+    labelled = docs.where(F.col("lang").isNotNull()).select(label, "text")
     counted = labelled.mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     ranked = (
@@ -139,9 +140,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         rows = defaultdict(list)
         for number, language in enumerate(batch["lang"].to_pylist()):
             rows[language].append(number)
-        texts = batch["text"]
         for language, numbers in rows.items():
-            stretches = _joined(texts[number].as_py() or "" for number in numbers)
+            stretches = _joined(strings(batch["text"].take(numbers)))
             grams, counts = _summed([_count_grams(stretch, alphabet) for stretch in stretches])
             names = pa.repeat(pa.scalar(language, pa.string()), len(grams))
             yield pa.record_batch({"lang": names, "gram": grams, "n": counts})
