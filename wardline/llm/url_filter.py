@@ -82,7 +82,7 @@ def fit_url_model(
     block_rate = n_blocked / max(n_urls, 1)
     statistics = {name: _suffix_statistics(parsed, name, n_urls, block_rate) for name in _SUFFIXES}
     sample = _sample(parsed, n_urls, max_urls)
-    examples = materialize(_with_features(sample, statistics, block_rate))
+    examples = materialize(_with_features(sample, statistics, block_rate, "url"))
     return UrlModel(_fit_trees(examples, n_trees, depth), block_rate, statistics)
 
 
@@ -97,7 +97,7 @@ def judge_urls(
     other columns are ignored, and an empty table gives no rows.
     """
     parsed = pages.select(F.col(id_column).alias("id"), "url").withColumns(_parts())
-    featured = _with_features(parsed, model.suffix_statistics, model.block_rate)
+    featured = _with_features(parsed, model.suffix_statistics, model.block_rate, "id")
     probability = 1 / (1 + F.exp(-F.expr(model.log_odds)))
     judged = featured.withColumns({"fit": _fitting_rule(rules), "block_probability": probability})
     learned = F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW)
@@ -176,11 +176,12 @@ def _suffix_statistics(parsed: DataFrame, suffix: str, n_urls: int, block_rate:
 
 
 def _with_features(
-    parsed: DataFrame, suffix_statistics: dict[str, DataFrame], block_rate: float
+    parsed: DataFrame, suffix_statistics: dict[str, DataFrame], block_rate: float, row_id: str
 ) -> DataFrame:
+    """Add every feature. ``row_id`` spreads a common suffix over the tasks."""
     for suffix, statistics in suffix_statistics.items():
         unseen = {f"{suffix}_share": 0.0, f"{suffix}_rate": block_rate}
-        parsed = look_up_stored(parsed, statistics, [suffix], "url").fillna(unseen)
+        parsed = look_up_stored(parsed, statistics, [suffix], row_id).fillna(unseen)
     return parsed.withColumns(_lexical_features())
 
 
