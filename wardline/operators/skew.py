@@ -18,6 +18,8 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 _SALT = "_salt"
 _SALTS_PER_TASK = 4
+# A Bloom filter's row in memory: null flags, the number of a 64-bit word, and the word.
+_FILTER_ROW_BYTES = 24
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -58,6 +60,28 @@ def look_up_stored(
     return look_up(rows, table, keys, row_id)
 
 
+def semi_join_stored(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose whole-number key is in a stored table. Only likely ones are ever shuffled."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "semi")
+    return prefiltered(rows, table, key).join(table, key, "semi")
+
+
+def prefiltered(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Every row whose whole-number key is in the table, and some others, with no row shuffled.
+
+    The table's keys are folded into a Bloom filter, where each sets three bits of one word. It has
+    no more words than fit the broadcast bound, so more keys only let more of the others through.
+    """
+    n_words = max(_broadcast_bound(rows) // _FILTER_ROW_BYTES, 1)
+    hashed = f"xxhash64(bigint(`{key}`))"
+    word = F.expr(f"pmod({hashed} >> 18, {n_words})")
+    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {at}) & 63))" for at in (0, 6, 12)))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "semi")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored or checkpointed table for broadcast if it measures small.
 
@@ -72,8 +96,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     sizes = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
     sizes += [8 * F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array")]
     (n_bytes,) = rows.agg(sum(map(total, sizes), F.count("*") * _fixed_row_bytes(rows))).first()
-    bound = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES))
-    return n_bytes <= int(bound)
+    return n_bytes <= _broadcast_bound(rows)
+
+
+def _broadcast_bound(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
 def _fixed_row_bytes(rows: DataFrame) -> int:
