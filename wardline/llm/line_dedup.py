@@ -9,8 +9,8 @@ one task, so counts are used instead: a line keeps the ``similarity`` share of i
 most common at their positions in the leaf, and the rest become wildcards. Lines with one template
 therefore agree in at least that share of their tokens, whatever the order or the partitioning.
 
-The first pass over the texts yields only a hash per line. Only lines in leaves that enough
-documents reach are read again and compared.
+The first pass over the texts yields only a hash per line. The second picks the lines to compare with
+a Bloom filter of the leaves that enough documents reach, so no text is shuffled to find them.
 """
 
 from collections.abc import Callable
@@ -28,7 +28,7 @@ from wardline.llm.documents import (
     let,
     with_text,
 )
-from wardline.operators.skew import broadcast_if_small, look_up, look_up_stored
+from wardline.operators.skew import broadcast_if_small, look_up, look_up_stored, prefiltered
 from wardline.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -82,8 +82,12 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
 
 def _find(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
     """The recurring lines with a ``template_hash``, and the templates that the hashes stand for."""
-    lines = materialize(_lines_in_shared_leaves(docs, rules))
-    templates = _templates(lines, rules)
+    routed = _routed(docs, rules)
+    reach = routed.groupBy("leaf").agg(F.count_distinct("text_hash").alias("n_documents"))
+    shared = materialize(reach.where(F.col("n_documents") >= rules.min_documents))
+    lines = materialize(_parsed(prefiltered(routed, shared, "leaf")))
+    in_shared = look_up_stored(lines, shared, ["leaf"], "id_hash").dropna(subset="n_documents")
+    templates = _templates(in_shared, rules)
     places = lines.drop("masked", "leaf")
     matched = look_up_stored(places, templates.drop("template"), ["shape"], "id_hash")
     matched = materialize(matched.dropna(subset="template_hash").drop("shape"))
@@ -115,39 +119,20 @@ def _cleaned(lines: Column, columns: list[str]) -> Column:
     return let(F.when(is_copy, F.col("seen_before")).otherwise(F.col("recurring")), without)
 
 
-def _lines_in_shared_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The lines that might recur: their ``masked`` tokens as one text, and its hash ``shape``."""
+def _routed(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Every ``line`` that isn't blank, with its document, ``line_no`` and ``leaf``."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = docs.select(*document_key(), "text").select(*DOCUMENT_KEY, numbered)
+    lines = docs.select(*document_key(), "doc_id", "text").select(*DOCUMENT_KEY, "doc_id", numbered)
     leaf = let(_tokens(F.col("line")), lambda tokens: _leaf(tokens, rules.leading_tokens))
-    routed = materialize(lines.select(*DOCUMENT_KEY, "line_no", leaf.alias("leaf"))).dropna()
-    reach = routed.groupBy("leaf").agg(F.count_distinct("text_hash").alias("n_documents"))
-    shared = materialize(reach.where(F.col("n_documents") >= rules.min_documents))
-    wanted = (
-        look_up_stored(routed, shared, ["leaf"], "id_hash")
-        .where(F.col("n_documents").isNotNull())
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_set("line_no").alias("wanted"))
-    )
-    texts = docs.select(*document_key(), "doc_id", "text")
-    chosen = texts.join(broadcast_if_small(materialize(wanted)), DOCUMENT_KEY)
-
-    def parsed(line_no: Column, line: Column) -> Column:
-        return let(
-            _tokens(line),
-            lambda tokens: F.struct(
-                line_no.alias("line_no"),
-                _leaf(tokens, rules.leading_tokens).alias("leaf"),
-                F.array_join(_masked_line(tokens), " ").alias("masked"),
-            ),
-        )
+    # As a generator's output, the leaf is computed once however many conditions use it.
+    return lines.withColumn("leaf", F.explode(F.array(leaf))).dropna(subset="leaf")
 
-    picked = let(
-        F.split("text", "\n"),
-        lambda every: F.transform("wanted", lambda line_no: parsed(line_no, every[line_no])),
-    )
-    found = chosen.select(*DOCUMENT_KEY, "doc_id", F.inline(picked))
-    return found.withColumn("shape", F.unhex(F.md5("masked")))
+
+def _parsed(routed: DataFrame) -> DataFrame:
+    """In place of each line, its ``masked`` tokens as one text and that text's hash ``shape``."""
+    masked = F.array_join(let(_tokens(F.col("line")), _masked_line), " ")
+    lines = routed.withColumn("masked", masked).drop("line")
+    return lines.withColumn("shape", F.unhex(F.md5("masked")))
 
 
 def _tokens(line: Column) -> Column:
