@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.documents import WHITE_SPACE, or_empty
-from wardline.operators.skew import broadcast_if_small, look_up_stored
+from wardline.operators.skew import look_up_stored, semi_join_stored
 from wardline.sources.scratch import materialize
 
 HASH_BYTES = 16
@@ -48,7 +48,7 @@ def exact_duplicates(
     digests = _stored(_hashed(contents, hash_bytes))
     groups = _groups(digests)
     sharing = materialize(_with_group(digests, groups).where("group_size > 1").select("id_hash"))
-    copies = _hashed(contents.join(broadcast_if_small(sharing), "id_hash", "left_semi"), hash_bytes)
+    copies = _hashed(semi_join_stored(contents, sharing, "id_hash"), hash_bytes)
     collisions = _collisions(copies)
     if not collisions.isEmpty():
         told_apart = copies.drop("variant").join(collisions, ["hash", "content"]).drop("content")
