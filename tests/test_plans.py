@@ -82,15 +82,16 @@ def test_events_are_aggregated_before_they_are_shuffled(spark, small_council, pl
         assert "Aggregate" in up_to_shuffle
 
 
-def test_younger_peoples_events_are_dropped_early_only_if_that_needs_no_shuffle(
+def test_younger_peoples_events_are_dropped_without_a_shuffle_at_any_size(
     spark, small_council, plan_of, configure
 ):
     thinned = inputs.feature_rows(spark, small_council)
     assert plan_of(thinned).count("BroadcastHashJoin LeftSemi") == 4
-    configure(MAX_BROADCAST_SETTING, "0")
-    whole = inputs.feature_rows(spark, small_council)
-    assert "LeftSemi" not in plan_of(whole)
-    assert rows_of(thinned) == rows_of(whole)
+    configure(MAX_BROADCAST_SETTING, "100")
+    filtered = inputs.feature_rows(spark, small_council)
+    plan = plan_of(filtered)
+    assert "bit_or" in plan and "SortMergeJoin LeftSemi" not in plan
+    assert rows_of(thinned) == rows_of(filtered)
 
 
 def test_care_packages_are_filtered_by_both_dates_as_they_are_read(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import age_on, date_array
 from wardline.functions.text import first_that_applies
-from wardline.operators.skew import fits_broadcast
+from wardline.operators.skew import fits_broadcast, prefiltered
 
 MIN_AGE = 65
 MAX_PLAUSIBLE_AGE = 110
@@ -118,12 +118,12 @@ def cohort_events(
 ) -> DataFrame:
     """At least the events of everyone who is old enough by the last of the scoring dates.
 
-    If those people's ids measure small, the others' events are dropped as they are read. Otherwise
-    that would shuffle every event, so they stay until their aggregates are joined to the cohort.
+    The others' events are dropped as they are read: all if the cohort's ids measure small, else
+    those that a Bloom filter rules out. The rest go when their aggregates meet the cohort.
     """
     members = build_cohort(person, [max(scoring_dates)]).select("person_id")
     if not fits_broadcast(members):
-        return care_events
+        return prefiltered(care_events, members, "person_id")
     return care_events.join(F.broadcast(members), "person_id", "semi")
 
 
