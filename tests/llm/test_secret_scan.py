@@ -26,7 +26,7 @@ NOT_SECRETS = """
 
 def by_pattern(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -55,6 +55,15 @@ def test_pattern_spans_equal_pythons(spark):
     assert {kind for spans in expected for kind, _, _ in spans} == set(KINDS)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    texts = ["😀 Api_Key' : 'abcdef'", "password = abcde", f"token=AKIA{'Q7' * 8}"]
+    assert spans_of(documents(spark, enumerate(texts))) == [
+        [("assign", 2, 20)],
+        [],
+        [("assign", 0, 26), ("access", 6, 26)],
+    ]
+
+
 @pytest.mark.parametrize("encoding", ["base16_upper", "base32", "base64"])
 def test_scores_are_standard_for_uniform_draws(spark, encoding):
     tested = evaluate(spark, battery(F.col("key")), "key string", [*zip(keys(encoding, 400, 500))])
@@ -100,7 +109,7 @@ def test_the_query_counts_and_digests_the_pattern_spans(spark, no_docs, tmp_path
     (key,), (other,) = keys("base16", 40, 1), keys("base62", 48, 1)
     docs = documents(spark, [(1, f'token = "{key}" {other}'), (2, None)])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    base = "assign:9:49,hex:9:49"
+    base = "assign:0:49,hex:9:49"
     assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
         (1, 1, 0, 1, sha256(base.encode()).hexdigest(), f"{base},random:51:99"),
         (2, 0, 0, 0, sha256().hexdigest(), ""),

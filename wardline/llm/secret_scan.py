@@ -20,7 +20,7 @@ from wardline.sources.scratch import materialize
 
 
 class SecretPattern(NamedTuple):
-    """The secret is group 1, which ends the match, if it has ``min_length`` characters."""
+    """A match counts if its group 1, the secret itself, has ``min_length`` characters."""
 
     kind: str
     regex: str
@@ -54,6 +54,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 
     Offsets count code points from 0 and ends are exclusive. Spans are ordered by start and then by
     kind as in ``PATTERNS``. Each pattern's matches are leftmost and don't overlap each other.
+    A span is the whole match, so that of an assignment begins with its keyword.
     Spans of kind "random" are added where a discovery isn't already inside a pattern's span.
 
     There is one row per input row, repeated or with a null id. A null or empty text has no spans,
@@ -79,8 +80,8 @@ def format_spans(spans: Column) -> Column:
 
 
 def _span(pattern: SecretPattern) -> Callable[[Column, Column], Column]:
-    return lambda secret, end: F.struct(
-        F.lit(pattern.kind).alias("kind"), (end - F.length(secret)).alias("start"), end.alias("end")
+    return lambda match, end: F.struct(
+        F.lit(pattern.kind).alias("kind"), (end - F.length(match)).alias("start"), end.alias("end")
     )
 
 
@@ -98,26 +99,24 @@ def _tested_span(token: Column, end: Column) -> Column:
 def _matches(
     text: Column, pattern: SecretPattern, describe: Callable[[Column, Column], Column]
 ) -> Column:
-    """``describe(secret, end)`` for each match. Ends add up from the matches and the gaps."""
+    """``describe(match, end)`` for each match. Ends add up from the matches and the gaps."""
     regex = F.lit(pattern.regex)
 
     def is_long_enough(secret: Column) -> Column:
         return F.length(secret) >= pattern.min_length
 
-    def located(secrets: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern.regex), 1, F.size(secrets))
-        strides = F.zip_with(
-            gaps, F.regexp_extract_all(text, regex, 0), lambda a, b: F.length(a) + F.length(b)
-        )
+    def located(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
+        strides = F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b))
         described = F.zip_with(
-            secrets,
-            let(strides, _running_totals),
-            lambda secret, end: F.when(is_long_enough(secret), describe(secret, end)),
+            F.regexp_extract_all(text, regex, 1),
+            F.zip_with(matches, let(strides, _running_totals), describe),
+            lambda secret, match: F.when(is_long_enough(secret), match),
         )
         found = F.filter(described, lambda match: match.isNotNull())
-        return F.when(F.size(secrets) > 0, found).otherwise(F.array())
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, regex, 1), located)
+    return let(F.regexp_extract_all(text, regex, 0), located)
 
 
 def _running_totals(values: Column) -> Column:
