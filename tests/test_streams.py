@@ -4,6 +4,8 @@ import uuid
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
 from tests.support.people import change, data_line, delivery, event, person
@@ -95,6 +97,40 @@ def test_ids_are_remembered_past_empty_batches_and_before_1970(spark, tmp_path):
         assert rows_of(fresh, "event_id") == expected
 
 
+def test_a_large_batch_takes_more_tasks_rather_than_larger_ones(spark, folders, configure):
+    def task_sizes(rows):
+        tasks = rows.select(F.spark_partition_id().alias("task"))
+        return [size for _, size in tasks.groupBy("task").count().collect()]
+
+    def falls(ids):
+        rows = [event(n, n % 600, "fall", date(2025, 1, 1)) for n in ids]
+        return table(spark, "care_events", rows)
+
+    configure("spark.wardline.maxTaskRows", "100")
+    job = EventCountStream(spark, *folders)
+    for batch_id, batch in enumerate([falls([*range(600)] * 2), falls(range(1200))]):
+        sizes = task_sizes(job.seen.new_rows(batch, batch_id))
+        assert sum(sizes) == 600 and max(sizes) <= 100
+        job.apply_batch(batch, batch_id)
+    assert max(task_sizes(job.counts.read())) <= 100
+    assert rows_of(job.counts.read(), "person_id", "n_events") == [(n, 2) for n in range(600)]
+
+
+def test_a_back_fill_keeps_a_file_open_per_batch_instead_of_sorting(spark, folders, monkeypatch):
+    name, write, allowed = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def noting(writer, path):
+        allowed.append(int(spark.conf.get(name)))
+        write(writer, path)
+
+    job, before = EventCountStream(spark, *folders), spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    history = table(spark, "care_events", [event(n, 1, "fall", date(2025, 1, 1)) for n in range(6)])
+    job.back_fill(history, F.col("event_id") % 2)
+    assert allowed[0] >= 2 and spark.conf.get(name) == before
+    assert rows_of(job.counts.read(), "n_events") == [(6,)]
+
+
 def test_the_extract_stream_follows_the_key_source(spark, folders, tmp_path):
     tables = write_tables(tmp_path / "tables", person=[person(1)])
     job = ExtractStream(spark, *folders, tables, KeySource.PERSON_ID)

@@ -14,6 +14,8 @@ from wardline.sources.tables import read_table
 from wardline.streaming.feeds import FeedJob
 from wardline.streaming.repeats import SeenIds
 
+_COUNT_KEY = ("person_id", "event_month", "kind")
+
 
 class _EventJob(FeedJob):
     table = "care_events"
@@ -32,7 +34,7 @@ class EventCountStream(_EventJob):
     def __init__(self, spark: SparkSession, landing: str, output: str):
         super().__init__(spark, landing, output)
         self.counts = UpsertTable(
-            spark, f"{output}/counts", _added_counts, "year(event_month)", MAX_LAYERS
+            spark, f"{output}/counts", _added_counts, "year(event_month)", MAX_LAYERS, _COUNT_KEY
         )
         self.quarantine = UpsertTable(
             spark, f"{output}/quarantine", lambda events: events, max_layers=MAX_LAYERS
@@ -70,7 +72,7 @@ class OutcomeStream(_EventJob):
         self.source_folder = source_folder
         self.outcome = outcome
         self.outcomes = UpsertTable(
-            spark, f"{output}/outcomes", _added_outcomes, "year(as_of)", MAX_LAYERS
+            spark, f"{output}/outcomes", _added_outcomes, "year(as_of)", MAX_LAYERS, ROW_KEY
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +93,7 @@ class OutcomeStream(_EventJob):
 
 
 def _added_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("person_id", "event_month", "kind").agg(
+    return rows.groupBy(*_COUNT_KEY).agg(
         F.sum("n_events").alias("n_events"), F.sum("n_late").alias("n_late")
     )
 

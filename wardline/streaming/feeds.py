@@ -6,9 +6,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardline.session import setting
 from wardline.sources import files
 from wardline.sources.schemas import SCHEMAS, ddl
 
+_MAX_OPEN_FILES = 8
+
 
 class FeedJob(ABC):
     """A stream over the Parquet files that arrive anywhere under a landing folder.
@@ -52,7 +55,9 @@ class FeedJob(ABC):
     def back_fill(self, history: DataFrame, batch: Column) -> None:
         """Start from stored rows, landing and processing one value of ``batch`` at a time."""
         waiting = files.staging_path(self.landing)
-        history.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
+        # With one file open at a time, a task would first sort all its rows by batch.
+        with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", _MAX_OPEN_FILES):
+            history.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
         if not files.list_names(self.spark, waiting):
             # One empty batch still creates the job's tables.
             history.write.parquet(f"{waiting}/empty")

@@ -8,6 +8,7 @@ original, so a batch is compared only with the ids of the days that occur in it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.session import tasks_for
 from wardline.sources.scratch import materialize
 from wardline.sources.stored import MAX_LAYERS, UpsertTable
 
@@ -28,18 +29,23 @@ class SeenIds:
         self.table = UpsertTable(spark, path, lambda ids: ids, partition_by, MAX_LAYERS)
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One copy of each row that no earlier batch had, checkpointed."""
-        fresh = batch.distinct()
-        if self.table.exists() and (days := self._days_of(batch)):
-            nearby = self.table.read({day // _DAYS_PER_PARTITION for day in days})
-            seen = nearby.where(f"batch_id < {batch_id} AND day IN ({', '.join(map(str, days))})")
-            fresh = fresh.join(seen, self.id_column, "left_anti")
-        return materialize(fresh)
+        """One copy of each row that no earlier batch had, checkpointed.
+
+        Rows are dealt out by id before any are compared, so a larger batch takes more tasks rather
+        than larger ones. That one shuffle serves for the copies within and before the batch.
+        """
+        days = dict(batch.groupBy(self.day).count().collect())
+        spark, n_rows = self.table.spark, sum(days.values())
+        if not (days and self.table.exists()):
+            dealt = batch.repartition(tasks_for(spark, n_rows), self.id_column)
+            return materialize(dealt.distinct())
+        nearby = self.table.read({day // _DAYS_PER_PARTITION for day in days})
+        seen = nearby.where(f"batch_id < {batch_id} AND day IN ({', '.join(map(str, days))})")
+        tasks = tasks_for(spark, n_rows + seen.count())
+        dealt, seen = (rows.repartition(tasks, self.id_column) for rows in (batch, seen))
+        return materialize(dealt.distinct().join(seen, self.id_column, "left_anti"))
 
     def remember(self, new_rows: DataFrame, batch_id: int) -> None:
         """Store a batch's new ids, once."""
         brought_by = F.lit(batch_id).cast("bigint").alias("batch_id")
         self.table.upsert(new_rows.select(self.id_column, self.day, brought_by), batch_id)
-
-    def _days_of(self, batch: DataFrame) -> list[int]:
-        return [day for (day,) in batch.select(self.day).distinct().collect()]
