@@ -16,7 +16,15 @@ from wardline.queries.features import feat_care_escalation
 from wardline.queries.features_sql import CARE_ESCALATION, FEATURE_STORE, RISK_COHORT
 from wardline.queries.settings import OUTCOME, PERIODS, SCORING_DATES
 from wardline.risk import clinical
-from wardline.risk.cohort import TEST, VALIDATION, Outcome, Periods, build_cohort, with_labels
+from wardline.risk.cohort import (
+    TEST,
+    VALIDATION,
+    Outcome,
+    Periods,
+    build_cohort,
+    cohort_events,
+    with_labels,
+)
 from wardline.risk.features import event_features
 from wardline.sources.tables import RiskTables
 
@@ -54,6 +62,24 @@ def test_rises_are_counted_across_the_ranges_of_one_long_history(spark, tmp_path
     assert_matches_sql(feat_care_escalation(spark, tables), tables, CARE_ESCALATION)
 
 
+def test_events_of_people_too_old_at_every_date_are_dropped_early(spark):
+    births = [datetime(1900, 1, 1), datetime(1913, 1, 1), datetime(1913, 1, 2)]
+    people = table(spark, "person", [person(n, dob=dob) for n, dob in enumerate(births)])
+    events = table(spark, "care_events", [event(n, n, "fall", JANUARY) for n in range(3)])
+    assert rows_of(cohort_events(events, people, [JULY, JANUARY]), "person_id") == [(2,)]
+
+
+def test_an_older_assessment_recorded_late_replaces_no_newer_one(spark):
+    assessments = [
+        event(1, 1, "assessment", date(2023, 9, 1), amount=5),
+        event(2, 1, "assessment", date(2023, 8, 1), amount=3, recorded_at=datetime(2024, 2, 1)),
+    ]
+    dates = [date(2023, 7, 1), JANUARY, JULY, date(2025, 1, 1)]
+    cohort = build_cohort(table(spark, "person", [person(1)]), dates)
+    assessed = clinical.with_assessment(cohort, table(spark, "care_events", assessments), dates)
+    assert rows_of(assessed, "as_of", "frailty_scale") == list(zip(dates, [None, 5, 5, 5]))
+
+
 def test_the_outcome_is_configurable(spark):
     events = [event(1, 1, "alarm", date(2024, 3, 31)), event(2, 2, "alarm", date(2024, 4, 1))]
     events.append(event(3, 2, "fall", JANUARY))

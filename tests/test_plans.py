@@ -1,6 +1,7 @@
 """What the physical plans must look like for tables too large to broadcast."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -10,9 +11,9 @@ from wardline.operators.extract import build_extract
 from wardline.operators.skew import MAX_BROADCAST_SETTING
 from wardline.queries import deliveries, inputs, quality
 from wardline.queries.settings import OUTCOME
-from wardline.risk import banding
+from wardline.risk import banding, evaluation
 from wardline.risk.cohort import VALIDATION
-from wardline.sources.tables import SourceTables, read_table, read_tables
+from wardline.sources.tables import SourceTables, read_table, read_tables, small_table
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -111,3 +112,29 @@ def test_models_read_only_the_dates_of_their_split(spark, small_council, plan_of
 def test_worklists_are_cut_short_before_their_shuffle(spark, small_council, plan_of):
     tables = read_tables(spark, small_council, "risk_scores", "address", "areas")
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(banding.team_worklists(*tables)))
+
+
+def test_reports_on_bands_read_only_their_columns(spark, plan_of):
+    rows = [(n, date(2024, 1, 1), n / 20) for n in range(20)]
+    banded = banding.with_bands(small_table(spark, rows, "person_id int, as_of date, score double"))
+    (columns,) = re.findall("ReadSchema: (.*)", plan_of(banded.select("band")))
+    assert "score" not in columns and "person_id" not in columns
+    assert rows_of(banded.where("band = 'High'"), "person_id") == [(19,)]
+
+
+def test_a_persons_months_are_added_up_before_they_are_repeated_per_dimension(spark, plan_of):
+    months = [(1, date(2024, month, 1), 0.5, month % 2, "High") for month in range(1, 13)]
+    banded = small_table(
+        spark, months, "person_id int, as_of date, score double, label int, band string"
+    )
+    attributes = small_table(
+        spark,
+        [(1, date(1949, 5, 1), "E1", "F", 3)],
+        "person_id int, dob date, ethnicity string, sex string, deprivation_decile int",
+    )
+    report = evaluation.fairness_report(banded, attributes)
+    assert "Aggregate" in plan_of(report).split(") SortMergeJoin")[1].split(") Generate")[0]
+    assert rows_of(report.where("dimension = 'age_band'").drop("dimension")) == [
+        ("65-74", 4, 2, 4, 1.0, 0.5, 0.5, 0.5),
+        ("75-84", 8, 4, 8, 1.0, 0.5, 0.5, 0.5),
+    ]

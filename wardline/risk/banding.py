@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from wardline.operators.shaping import ALL, by_segment, named, one_row_each, or_
 from wardline.risk import clinical
 from wardline.risk.cohort import ROW_KEY, build_cohort
 from wardline.risk.point_in_time import with_tallies
+from wardline.sources.scratch import as_parquet
 
 HIGH = "High"
 
@@ -36,7 +38,9 @@ def with_bands(
     Capacity is fixed, so ties never enlarge a band: they go to the lower person_id.
     """
     ties = [column for column in ROW_KEY if column not in by]
-    ranked = with_rank(scores, by, [F.desc(score), *ties], "risk_rank")
+    # Several reports each read a few of the columns, and a checkpoint can only be read whole.
+    keep = partial(as_parquet, purpose="ranks")
+    ranked = with_rank(scores, by, [F.desc(score), *ties], "risk_rank", keep)
     within = {
         band: F.col("risk_rank") <= percent_of(F.col("group_size"), percent)
         for band, percent in BAND_ENDS.items()

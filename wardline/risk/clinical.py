@@ -11,7 +11,14 @@ from wardline.functions.text import first_that_applies
 from wardline.operators.ordering import with_range_number
 from wardline.operators.shaping import named
 from wardline.risk.cohort import ROW_KEY
-from wardline.risk.point_in_time import RECENT_MONTHS, Tally, is_within, known_at, known_by_last
+from wardline.risk.point_in_time import (
+    RECENT_MONTHS,
+    Tally,
+    is_within,
+    known_at,
+    known_by_last,
+    latest_known,
+)
 
 STAY_KINDS = ("emergency_admission", "planned_admission")
 FRAILTY_SCALE_RANGE = (1, 9)
@@ -111,16 +118,12 @@ def with_assessment(
     cohort: DataFrame, events: DataFrame, scoring_dates: Sequence[date]
 ) -> DataFrame:
     """Add ``event_id``, ``assessed_on`` and ``frailty_scale`` of the latest known assessment."""
-    latest = (
-        known_at(_valid_amounts(events, "assessment", FRAILTY_SCALE_RANGE), scoring_dates)
-        .groupBy(ROW_KEY)
-        .agg(F.max(F.struct(*_EVENT_ORDER, "amount")).alias("latest"))
-        .select(
-            *ROW_KEY,
-            "latest.event_id",
-            F.col("latest.event_date").alias("assessed_on"),
-            F.col("latest.amount").alias("frailty_scale"),
-        )
+    assessments = _valid_amounts(events, "assessment", FRAILTY_SCALE_RANGE)
+    latest = latest_known(assessments, scoring_dates, F.struct(*_EVENT_ORDER, "amount")).select(
+        *ROW_KEY,
+        "latest.event_id",
+        F.col("latest.event_date").alias("assessed_on"),
+        F.col("latest.amount").alias("frailty_scale"),
     )
     return cohort.join(latest, ROW_KEY, "left")
 

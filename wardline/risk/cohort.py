@@ -116,12 +116,13 @@ def plausible_cohort(person: DataFrame, scoring_dates: Sequence[date]) -> DataFr
 def cohort_events(
     care_events: DataFrame, person: DataFrame, scoring_dates: Sequence[date]
 ) -> DataFrame:
-    """At least the events of everyone who is old enough by the last of the scoring dates.
+    """At least the events of everyone who is in the ``plausible_cohort`` at some scoring date.
 
     The others' events are dropped as they are read: all if the cohort's ids measure small, else
     those that a Bloom filter rules out. The rest go when their aggregates meet the cohort.
     """
-    members = build_cohort(person, [max(scoring_dates)]).select("person_id")
+    is_plausible = age_on(F.col("dob"), F.lit(min(scoring_dates))) <= MAX_PLAUSIBLE_AGE
+    members = build_cohort(person.where(is_plausible), [max(scoring_dates)]).select("person_id")
     if not fits_broadcast(members):
         return prefiltered(care_events, members, "person_id")
     return care_events.join(F.broadcast(members), "person_id", "semi")

@@ -1,13 +1,13 @@
 """How good scores are. The input has a ``score`` and a non-null ``label`` on every row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.dates import age_on
 from wardline.operators.ordering import with_running_sums
-from wardline.operators.shaping import by_segment, one_row_each
+from wardline.operators.shaping import by_segment, named, one_row_each
 from wardline.risk.banding import HIGH, VISITS, usable_scores
 from wardline.risk.cohort import Outcome, age_band, with_labels
 
@@ -99,7 +99,7 @@ def fairness_report(banded: DataFrame, attributes: DataFrame, by: Sequence[str]
     ``attributes`` is ``circumstances.protected_attributes``. One threshold serves all segments,
     so a low recall shows that a group is under-flagged.
     """
-    segments = _by_protected_segment(banded, attributes)
+    segments = _by_protected_segment(banded, attributes, by, _calibration_sums())
     return segments.groupBy(*by, "dimension", "segment").agg(*_fairness_measures())
 
 
@@ -109,9 +109,9 @@ def under_flagging(banded: DataFrame, attributes: DataFrame, by: Sequence[str] =
     One event labels up to twelve monthly rows of a person, so the standard error counts people
     rather than rows. That errs on the side of raising no alert.
     """
-    flags = _flag_metrics(_is_high())
-    measures = [flags["n_positive"].alias("n_positive"), flags["recall_at_k"].alias("flag_recall")]
-    figures = _compared(banded.where(F.col("label") == 1), attributes, by, measures)
+    measures = {"n_positive": F.sum("n_positive"), "flag_recall": _ratio("n_caught", "n_positive")}
+    segments = _by_protected_segment(banded.where(F.col("label") == 1), attributes, by, {})
+    figures = _compared(segments, by, named(measures))
     counts = ["n_positive", "n_persons", "n_caught"]
     recalls = ["flag_recall", F.col("other_recall").alias("others_recall")]
     return figures.select(*by, "dimension", "segment", *counts, *recalls, "z", "under_flagged")
@@ -121,7 +121,8 @@ def fairness_with_alerts(
     banded: DataFrame, attributes: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``fairness_report`` with each segment's ``other_recall``, ``z`` and ``under_flagged``."""
-    return _compared(banded, attributes, by, _fairness_measures())
+    segments = _by_protected_segment(banded, attributes, by, _calibration_sums())
+    return _compared(segments, by, _fairness_measures())
 
 
 def alerts(figures: DataFrame) -> DataFrame:
@@ -150,11 +151,9 @@ def control_chart(banded: DataFrame) -> DataFrame:
     return metrics.withColumns(limits).withColumn("alert", is_low.eqNullSafe(True))
 
 
-def _compared(
-    banded: DataFrame, attributes: DataFrame, by: Sequence[str], measures: Sequence[Column]
-) -> DataFrame:
+def _compared(segments: DataFrame, by: Sequence[str], measures: Sequence[Column]) -> DataFrame:
     """Each segment's measures, ``n_positive`` and ``flag_recall`` among them, and its verdict."""
-    dimension, is_positive = Window.partitionBy(*by, "dimension"), F.col("label") == 1
+    dimension, is_positive = Window.partitionBy(*by, "dimension"), F.col("n_positive") > 0
 
     def of_others(count: str) -> Column:
         return F.sum(count).over(dimension) - F.col(count)
@@ -167,12 +166,11 @@ def _compared(
     falls_short = (recall < LEAST_RECALL_RATIO * other_recall) & (z < -LEAST_STANDARD_ERRORS)
     falls_short |= (recall < GLARING_RECALL_RATIO * other_recall) & has_many
     return (
-        _by_protected_segment(banded, attributes)
-        .groupBy(*by, "dimension", "segment")
+        segments.groupBy(*by, "dimension", "segment")
         .agg(
             *measures,
             F.count_distinct(F.when(is_positive, F.col("person_id"))).alias("n_persons"),
-            F.count_if(is_positive & _is_high()).alias("n_caught"),
+            F.sum("n_caught").alias("n_caught"),
         )
         .withColumn("other_recall", F.try_divide(of_others("n_caught"), of_others("n_positive")))
         .withColumns({"z": z, "under_flagged": falls_short.eqNullSafe(True)})
@@ -180,25 +178,47 @@ def _compared(
 
 
 def _fairness_measures() -> list[Column]:
-    flags = _flag_metrics(_is_high())
     return [
-        F.count("*").alias("n_rows"),
-        flags["n_positive"].alias("n_positive"),
-        flags["n_flagged"].alias("n_flagged"),
-        flags["recall_at_k"].alias("flag_recall"),
-        flags["precision_at_k"].alias("flag_precision"),
-        *_calibration(),
+        *[F.sum(count).alias(count) for count in ("n_rows", "n_positive", "n_flagged")],
+        _ratio("n_caught", "n_positive").alias("flag_recall"),
+        _ratio("n_caught", "n_flagged").alias("flag_precision"),
+        _ratio("score_sum", "n_scores").alias("mean_score"),
+        _ratio("label_sum", "n_labels").alias("outcome_rate"),
     ]
 
 
-def _by_protected_segment(rows: DataFrame, attributes: DataFrame) -> DataFrame:
-    dimensions = {
-        "deprivation_decile": F.col("deprivation_decile"),
-        "age_band": age_band(age_on(F.col("dob"), F.col("as_of"))),
-        "ethnicity": F.col("ethnicity"),
-        "sex": F.col("sex"),
+def _calibration_sums() -> dict[str, Column]:
+    return {
+        "score_sum": F.sum("score"),
+        "n_scores": F.count("score"),
+        "label_sum": F.sum("label"),
+        "n_labels": F.count("label"),
     }
-    return by_segment(rows.join(attributes, "person_id", "left"), dimensions)
+
+
+def _by_protected_segment(
+    banded: DataFrame, attributes: DataFrame, by: Sequence[str], sums: Mapping[str, Column]
+) -> DataFrame:
+    """Each person's counts of rows and their ``sums``, per ``dimension`` and ``segment``.
+
+    A person's months are added up where the join has brought them together, before anything is
+    repeated for each dimension.
+    """
+    dimensions = ("deprivation_decile", "age_band", "ethnicity", "sex")
+    flags = _flag_metrics(_is_high())
+    counts = {name: flags[name] for name in ("n_positive", "n_flagged", "n_caught")}
+    per_person = (
+        banded.join(attributes, "person_id", "left")
+        .withColumn("_age", age_on(F.col("dob"), F.col("as_of")))
+        .withColumn("age_band", age_band(F.col("_age")))
+        .groupBy(*dict.fromkeys([*by, "person_id", *dimensions]))
+        .agg(F.count("*").alias("n_rows"), *named(counts), *named(sums))
+    )
+    return by_segment(per_person, {name: F.col(name) for name in dimensions})
+
+
+def _ratio(part: str, whole: str) -> Column:
+    return F.try_divide(F.sum(part), F.sum(whole))
 
 
 def _is_high() -> Column:

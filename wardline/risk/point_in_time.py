@@ -52,6 +52,24 @@ def known_at(events: DataFrame, scoring_dates: Sequence[date]) -> DataFrame:
     return _placed(events, scoring_dates).select(*events.columns, F.explode(later).alias("as_of"))
 
 
+def latest_known(events: DataFrame, scoring_dates: Sequence[date], record: Column) -> DataFrame:
+    """Per person and ``as_of``, the greatest ``record`` of the events known by then, as ``latest``.
+
+    Events are compared only at the first date that knows them. The winners are carried forward,
+    over one row per person and date.
+    """
+    so_far = Window.partitionBy("person_id").orderBy("_first")
+    n_dates = F.lead("_first", default=len(scoring_dates) + 1).over(so_far) - F.col("_first")
+    as_of = F.explode(F.slice(date_array(scoring_dates), "_first", "_n_dates"))
+    return (
+        _placed(events, scoring_dates)
+        .groupBy("person_id", "_first")
+        .agg(F.max(record).alias("latest"))
+        .withColumns({"latest": F.max("latest").over(so_far), "_n_dates": n_dates})
+        .select("person_id", as_of.alias("as_of"), "latest")
+    )
+
+
 def is_within(months: int) -> Column:
     """Whether an event happened in that many calendar months before ``as_of``."""
     return F.col("event_date") >= F.add_months("as_of", -months)
